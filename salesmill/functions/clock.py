@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmill.schema import DAY, WALL_CLOCK
+from salesmill.schema import WALL_CLOCK
 
 # The busiest and the quietest hours of a trading day.
 PEAK_HOURS = (10, 11, 12, 14, 15, 16)
@@ -23,7 +23,7 @@ def wall_clock(moment: datetime) -> Column:
 
 def day_of(time: str) -> Column:
     """The calendar day of a time column."""
-    return F.col(time).cast(DAY)
+    return F.to_date(time)
 
 
 def month_of(time: str) -> Column:

@@ -1,33 +1,18 @@
 """Exact money arithmetic. Amounts are decimals; only unrounded ratios are doubles."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmill.schema import AMOUNT, TOTAL
-
-_CENT = Decimal("0.01")
-_LOW_BITS = 20
-
-
-def exact_revenue() -> Column:
-    """Quantity times the discounted price, before rounding. The discount is a fraction."""
-    return F.col("quantity") * _discounted_price()
-
-
-def exact_profit() -> Column:
-    """Quantity times the margin left after the discount, before rounding."""
-    return F.col("quantity") * (_discounted_price() - F.col("cost_price"))
-
-
-def _discounted_price() -> Column:
-    return F.col("unit_price") * (1 - F.col("discount"))
+# A sale's amounts before rounding, in SQL. The discount is a fraction: 0.10 is 10%.
+AMOUNT_FORMULAS = {
+    "revenue": "quantity * unit_price * (1 - discount)",
+    "profit": "quantity * (unit_price * (1 - discount) - cost_price)",
+}
 
 
-def to_amount(value: Column) -> Column:
-    """``value`` to the cent, halves away from zero; null if it is too large to store."""
-    return value.try_cast(AMOUNT)
+def stored_amounts() -> dict[str, Column]:
+    """Revenue and profit, each to the cent with halves away from zero; null if too large to store."""
+    return {name: F.expr(f"try_cast({formula} AS DECIMAL(12,2))") for name, formula in AMOUNT_FORMULAS.items()}
 
 
 def money_sum(amount: str) -> Column:
@@ -35,12 +20,11 @@ def money_sum(amount: str) -> Column:
 
     Spark keeps a running sum of more than 18 digits as a byte array and decodes it for every
     row, which costs more than the scan. Such amounts convert to whole cents without loss, so
-    they are summed as integers, in a high and a low part that cannot overflow below 9e12 rows.
+    they are summed as integers, in a high and a low part that cannot overflow below 8e12 rows.
     """
-    cents = F.rint(F.col(amount).cast("double") * 100).cast("long")
-    high = F.sum(F.shiftright(cents, _LOW_BITS))
-    low = F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
-    return ((high.cast("decimal(20,0)") * 2**_LOW_BITS + low) * _CENT).cast(TOTAL)
+    cents = f"CAST(rint(CAST(`{amount}` AS DOUBLE) * 100) AS BIGINT)"
+    high, low = f"sum(shiftright({cents}, 20))", f"sum({cents} & {2**20 - 1})"
+    return F.expr(f"CAST((CAST({high} AS DECIMAL(20,0)) * {2**20} + {low}) * 0.01 AS DECIMAL(22,2))")
 
 
 def or_zero(value: Column | str) -> Column:

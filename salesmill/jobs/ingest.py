@@ -42,8 +42,11 @@ class BurstWriter:
 
     def append(self, delivered: DataFrame) -> DataFrame:
         """Store the valid new bursts among ``delivered``, quarantine the others, and return the new sales."""
-        judged = materialize(self._judge(self._unseen(delivered)))
-        accepted, rejected = judged.where(F.col("reason").isNull()), judged.dropna(subset="reason")
+        lines = self._unseen(delivered)
+        if self._look_up_prices:
+            lines = feed.lookup_prices(lines, self._dimensions.products).select(lines.columns)
+        accepted, rejected = feed.split_bursts(lines, self._dimensions)
+        dealt_with = accepted.unionByName(rejected.drop("reason"))
 
         last_sale_id, self._last_sale_id = self._last_sale_id, None
         if last_sale_id is None:
@@ -56,7 +59,7 @@ class BurstWriter:
         sales = self._sales.conform(sales.withColumn("sale_month", month_of("sale_date")))
         steps = [sales.count, partial(self._sales.append, sales), partial(self._quarantine.append, rejected)]
         appended, *_ = run_together(self._warehouse.spark, steps)
-        self._ledger.append(judged)
+        self._ledger.append(dealt_with)
         self._last_sale_id = last_sale_id + appended
         return sales
 
@@ -64,11 +67,6 @@ class BurstWriter:
         lines = delivered.withColumn("sent_day", day_of("sent_at"))
         return feed.without_copies(lines).join(self._ledger.read_partitions(lines), LINE, "left_anti")
 
-    def _judge(self, lines: DataFrame) -> DataFrame:
-        if self._look_up_prices:
-            lines = feed.lookup_prices(lines, self._dimensions.products).select(lines.columns)
-        return validation.reject_together(feed.check_sales(lines, self._dimensions), *LINE)
-
 
 def rejected_lines(warehouse: Warehouse) -> ParquetTable:
     """All lines of the rejected bursts, each with its burst's reason."""

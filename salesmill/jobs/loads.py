@@ -27,16 +27,16 @@ def load_table(lines: DataFrame, warehouse: Warehouse, spec: TableSpec, now: dat
     table, key = warehouse.stored(spec), spec.id_column
     complete = validation.apply_defaults(lines.withColumn("raw", F.struct("*")), spec.fields, wall_clock(now))
     checked = validation.check_parents(validation.check_schema(complete, spec.fields), spec.parents, warehouse.star())
-    judged = materialize(validation.reject_together(checked, "load_id", "line_id"))
+    accepted, rejected = validation.split_units(checked, "load_id", "line_id")
 
     last_key = validation.highest_key(table.read(), key)
-    accepted = validation.assign_keys(judged.where(F.col("reason").isNull()).drop("raw"), key, ["line_id"], last_key)
-    rejected = judged.dropna(subset="reason").select("raw.*", "reason")
+    keyed = validation.assign_keys(accepted.drop("raw"), key, ["line_id"], last_key)
     quarantine = warehouse.quarantine(spec.name, lines.schema)
-    run_together(warehouse.spark, [partial(table.append, accepted), partial(quarantine.append, rejected)])
+    writes = [partial(table.append, keyed), partial(quarantine.append, rejected.select("raw.*", "reason"))]
+    run_together(warehouse.spark, writes)
 
     added = table.read().where(F.col(key) > last_key)
-    return accepted.select("line_id", key).join(added, key).select("line_id", *spec.columns)
+    return keyed.select("line_id", key).join(added, key).select("line_id", *spec.columns)
 
 
 def load_targets(lines: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:

@@ -43,8 +43,8 @@ def train_return_model(sales: DataFrame, products: DataFrame) -> ReturnModel:
     by = ["category", "channel", "discount"]
     counted = subtotals(settled, by, cases=F.lit(1), hits=F.col("was_returned").cast("int"))
     cells = materialize(_with_traits(counted).select(F.array(*TRAITS).alias("traits"), "cases", "hits"))
-    frequency = cells.select(F.explode("traits").alias("trait"), "cases").groupBy("trait").agg(F.sum("cases").alias("n"))
-    traits = [row.trait for row in frequency.orderBy(F.desc("n"), "trait").take(MAX_WEIGHTS)]
+    frequency = subtotals(cells.withColumn("trait", F.explode("traits")), ["trait"], cases="cases")
+    traits = [row.trait for row in frequency.orderBy(F.desc("cases"), "trait").take(MAX_WEIGHTS)]
     if traits:
         cells = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(cells)
     intercept, weights = fit_logistic(cells, len(traits))

@@ -20,18 +20,17 @@ REPORTING_HORIZON_DAYS = 90
 
 def product_attributes(star: Star) -> DataFrame:
     """What a sale inherits from its product. ``list_price`` is today's catalogue price."""
-    list_price = F.col("unit_price").alias("list_price")
-    return star.products.select("product_id", "product_name", "category", "sub_category", list_price)
+    return star.products.selectExpr("product_id", "product_name", "category", "sub_category", "unit_price list_price")
 
 
 def customer_attributes(star: Star) -> DataFrame:
     """What a sale inherits from its customer, including the ``region`` that reports go by."""
-    return star.customers.select("customer_id", "customer_name", "city", "state", "region", "segment")
+    return star.customers.selectExpr("customer_id", "customer_name", "city", "state", "region", "segment")
 
 
 def rep_attributes(star: Star) -> DataFrame:
     """What a sale inherits from its rep."""
-    return star.reps.select("rep_id", "rep_name", "department", F.col("region").alias("rep_region"))
+    return star.reps.selectExpr("rep_id", "rep_name", "department", "region rep_region")
 
 
 def enrich_sales(sales: DataFrame, star: Star) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.operators.validation import FAULTS, check_amounts, check_parents, check_schema, has_fault
+from salesmill.operators.validation import FAULTS, check_amounts, check_parents, check_schema, has_fault, split_units
 from salesmill.schema import SALE_FIELDS, SALES
 from salesmill.star import Star
 
@@ -69,6 +69,11 @@ def check_sales(lines: DataFrame, star: Star) -> DataFrame:
     return check_parents(check_amounts(check_schema(lines, SALE_FIELDS)), SALES.parents, star)
 
 
+def split_bursts(lines: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
+    """The lines of the valid bursts, with their amounts, and those of the others, with a ``reason``."""
+    return split_units(check_sales(lines, star), "burst_id", "line_no")
+
+
 def rejected_bursts(lines: DataFrame, star: Star) -> DataFrame:
     """One row per burst that would be rejected, with its lines counted by kind of fault."""
     bursts = (

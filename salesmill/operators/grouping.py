@@ -18,7 +18,7 @@ from salesmill.schema import AMOUNT, TEXT, TOTAL
 Amount = Column | str
 
 
-def subtotals(rows: DataFrame, by: Sequence[str], **amounts: Amount) -> DataFrame:
+def subtotals(rows: DataFrame, by: Sequence[str], /, **amounts: Amount) -> DataFrame:
     """Sum each of ``amounts`` by the exact values of ``by``. Works on batches and streams."""
     narrow = select_amounts(rows, by, amounts)
     return narrow.groupBy(*by).agg(*_sums(narrow, by))
@@ -58,8 +58,7 @@ def totals(rows: DataFrame, by: Sequence[str], **amounts: Amount) -> DataFrame:
 
 def select_amounts(rows: DataFrame, by: Sequence[str], amounts: Mapping[str, Amount]) -> DataFrame:
     """Just the columns ``by`` and the named ``amounts``."""
-    values = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in amounts.items()]
-    return rows.select(*by, *values)
+    return rows.select(*by, *amounts.values()).toDF(*by, *amounts)
 
 
 def grand_total(rows: DataFrame, amount: str) -> Column:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmill.functions.labels import label_key
@@ -31,39 +31,36 @@ def active_customers(sales: DataFrame, spans: tuple[int, ...] = (1, 7, 90)) -> D
             F.count("*").alias("total_orders"), F.hll_sketch_agg("customer_id", REGISTER_BITS).alias("buyers")
         )
     )
-    day = F.unix_date("sale_day")
+    day, span = F.unix_date("sale_day"), F.col("span")
     blocks = (
-        calendar_of(daily)
+        calendar_of(daily, lead_days=max(spans))
         .join(daily, "sale_day", "left")
         .withColumn("span", F.explode(F.lit(list(spans))))
-        .withColumn("block", F.floor(day / F.col("span")))
+        .withColumn("block", F.floor(day / span))
     )
     block = Window.partitionBy("span", "block")
-    from_block_start = _union(F.col("buyers")).over(block.orderBy(day).rowsBetween(Window.unboundedPreceding, 0))
-    rest_of_block = _union(F.col("buyers")).over(block.orderBy(-day).rowsBetween(Window.unboundedPreceding, -1))
+    up_to_day = _buyers_in(block.orderBy(day).rowsBetween(Window.unboundedPreceding, 0))
+    after_day = _buyers_in(block.orderBy(-day).rowsBetween(Window.unboundedPreceding, -1))
     halves = F.array(
         F.struct("sale_day", "total_orders", F.col("head").alias("buyers")),
-        F.struct(
-            F.date_add("sale_day", F.col("span")).alias("sale_day"),
-            F.lit(None).alias("total_orders"),
-            F.col("tail").alias("buyers"),
-        ),
-    )
-    windows = (
-        blocks.withColumns({"head": from_block_start, "tail": rest_of_block})
-        .select("span", F.inline(halves))
-        .groupBy("sale_day")
+        F.expr("struct(date_add(sale_day, span) AS sale_day, NULL AS total_orders, tail AS buyers)"),
     )
     estimates = [
-        F.hll_sketch_estimate(_union(F.when(F.col("span") == days, F.col("buyers")))).alias(f"buyers_{days}d")
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(span == days, F.col("buyers")))).alias(f"buyers_{days}d")
         for days in spans
     ]
-    return windows.agg(F.max("total_orders").alias("total_orders"), *estimates).dropna(subset="total_orders")
+    return (
+        blocks.withColumns({"head": up_to_day, "tail": after_day})
+        .select("span", F.inline(halves))
+        .groupBy("sale_day")
+        .agg(F.max("total_orders").alias("total_orders"), *estimates)
+        .dropna(subset="total_orders")
+    )
 
 
-def _union(sketches: Column) -> Column:
-    """Merge sketches. The union of none has Spark's default size, which is harmless as it is empty."""
-    return F.hll_union_agg(sketches, allowDifferentLgConfigK=True)
+def _buyers_in(days: WindowSpec) -> Column:
+    """The union of some days' sketches. Null if none has one: an empty union would have fewer registers."""
+    return F.when(F.count("buyers").over(days) > 0, F.hll_union_agg("buyers").over(days))
 
 
 def order_value_percentiles(star: Star, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

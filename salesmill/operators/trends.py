@@ -28,9 +28,9 @@ DIGEST_FORMAT = "TODAY KPI | Orders=%s | Revenue=₹%s | Profit=₹%s | AvgOrder
 BASELINE_WEEKS = 8
 
 
-def calendar_of(daily: DataFrame) -> DataFrame:
-    """Every ``sale_day`` from the first to the last in ``daily``."""
-    return daily.agg(_all_days().alias("days")).select(F.explode("days").alias("sale_day"))
+def calendar_of(daily: DataFrame, lead_days: int = 0) -> DataFrame:
+    """Every ``sale_day`` from ``lead_days`` before the first to the last in ``daily``."""
+    return daily.agg(_all_days(lead_days).alias("days")).select(F.explode("days").alias("sale_day"))
 
 
 def on_every_day(members: DataFrame, daily: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def on_every_day(members: DataFrame, daily: DataFrame) -> DataFrame:
     return with_days.withColumn("sale_day", F.explode("sale_day"))
 
 
-def _all_days() -> Column:
-    first, last = F.unix_date(F.min("sale_day")), F.unix_date(F.max("sale_day"))
+def _all_days(lead_days: int = 0) -> Column:
+    first, last = F.unix_date(F.min("sale_day")) - lead_days, F.unix_date(F.max("sale_day"))
     return F.transform(F.sequence(first, last), lambda number: F.date_from_unix_date(number))
 
 

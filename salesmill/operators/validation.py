@@ -11,13 +11,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
 from salesmill.functions.clock import whole_seconds
-from salesmill.functions.money import exact_profit, exact_revenue, to_amount
+from salesmill.functions.money import AMOUNT_FORMULAS, stored_amounts
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import number_rows
 from salesmill.schema import LOAD_TIME, TEXT, WALL_CLOCK, Field, TableSpec
+from salesmill.sources.scratch import materialize
 from salesmill.star import Star
 
 FAULTS = "faults"
@@ -42,7 +43,7 @@ def default_of(field: Field, load_time: Column) -> Column:
 
 def check_schema(
     rows: DataFrame,
-    fields: Iterable[Field],
+    fields: Sequence[Field],
     number_format: str = PLAIN_NUMBER,
     found: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -52,36 +53,53 @@ def check_schema(
     ``range`` for a number that does not fit, and ``length``. ``found`` names violations that the
     caller has seen already, which come first.
     """
-    typed, violations = {}, {}
-    for field in fields:
-        raw = F.col(field.name)
-        typed[field.name], failure = _convert(field, rows.schema[field.name].dataType, number_format)
-        violation = F.when(raw.isNull(), "null" if field.required else None).when(typed[field.name].isNull(), failure)
-        if field.max_length is not None:
-            violation = violation.when(F.char_length(raw) > field.max_length, "length")
-        violations[field.name] = F.coalesce(found[field.name], violation) if field.name in (found or ()) else violation
-    return note_faults(rows, violations).withColumns(typed)
-
-
-def _convert(field: Field, given_as: DataType, number_format: str) -> tuple[Column, Column | str]:
-    """The column in its declared type, null if it does not convert, and what to call that failure."""
-    raw, wanted = F.col(field.name), field.data_type
-    if given_as != TEXT:
-        value = raw.try_cast(wanted)
-        return (whole_seconds(value) if wanted == WALL_CLOCK else value), "range"
-    if isinstance(wanted, DecimalType | IntegralType):
-        number = F.regexp_extract(raw, number_format if isinstance(wanted, DecimalType) else WHOLE_NUMBER, 1)
-        return number.try_cast(wanted), F.when(number == "", "type").otherwise("range")
-    text = F.regexp_extract(raw, TIMESTAMP, 1) if wanted == WALL_CLOCK else raw
-    return text.try_cast(wanted), "type"
+    to_parse = [field for field in fields if rows.schema[field.name].dataType == TEXT != field.data_type]
+    # Intermediate values get columns of their own, or Spark would compute them anew in every branch.
+    parsed = rows.withColumns({f"{field.name}_text": _value_text(field, number_format) for field in to_parse})
+    typed = parsed.withColumns({f"{field.name}_typed": _typed(field, field in to_parse) for field in fields})
+    violations = {field.name: _violation(field, field in to_parse) for field in fields}
+    violations |= {name: F.coalesce(violation, violations[name]) for name, violation in (found or {}).items()}
+    return (
+        note_faults(typed, violations)
+        .withColumns({field.name: F.col(f"{field.name}_typed") for field in fields})
+        .drop(*set(typed.columns).difference(rows.columns))
+    )
+
+
+def _value_text(field: Field, number_format: str) -> Column:
+    """The part of a text column that spells a value of the field's type; empty if it spells none."""
+    if isinstance(field.data_type, DecimalType):
+        return F.regexp_extract(field.name, number_format, 1)
+    if isinstance(field.data_type, IntegralType):
+        return F.regexp_extract(field.name, WHOLE_NUMBER, 1)
+    if field.data_type == WALL_CLOCK:
+        return F.regexp_extract(field.name, TIMESTAMP, 1)
+    return F.col(field.name)
+
+
+def _typed(field: Field, from_text: bool) -> Column:
+    value = F.expr(f"try_cast({field.name}{'_text' if from_text else ''} AS {field.data_type.simpleString()})")
+    return whole_seconds(value) if field.data_type == WALL_CLOCK and not from_text else value
+
+
+def _violation(field: Field, from_text: bool) -> Column:
+    name, is_number = field.name, isinstance(field.data_type, NumericType)
+    cases = {f"{name} IS NULL": "'null'" if field.required else "NULL"}
+    if from_text:
+        cases[f"{name}_text = ''"] = "'type'"
+    cases[f"{name}_typed IS NULL"] = "'range'" if is_number else "'type'"
+    if field.max_length is not None:
+        cases[f"char_length({name}) > {field.max_length}"] = "'length'"
+    return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {violation}' for test, violation in cases.items())} END")
 
 
 def check_amounts(sales: DataFrame) -> DataFrame:
     """Add revenue and profit, noting ``overflow`` for one that is too large to store."""
-    exact = {"revenue": exact_revenue(), "profit": exact_profit()}
-    priced = sales.withColumns({name: to_amount(value) for name, value in exact.items()})
-    overflows = {name: F.when(F.col(name).isNull() & value.isNotNull(), "overflow") for name, value in exact.items()}
-    return note_faults(priced, overflows)
+    overflows = {
+        name: F.when(F.expr(f"{name} IS NULL AND ({formula}) IS NOT NULL"), "overflow")
+        for name, formula in AMOUNT_FORMULAS.items()
+    }
+    return note_faults(sales.withColumns(stored_amounts()), overflows)
 
 
 def check_parents(rows: DataFrame, parents: Iterable[TableSpec], star: Star) -> DataFrame:
@@ -114,15 +132,16 @@ def list_faults(checked: DataFrame, key: Sequence[str]) -> DataFrame:
     return notes.select(*key, parts[0].alias("field_name"), parts[1].alias("violation"))
 
 
-def reject_together(checked: DataFrame, unit: str, line: str) -> DataFrame:
-    """Make each ``unit`` all or nothing: replace ``faults`` with a ``reason`` that all its rows share.
+def split_units(checked: DataFrame, unit: str, line: str) -> tuple[DataFrame, DataFrame]:
+    """Accept or reject each ``unit`` whole: the rows of the faultless units, and all the others.
 
-    The reason names the unit's first faulty ``line``, and is null for an accepted unit.
+    Rejected rows get a ``reason``, which names the first faulty ``line`` of their unit.
     """
-    first_fault = F.min(F.struct(line, FAULTS))
-    reason = F.format_string("line %d: %s", first_fault[line], first_fault[FAULTS])
-    rejected = checked.dropna(subset=FAULTS).groupBy(unit).agg(reason.alias("reason"))
-    return checked.drop(FAULTS).join(rejected, unit, "left")
+    checked = materialize(checked)
+    reason = F.expr(f"format_string('line %d: %s', min({line}), min_by({FAULTS}, {line})) AS reason")
+    reasons = checked.dropna(subset=FAULTS).groupBy(unit).agg(reason)
+    rows = checked.drop(FAULTS)
+    return rows.join(reasons, unit, "left_anti"), rows.join(reasons, unit)
 
 
 def highest_key(stored: DataFrame, key: str) -> int:

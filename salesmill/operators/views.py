@@ -16,7 +16,6 @@ from salesmill.functions.money import or_zero
 from salesmill.operators import facts
 from salesmill.operators.grouping import subtotals, sum_column
 from salesmill.operators.ranking import number_rows
-from salesmill.operators.sizing import spread_small_input
 from salesmill.schema import SALES, TOTAL
 from salesmill.sources.scratch import materialize
 from salesmill.star import Star
@@ -63,14 +62,13 @@ def summary_lines(star: Star) -> DataFrame:
     The summary has almost as many rows as there are sales, so summing by spelling first would
     only add a shuffle. Instead the labels of a dimension are folded once, before the join.
     """
-    sales = spread_small_input(star.sales, "sale_id").withColumns(
-        {
-            "total_orders": F.lit(1).cast("long"),
-            "total_units": F.col("quantity"),
-            "total_revenue": F.col("revenue"),
-            "total_profit": F.col("profit"),
-            "discount_sum": F.col("discount"),
-        }
+    sales = star.spread().sales.selectExpr(
+        "*",
+        "1L AS total_orders",
+        "quantity AS total_units",
+        "revenue AS total_revenue",
+        "profit AS total_profit",
+        "discount AS discount_sum",
     )
     return (
         with_label_keys(sales)

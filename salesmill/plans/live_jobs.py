@@ -63,17 +63,10 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed_into_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of the history, then upsert the groups that the feed touches, and return those."""
     inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir)
-    sales = inputs.stream(SALES).unionByName(warehouse.stored(SALES).stream().select(SALES.columns))
-
-    def catch_up() -> int:
-        query = views.keep_daily_summary(sales, inputs.star(), warehouse, every=None)
-        query.awaitTermination()
-        return query.lastProgress["batchId"]
-
-    history_batch = catch_up()
+    sales = inputs.stream(SALES).unionByName(warehouse.stream(SALES).select(SALES.columns))
+    views.catch_up_daily_summary(sales, inputs.star(), warehouse)
     BurstWriter(warehouse, inputs.star()).append(inputs.read(SALE_FEED))
-    catch_up()
-    return views.summary_changes(warehouse, after_batch=history_batch)
+    return views.summary_changes(warehouse, views.catch_up_daily_summary(sales, inputs.star(), warehouse))
 
 
 def stream_rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:

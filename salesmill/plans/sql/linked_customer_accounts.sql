@@ -1,7 +1,8 @@
 WITH RECURSIVE identities AS (
     SELECT customer_id, [lower(strip_accents(rtrim(email, ' ')))] AS who FROM customers WHERE rtrim(email, ' ') <> ''
     UNION ALL
-    SELECT customer_id, list_transform([customer_name, city, state], lambda text: lower(strip_accents(rtrim(text, ' '))))
+    SELECT customer_id,
+           list_transform([customer_name, city, state], lambda text: lower(strip_accents(rtrim(text, ' '))))
     FROM customers
 ),
 reach (customer_id, other_id) AS (

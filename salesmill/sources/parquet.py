@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
 
 
@@ -47,8 +49,8 @@ class ParquetTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those it lacks are null."""
-        lacking = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in rows.columns}
-        return rows.withColumns(lacking).select(self.schema.names)
+        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema}
+        return rows.selectExpr(*(name if name in rows.columns else null for name, null in nulls.items()))
 
     def read(self) -> DataFrame:
         if self._is_half_rewritten():
@@ -69,9 +71,15 @@ class ParquetTable:
             return self.partition("*").stream()
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few ordered files; a rebalance still splits a large one over many tasks."""
+        if self.partition_by is None:
+            return rows
+        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.order_by)
+
     def append(self, rows: DataFrame) -> None:
         self._restore()
-        self._writer(self._arrange(rows)).mode("append").parquet(self.path)
+        self._writer(self.arrange(rows)).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the ``rows`` whose ``key`` is not stored yet, which makes the append safe to repeat."""
@@ -79,7 +87,7 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace all rows. ``arranged`` rows are written with the partitioning and order they have."""
-        writer = self._writer(rows if arranged else self._arrange(rows))
+        writer = self._writer(rows if arranged else self.arrange(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:
@@ -94,7 +102,7 @@ class ParquetTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
-        writer = self._writer(self._arrange(rows))
+        writer = self._writer(self.arrange(rows))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     @property
@@ -112,15 +120,8 @@ class ParquetTable:
         if not folders:
             return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files; a rebalance still splits a large one over many tasks."""
-        rows = rows.select(self.schema.names)
-        if self.partition_by is None:
-            return rows
-        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.order_by)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.selectExpr(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, True)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer

@@ -4,14 +4,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from salesmill.schema import AMOUNT, COUNT, DAY, ID, SALES, TEXT, TableSpec
 from salesmill.session import run_together
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.parquet import ParquetTable
-from salesmill.star import Star
+from salesmill.star import Star, as_facts
 
 # Stored sales keep their amounts. Those that came through the live feed also name their line in it.
 STORED_SALES = (
@@ -45,8 +45,11 @@ class Warehouse:
         """Replace the stored ``specs`` with those tables of ``star``."""
 
         def write(spec: TableSpec) -> None:
-            table = self.stored(spec)
-            table.overwrite(table.conform(star.table(spec)))
+            table, rows = self.stored(spec), star.table(spec)
+            if spec == SALES:
+                # The amounts are computed after the shuffle, so they need not travel through it.
+                rows = table.conform(as_facts(table.arrange(rows.drop("revenue", "profit"))))
+            table.overwrite(rows, arranged=True)
 
         run_together(self.spark, [partial(write, spec) for spec in specs])
 
@@ -58,11 +61,20 @@ class Warehouse:
         """Where a streaming job keeps its progress, so that it stays with the tables it describes."""
         return f"{self.root}/checkpoints/{job}"
 
+    def stream(self, spec: TableSpec) -> DataFrame:
+        """A stored table and all that is appended to it, so that live views can follow the ingest."""
+        return self.stored(spec).stream()
+
     def star(self) -> Star:
         return Star(lambda spec: self.stored(spec).read())
 
 
+def open_folder(spark: SparkSession, folder: str) -> Warehouse | Extracts:
+    """``folder`` as a warehouse if it holds stored sales, else as a folder of extracts."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.stored(SALES).exists() else Extracts(spark, folder)
+
+
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star in ``folder``, which is either a warehouse or a folder of extracts."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse.star() if warehouse.stored(SALES).exists() else Extracts(spark, folder).star()
+    return open_folder(spark, folder).star()

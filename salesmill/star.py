@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
 from salesmill.functions.clock import day_of, month_of
-from salesmill.functions.money import exact_profit, exact_revenue, to_amount
+from salesmill.functions.money import stored_amounts
+from salesmill.operators.sizing import spread_small_input
 from salesmill.schema import CUSTOMERS, PRODUCTS, REPS, SALES, TARGETS, TableSpec
 
 
@@ -18,12 +19,7 @@ def as_facts(sales: DataFrame) -> DataFrame:
     Revenue and profit come from the sale's own price and cost, and each goes to the cent on its
     own. Works on batches and streams.
     """
-    derived = {
-        "revenue": to_amount(exact_revenue()),
-        "profit": to_amount(exact_profit()),
-        "sale_day": day_of("sale_date"),
-        "sale_month": month_of("sale_date"),
-    }
+    derived = stored_amounts() | {"sale_day": day_of("sale_date"), "sale_month": month_of("sale_date")}
     return sales.withColumns({name: value for name, value in derived.items() if name not in sales.columns})
 
 
@@ -31,7 +27,7 @@ class Star:
     """Sales, their three dimensions and the rep targets. Each table is opened on first use."""
 
     def __init__(self, read: Callable[[TableSpec], DataFrame]):
-        self._read = cache(lambda spec: as_facts(read(spec)) if spec == SALES else read(spec))
+        self._read = cache(read)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Star:
@@ -40,15 +36,19 @@ class Star:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> Star:
         """The same star with ``rows`` in place of one table."""
-        return Star(lambda wanted: rows if wanted == spec else self.table(wanted))
+        return Star(lambda wanted: rows if wanted == spec else self._read(wanted))
+
+    def spread(self) -> Star:
+        """The same star, with its sales dealt out to all cores if they are held in a few small files."""
+        return self.replace(SALES, spread_small_input(self._read(SALES), SALES.id_column))
 
     def table(self, spec: TableSpec) -> DataFrame:
-        return self._read(spec)
+        return self.sales if spec == SALES else self._read(spec)
 
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
         """The fact table, with the derived columns of ``as_facts``."""
-        return self.table(SALES)
+        return as_facts(self._read(SALES))
 
     @property
     def products(self) -> DataFrame:

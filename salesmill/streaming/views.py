@@ -6,6 +6,7 @@ state store. The daily summary and the sliding windows would grow there for ever
 added onto the stored partitions instead.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,22 @@ def keep_daily_summary(
     sales: DataFrame, star: Star, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Add arriving sales to their groups in ``daily_summary``, rewriting only the days they touch."""
+    return start(sales.writeStream.foreachBatch(_summary_merger(star, warehouse)), warehouse, "daily_summary", every)
+
+
+def catch_up_daily_summary(sales: DataFrame, star: Star, warehouse: Warehouse) -> list[int]:
+    """Merge the sales that ``daily_summary`` does not hold yet, and return the ids of the batches it took."""
+    add, batches = _summary_merger(star, warehouse), []
+
+    def add_and_note(batch: DataFrame, batch_id: int) -> None:
+        add(batch, batch_id)
+        batches.append(batch_id)
+
+    start(sales.writeStream.foreachBatch(add_and_note), warehouse, "daily_summary", every=None).awaitTermination()
+    return batches
+
+
+def _summary_merger(star: Star, warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
     dimensions = as_at_start(warehouse.spark, star, SALES.parents)
     sink = MergeSink(daily_summary(warehouse), warehouse.checkpoint("daily_summary"))
 
@@ -52,7 +69,7 @@ def keep_daily_summary(
 
         sink.merge(batch_id, arrived.sales, combine)
 
-    return start(sales.writeStream.foreachBatch(add), warehouse, "daily_summary", every)
+    return add
 
 
 def daily_summary(warehouse: Warehouse) -> ParquetTable:
@@ -69,10 +86,10 @@ def daily_summary(warehouse: Warehouse) -> ParquetTable:
     )
 
 
-def summary_changes(warehouse: Warehouse, after_batch: int) -> DataFrame:
-    """The summary rows touched after a batch, with a ``merge_action`` of insert or update."""
-    changed = daily_summary(warehouse).read().where(F.col("last_batch") > after_batch)
-    action = F.when(F.col("first_batch") > after_batch, "insert").otherwise("update")
+def summary_changes(warehouse: Warehouse, batches: list[int]) -> DataFrame:
+    """The summary rows that the latest ``batches`` touched, with a ``merge_action`` of insert or update."""
+    changed = daily_summary(warehouse).read().where(F.col("last_batch").isin(batches))
+    action = F.when(F.col("first_batch").isin(batches), "insert").otherwise("update")
     return views.finish_summary(changed, action.alias("merge_action"))
 
 

@@ -41,3 +41,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
     chosen = rows.select(*columns) if columns else rows
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; the adaptive one once ``rows`` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
