@@ -48,7 +48,8 @@ def floor_time(time: str, minutes: int) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """``time`` without its fraction of a second."""
-    return time - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
+    origin = wall_clock(datetime.min)
+    return origin + seconds_between(origin, time).cast("interval second")
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

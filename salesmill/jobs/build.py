@@ -1,5 +1,6 @@
 """Setting up the warehouse: storing the star, laying out the sales and publishing the views."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -7,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.labels import folding_table
+from salesmill.jobs.ingest import feed_ledger
 from salesmill.operators import views
 from salesmill.operators.audits import table_row_counts
 from salesmill.schema import SALES, STAR_TABLES, TableSpec
 from salesmill.session import run_together
 from salesmill.sources.warehouse import Warehouse
-from salesmill.star import Star
+from salesmill.star import Star, as_facts
 
 # Besides the date, the columns by which sales are commonly looked up.
 CLUSTER_COLUMNS = ("rep_id", "product_id", "customer_id", "status")
@@ -32,6 +34,10 @@ def build_warehouse(star: Star, warehouse: Warehouse, today: date) -> DataFrame:
     problems = [problem for found in run_together(warehouse.spark, checks) for problem in found]
     if problems:
         raise ConstraintViolation("; ".join(problems))
+    ledger = feed_ledger(warehouse)
+    if ledger.exists() and "burst_id" not in star.sales.columns:
+        # The sales that came through the feed are about to go, so their lines may be loaded again.
+        ledger.overwrite(ledger.empty())
     warehouse.store(star, STAR_TABLES)
     stored = warehouse.star()
     publish_views(warehouse.spark, stored, today)
@@ -74,9 +80,11 @@ def cluster_sales(sales: DataFrame, warehouse: Warehouse, by: str | None = None)
 
     Files cover disjoint ranges of that order, so a lookup skips most of them by their statistics.
     The sale id ends the order, which lets a dominant rep or customer span many files.
+    ``sales`` may be the warehouse's own, which also compacts the small files that the feed leaves.
     """
     if by is not None and by not in CLUSTER_COLUMNS:
         raise ValueError(f"Sales can be ordered by one of {', '.join(CLUSTER_COLUMNS)}, not by {by}.")
-    table = warehouse.stored(SALES)
-    order = ["sale_month", *([by] if by else []), "sale_date", "sale_id"]
-    table.overwrite(table.conform(sales).repartitionByRange(*order).sortWithinPartitions(*order), arranged=True)
+    table = replace(warehouse.stored(SALES), order_by=(*([by] if by else []), "sale_date", "sale_id"))
+    order = [table.partition_by, *table.order_by]
+    ordered = sales.drop("revenue", "profit").repartitionByRange(*order).sortWithinPartitions(*order)
+    table.rewrite(table.conform(as_facts(ordered)), arranged=True)

@@ -37,7 +37,7 @@ class BurstWriter:
         self._look_up_prices = look_up_prices
         self._sales = warehouse.stored(SALES)
         self._quarantine = rejected_lines(warehouse)
-        self._ledger = warehouse.table("feed_ledger", "burst_id bigint, line_no int, sent_day date", "sent_day")
+        self._ledger = feed_ledger(warehouse)
         self._last_sale_id: int | None = None
 
     def append(self, delivered: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ class BurstWriter:
         lines = self._unseen(delivered)
         if self._look_up_prices:
             lines = feed.lookup_prices(lines, self._dimensions.products).select(lines.columns)
-        accepted, rejected = feed.split_bursts(lines, self._dimensions)
-        dealt_with = accepted.unionByName(rejected.drop("reason"))
+        checked = materialize(feed.check_sales(lines, self._dimensions))
+        accepted, rejected = feed.split_bursts(checked)
 
         last_sale_id, self._last_sale_id = self._last_sale_id, None
         if last_sale_id is None:
@@ -59,7 +59,7 @@ class BurstWriter:
         sales = self._sales.conform(sales.withColumn("sale_month", month_of("sale_date")))
         steps = [sales.count, partial(self._sales.append, sales), partial(self._quarantine.append, rejected)]
         appended, *_ = run_together(self._warehouse.spark, steps)
-        self._ledger.append(dealt_with)
+        self._ledger.append(checked)
         self._last_sale_id = last_sale_id + appended
         return sales
 
@@ -68,6 +68,11 @@ class BurstWriter:
         return feed.without_copies(lines).join(self._ledger.read_partitions(lines), LINE, "left_anti")
 
 
+def feed_ledger(warehouse: Warehouse) -> ParquetTable:
+    """The lines of the feed that have been stored or quarantined, by the day they were sent."""
+    return warehouse.table("feed_ledger", "burst_id bigint, line_no int, sent_day date", "sent_day")
+
+
 def rejected_lines(warehouse: Warehouse) -> ParquetTable:
     """All lines of the rejected bursts, each with its burst's reason."""
     return warehouse.quarantine(SALE_FEED.name, SALE_FEED.schema)

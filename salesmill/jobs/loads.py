@@ -27,7 +27,7 @@ def load_table(lines: DataFrame, warehouse: Warehouse, spec: TableSpec, now: dat
     table, key = warehouse.stored(spec), spec.id_column
     complete = validation.apply_defaults(lines.withColumn("raw", F.struct("*")), spec.fields, wall_clock(now))
     checked = validation.check_parents(validation.check_schema(complete, spec.fields), spec.parents, warehouse.star())
-    accepted, rejected = validation.split_units(checked, "load_id", "line_id")
+    accepted, rejected = validation.split_units(materialize(checked), "load_id", "line_id")
 
     last_key = validation.highest_key(table.read(), key)
     keyed = validation.assign_keys(accepted.drop("raw"), key, ["line_id"], last_key)

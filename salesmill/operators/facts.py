@@ -36,12 +36,13 @@ def rep_attributes(star: Star) -> DataFrame:
 def enrich_sales(sales: DataFrame, star: Star) -> DataFrame:
     """The ``sales`` whose product, customer and rep exist, with the attributes of all three.
 
-    Inactive products and reps still exist. Works on batches and streams.
+    Inactive products and reps still exist. The small catalogue is joined last, so that its text
+    does not travel through the shuffles of the other two. Works on batches and streams.
     """
     return (
-        sales.join(product_attributes(star), "product_id")
-        .join(rep_attributes(star), "rep_id")
+        sales.join(rep_attributes(star), "rep_id")
         .join(customer_attributes(star), "customer_id")
+        .join(product_attributes(star), "product_id")
     )
 
 

@@ -69,9 +69,9 @@ def check_sales(lines: DataFrame, star: Star) -> DataFrame:
     return check_parents(check_amounts(check_schema(lines, SALE_FIELDS)), SALES.parents, star)
 
 
-def split_bursts(lines: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
-    """The lines of the valid bursts, with their amounts, and those of the others, with a ``reason``."""
-    return split_units(check_sales(lines, star), "burst_id", "line_no")
+def split_bursts(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``check_sales`` lines of the valid bursts, and those of the others with a ``reason``."""
+    return split_units(checked, "burst_id", "line_no")
 
 
 def rejected_bursts(lines: DataFrame, star: Star) -> DataFrame:

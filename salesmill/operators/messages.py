@@ -20,8 +20,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     are ``missing``. Numbers may be quoted. A payload that is no JSON object is ``malformed``.
     """
     parsed = _with_body(messages).withColumns({field.name: _text_or_default(field) for field in SALE_FIELDS})
-    found = {field.name: _shape_violation(field) for field in SALE_FIELDS}
-    checked = validation.check_schema(parsed, SALE_FIELDS, validation.SCIENTIFIC_NUMBER, found)
+    checked = validation.check_schema(parsed, SALE_FIELDS, validation.SCIENTIFIC_NUMBER, _shape_violations())
     faults = F.when(F.col("body").isNull(), "payload: malformed").otherwise(F.col(FAULTS))
     return checked.select(*messages.columns, *SALE_COLUMNS, faults.alias(FAULTS))
 
@@ -32,27 +31,38 @@ def check_messages(messages: DataFrame, star: Star) -> DataFrame:
 
 
 def _with_body(messages: DataFrame) -> DataFrame:
-    """Add ``body``, the payload's members by key; null unless the whole payload is one JSON object.
+    """Add the payload's sale fields as ``body`` and as ``texts``; null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
     put into an array ahead of its own hash, which is in second place only if nothing else is.
     """
     seal = F.xxhash64("payload")
-    framed = messages.withColumn("frame", F.try_parse_json(F.format_string("[%s,%d]", "payload", seal)))
+    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
+    framed = messages.withColumn("frame", F.try_parse_json(sealed))
     is_one_value = F.try_variant_get("frame", "$[1]", "bigint") == seal
-    return framed.withColumn("body", F.when(is_one_value, F.try_variant_get("frame", "$[0]", "map<string,variant>")))
+
+    def members(kind: str) -> Column:
+        fields = ", ".join(f"{name} {kind}" for name in SALE_COLUMNS)
+        return F.when(is_one_value, F.try_variant_get("frame", "$[0]", f"struct<{fields}>"))
+
+    return framed.withColumns({"body": members("variant"), "texts": members("string")})
 
 
 def _text_or_default(field: Field) -> Column:
-    member = F.col("body")[field.name]
+    text = F.col(f"texts.{field.name}")
+    if field.default is None:
+        return text
     default = validation.default_of(field, load_time=F.col("received_at"))
-    return F.when(member.isNull(), default.cast("string")).otherwise(member.try_cast("string"))
+    return F.when(F.isnull(f"body.{field.name}"), default.cast("string")).otherwise(text)
 
 
-def _shape_violation(field: Field) -> Column:
-    """What is wrong with a member but no longer shows once it is text."""
-    member = F.col("body")[field.name]
-    violation = F.when(member.isNull(), "missing" if field.default is None else None)
-    if field.data_type == TEXT:
-        violation = violation.when(~F.schema_of_variant(member).isin("STRING", "VOID"), "type")
-    return violation
+def _shape_violations() -> dict[str, Column]:
+    """What can be wrong with a member but no longer shows once it is text."""
+    found = {}
+    for field in SALE_FIELDS:
+        member = f"body.{field.name}"
+        if field.default is None:
+            found[field.name] = F.when(F.isnull(member), "missing")
+        elif field.data_type == TEXT:
+            found[field.name] = F.when(~F.schema_of_variant(member).isin("STRING", "VOID"), "type")
+    return found

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from salesmill.functions.money import or_zero
 from salesmill.sources.scratch import materialize
 
+SMALL_GROUP_ROWS = 100_000
+
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], first: int = 1) -> DataFrame:
     """Add the bigint column ``name``, which numbers the rows from ``first`` without gaps."""
@@ -24,19 +26,28 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], fi
 
 
 def running_sums(
-    rows: DataFrame, order_by: Sequence[Column | str], group: Sequence[str] = (), **amounts: Column
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    group: Sequence[str] = (),
+    largest_group: int | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add a running sum of each of ``amounts``, which starts anew in each ``group``.
 
-    A group of any size is spread over as many slices as it fills.
+    A group of any size is spread over as many slices as it fills. If the caller has counted the
+    rows of the ``largest_group`` and one task can take them, a plain window does the work.
     """
+
+    def sums_within(*columns: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*columns).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: or_zero(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
+
+    if group and largest_group is not None and largest_group <= SMALL_GROUP_ROWS:
+        return rows.withColumns(sums_within(*group))
     sliced = _freeze_slices(rows.repartitionByRange(*group, *order_by), group)
     carried = _with_carry(sliced, **{f"_earlier_{name}": amount for name, amount in amounts.items()})
-    so_far = Window.partitionBy("_slice", *group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    sums = [
-        (or_zero(F.sum(amount).over(so_far)) + or_zero(f"_earlier_{name}")).alias(name)
-        for name, amount in amounts.items()
-    ]
+    in_slice = sums_within("_slice", *group)
+    sums = [(in_slice[name] + or_zero(f"_earlier_{name}")).alias(name) for name in amounts]
     return carried.select(*rows.columns, *sums)
 
 

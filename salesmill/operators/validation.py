@@ -18,7 +18,6 @@ from salesmill.functions.money import AMOUNT_FORMULAS, stored_amounts
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import number_rows
 from salesmill.schema import LOAD_TIME, TEXT, WALL_CLOCK, Field, TableSpec
-from salesmill.sources.scratch import materialize
 from salesmill.star import Star
 
 FAULTS = "faults"
@@ -135,9 +134,9 @@ def list_faults(checked: DataFrame, key: Sequence[str]) -> DataFrame:
 def split_units(checked: DataFrame, unit: str, line: str) -> tuple[DataFrame, DataFrame]:
     """Accept or reject each ``unit`` whole: the rows of the faultless units, and all the others.
 
-    Rejected rows get a ``reason``, which names the first faulty ``line`` of their unit.
+    Rejected rows get a ``reason``, which names the first faulty ``line`` of their unit. Both results
+    read ``checked`` twice, so it should be materialized.
     """
-    checked = materialize(checked)
     reason = F.expr(f"format_string('line %d: %s', min({line}), min_by({FAULTS}, {line})) AS reason")
     reasons = checked.dropna(subset=FAULTS).groupBy(unit).agg(reason)
     rows = checked.drop(FAULTS)

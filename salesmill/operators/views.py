@@ -71,17 +71,18 @@ def summary_lines(star: Star) -> DataFrame:
         "discount AS discount_sum",
     )
     return (
-        with_label_keys(sales)
-        .join(with_label_keys(facts.product_attributes(star)), "product_id")
-        .join(with_label_keys(facts.rep_attributes(star)), "rep_id")
+        sales.join(with_label_keys(facts.rep_attributes(star)), "rep_id")
         .join(with_label_keys(facts.customer_attributes(star)), "customer_id")
-        .select("sale_day", *SUMMARY_LABELS, *_LABEL_KEYS, *SUMMARY_TOTALS, "discount_sum")
+        .join(with_label_keys(facts.product_attributes(star)), "product_id")
+        .transform(with_label_keys)
+        .selectExpr("sale_day", *SUMMARY_LABELS, *_LABEL_KEYS, *SUMMARY_TOTALS, "discount_sum")
     )
 
 
 def with_label_keys(rows: DataFrame) -> DataFrame:
-    """Add ``<label>_key`` for each summary label that ``rows`` has."""
-    return rows.withColumns({f"{label}_key": label_key(label) for label in SUMMARY_LABELS if label in rows.columns})
+    """Add ``<label>_key`` for each summary label that ``rows`` has without one."""
+    unkeyed = [label for label in SUMMARY_LABELS if label in rows.columns and f"{label}_key" not in rows.columns]
+    return rows.withColumns({f"{label}_key": label_key(label) for label in unkeyed})
 
 
 def add_up_summary(lines: DataFrame, *more_aggregates: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from salesmill.functions.money import money_sum
 from salesmill.jobs import build, database, ingest, loads, publish
 from salesmill.plans.common import AS_OF, trial_warehouse
 from salesmill.schema import (
+    AMOUNT,
     CUSTOMER_EDITS,
     CUSTOMERS,
     NEW_CUSTOMERS,
@@ -96,8 +97,8 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     with embedded_database(spark) as target:
         create_sales_table(spark, target, "sales")
         database.export_bursts(Extracts(spark, data_dir).read(SALE_FEED), open_star(spark, data_dir), target, "sales")
-        inserted = read_jdbc(spark, target, "sales", split_by="sale_id")
-        return materialize(inserted.select(*SALES.columns, "revenue", "profit"))
+        priced = SALES.schema.add("revenue", AMOUNT).add("profit", AMOUNT)
+        return materialize(read_jdbc(spark, target, "sales", priced, split_by="sale_id"))
 
 
 def refresh_snapshot(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

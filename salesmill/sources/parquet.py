@@ -73,13 +73,11 @@ class ParquetTable:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few ordered files; a rebalance still splits a large one over many tasks."""
-        if self.partition_by is None:
-            return rows
-        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.order_by)
+        return self._sorted(rows.hint("rebalance", self.partition_by)) if self.partition_by else rows
 
     def append(self, rows: DataFrame) -> None:
-        self._restore()
-        self._writer(self.arrange(rows)).mode("append").parquet(self.path)
+        self._finish_rewrite()
+        self._writer(self.arrange(rows), "append").save()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the ``rows`` whose ``key`` is not stored yet, which makes the append safe to repeat."""
@@ -87,23 +85,25 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace all rows. ``arranged`` rows are written with the partitioning and order they have."""
-        writer = self._writer(rows if arranged else self.arrange(rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(rows if arranged else self.arrange(rows), "overwrite").save()
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace all rows of a table that cannot be rebuilt from anywhere else.
+    def rewrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """``overwrite`` for a table that cannot be rebuilt from elsewhere; ``rows`` may come from the table itself.
 
-        The rows go to a spare copy first. If the job stops while the table itself is being
-        replaced, ``read`` falls back on that copy, and the next write restores the table.
+        Existing rows stay until the new ones are complete in a spare copy. If the job then stops
+        while the table is being replaced, ``read`` falls back on that copy and the next write
+        restores the table from it.
         """
-        self._restore()
-        self._spare.overwrite(rows)
-        self.overwrite(self._spare.read())
+        self._finish_rewrite()
+        if not self.exists():
+            self.overwrite(rows, arranged)
+            return
+        self._spare.overwrite(rows, arranged)
+        self._take_over_spare()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
-        writer = self._writer(self.arrange(rows))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(self.arrange(rows), "overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     @property
     def _spare(self) -> ParquetTable:
@@ -112,9 +112,17 @@ class ParquetTable:
     def _is_half_rewritten(self) -> bool:
         return not self.is_complete() and self._spare.is_complete()
 
-    def _restore(self) -> None:
+    def _finish_rewrite(self) -> None:
         if self._is_half_rewritten():
-            self.overwrite(self._spare.read())
+            self._take_over_spare()
+
+    def _take_over_spare(self) -> None:
+        """Copy the spare's rows over the table's without a shuffle, and leave the spare empty and incomplete."""
+        self.overwrite(self._sorted(self._spare.read()), arranged=True)
+        self._spare._writer(self.empty(), "overwrite").option(_WRITE_SUCCESS_MARKER, False).save()
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition_by, *self.order_by) if self.partition_by else rows
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -122,6 +130,7 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.selectExpr(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, True)
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        options = {"path": self.path, "partitionOverwriteMode": "static", _WRITE_SUCCESS_MARKER: True}
+        writer = rows.selectExpr(*self.schema.names).write.format("parquet").mode(mode).options(**options)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer

@@ -49,7 +49,7 @@ class Warehouse:
             if spec == SALES:
                 # The amounts are computed after the shuffle, so they need not travel through it.
                 rows = table.conform(as_facts(table.arrange(rows.drop("revenue", "profit"))))
-            table.overwrite(rows, arranged=True)
+            table.rewrite(rows, arranged=True)
 
         run_together(self.spark, [partial(write, spec) for spec in specs])
 

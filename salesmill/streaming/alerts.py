@@ -105,7 +105,7 @@ def _advance(progress: DataFrame, sales: DataFrame, targets: DataFrame, batch_id
 
     Only the sales of open months whose gains could close the gap are put in order.
     """
-    added = subtotals(sales, REP_MONTH, added="revenue", gains=F.greatest("revenue", F.lit(0)))
+    added = subtotals(sales, REP_MONTH, count=F.lit(1), added="revenue", gains=F.greatest("revenue", F.lit(0)))
     months = materialize(progress.join(added, REP_MONTH, "full").withColumn("before", or_zero("so_far")))
     within_reach = (
         months.where(F.col("reached").isNull())
@@ -113,7 +113,9 @@ def _advance(progress: DataFrame, sales: DataFrame, targets: DataFrame, batch_id
         .where(F.col("before") + F.col("gains") >= F.col("month_target"))
         .select(*REP_MONTH, "before", "month_target")
     )
-    running = running_sums(sales.join(within_reach, REP_MONTH), ["sale_id"], REP_MONTH, in_batch=F.col("revenue"))
+    (busiest,) = months.select(F.max("count")).first()
+    candidates = sales.join(within_reach, REP_MONTH)
+    running = running_sums(candidates, ["sale_id"], REP_MONTH, busiest, in_batch=F.col("revenue"))
     crossings = (
         running.withColumn("running_revenue", (F.col("before") + F.col("in_batch")).cast(TOTAL))
         .where(F.col("running_revenue") >= F.col("month_target"))

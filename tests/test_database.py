@@ -1,6 +1,7 @@
 """Transfers to and from a database that lives inside the test's own process."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmill.jobs import database
 from salesmill.plans import batch_jobs
@@ -19,10 +20,19 @@ ODD_SALES = [
 ]
 
 
+def read_sales(spark, db):
+    return jdbc.read_jdbc(spark, db, "sales", SALES.schema, "sale_id")
+
+
 @pytest.fixture
 def db(spark):
+    """An empty database, in a JVM whose own zone has daylight saving time."""
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
     with embedded_database(spark) as opened:
         yield opened
+    zones.setDefault(usual)
 
 
 @pytest.fixture
@@ -47,8 +57,14 @@ def test_import_returns_exactly_what_the_database_holds(spark, filled, tmp_path,
     assert_same_rows(imported, frame(spark, SALES, expected))
 
 
-def test_reads_are_divided_among_the_connections(spark, filled):
-    assert jdbc.read_jdbc(spark, filled, "sales", "sale_id").rdd.getNumPartitions() == filled.connections
+def test_an_outlying_id_does_not_leave_one_connection_with_all_rows(spark, filled):
+    per_task = read_sales(spark, filled).groupBy(F.spark_partition_id()).count()
+    assert max(tuples(per_task, "count")) < (len(ODD_SALES) / 3,)
+
+
+def test_the_database_holds_the_wall_clock_time_in_any_zone(spark, filled):
+    query = "SELECT DAY(sale_date) sale_day, HOUR(sale_date) sale_hour FROM sales WHERE sale_id = -5"
+    assert jdbc.fetch(spark, filled, query) == [(10, 2)]
 
 
 @pytest.mark.parametrize("data", ["typical_data", "awkward_data", "empty_data"])
@@ -64,7 +80,7 @@ def test_tasks_that_run_twice_export_each_line_once(spark, star, db, monkeypatch
     monkeypatch.setattr(database, "write_jdbc", lambda rows, *target: jdbc.write_jdbc(rows.union(rows), *target))
     create_sales_table(spark, db, "sales")
     database.export_bursts(frame(spark, SALE_FEED, [feed_line(1, 1), feed_line(1, 2)]), star, db, "sales")
-    assert tuples(jdbc.read_jdbc(spark, db, "sales", "sale_id"), "revenue") == [(10,), (10,)]
+    assert tuples(read_sales(spark, db), "unit_price") == [(10,), (10,)]
 
 
 def test_a_burst_that_the_database_refuses_leaves_no_part_behind(spark, star, db):
@@ -73,7 +89,7 @@ def test_a_burst_that_the_database_refuses_leaves_no_part_behind(spark, star, db
     burst = frame(spark, SALE_FEED, [feed_line(1, 1), feed_line(1, 2, quantity=5)])
     with pytest.raises(Exception, match="FEW_UNITS"):
         database.export_bursts(burst, star, db, "sales")
-    assert jdbc.read_jdbc(spark, db, "sales", "sale_id").isEmpty()
+    assert read_sales(spark, db).isEmpty()
 
 
 def test_credentials_stay_out_of_messages():

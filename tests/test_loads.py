@@ -66,11 +66,16 @@ def test_merging_edits_again_or_out_of_order_changes_nothing(spark, stocked):
     assert tuples(quarantine.read(), "edit_id", "reason") == [(7, "city: null")]
 
 
-def test_a_rewrite_that_stops_halfway_loses_no_customer(spark, star, stocked):
-    table = stocked.stored(CUSTOMERS)
-    table.rewrite(star.customers)
-    with pytest.raises(Exception, match="stopped"):
-        table.overwrite(star.customers.repartition(1).withColumn("email", F.raise_error("stopped").cast("string")))
+def test_a_rewrite_that_stops_halfway_loses_no_customer(spark, star, stocked, monkeypatch):
+    table, overwrite = stocked.stored(CUSTOMERS), ParquetTable.overwrite
+
+    def fail_in_the_table_itself(target, rows, arranged=False):
+        failing = rows.withColumn("email", F.raise_error("stopped").cast("string"))
+        overwrite(target, failing if target == table else rows, arranged)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(ParquetTable, "overwrite", fail_in_the_table_itself)
+        table.rewrite(table.read())
     assert not table.is_complete()
     assert_same_rows(table.read(), star.customers)
 

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesmill.jobs import build, publish
+from salesmill.jobs.ingest import BurstWriter
 from salesmill.operators import facts, views
-from salesmill.schema import CUSTOMERS, SALES
+from salesmill.schema import CUSTOMERS, SALE_FEED, SALES
 from salesmill.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, physical_plan, tuples
-from tests.samples import SMALL_STAR, sale, small_star
+from tests.samples import SMALL_STAR, feed_line, frame, sale, small_star
 
 TODAY = date(2024, 3, 1)
 
@@ -51,6 +52,20 @@ def test_clustered_files_are_ordered_and_replace_what_was_stored(spark, typical_
         assert {f"sale_month={row[-1]:%Y-%m}-01" for row in rows} == {file.parent.name}
 
 
+def test_the_warehouses_own_sales_can_be_clustered_in_place(spark, star, stocked):
+    BurstWriter(stocked, star).append(frame(spark, SALE_FEED, [feed_line(1, 1)]))
+    before = stocked.star().sales.toArrow()
+    build.cluster_sales(stocked.star().sales, stocked, by="customer_id")
+    assert_same_rows(stocked.star().sales, before)
+
+
+def test_the_feed_can_be_loaded_again_after_a_rebuild_from_extracts(spark, star, stocked):
+    feed = frame(spark, SALE_FEED, [feed_line(1, 1)])
+    BurstWriter(stocked, star).append(feed)
+    build.build_warehouse(star, stocked, TODAY)
+    assert BurstWriter(stocked, star).append(feed).count() == 1
+
+
 def test_a_days_sales_are_read_from_their_month_alone(spark, stocked):
     for file in Path(stocked.stored(SALES).path).glob("sale_month=2024-02-01/*.parquet"):
         # Deliberately corrupted, so that opening the other month would fail.

@@ -33,10 +33,12 @@ def test_running_sum_over_all_rows(spark, rows):
     assert tuples(summed, "id", "so_far") == list(enumerate(accumulate(row[2] or 0 for row in rows)))
 
 
-def test_running_sum_starts_anew_in_groups_that_span_slices(spark, rows):
+@pytest.mark.parametrize("largest_group", [None, 600])
+def test_running_sum_starts_anew_in_each_group(spark, rows, largest_group):
     frame = spark.createDataFrame(rows, "team int, id int, amount int")
     expected = {}
     for _, members in groupby(sorted(rows, key=lambda row: row[0] or 0), key=lambda row: row[0]):
         _, ids, amounts = zip(*members)
         expected |= dict(zip(ids, accumulate(amount or 0 for amount in amounts)))
-    assert dict(tuples(running_sums(frame, ["id"], ["team"], so_far=F.col("amount")), "id", "so_far")) == expected
+    summed = running_sums(frame, ["id"], ["team"], largest_group, so_far=F.col("amount"))
+    assert dict(tuples(summed, "id", "so_far")) == expected
