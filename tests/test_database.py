@@ -67,6 +67,16 @@ def test_the_database_holds_the_wall_clock_time_in_any_zone(spark, filled):
     assert jdbc.fetch(spark, filled, query) == [(10, 2)]
 
 
+def test_times_cross_unshifted_when_spark_runs_in_another_zone(spark, db):
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    sales = frame(spark, SALES, ODD_SALES[:1])
+    jdbc.execute(spark, db, f"CREATE TABLE sales ({jdbc.column_definitions(db, SALES.key + SALES.fields)})")
+    jdbc.write_jdbc(sales, db, "sales")
+    assert jdbc.fetch(spark, db, "SELECT HOUR(sale_date) sale_hour FROM sales") == [(2,)]
+    assert_same_rows(read_sales(spark, db), sales)
+
+
 @pytest.mark.parametrize("data", ["typical_data", "awkward_data", "empty_data"])
 def test_export_inserts_the_valid_bursts_and_the_database_prices_them(request, spark, data):
     data_dir = request.getfixturevalue(data)
