@@ -11,6 +11,7 @@ from salesmill.functions.labels import label_key
 from salesmill.functions.money import or_zero, percent
 from salesmill.operators.facts import product_attributes, star_totals
 from salesmill.operators.grouping import subtotals
+from salesmill.operators.sizing import as_lookup
 from salesmill.operators.targets import REP_MONTH
 from salesmill.schema import CUSTOMERS, PRODUCTS, REPS, SALE_FIELDS, SALES, STAR_TABLES, TEXT, TOTAL
 from salesmill.sources.scratch import materialize
@@ -79,13 +80,13 @@ def double_posted_sales(sales: DataFrame) -> DataFrame:
     posting = [label_key(field.name) if field.data_type == TEXT else F.col(field.name) for field in SALE_FIELDS]
     marked = sales.withColumn("fingerprint", F.xxhash64(*(f.name for f in SALE_FIELDS if f.data_type != TEXT)))
     repeated = marked.groupBy("fingerprint").count().where(F.col("count") > 1)
-    suspects = marked.join(repeated, "fingerprint", "left_semi")
+    suspects = marked.join(as_lookup(repeated), "fingerprint", "left_semi")
     suspects = materialize(suspects.select("sale_id", "revenue", F.struct(*posting).alias("posting")))
     postings = suspects.groupBy("posting").agg(
         F.min("sale_id").alias("original_sale_id"), F.count("*").alias("postings")
     )
     return (
-        suspects.join(postings, "posting")
+        suspects.join(as_lookup(postings), "posting")
         .where(F.col("sale_id") != F.col("original_sale_id"))
         .select("sale_id", "original_sale_id", "postings", "revenue")
     )

@@ -10,6 +10,7 @@ from salesmill.operators.facts import customer_subtotals
 from salesmill.operators.graph import connected_components
 from salesmill.operators.grouping import grand_total, subtotals, totals
 from salesmill.operators.ranking import running_sums
+from salesmill.operators.sizing import as_lookup
 from salesmill.operators.validation import FAULTS, check_schema
 from salesmill.schema import CUSTOMER_DETAILS, TOTAL
 from salesmill.star import Star
@@ -70,7 +71,7 @@ def account_links(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    return claims.join(shared, "identity").select("customer_id", "first_id")
+    return claims.join(as_lookup(shared), "identity").select("customer_id", "first_id")
 
 
 def linked_customer_accounts(star: Star) -> DataFrame:
@@ -81,7 +82,7 @@ def linked_customer_accounts(star: Star) -> DataFrame:
     )
     with_revenue = accounts.join(subtotals(star.sales, ["customer_id"], revenue="revenue"), "customer_id", "left")
     groups = subtotals(with_revenue, ["group_id"], group_size=F.lit(1), group_revenue=or_zero("revenue"))
-    return accounts.join(groups, "group_id").select("customer_id", *groups.columns)
+    return accounts.join(as_lookup(groups), "group_id").select("customer_id", *groups.columns)
 
 
 def latest_valid_edits(edits: DataFrame) -> DataFrame:

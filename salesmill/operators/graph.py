@@ -7,6 +7,7 @@ plan stays short and a lost executor costs one step at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.operators.sizing import as_lookup
 from salesmill.sources.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return as_lookup(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choices that depend on how large an input is."""
+"""Choices that depend on how large an input is, or on how unevenly its keys are filled."""
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare figures that were aggregated by a key for a join with many rows on that same key.
+
+    Spark would run the join in the aggregate's own tasks, where adaptive execution can neither
+    split a dominant key nor see that the figures are few enough to broadcast. A rebalance of the
+    figures gives it both choices back.
+    """
+    return per_key.hint("rebalance")
+
+
 def spread_small_input(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input held in a few files out to all cores, ahead of work that is heavy per row.
 

@@ -17,6 +17,7 @@ from salesmill.functions.clock import whole_seconds
 from salesmill.functions.money import AMOUNT_FORMULAS, stored_amounts
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import number_rows
+from salesmill.operators.sizing import as_lookup
 from salesmill.schema import LOAD_TIME, TEXT, WALL_CLOCK, Field, TableSpec
 from salesmill.star import Star
 
@@ -138,7 +139,7 @@ def split_units(checked: DataFrame, unit: str, line: str) -> tuple[DataFrame, Da
     read ``checked`` twice, so it should be materialized.
     """
     reason = F.expr(f"format_string('line %d: %s', min({line}), min_by({FAULTS}, {line})) AS reason")
-    reasons = checked.dropna(subset=FAULTS).groupBy(unit).agg(reason)
+    reasons = as_lookup(checked.dropna(subset=FAULTS).groupBy(unit).agg(reason))
     rows = checked.drop(FAULTS)
     return rows.join(reasons, unit, "left_anti"), rows.join(reasons, unit)
 

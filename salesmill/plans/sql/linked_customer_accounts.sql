@@ -5,13 +5,15 @@ WITH RECURSIVE identities AS (
            list_transform([customer_name, city, state], lambda text: lower(strip_accents(rtrim(text, ' '))))
     FROM customers
 ),
+-- The accounts that share an identity all link to the first of them, in both directions.
+links AS (
+    SELECT unnest([customer_id, first_id]) AS customer_id, unnest([first_id, customer_id]) AS linked_id
+    FROM (SELECT customer_id, min(customer_id) OVER (PARTITION BY who) AS first_id FROM identities)
+),
 reach (customer_id, other_id) AS (
     SELECT customer_id, customer_id FROM customers
     UNION
-    SELECT r.customer_id, b.customer_id
-    FROM reach r
-    JOIN identities a ON a.customer_id = r.other_id
-    JOIN identities b ON b.who = a.who
+    SELECT linked_id, other_id FROM reach JOIN links USING (customer_id) WHERE other_id < linked_id
 )
 SELECT customer_id, group_id, count(*) OVER same_group AS group_size,
        coalesce(sum(revenue) OVER same_group, 0)::DECIMAL(22,2) AS group_revenue

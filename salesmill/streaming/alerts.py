@@ -11,6 +11,7 @@ from salesmill.operators.dashboard import ALERT_THRESHOLD, check_threshold
 from salesmill.operators.facts import star_subtotals
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import running_sums
+from salesmill.operators.sizing import as_lookup
 from salesmill.operators.targets import REP_MONTH, positive_targets
 from salesmill.schema import ID, SALES, TOTAL
 from salesmill.sources.parquet import ParquetTable
@@ -114,7 +115,7 @@ def _advance(progress: DataFrame, sales: DataFrame, targets: DataFrame, batch_id
         .select(*REP_MONTH, "before", "month_target")
     )
     (busiest,) = months.select(F.max("count")).first()
-    candidates = sales.join(within_reach, REP_MONTH)
+    candidates = sales.join(as_lookup(within_reach), REP_MONTH)
     running = running_sums(candidates, ["sale_id"], REP_MONTH, busiest, in_batch=F.col("revenue"))
     crossings = (
         running.withColumn("running_revenue", (F.col("before") + F.col("in_batch")).cast(TOTAL))

@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from salesmill.operators import facts, sizing
+from salesmill.operators import facts, sizing, validation
 from salesmill.plans import analysis, quality, reporting
 from salesmill.plans.common import sql_definition
-from salesmill.schema import SALES
+from salesmill.schema import PRODUCTS, SALES
 from salesmill.sources import scratch
 from salesmill.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, physical_plan, run_sql
@@ -28,8 +28,9 @@ def test_summing_before_the_joins_gives_the_same_rows(spark, awkward_data, nothi
     assert "Broadcast" not in physical_plan(result)
 
 
-def test_a_dominant_customer_is_split_over_several_join_tasks(spark, larger_data, nothing_broadcast, configure):
-    # The sizes at which Spark splits a partition, scaled down to the test data.
+@pytest.fixture
+def small_partitions(nothing_broadcast, configure):
+    """The sizes at which Spark splits a partition, scaled down to the test data."""
     configure(
         {
             "spark.sql.shuffle.partitions": 32,
@@ -38,11 +39,27 @@ def test_a_dominant_customer_is_split_over_several_join_tasks(spark, larger_data
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
         }
     )
+
+
+def largest_task_share(rows) -> float:
+    tasks = rows.selectExpr("spark_partition_id() AS task", "*").toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
+
+
+def test_a_dominant_customer_is_split_over_several_join_tasks(spark, larger_data, small_partitions):
     star = open_star(spark, larger_data)
     others = [name for name in SALES.columns if name != "customer_id"]
     sales = star.sales.selectExpr(*others, "if(sale_id % 3 = 0, 1, customer_id) AS customer_id")
-    enriched = facts.enrich_sales(sales, star).selectExpr("spark_partition_id() AS task", "*").toArrow()
-    assert enriched["task"].to_pandas().value_counts(normalize=True).max() < 0.1
+    small_catalogue = star.replace(PRODUCTS, star.products.hint("broadcast"))
+    assert largest_task_share(facts.enrich_sales(sales, small_catalogue)) < 0.1
+
+
+def test_a_dominant_load_is_split_over_several_tasks_whether_accepted_or_rejected(spark, small_partitions):
+    lines = spark.range(300_000, numPartitions=16).selectExpr(
+        "id AS line_id", "if(id % 3 < 2, id % 3, id) AS load_id", "if(id % 6 IN (1, 2), 'city: null', NULL) AS faults"
+    )
+    for side in validation.split_units(lines, "load_id", "line_id"):
+        assert largest_task_share(side) < 0.1
 
 
 def test_cards_read_only_the_columns_they_need(spark, typical_data):
