@@ -32,7 +32,7 @@ class BurstWriter:
     """
 
     def __init__(self, warehouse: Warehouse, dimensions: Star, look_up_prices: bool = False):
-        self._warehouse = warehouse
+        self._spark = warehouse.spark
         self._dimensions = dimensions
         self._look_up_prices = look_up_prices
         self._sales = warehouse.stored(SALES)
@@ -42,30 +42,47 @@ class BurstWriter:
 
     def append(self, delivered: DataFrame) -> DataFrame:
         """Store the valid new bursts among ``delivered``, quarantine the others, and return the new sales."""
-        lines = self._unseen(delivered)
-        if self._look_up_prices:
-            lines = feed.lookup_prices(lines, self._dimensions.products).select(lines.columns)
-        checked = materialize(feed.check_sales(lines, self._dimensions))
+        lines = delivered.withColumn("sent_day", day_of("sent_at"))
+        unseen = feed.without_copies(lines).join(self._ledger.read_partitions(lines), LINE, "left_anti")
+        checked = self._check(unseen)
         accepted, rejected = feed.split_bursts(checked)
 
+        # Unknown until this call has gone through, so that the one after a failure starts afresh.
         last_sale_id, self._last_sale_id = self._last_sale_id, None
         if last_sale_id is None:
-            stored = self._sales.read()
-            last_sale_id = validation.highest_key(stored, "sale_id")
-            accepted = accepted.join(stored, LINE, "left_anti")
             rejected = rejected.join(self._quarantine.read(), LINE, "left_anti")
-
-        sales = validation.assign_keys(accepted, "sale_id", LINE, last_sale_id)
-        sales = self._sales.conform(sales.withColumn("sale_month", month_of("sale_date")))
-        steps = [sales.count, partial(self._sales.append, sales), partial(self._quarantine.append, rejected)]
-        appended, *_ = run_together(self._warehouse.spark, steps)
+        writes = [partial(self._store, accepted, last_sale_id), partial(self._quarantine.append, rejected)]
+        (sales, last_sale_id), _ = run_together(self._spark, writes)
         self._ledger.append(checked)
-        self._last_sale_id = last_sale_id + appended
+        self._last_sale_id = last_sale_id
         return sales
 
-    def _unseen(self, delivered: DataFrame) -> DataFrame:
-        lines = delivered.withColumn("sent_day", day_of("sent_at"))
-        return feed.without_copies(lines).join(self._ledger.read_partitions(lines), LINE, "left_anti")
+    def retry_quarantine(self) -> DataFrame:
+        """Store the quarantined bursts that pass by now, as after a load of the customers they named.
+
+        Returns the new sales. The other bursts stay in the quarantine with their current reasons.
+        """
+        accepted, rejected = feed.split_bursts(self._check(self._quarantine.read().drop("reason")))
+        self._last_sale_id = None
+        sales, _ = self._store(accepted, last_sale_id=None)
+        self._quarantine.rewrite(rejected)
+        return sales
+
+    def _check(self, lines: DataFrame) -> DataFrame:
+        if self._look_up_prices:
+            lines = feed.lookup_prices(lines, self._dimensions.products).select(lines.columns)
+        return materialize(feed.check_sales(lines, self._dimensions))
+
+    def _store(self, lines: DataFrame, last_sale_id: int | None) -> tuple[DataFrame, int]:
+        """Append ``lines`` as sales; return these and the last id. Without a last id, the table is consulted."""
+        if last_sale_id is None:
+            stored = self._sales.read()
+            last_sale_id = validation.highest_key(stored, "sale_id")
+            lines = lines.join(stored, LINE, "left_anti")
+        keyed = validation.assign_keys(lines, "sale_id", LINE, last_sale_id)
+        sales = self._sales.conform(keyed.withColumn("sale_month", month_of("sale_date")))
+        count, _ = run_together(self._spark, [sales.count, partial(self._sales.append, sales)])
+        return sales, last_sale_id + count
 
 
 def feed_ledger(warehouse: Warehouse) -> ParquetTable:
@@ -90,18 +107,13 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse, dimensions: Star)
     No payload can stop the job, and a message that has been taken in before is skipped.
     """
     checked = materialize(check_messages(feed.without_copies(messages), dimensions).withColumnRenamed(FAULTS, "reason"))
-    key = SALE_MESSAGES.key_columns
-    run_together(
-        warehouse.spark,
-        [
-            partial(message_sales(warehouse).append_missing, _priced(checked), key),
-            partial(rejected_messages(warehouse).append_missing, checked.dropna(subset="reason"), key),
-        ],
-    )
-
-
-def _priced(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).withColumn("sale_month", month_of("sale_date"))
+    valid = checked.where(F.col("reason").isNull()).withColumn("sale_month", month_of("sale_date"))
+    invalid = checked.dropna(subset="reason")
+    writes = [
+        partial(message_sales(warehouse).append_missing, valid, SALE_MESSAGES.key_columns),
+        partial(rejected_messages(warehouse).append_missing, invalid, SALE_MESSAGES.key_columns),
+    ]
+    run_together(warehouse.spark, writes)
 
 
 def message_sales(warehouse: Warehouse) -> ParquetTable:

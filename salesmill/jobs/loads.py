@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.functions.clock import wall_clock
 from salesmill.operators import validation
 from salesmill.operators.customers import apply_edits
 from salesmill.operators.feed import without_copies
@@ -25,8 +24,7 @@ def load_table(lines: DataFrame, warehouse: Warehouse, spec: TableSpec, now: dat
     Accepted lines get consecutive keys in ``line_id`` order and are returned as stored.
     """
     table, key = warehouse.stored(spec), spec.id_column
-    complete = validation.apply_defaults(lines.withColumn("raw", F.struct("*")), spec.fields, wall_clock(now))
-    checked = validation.check_parents(validation.check_schema(complete, spec.fields), spec.parents, warehouse.star())
+    checked = validation.check_rows(lines.withColumn("raw", F.struct("*")), spec, warehouse.star(), now)
     accepted, rejected = validation.split_units(materialize(checked), "load_id", "line_id")
 
     last_key = validation.highest_key(table.read(), key)

@@ -6,6 +6,7 @@ values are deliberately not checked: negative quantities and unusual statuses ar
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType
 
-from salesmill.functions.clock import whole_seconds
+from salesmill.functions.clock import wall_clock, whole_seconds
 from salesmill.functions.money import AMOUNT_FORMULAS, stored_amounts
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import number_rows
@@ -112,6 +113,12 @@ def check_parents(rows: DataFrame, parents: Iterable[TableSpec], star: Star) ->
     return rows
 
 
+def check_rows(rows: DataFrame, spec: TableSpec, star: Star, now: datetime) -> DataFrame:
+    """Complete, cast and check ``rows`` that are to be added to the table ``spec`` at the time ``now``."""
+    complete = apply_defaults(rows, spec.fields, wall_clock(now))
+    return check_parents(check_schema(complete, spec.fields), spec.parents, star)
+
+
 def note_faults(rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
     """Add to each row's faults those ``violations``, by column name, that are not null."""
     earlier = [F.col(FAULTS)] if FAULTS in rows.columns else []

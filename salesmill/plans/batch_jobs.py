@@ -85,6 +85,14 @@ def append_sale_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.fed_sales(warehouse)
 
 
+def retry_quarantined_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed as it was sent, then recover the rejected bursts that only lacked a price or cost."""
+    star, warehouse = open_star(spark, data_dir), trial_warehouse(spark, data_dir, SALES)
+    ingest.BurstWriter(warehouse, star).append(Extracts(spark, data_dir).read(SALE_FEED))
+    recovered = ingest.BurstWriter(warehouse, star, look_up_prices=True).retry_quarantine()
+    return ingest.fed_sales(warehouse).join(recovered, SALE_FEED.key_columns, "left_semi")
+
+
 def ingest_sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw messages into typed, validated and priced sales."""
     warehouse = trial_warehouse(spark, data_dir)

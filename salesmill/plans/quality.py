@@ -1,15 +1,28 @@
 """Plans that examine stored and incoming data without changing anything."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmill.functions.clock import month_of
 from salesmill.jobs.loads import for_month
 from salesmill.operators import audits, feed, validation
 from salesmill.operators.messages import parse_messages
 from salesmill.plans.common import AS_OF
-from salesmill.schema import NEW_TARGETS, SALE_FEED, SALE_MESSAGES, SALES, TARGETS, TableSpec
+from salesmill.schema import (
+    CUSTOMERS,
+    NEW_CUSTOMERS,
+    NEW_PRODUCTS,
+    NEW_TARGETS,
+    PRODUCTS,
+    SALE_FEED,
+    SALE_MESSAGES,
+    SALES,
+    TARGETS,
+    TableSpec,
+)
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.warehouse import open_star
 
@@ -59,6 +72,21 @@ def check_target_keys(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return validation.check_keys(incoming, ["rep_id", "target_month"], stored)
 
 
+def check_bulk_loads(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Every fault in the pending loads of customers, products and targets, so all can be mended before loading."""
+    star, inputs = open_star(spark, data_dir), Extracts(spark, data_dir)
+    pending = {
+        CUSTOMERS: inputs.read(NEW_CUSTOMERS),
+        PRODUCTS: inputs.read(NEW_PRODUCTS),
+        TARGETS: for_month(inputs.read(NEW_TARGETS), now),
+    }
+    faults = []
+    for spec, lines in pending.items():
+        checked = validation.check_rows(lines, spec, star, now).withColumn("table_name", F.lit(spec.name))
+        faults.append(validation.list_faults(checked, ["table_name", "load_id", "line_id"]))
+    return reduce(DataFrame.union, faults)
+
+
 def check_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which the raw sale messages break the declared schema."""
     parsed = parse_messages(_delivered_once(spark, data_dir, SALE_MESSAGES))

@@ -94,6 +94,13 @@ CUSTOMER_DETAILS = (
     Field("segment", TEXT, 50),
 )
 
+REP_DETAILS = (
+    Field("rep_name", TEXT, 100),
+    Field("department", TEXT, 50),
+    Field("manager_name", TEXT, 100, required=False),
+    Field("region", TEXT, 50),
+)
+
 SALE_FIELDS = (
     Field("sale_date", WALL_CLOCK, default=LOAD_TIME),
     Field("customer_id", ID),
@@ -129,13 +136,7 @@ CUSTOMERS = TableSpec(
 REPS = TableSpec(
     "sales_reps",
     key=(Field("rep_id", ID),),
-    fields=(
-        Field("rep_name", TEXT, 100),
-        Field("department", TEXT, 50),
-        Field("manager_name", TEXT, 100, required=False),
-        Field("region", TEXT, 50),
-        Field("is_active", FLAG, default=True),
-    ),
+    fields=(*REP_DETAILS, Field("is_active", FLAG, default=True)),
 )
 
 TARGETS = TableSpec(
@@ -189,6 +190,12 @@ NEW_PRODUCTS = TableSpec(
     ),
 )
 
+NEW_REPS = TableSpec(
+    "new_reps",
+    key=(Field("line_id", ID),),
+    fields=(Field("load_id", ID), *_unchecked(*REP_DETAILS)),
+)
+
 NEW_TARGETS = TableSpec(
     "new_targets",
     key=(Field("line_id", ID),),

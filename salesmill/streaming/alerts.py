@@ -19,7 +19,7 @@ from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star, as_facts
 from salesmill.streaming.runner import ALERT_INTERVAL, REFRESH_INTERVAL, as_at_start, start
-from salesmill.streaming.sinks import MergeSink
+from salesmill.streaming.sinks import MergeSink, write_batch
 
 _ANNOUNCEMENT = "sale_id bigint, sale_date timestamp_ntz, running_revenue decimal(22,2), month_target decimal(22,2)"
 
@@ -43,9 +43,9 @@ def watch_revenue(
         added = star_subtotals(dimensions.replace(SALES, batch), [], total_orders=F.lit(1), total_revenue="revenue")
         before = checks.partition(batch_id - 1).read().select(added.columns)
         running = subtotals(before.union(added), [], **{name: or_zero(name) for name in added.columns})
-        this_check = checks.partition(batch_id)
-        this_check.overwrite(check_threshold(running, threshold))
-        log_alert(alert_log(warehouse, "watch_revenue"), this_check.read(), batch_id)
+        result = materialize(check_threshold(running, threshold))
+        write_batch(checks, batch_id, result)
+        log_alert(alert_log(warehouse, "watch_revenue"), result, batch_id)
 
     return start(sales.writeStream.foreachBatch(check), warehouse, "watch_revenue", every)
 
@@ -88,8 +88,8 @@ def announce_targets(
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         sink.merge(batch_id, batch, lambda stored: _advance(stored, batch, targets, batch_id))
-        news = progress.read().where(F.col("batch_id") == batch_id).select(*REP_MONTH, "reached.*", "batch_id")
-        target_announcements(warehouse).overwrite_partitions(news)
+        news = progress.read().where(F.col("batch_id") == batch_id).select(*REP_MONTH, "reached.*")
+        write_batch(target_announcements(warehouse), batch_id, news)
 
     arrivals = as_facts(sales).select(*REP_MONTH, "sale_id", "sale_date", "revenue")
     return start(arrivals.writeStream.foreachBatch(announce), warehouse, "announce_targets", every)

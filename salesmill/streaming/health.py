@@ -34,15 +34,13 @@ def watch_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = REFRES
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries")))
-        earlier = seen.read_partitions(lines).where(F.col("batch_id") < batch_id).select(_LINE).distinct()
-        additions = _additions(lines, earlier)
-        run_together(
-            warehouse.spark,
-            [
-                partial(sink.merge, batch_id, lines, lambda stored: _add_up(stored.unionByName(additions))),
-                partial(seen.append, lines.withColumn("batch_id", F.lit(batch_id).cast("long"))),
-            ],
-        )
+        listed, add_to_list = (seen.read_partitions(lines), seen.append) if batch_id else (seen.empty(), seen.overwrite)
+        additions = _additions(lines, earlier=listed.where(F.col("batch_id") < batch_id).select(_LINE).distinct())
+        writes = [
+            partial(sink.merge, batch_id, lines, lambda stored: _add_up(stored.unionByName(additions))),
+            partial(add_to_list, lines.withColumn("batch_id", F.lit(batch_id).cast("long"))),
+        ]
+        run_together(warehouse.spark, writes)
 
     deliveries = feed.select(
         "burst_id",

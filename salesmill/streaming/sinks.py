@@ -1,4 +1,7 @@
-"""Exactly-once updates of Parquet tables from ``foreachBatch``, which may run a batch again."""
+"""Exactly-once updates of Parquet tables from ``foreachBatch``, which may run a batch again.
+
+These tables belong to their job: its very first batch starts them anew.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -11,14 +14,18 @@ from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.scratch import materialize
 
 
+def write_batch(table: ParquetTable, batch_id: int, rows: DataFrame) -> None:
+    """Store ``rows`` as a batch's own partition of a table that is divided by ``batch_id``."""
+    write = table.overwrite if batch_id == 0 else table.overwrite_partitions
+    write(rows.withColumn("batch_id", F.lit(batch_id).cast(ID)))
+
+
 class MergeSink:
     """Merges micro-batches into the partitions of a table that they touch, and leaves the others alone.
 
     The merged partitions are first saved beside the job's checkpoint, marked with the batch id,
     and only then put in place. A batch that runs again puts the saved partitions in place again
     instead of merging twice, which also repairs a table that a stop left half replaced.
-
-    The table belongs to the job: its very first batch starts the table anew.
     """
 
     def __init__(self, table: ParquetTable, checkpoint: str):

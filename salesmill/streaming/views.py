@@ -112,11 +112,13 @@ def close_days(
     """Append each day's KPIs to ``closed_days`` once, when a sale dated ``lateness`` after its end has arrived.
 
     Only open days are held in state. A sale for a closed day is left out of these final figures
-    and shows in the query's ``numRowsDroppedByWatermark``.
+    and shows in the query's ``numRowsDroppedByWatermark``. A sale dated more than ``lateness``
+    ahead of the clock is left out as well, or one mistyped year would close every open day.
     """
     # A watermark needs an instant. Reading the wall clock as UTC makes its days the calendar's.
     instant = F.timestamp_seconds(seconds_between(wall_clock(datetime(1970, 1, 1)), F.col("sale_date")))
-    timed = as_facts(sales).withColumn("instant", instant).withWatermark("instant", lateness)
+    plausible = as_facts(sales).where(F.col("sale_date") <= F.localtimestamp() + F.expr(f"INTERVAL {lateness}"))
+    timed = plausible.withColumn("instant", instant).withWatermark("instant", lateness)
     sums = views.kpi_sums(timed.withColumn("day", F.window("instant", "1 day")), ["day", "sale_day"])
     final = views.finish_kpis(sums, ["sale_day"]).writeStream.format("parquet")
     return start(final.option("path", closed_days(warehouse).path), warehouse, "close_days", every)

@@ -56,6 +56,7 @@ DEFINITIONS = {
     quality.label_spellings: "label_spellings",
     quality.check_foreign_keys: "missing_foreign_keys",
     quality.check_target_keys: "target_key_problems",
+    quality.check_bulk_loads: "bulk_load_faults",
     quality.check_message_schema: "message_violations",
     quality.rejected_bursts: "rejected_bursts",
     quality.active_dimensions: "active_dimensions",
@@ -68,6 +69,7 @@ DEFINITIONS = {
     batch_jobs.load_monthly_targets: "loaded_targets",
     batch_jobs.merge_customer_edits: "edited_customers",
     batch_jobs.append_sale_bursts: "appended_sales",
+    batch_jobs.retry_quarantined_bursts: "sales_recovered_with_catalogue_prices",
     batch_jobs.ingest_sale_messages: "message_sales",
     batch_jobs.refresh_snapshot: "snapshot_totals",
     batch_jobs.weekly_report: "weekly_report_totals",
@@ -77,6 +79,7 @@ DEFINITIONS = {
     live_jobs.stream_enrich_sales: "enriched_feed",
     live_jobs.stream_feed_health: "feed_health",
     live_jobs.stream_today_kpi: "kpis_by_day",
+    live_jobs.stream_closed_day_kpi: "kpis_of_closed_days",
     live_jobs.stream_daily_summary: "daily_sales_summary",
     live_jobs.merge_feed_into_summary: "summary_groups_touched_by_feed",
     live_jobs.stream_rep_performance: "rep_performance",

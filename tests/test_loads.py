@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from salesmill.jobs import ingest, loads
 from salesmill.jobs.ingest import BurstWriter
-from salesmill.schema import CUSTOMER_EDITS, CUSTOMERS, NEW_PRODUCTS, PRODUCTS, REPS, SALE_FEED, SALE_MESSAGES, SALES
+from salesmill.schema import (
+    CUSTOMER_EDITS,
+    CUSTOMERS,
+    NEW_CUSTOMERS,
+    NEW_PRODUCTS,
+    PRODUCTS,
+    REPS,
+    SALE_FEED,
+    SALE_MESSAGES,
+    SALES,
+)
 from salesmill.sources.parquet import ParquetTable
 from tests.comparison import assert_same_rows, tuples
 from tests.samples import CUSTOMER, SALE, feed_line, frame
@@ -121,6 +131,17 @@ def test_an_append_that_stops_between_its_writes_is_completed_by_the_next(
     assert ingest.rejected_lines(stocked).read().count() == 3
 
 
+def test_a_quarantined_burst_gets_in_once_its_customer_is_loaded(spark, star, stocked):
+    feed = [feed_line(1, 1), feed_line(1, 2, customer_id=3), feed_line(2, 1, customer_id=3, channel=None)]
+    BurstWriter(stocked, star).append(frame(spark, SALE_FEED, feed))
+    loads.load_table(frame(spark, NEW_CUSTOMERS, [{"line_id": 1, "load_id": 1, **CUSTOMER}]), stocked, CUSTOMERS, NOW)
+
+    writer = BurstWriter(stocked, stocked.star())
+    assert [writer.retry_quarantine().count() for _ in range(2)] == [2, 0]
+    assert tuples(ingest.fed_sales(stocked), "sale_id", "burst_id") == [(8, 1), (9, 1)]
+    assert tuples(ingest.rejected_lines(stocked).read(), "burst_id", "reason") == [(2, "line 1: channel: null")]
+
+
 def test_messages_are_taken_in_once_and_bad_ones_kept_aside(spark, star, warehouse):
     # The second payload is made up to be invalid.
     messages = frame(spark, SALE_MESSAGES, [(1, NOW, json.dumps(SALE)), (2, NOW, "no carrier")] * 2)

@@ -1,6 +1,7 @@
 """The streaming jobs, fed in pieces, stopped and restarted, end with the tables that SQL defines."""
 
 import os
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 
@@ -146,8 +147,20 @@ def test_revenue_alerts_follow_the_running_total(spark, tmp_path, star, warehous
     assert tuples(alerts.alert_log(warehouse, "watch_revenue").read(), "batch_id") == [(0,), (2,)]
 
 
-def test_a_day_closes_once_with_the_sales_that_came_in_time(spark, tmp_path, warehouse):
+def test_a_job_without_its_checkpoint_starts_its_tables_over(spark, tmp_path, star, warehouse):
     inbox = Inbox(spark, tmp_path, SALES)
+    for sale_id in (1, 2):
+        inbox.deliver(arrow_table(SALES, [sale(sale_id, quantity=50)]))
+    alerts.announce_targets(inbox.stream, star, warehouse, every=None).awaitTermination()
+    shutil.rmtree(warehouse.checkpoint("announce_targets"))
+    in_one_batch = Extracts(spark, str(tmp_path)).stream(SALES)
+    alerts.announce_targets(in_one_batch, star, warehouse, every=None).awaitTermination()
+    assert tuples(alerts.target_announcements(warehouse).read(), "sale_id", "running_revenue") == [(2, 1000)]
+
+
+def test_a_day_closes_once_with_the_sales_that_came_in_time_despite_a_mistyped_year(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path, SALES)
+    inbox.deliver(arrow_table(SALES, [sale(1, sale_date="2204-03-10 10:00:00")]))
     in_time = [["03-10 02:30:00", "03-12 12:00:00"], ["03-10 23:59:59", "03-13 00:00:01"]]
     too_late = [["03-10 09:00:00", "03-12 13:00:00", "03-15 00:00:01"]]
     for deliveries in (in_time, too_late):
