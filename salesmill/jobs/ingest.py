@@ -76,9 +76,10 @@ class BurstWriter:
     def _store(self, lines: DataFrame, last_sale_id: int | None) -> tuple[DataFrame, int]:
         """Append ``lines`` as sales; return these and the last id. Without a last id, the table is consulted."""
         if last_sale_id is None:
-            stored = self._sales.read()
-            last_sale_id = validation.highest_key(stored, "sale_id")
-            lines = lines.join(stored, LINE, "left_anti")
+            last_sale_id = self._sales.highest("sale_id")
+            (first_burst,) = lines.select(F.min("burst_id")).first()
+            # File statistics skip the history and all earlier bursts.
+            lines = lines.join(self._sales.read().where(F.col("burst_id") >= first_burst), LINE, "left_anti")
         keyed = validation.assign_keys(lines, "sale_id", LINE, last_sale_id)
         sales = self._sales.conform(keyed.withColumn("sale_month", month_of("sale_date")))
         count, _ = run_together(self._spark, [sales.count, partial(self._sales.append, sales)])

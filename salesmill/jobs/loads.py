@@ -27,7 +27,7 @@ def load_table(lines: DataFrame, warehouse: Warehouse, spec: TableSpec, now: dat
     checked = validation.check_rows(lines.withColumn("raw", F.struct("*")), spec, warehouse.star(), now)
     accepted, rejected = validation.split_units(materialize(checked), "load_id", "line_id")
 
-    last_key = validation.highest_key(table.read(), key)
+    last_key = table.highest(key)
     keyed = validation.assign_keys(accepted.drop("raw"), key, ["line_id"], last_key)
     quarantine = warehouse.quarantine(spec.name, lines.schema)
     writes = [partial(table.append, keyed), partial(quarantine.append, rejected.select("raw.*", "reason"))]

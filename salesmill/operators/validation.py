@@ -151,11 +151,6 @@ def split_units(checked: DataFrame, unit: str, line: str) -> tuple[DataFrame, Da
     return rows.join(reasons, unit, "left_anti"), rows.join(reasons, unit)
 
 
-def highest_key(stored: DataFrame, key: str) -> int:
-    """The largest stored ``key``, or 0 if there is none."""
-    return stored.select(F.max(key)).first()[0] or 0
-
-
 def assign_keys(rows: DataFrame, key: str, order_by: Sequence[str], above: int) -> DataFrame:
     """Give the rows consecutive keys in ``order_by`` order, starting just ``above`` a stored key."""
     return number_rows(rows, key, order_by, first=above + 1)

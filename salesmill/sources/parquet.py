@@ -65,6 +65,13 @@ class ParquetTable:
         partitions = [self.partition(value) for (value,) in values.collect()]
         return self._read([partition.path for partition in partitions if partition.exists()])
 
+    def highest(self, key: str) -> int:
+        """The largest value of an integer column, or 0 without rows. Only the files' footers are read."""
+        footers = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        footers.conf.set("spark.sql.sources.useV1SourceList", "")
+        footers.conf.set("spark.sql.parquet.aggregatePushdown", True)
+        return replace(self, spark=footers).read().select(F.max(key)).first()[0] or 0
+
     def stream(self) -> DataFrame:
         """The rows of an append-only table, and those appended later, without the partition column."""
         if self.partition_by is not None:
@@ -75,8 +82,14 @@ class ParquetTable:
         """Gather each partition into few ordered files; a rebalance still splits a large one over many tasks."""
         return self._sorted(rows.hint("rebalance", self.partition_by)) if self.partition_by else rows
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table; fails if its path is taken."""
+        self._writer(self.arrange(rows), "errorifexists").save()
+
     def append(self, rows: DataFrame) -> None:
-        self._finish_rewrite()
+        """Add ``rows`` in new files and leave the stored ones as they are."""
+        if self._is_half_rewritten():
+            self._copy_spare()
         self._writer(self.arrange(rows), "append").save()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -94,12 +107,13 @@ class ParquetTable:
         while the table is being replaced, ``read`` falls back on that copy and the next write
         restores the table from it.
         """
-        self._finish_rewrite()
-        if not self.exists():
+        if self._is_half_rewritten() or not self.exists():
             self.overwrite(rows, arranged)
-            return
-        self._spare.overwrite(rows, arranged)
-        self._take_over_spare()
+        else:
+            self._spare.overwrite(rows, arranged)
+            self._copy_spare()
+        if self._spare.exists():
+            self._spare._writer(self.empty(), "overwrite").option(_WRITE_SUCCESS_MARKER, False).save()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
@@ -112,14 +126,8 @@ class ParquetTable:
     def _is_half_rewritten(self) -> bool:
         return not self.is_complete() and self._spare.is_complete()
 
-    def _finish_rewrite(self) -> None:
-        if self._is_half_rewritten():
-            self._take_over_spare()
-
-    def _take_over_spare(self) -> None:
-        """Copy the spare's rows over the table's without a shuffle, and leave the spare empty and incomplete."""
+    def _copy_spare(self) -> None:
         self.overwrite(self._sorted(self._spare.read()), arranged=True)
-        self._spare._writer(self.empty(), "overwrite").option(_WRITE_SUCCESS_MARKER, False).save()
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.partition_by, *self.order_by) if self.partition_by else rows

@@ -4,14 +4,14 @@ Every job takes ``every``: a trigger interval such as ``"5 seconds"`` keeps it r
 processes what has arrived and stops. Either way it resumes from its checkpoint in the warehouse.
 """
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmill.schema import TableSpec
-from salesmill.sources.scratch import scratch_path
+from salesmill.session import changed_settings
+from salesmill.sources.scratch import is_local, scratch_path
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star
 
@@ -20,14 +20,31 @@ INGEST_INTERVAL = "5 seconds"
 REFRESH_INTERVAL = "30 seconds"
 ALERT_INTERVAL = "1 hour"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str | None) -> StreamingQuery:
     """Start ``writer`` as the warehouse's ``job``, from where that job left off."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_defaults(warehouse.spark):
-        return triggered.option("checkpointLocation", warehouse.checkpoint(job)).start()
+    return triggered.option("checkpointLocation", warehouse.checkpoint(job)).start()
+
+
+def start_stateful(
+    writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str | None, stores: int | None = None
+) -> StreamingQuery:
+    """``start`` for a job that holds state, off the heap unless the session names another provider.
+
+    Every state store costs time in every batch, so a job with little state asks for few ``stores``.
+    Otherwise there is one per shuffle partition, or in local mode one per core.
+    """
+    spark = warehouse.spark
+    settings = {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB)}
+    if stores or is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = stores or spark.sparkContext.defaultParallelism
+    # A stream copies the session's settings as it starts.
+    with changed_settings(spark, settings):
+        return start(writer, warehouse, job, every)
 
 
 def as_at_start(spark: SparkSession, star: Star, specs: Iterable[TableSpec]) -> Star:
@@ -35,23 +52,3 @@ def as_at_start(spark: SparkSession, star: Star, specs: Iterable[TableSpec]) ->
     copy = Warehouse(spark, scratch_path(spark, "dimensions"))
     copy.store(star, specs)
     return copy.star()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, keep state off the heap and in one store per core.
-
-    A stream copies the session's settings as it starts, so they are taken back straight after.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -21,7 +21,7 @@ from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star, as_facts
-from salesmill.streaming.runner import REFRESH_INTERVAL, as_at_start, start
+from salesmill.streaming.runner import REFRESH_INTERVAL, as_at_start, start, start_stateful
 from salesmill.streaming.sinks import MergeSink
 
 # Sales are posted up to this long after they happen.
@@ -29,6 +29,9 @@ ALLOWED_LATENESS = "60 days"
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 15
 
+# State of one row per day fits a few stores on any cluster.
+_STORES_FOR_DAYS = 4
+
 _DAY_KPIS = (
     "sale_day date, orders_today bigint, revenue_today decimal(22,2), profit_today decimal(22,2), "
     "avg_order_value decimal(16,6), returns bigint"
@@ -97,8 +100,12 @@ def keep_day_kpis(sales: DataFrame, warehouse: Warehouse, every: str | None = RE
     """Keep one current row of KPIs per day in ``day_kpis``."""
     sink = MergeSink(day_kpis(warehouse), warehouse.checkpoint("day_kpis"))
     by = ["sale_day", "sale_month"]
-    updates = views.finish_kpis(views.kpi_sums(as_facts(sales), by), by).writeStream.outputMode("update")
-    return start(updates.foreachBatch(lambda rows, number: sink.upsert(number, rows, by)), warehouse, "day_kpis", every)
+
+    def store(days: DataFrame, batch_id: int) -> None:
+        sink.upsert(batch_id, views.finish_kpis(days, by), by)
+
+    updates = views.kpi_sums(as_facts(sales), by).writeStream.outputMode("update")
+    return start_stateful(updates.foreachBatch(store), warehouse, "day_kpis", every, _STORES_FOR_DAYS)
 
 
 def day_kpis(warehouse: Warehouse) -> ParquetTable:
@@ -120,8 +127,9 @@ def close_days(
     plausible = as_facts(sales).where(F.col("sale_date") <= F.localtimestamp() + F.expr(f"INTERVAL {lateness}"))
     timed = plausible.withColumn("instant", instant).withWatermark("instant", lateness)
     sums = views.kpi_sums(timed.withColumn("day", F.window("instant", "1 day")), ["day", "sale_day"])
-    final = views.finish_kpis(sums, ["sale_day"]).writeStream.format("parquet")
-    return start(final.option("path", closed_days(warehouse).path), warehouse, "close_days", every)
+    final = views.finish_kpis(sums, ["sale_day"])
+    writer = final.writeStream.format("parquet").option("path", closed_days(warehouse).path)
+    return start_stateful(writer, warehouse, "close_days", every, _STORES_FOR_DAYS)
 
 
 def closed_days(warehouse: Warehouse) -> ParquetTable:
@@ -140,7 +148,7 @@ def keep_rep_performance(
         sink.upsert(batch_id, views.against_targets(actuals, dimensions), ["rep_id", "sale_month"])
 
     updates = views.monthly_actuals(as_facts(sales)).writeStream.outputMode("update")
-    return start(updates.foreachBatch(store), warehouse, "rep_performance", every)
+    return start_stateful(updates.foreachBatch(store), warehouse, "rep_performance", every)
 
 
 def rep_performance(warehouse: Warehouse) -> ParquetTable:

@@ -7,6 +7,7 @@ import pytest
 
 from salesmill.operators import dashboard, measures, trends, views
 from salesmill.schema import SALES, TARGETS
+from salesmill.star import Star
 from tests.comparison import assert_same_rows, tuples
 from tests.samples import SMALL_STAR, sale, small_star
 
@@ -29,6 +30,11 @@ def test_latest_rows_reach_back_past_days_without_matched_sales(spark):
     ]
 
 
+def test_a_star_needs_only_the_tables_that_a_view_reads(star):
+    partial_star = Star.of(sale_facts=star.sales, sales_reps=star.reps, rep_targets=star.targets)
+    assert_same_rows(views.rep_performance(partial_star), views.rep_performance(star))
+
+
 def test_rep_performance_has_no_percent_without_a_positive_target(star):
     assert tuples(views.rep_performance(star), "rep_id", "sale_month", "actual_revenue", "target_achieved_pct") == [
         (1, "2024-02-01", Decimal("200.00"), None),
