@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from salesmill.functions.clock import day_of, month_of
 from salesmill.operators import feed, validation
 from salesmill.operators.messages import check_messages
+from salesmill.operators.sizing import narrowed_to
 from salesmill.operators.validation import FAULTS
 from salesmill.schema import ID, SALE_COLUMNS, SALE_FEED, SALE_MESSAGES, SALES
 from salesmill.session import run_together
@@ -43,8 +44,9 @@ class BurstWriter:
     def append(self, delivered: DataFrame) -> DataFrame:
         """Store the valid new bursts among ``delivered``, quarantine the others, and return the new sales."""
         lines = delivered.withColumn("sent_day", day_of("sent_at"))
-        unseen = feed.without_copies(lines).join(self._ledger.read_partitions(lines), LINE, "left_anti")
-        checked = self._check(unseen)
+        seen = narrowed_to(self._ledger.read_partitions(lines), lines, "burst_id")
+        unseen = feed.without_copies(lines).join(seen, LINE, "left_anti")
+        checked = self._check(unseen, self._dimensions.for_batch(delivered))
         accepted, rejected = feed.split_bursts(checked)
 
         # Unknown until this call has gone through, so that the one after a failure starts afresh.
@@ -62,16 +64,16 @@ class BurstWriter:
 
         Returns the new sales. The other bursts stay in the quarantine with their current reasons.
         """
-        accepted, rejected = feed.split_bursts(self._check(self._quarantine.read().drop("reason")))
+        accepted, rejected = feed.split_bursts(self._check(self._quarantine.read().drop("reason"), self._dimensions))
         self._last_sale_id = None
         sales, _ = self._store(accepted, last_sale_id=None)
         self._quarantine.rewrite(rejected)
         return sales
 
-    def _check(self, lines: DataFrame) -> DataFrame:
+    def _check(self, lines: DataFrame, dimensions: Star) -> DataFrame:
         if self._look_up_prices:
-            lines = feed.lookup_prices(lines, self._dimensions.products).select(lines.columns)
-        return materialize(feed.check_sales(lines, self._dimensions))
+            lines = feed.lookup_prices(lines, dimensions.products).select(lines.columns)
+        return materialize(feed.check_sales(lines, dimensions))
 
     def _store(self, lines: DataFrame, last_sale_id: int | None) -> tuple[DataFrame, int]:
         """Append ``lines`` as sales; return these and the last id. Without a last id, the table is consulted."""
@@ -102,10 +104,11 @@ def fed_sales(warehouse: Warehouse) -> DataFrame:
     return fed.select(*LINE, *SALES.columns, "revenue", "profit")
 
 
-def ingest_messages(messages: DataFrame, warehouse: Warehouse, dimensions: Star) -> None:
+def ingest_messages(messages: DataFrame, warehouse: Warehouse, dimensions: Star) -> DataFrame:
     """Store each valid message as a priced sale in ``message_sales`` and quarantine the others.
 
-    No payload can stop the job, and a message that has been taken in before is skipped.
+    No payload can stop the job, and a message that has been taken in before is not stored again.
+    Returns the sales of all valid ``messages``.
     """
     checked = materialize(check_messages(feed.without_copies(messages), dimensions).withColumnRenamed(FAULTS, "reason"))
     valid = checked.where(F.col("reason").isNull()).withColumn("sale_month", month_of("sale_date"))
@@ -115,6 +118,7 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse, dimensions: Star)
         partial(rejected_messages(warehouse).append_missing, invalid, SALE_MESSAGES.key_columns),
     ]
     run_together(warehouse.spark, writes)
+    return message_sales(warehouse).conform(valid)
 
 
 def message_sales(warehouse: Warehouse) -> ParquetTable:

@@ -16,6 +16,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """``table`` for a join with ``batch`` on ``key``, cut down to the batch's keys where that saves a shuffle.
+
+    That is so if the table is too large to broadcast and the keys are not, as in a micro-batch.
+    """
+    keys = batch.select(*key)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(keys, list(key), "left_semi")
+
+
 def as_lookup(per_key: DataFrame) -> DataFrame:
     """Prepare figures that were aggregated by a key for a join with many rows on that same key.
 

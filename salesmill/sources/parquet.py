@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmill.session import changed_settings
+
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
+_LISTING_LOCK = Lock()
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names."""
@@ -136,7 +143,10 @@ class ParquetTable:
         if not folders:
             return self.empty()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        # Spark would list each partition in a task of its own, which takes longer than the listing.
+        listing_tasks = max(_MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        with _LISTING_LOCK, changed_settings(self.spark, {_LISTING_TASKS: listing_tasks}):
+            return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         options = {"path": self.path, "partitionOverwriteMode": "static", _WRITE_SUCCESS_MARKER: True}

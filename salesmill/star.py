@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from salesmill.functions.clock import day_of, month_of
 from salesmill.functions.money import stored_amounts
-from salesmill.operators.sizing import spread_small_input
+from salesmill.operators.sizing import narrowed_to, spread_small_input
 from salesmill.schema import CUSTOMERS, PRODUCTS, REPS, SALES, TARGETS, TableSpec
 
 
@@ -38,6 +38,14 @@ class Star:
         """The same star with ``rows`` in place of one table."""
         return Star(lambda wanted: rows if wanted == spec else self._read(wanted))
 
+    def for_batch(self, sales: DataFrame) -> Star:
+        """A star of just these ``sales``, in which a few of them do not cause a shuffle of a large dimension."""
+
+        def read(spec: TableSpec) -> DataFrame:
+            return narrowed_to(self._read(spec), sales, spec.id_column) if spec in SALES.parents else self._read(spec)
+
+        return Star(read).replace(SALES, sales)
+
     def spread(self) -> Star:
         """The same star, with its sales dealt out to all cores if they are held in a few small files."""
         return self.replace(SALES, spread_small_input(self._read(SALES), SALES.id_column))

@@ -40,7 +40,7 @@ def watch_revenue(
     checks = revenue_checks(warehouse)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        added = star_subtotals(dimensions.replace(SALES, batch), [], total_orders=F.lit(1), total_revenue="revenue")
+        added = star_subtotals(dimensions.for_batch(batch), [], total_orders=F.lit(1), total_revenue="revenue")
         before = checks.partition(batch_id - 1).read().select(added.columns)
         running = subtotals(before.union(added), [], **{name: or_zero(name) for name in added.columns})
         result = materialize(check_threshold(running, threshold))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmill.functions.clock import day_of, floor_time, month_of, seconds_between
+from salesmill.operators.sizing import narrowed_to
 from salesmill.session import run_together
 from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.scratch import materialize
@@ -35,7 +36,8 @@ def watch_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = REFRES
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries")))
         listed, add_to_list = (seen.read_partitions(lines), seen.append) if batch_id else (seen.empty(), seen.overwrite)
-        additions = _additions(lines, earlier=listed.where(F.col("batch_id") < batch_id).select(_LINE).distinct())
+        earlier = narrowed_to(listed, batch, "burst_id").where(F.col("batch_id") < batch_id)
+        additions = _additions(lines, earlier.select(_LINE).distinct())
         writes = [
             partial(sink.merge, batch_id, lines, lambda stored: _add_up(stored.unionByName(additions))),
             partial(add_to_list, lines.withColumn("batch_id", F.lit(batch_id).cast("long"))),

@@ -63,7 +63,7 @@ def _summary_merger(star: Star, warehouse: Warehouse) -> Callable[[DataFrame, in
 
     def add(batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(batch_id).cast(ID)
-        arrived = dimensions.replace(SALES, batch)
+        arrived = dimensions.for_batch(batch)
         lines = views.summary_lines(arrived).withColumns({"first_batch": stamp, "last_batch": stamp})
         stamps = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
 

@@ -136,6 +136,16 @@ def test_forecast_beats_the_recent_mean_without_seeing_the_future(spark, larger_
     assert_same_rows(blind.drop("actual_revenue"), forecast.drop("actual_revenue"))
 
 
+def test_forecast_recovers_a_weekly_pattern_through_an_outage_and_a_rush(spark):
+    monday, units_by_weekday = date(2024, 1, 1), [10, 12, 12, 11, 9, 4, 0]
+    units = {offset: units_by_weekday[offset % 7] for offset in range(140)} | {65: 0, 71: 30}
+    sales = [sale(n, sale_date=str(monday + timedelta(n)), quantity=count) for n, count in units.items() if count]
+    odd = [sale(900, product_id=99, quantity=999), sale(901, product_id=3, quantity=-1)]
+    forecast = forecasts.revenue_forecast(small_star(spark, sale_facts=sales + odd), monday + timedelta(140), days=7)
+    predicted = [revenue for _, _, revenue in tuples(forecast, "category", "sale_day", "forecast_revenue")]
+    assert predicted == pytest.approx([0] * 7 + [10 * count for count in units_by_weekday], abs=1)
+
+
 def test_return_risk_ranks_held_out_sales_and_ignores_their_status(spark, larger_data):
     scored = estimates.return_risk(spark, larger_data)
     assert scored.count() == (all_sales(larger_data).day >= NEW_YEAR).sum()
@@ -149,6 +159,17 @@ def test_return_risk_ranks_held_out_sales_and_ignores_their_status(spark, larger
     assert_same_rows(returns.return_risk(all_returned, NEW_YEAR).drop("was_returned"), scored.drop("was_returned"))
 
 
+def test_return_risk_learns_a_channels_rate_across_its_spellings(spark):
+    history = [("Online", "Returned")] * 150 + [("ONLINE ", "completed")] * 150 + [("Online", "Pending")] * 500
+    history += [("Direct", "réturned")] * 30 + [("Direct", "Completed")] * 270
+    sales = [sale(n, channel=channel, status=status) for n, (channel, status) in enumerate(history)]
+    sales += [sale(-1, sale_date="2025-01-01", channel="Ónline", status=""), sale(-2, sale_date="2025-01-01")]
+    assert tuples(returns.return_risk(small_star(spark, sale_facts=sales), NEW_YEAR)) == [
+        (-2, False, pytest.approx(0.1, abs=0.01)),
+        (-1, None, pytest.approx(0.5, abs=0.01)),
+    ]
+
+
 def test_return_risk_copes_with_a_history_without_returns_and_unknown_products(spark):
     sales = [sale(n) for n in range(30)] + [sale(30, sale_date="2025-01-01", product_id=99, channel="New")]
     ((sale_id, _, probability),) = tuples(returns.return_risk(small_star(spark, sale_facts=sales), NEW_YEAR))
@@ -176,6 +197,27 @@ def test_target_forecast_beats_the_hit_rate_using_half_the_month(spark, larger_d
     assert_same_rows(blind.drop("reached"), forecast.drop("reached"))
 
 
+def test_target_forecast_rises_with_progress_on_awkward_data(spark, awkward_data):
+    sales = all_sales(awkward_data)
+    by_15th = sales[sales.sale_date.dt.day <= 15].groupby(["rep_id", "month"]).revenue.sum()
+    rows = estimates.target_hit_forecast(spark, awkward_data).collect()
+    assert rows
+    for row in rows:
+        assert float(row.revenue_by_15th) == pytest.approx(by_15th.get((row.rep_id, row.target_month), 0))
+    chances = [row.hit_probability for row in sorted(rows, key=lambda row: row.revenue_by_15th / row.month_target)]
+    assert chances == sorted(chances)
+    assert 0 <= chances[0] < chances[-1] <= 1
+
+
+@pytest.mark.parametrize("first_month", [date(2024, 3, 1), date(2024, 4, 1)])
+def test_target_forecast_copes_with_little_or_no_history(spark, first_month):
+    star = small_star(spark, rep_targets=[(1, 4, "2024-03-01", "50.00", 1), (2, 4, "2024-04-30", "50.00", 1)])
+    forecast = target_hits.target_hit_forecast(star, first_month, today=date(2024, 4, 20))
+    ((reached, chance),) = tuples(forecast.where("target_month = '2024-04-01'"), "reached", "hit_probability")
+    assert reached is None
+    assert 0 <= chance <= 0.5
+
+
 def test_customer_clusters_are_tight_and_ordered_by_spending(spark, larger_data):
     customers = estimates.customer_clusters(spark, larger_data).toPandas().set_index("customer_id").sort_index()
     sales = all_sales(larger_data).groupby("customer_id")
@@ -193,6 +235,20 @@ def test_customer_clusters_are_tight_and_ordered_by_spending(spark, larger_data)
     assert distances[np.arange(len(customers)), customers.cluster_id].sum() < 0.3 * (features**2).to_numpy().sum()
 
 
+def test_five_distinct_kinds_of_customer_get_a_cluster_each(spark):
+    kinds = [("2025-03-21", 30, 50), ("2025-03-19", 1, 1), ("2024-03-01", 30, 1), ("2024-03-01", 1, -1)]
+    kinds += [("2024-03-01", 1, 900)]
+    sales = [
+        sale(0, customer_id=100 * kind + member, sale_date=day, quantity=units, unit_price=str(100 + member))
+        for kind, (day, orders, units) in enumerate(kinds)
+        for member in range(20)
+        for _ in range(orders)
+    ]
+    clusters = segments.customer_clusters(small_star(spark, sale_facts=sales).sales, TODAY)
+    pairs = tuples(clusters.selectExpr("customer_id div 100", "cluster_id").distinct())
+    assert pairs == [(0, 0), (1, 3), (2, 2), (3, 4), (4, 1)]
+
+
 def test_customers_who_behave_alike_share_one_cluster(spark):
     alike = small_star(spark, sale_facts=[sale(n, customer_id=n) for n in range(7)]).sales
     assert tuples(segments.customer_clusters(alike, TODAY), "cluster_id") == [(0,)] * 7

@@ -7,10 +7,11 @@ import pytest
 from salesmill.operators import facts, sizing, validation
 from salesmill.plans import analysis, quality, reporting
 from salesmill.plans.common import sql_definition
-from salesmill.schema import PRODUCTS, SALES
+from salesmill.schema import CUSTOMERS, PRODUCTS, SALE_FEED, SALES
 from salesmill.sources import scratch
+from salesmill.sources.extracts import Extracts
 from salesmill.sources.warehouse import open_star
-from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
 
 
 @pytest.fixture
@@ -62,6 +63,17 @@ def test_a_dominant_load_is_split_over_several_tasks_whether_accepted_or_rejecte
         assert largest_task_share(side) < 0.1
 
 
+def test_a_small_batch_is_checked_without_shuffling_a_large_dimension(spark, star, awkward_data):
+    many_customers = star.replace(CUSTOMERS, spark.range(1, 20_000_000, 2).toDF("customer_id"))
+    batch = Extracts(spark, awkward_data).read(SALE_FEED)
+    narrowed = many_customers.for_batch(batch)
+    named = {customer for (customer,) in tuples(batch.dropna(subset="customer_id"), "customer_id")}
+    assert tuples(narrowed.customers) == sorted((customer,) for customer in named if customer % 2)
+    assert "Exchange hashpartitioning" not in physical_plan(narrowed.customers)
+    unknown = validation.check_parents(batch, [CUSTOMERS], narrowed).dropna(subset="faults")
+    assert_same_rows(unknown.select(batch.columns), batch.where("customer_id % 2 = 0"))
+
+
 def test_cards_read_only_the_columns_they_need(spark, typical_data):
     plan = physical_plan(reporting.kpi_cards(spark, typical_data))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
