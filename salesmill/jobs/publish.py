@@ -18,6 +18,13 @@ from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star
 
+_REPORT_VISUALS = {
+    "kpi_cards": dashboard.kpi_cards,
+    "revenue_trend": dashboard.revenue_trend,
+    "revenue_by_category": dashboard.revenue_by_category,
+    "revenue_by_region": dashboard.revenue_by_region,
+}
+
 
 def refresh_snapshot(star: Star, output: Warehouse, today: date) -> dict[str, DataFrame]:
     """Replace the dashboard's copy of the three views and the targets; return the datasets as stored."""
@@ -34,22 +41,21 @@ def weekly_report(star: Star, output: Warehouse, run_at: datetime) -> dict[str,
     replaces its own week, the Monday in ``report_week``, and leaves other weeks alone.
     """
     week = report_week(run_at)
-    summary = materialize(summary_at(star, dashboard.PAGE_GRAIN))
-    datasets = {
-        "kpi_cards": dashboard.kpi_cards(summary),
-        "revenue_trend": dashboard.revenue_trend(summary),
-        "revenue_by_category": dashboard.revenue_by_category(summary),
-        "revenue_by_region": dashboard.revenue_by_region(summary),
-        "rep_table": dashboard.rep_table(views.rep_performance(star)),
-    }
-
-    def write(name: str) -> DataFrame:
-        stamped = datasets[name].select(F.lit(week).alias("report_week"), "*")
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        stamped = rows.select(F.lit(week).alias("report_week"), "*")
         table = output.table(f"weekly_report/{name}", stamped.schema, "report_week")
         table.partition(week).overwrite(stamped)
         return table.read().where(F.col("report_week") == week)
 
-    return dict(zip(datasets, run_together(output.spark, [partial(write, name) for name in datasets])))
+    def write_visuals() -> dict[str, DataFrame]:
+        summary = materialize(summary_at(star.spread(), dashboard.PAGE_GRAIN))
+        writes = [partial(write, name, visual(summary)) for name, visual in _REPORT_VISUALS.items()]
+        return dict(zip(_REPORT_VISUALS, run_together(output.spark, writes)))
+
+    reps = dashboard.rep_table(views.rep_performance(star))
+    visuals, rep_table = run_together(output.spark, [write_visuals, partial(write, "rep_table", reps)])
+    return visuals | {"rep_table": rep_table}
 
 
 def report_week(run_at: datetime) -> date:

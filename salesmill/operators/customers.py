@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmill.functions.clock import month_number
+from salesmill.functions.clock import month_number, month_of
 from salesmill.functions.labels import label_key
 from salesmill.functions.money import or_zero, percent
-from salesmill.operators.facts import customer_subtotals
+from salesmill.operators.facts import customer_subtotals, sales_of_known_products_and_reps
 from salesmill.operators.graph import connected_components
 from salesmill.operators.grouping import grand_total, subtotals, totals
 from salesmill.operators.ranking import running_sums
@@ -85,14 +85,18 @@ def linked_customer_accounts(star: Star) -> DataFrame:
     return accounts.join(as_lookup(groups), "group_id").select("customer_id", *groups.columns)
 
 
+def valid_edits(edits: DataFrame) -> DataFrame:
+    """The edits whose values fit the customers table."""
+    return check_schema(edits, CUSTOMER_DETAILS).where(F.col(FAULTS).isNull()).drop(FAULTS)
+
+
 def latest_valid_edits(edits: DataFrame) -> DataFrame:
     """Each customer's latest valid edit, by ``edited_at`` and then ``edit_id``.
 
     Spark keeps only the leading edit of each customer before the shuffle, however many there are.
     """
     newest_first = Window.partitionBy("customer_id").orderBy(F.desc("edited_at"), F.desc("edit_id"))
-    valid = check_schema(edits, CUSTOMER_DETAILS).where(F.col(FAULTS).isNull())
-    return valid.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).select(edits.columns)
+    return valid_edits(edits).withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
 
 
 def apply_edits(customers: DataFrame, edits: DataFrame) -> DataFrame:
@@ -124,3 +128,28 @@ def restate_region_revenue(star: Star, edits: DataFrame) -> DataFrame:
         f"revenue_{side}": or_zero(F.when(F.col("side") == side, F.col("revenue"))) for side in ("before", "after")
     }
     return totals(sides, ["sale_month", "region"], **amounts)
+
+
+def revenue_by_region_as_sold(star: Star, edits: DataFrame) -> DataFrame:
+    """Monthly revenue by the region that each customer was in at the time of the sale, which no later move changes.
+
+    The stored region holds until a customer's first valid edit. Sales and edits are put on one
+    timeline, where the number of edits so far names the version in force. Unlike a join on time
+    ranges, that stays linear for an account with very many of both.
+    """
+    sales = sales_of_known_products_and_reps(star).select("sale_id", "customer_id", "sale_date", "revenue")
+    changes = valid_edits(edits).select("customer_id", "edited_at", "edit_id", "region").distinct()
+    timeline = running_sums(
+        sales.join(edits, "customer_id", "left_semi").unionByName(changes, allowMissingColumns=True),
+        order_by=[F.coalesce("sale_date", "edited_at"), F.asc_nulls_last("edit_id"), "sale_id"],
+        group=["customer_id"],
+        version=F.col("edit_id").isNotNull().cast("int"),
+    )
+    version, original = ["customer_id", "version"], F.lit(0).alias("version")
+    regions = timeline.dropna(subset="edit_id").select(*version, "region")
+    regions = regions.union(star.customers.select("customer_id", original, "region"))
+    unedited = sales.join(edits, "customer_id", "left_anti").select("*", original)
+    versioned = unedited.union(timeline.dropna(subset="sale_id").select(unedited.columns))
+    versioned = versioned.withColumn("sale_month", month_of("sale_date"))
+    monthly = subtotals(versioned, [*version, "sale_month"], revenue="revenue")
+    return totals(monthly.join(regions, version), ["sale_month", "region"], total_revenue="revenue")

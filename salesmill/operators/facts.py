@@ -70,13 +70,17 @@ def star_totals(star: Star, by: Sequence[str], **amounts: Amount) -> DataFrame:
     return merge_spellings(star_subtotals(star, by, **amounts), by)
 
 
+def sales_of_known_products_and_reps(star: Star) -> DataFrame:
+    """The sales whose product and rep exist, whatever their customer."""
+    return star.sales.join(star.products, "product_id", "left_semi").join(star.reps, "rep_id", "left_semi")
+
+
 def customer_subtotals(star: Star, by: Sequence[str] = (), **amounts: Amount) -> DataFrame:
     """Sum the sales of known products and reps per customer id and ``by``, whether or not the id is known.
 
     Callers join the customers afterwards, when even a dominant account is down to a few rows.
     """
-    sales = star.sales.join(star.products, "product_id", "left_semi").join(star.reps, "rep_id", "left_semi")
-    return subtotals(sales, ["customer_id", *by], **amounts)
+    return subtotals(sales_of_known_products_and_reps(star), ["customer_id", *by], **amounts)
 
 
 def sales_on_day(sales: DataFrame, day: date) -> DataFrame:

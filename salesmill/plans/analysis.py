@@ -87,6 +87,12 @@ def restate_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.restate_region_revenue(open_star(spark, data_dir), Extracts(spark, data_dir).read(CUSTOMER_EDITS))
 
 
+def revenue_by_region_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the region that customers were in when they bought, going by the edits' times."""
+    edits = Extracts(spark, data_dir).read(CUSTOMER_EDITS)
+    return customers.revenue_by_region_as_sold(open_star(spark, data_dir), edits)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share baskets, as cross-selling leads."""
     return baskets.products_bought_together(open_star(spark, data_dir).sales)

@@ -92,11 +92,15 @@ accepted_lines AS (
     FROM checked_lines
     QUALIFY NOT bool_or(has_null OR is_long OR is_orphan OR overflows) OVER (PARTITION BY looked_up, burst_id)
 ),
-winning_edits AS (
+valid_edits AS (
     SELECT *
     FROM customer_edits
     WHERE length(customer_name) <= 150 AND coalesce(length(email), 0) <= 150 AND length(city) <= 100
       AND length(state) <= 50 AND length(region) <= 50 AND length(segment) <= 50
+),
+winning_edits AS (
+    SELECT *
+    FROM valid_edits
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY edited_at DESC, edit_id DESC) = 1
 ),
 message_bodies AS (

@@ -57,6 +57,16 @@ def test_import_returns_exactly_what_the_database_holds(spark, filled, tmp_path,
     assert_same_rows(imported, frame(spark, SALES, expected))
 
 
+def test_new_sales_are_appended_once_even_if_they_commit_out_of_order(spark, db, stocked):
+    jdbc.execute(spark, db, f"CREATE TABLE sales ({jdbc.column_definitions(db, SALES.key + SALES.fields)})")
+    imported = []
+    for committed in ([7, 8, 10], [9], []):
+        jdbc.write_jdbc(frame(spark, SALES, [sale(sale_id) for sale_id in committed]), db, "sales")
+        imported.append(tuples(database.import_new_sales(db, "sales", stocked), "sale_id"))
+    assert imported == [[(8,), (10,)], [(9,)], []]
+    assert tuples(stocked.star().sales.where("sale_id >= 7"), "revenue") == [(10,), (10,), (10,), (95,)]
+
+
 def test_an_outlying_id_does_not_leave_one_connection_with_all_rows(spark, filled):
     per_task = read_sales(spark, filled).groupBy(F.spark_partition_id()).count()
     assert max(tuples(per_task, "count")) < (len(ODD_SALES) / 3,)

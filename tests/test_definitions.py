@@ -44,6 +44,7 @@ DEFINITIONS = {
     analysis.customer_retention: "customer_retention",
     analysis.linked_customer_accounts: "linked_customer_accounts",
     analysis.restate_region_revenue: "restate_region_revenue",
+    analysis.revenue_by_region_as_sold: "revenue_by_region_as_sold",
     analysis.products_bought_together: "products_bought_together",
     analysis.target_pacing: "target_pacing",
     analysis.target_coverage: "target_coverage",
