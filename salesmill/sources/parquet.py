@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
@@ -149,6 +150,12 @@ class ParquetTable:
             return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        options = {"path": self.path, "partitionOverwriteMode": "static", _WRITE_SUCCESS_MARKER: True}
+        options = {
+            "path": self.path,
+            "partitionOverwriteMode": "static",
+            _WRITE_SUCCESS_MARKER: True,
+            # Jobs share one work folder by default, and would publish what a killed job left in it.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+        }
         writer = rows.selectExpr(*self.schema.names).write.format("parquet").mode(mode).options(**options)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer

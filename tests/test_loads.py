@@ -3,7 +3,9 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +133,15 @@ def test_an_append_that_stops_between_its_writes_is_completed_by_the_next(
     assert ingest.rejected_lines(stocked).read().count() == 3
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(star, stocked):
+    table = stocked.stored(CUSTOMERS)
+    finished_task = Path(table.path, "_temporary", "0", "task_202403051200_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(star.customers.toArrow(), finished_task / "part-left-behind.parquet")
+    table.append(star.customers.withColumn("customer_id", F.col("customer_id") + 2))
+    assert tuples(table.read(), "customer_id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_quarantined_burst_gets_in_once_its_customer_is_loaded(spark, star, stocked):
     feed = [feed_line(1, 1), feed_line(1, 2, customer_id=3), feed_line(2, 1, customer_id=3, channel=None)]
     BurstWriter(stocked, star).append(frame(spark, SALE_FEED, feed))
