@@ -38,9 +38,11 @@ def revenue_forecast(star: Star, first_day: date, days: int = 28) -> DataFrame:
 
     offset = F.datediff("sale_day", F.lit(first_day))
     relative = ratio("revenue", "usual")
+    in_date_order = Window.partitionBy("category_key").orderBy("sale_day")
+    whole_history = in_date_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     trends = (
         history.join(pattern, "weekday")
-        .withColumn("slope", or_zero(F.regr_slope(relative, offset).over(Window.partitionBy("category_key"))))
+        .withColumn("slope", or_zero(F.regr_slope(relative, offset).over(whole_history)))
         .groupBy("category_key", "category", "slope")
         .agg(or_zero(F.median(relative - F.col("slope") * offset)).alias("level"))
     )

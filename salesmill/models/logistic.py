@@ -21,7 +21,8 @@ def fit_logistic(cells: DataFrame, feature_count: int) -> tuple[float, list[floa
         family="binomial", weightCol="cases", regParam=PRIOR_CASES / cases, tol=1e-3
     )
     model = regression.fit(cells.withColumn("label", F.col("hits") / F.col("cases")))
-    return model.intercept, model.coefficients.toArray().tolist()
+    # The last digits vary with the order in which tasks finish; without them, scores are repeatable.
+    return round(model.intercept, 8), model.coefficients.toArray().round(8).tolist()
 
 
 def probability(log_odds: Column) -> Column:

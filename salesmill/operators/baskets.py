@@ -6,7 +6,7 @@ are computed as such: the products are numbered and cut into blocks, each task a
 the baskets into one block-by-block tile at a time, and Spark sums the tiles' non-zero cells.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -62,17 +62,20 @@ def _shared_baskets(indexed: DataFrame, product_count: int, block_size: int) ->
     return cells.groupBy("index_a", "index_b").agg(F.sum("baskets").alias("baskets_both"))
 
 
-def _tile_counter(width: int):
+def _tile_counter(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is self-contained, so executors need NumPy and Arrow but not this package."""
     cells_per_step = 2**20
 
     def add_baskets(tile: np.ndarray, rows: pa.ListArray, columns: pa.ListArray, diagonal: bool) -> None:
+        """Add each basket's outer product to ``tile``; on the diagonal, only its upper triangle."""
         row_of = rows.flatten().to_numpy()
         column_of = columns.flatten().to_numpy()
         bounds = np.append(0, np.cumsum(columns.value_lengths().to_numpy()))
         basket_of = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
+        # Each row member meets a run of column members: where that run starts and how long it is.
         first = np.arange(1, len(row_of) + 1) if diagonal else bounds[basket_of]
         partners = bounds[basket_of + 1] - first
+        # Work in steps, so that memory does not depend on the size of the baskets.
         steps = np.flatnonzero(np.diff(np.cumsum(partners) // cells_per_step)) + 1
         for row, start, count in zip(*(np.split(values, steps) for values in (row_of, first, partners))):
             positions = np.arange(count.sum()) + np.repeat(start + count - np.cumsum(count), count)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.money import or_zero
 from salesmill.sources.scratch import materialize
 
+# One task orders this many rows in less time than slicing them would take.
 SMALL_GROUP_ROWS = 100_000
 
 
@@ -63,9 +64,8 @@ def _with_carry(sliced: DataFrame, **amounts: Column) -> DataFrame:
     carry = (
         sliced.groupBy("_group", "_slice")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns({"_continues": F.count("*").over(earlier) > 0} | {n: F.sum(n).over(earlier) for n in amounts})
-        .where("_continues")
-        .drop("_continues")
+        .withColumns({name: F.sum(name).over(earlier) for name in amounts})
+        .dropna(how="all", subset=list(amounts))
     )
     # Only the first group of a slice can continue an earlier one: at most one row per partition.
     return sliced.join(F.broadcast(carry), ["_group", "_slice"], "left")

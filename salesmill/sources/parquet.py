@@ -52,8 +52,8 @@ class ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{self.partition_by}={value}", columns)
 
     def empty(self) -> DataFrame:
-        """No rows, with the table's columns."""
-        return self.conform(self.spark.range(0).drop("id")).limit(0)
+        """No rows, with the table's columns. Spark removes joins and unions with it from a plan."""
+        return self.conform(self.spark.range(1).drop("id")).limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns; those it lacks are null."""

@@ -35,9 +35,10 @@ def watch_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = REFRES
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries")))
-        listed, add_to_list = (seen.read_partitions(lines), seen.append) if batch_id else (seen.empty(), seen.overwrite)
+        listed = seen.empty() if batch_id == 0 else seen.read_partitions(lines)
         earlier = narrowed_to(listed, batch, "burst_id").where(F.col("batch_id") < batch_id)
         additions = _additions(lines, earlier.select(_LINE).distinct())
+        add_to_list = seen.overwrite if batch_id == 0 else seen.append
         writes = [
             partial(sink.merge, batch_id, lines, lambda stored: _add_up(stored.unionByName(additions))),
             partial(add_to_list, lines.withColumn("batch_id", F.lit(batch_id).cast("long"))),

@@ -74,6 +74,12 @@ def test_a_small_batch_is_checked_without_shuffling_a_large_dimension(spark, sta
     assert_same_rows(unknown.select(batch.columns), batch.where("customer_id % 2 = 0"))
 
 
+def test_a_table_that_is_not_written_yet_costs_no_join(star, warehouse):
+    joined = warehouse.stored(CUSTOMERS).read().join(star.sales, "customer_id", "full")
+    assert "Join" not in physical_plan(joined)
+    assert joined.count() == star.sales.count()
+
+
 def test_cards_read_only_the_columns_they_need(spark, typical_data):
     plan = physical_plan(reporting.kpi_cards(spark, typical_data))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
