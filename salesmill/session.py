@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The library gives the same results without these settings; they help on large, skewed data.
+# The library gives the same results without these settings, only more slowly.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove checkpoints that are no longer in use; a stream makes some with every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind each column expression slows the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
