@@ -40,6 +40,11 @@ def label_key(label: Column | str) -> Column:
     return F.rtrim(F.translate(label, *folding_table()))
 
 
+def joint_key(*labels: str) -> Column:
+    """One key for several labels. Capitals never occur in a ``label_key``, so they can mark its end and a null."""
+    return F.concat_ws("E", *(F.coalesce(label_key(label), F.lit("N")) for label in labels))
+
+
 def label_in(label: Column | str, choices: Iterable[str]) -> Column:
     """Whether ``label`` is a spelling of one of ``choices``."""
     return label_key(label).isin([label_key(F.lit(choice)) for choice in choices])

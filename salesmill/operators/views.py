@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.clock import month_of
-from salesmill.functions.labels import RETURNED, has_status, label_key
+from salesmill.functions.labels import RETURNED, has_status, joint_key
 from salesmill.functions.money import or_zero
 from salesmill.operators import facts
 from salesmill.operators.grouping import subtotals, sum_column
@@ -20,23 +20,17 @@ from salesmill.schema import SALES, TOTAL
 from salesmill.sources.scratch import materialize
 from salesmill.star import Star
 
-SUMMARY_LABELS = (
-    "category",
-    "sub_category",
-    "region",
-    "state",
-    "city",
-    "segment",
-    "rep_name",
-    "department",
-    "channel",
-    "status",
-)
+# The daily summary's labels, by the key column that stands for those of one table.
+_LABEL_KEYS = {
+    "product_key": ("category", "sub_category"),
+    "customer_key": ("region", "state", "city", "segment"),
+    "rep_key": ("rep_name", "department"),
+    "sale_key": ("channel", "status"),
+}
+SUMMARY_LABELS = tuple(label for labels in _LABEL_KEYS.values() for label in labels)
 SUMMARY_TOTALS = ("total_orders", "total_units", "total_revenue", "total_profit")
 KPI_FIGURES = ("orders_today", "revenue_today", "profit_today", "avg_order_value", "returns")
 
-_LABEL_KEYS = [f"{label}_key" for label in SUMMARY_LABELS]
-
 
 def all_views(star: Star, today: date) -> dict[str, DataFrame]:
     """The three views by their published names."""
@@ -80,9 +74,10 @@ def summary_lines(star: Star) -> DataFrame:
 
 
 def with_label_keys(rows: DataFrame) -> DataFrame:
-    """Add ``<label>_key`` for each summary label that ``rows`` has without one."""
-    unkeyed = [label for label in SUMMARY_LABELS if label in rows.columns and f"{label}_key" not in rows.columns]
-    return rows.withColumns({f"{label}_key": label_key(label) for label in unkeyed})
+    """Add the key columns that ``rows`` lacks and has the labels for."""
+    present = set(rows.columns)
+    missing = [key for key, labels in _LABEL_KEYS.items() if key not in present and present.issuperset(labels)]
+    return rows.withColumns({key: joint_key(*_LABEL_KEYS[key]) for key in missing})
 
 
 def add_up_summary(lines: DataFrame, *more_aggregates: Column) -> DataFrame:

@@ -91,7 +91,7 @@ DEFINITIONS = {
 
 ALL_PAIRS_JOIN = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
 PYTHON_PER_ROW = re.compile("BatchEvalPython")
-WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n.*Sort .*\n(.*ShuffleQueryStage.*\n)?.*Exchange SinglePartition")
+WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?(.*ShuffleQueryStage.*\n)?.*Exchange SinglePartition")
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmill.functions import clock
-from salesmill.functions.labels import RETURNED, has_status, label_key
+from salesmill.functions.labels import RETURNED, has_status, joint_key, label_key
 from salesmill.functions.money import money_sum
 from salesmill.schema import SALES
 from salesmill.star import as_facts
@@ -63,6 +63,12 @@ def test_labels_ignore_only_case_accents_and_trailing_spaces(spark, one, other,
     assert value_of(spark, label_key(F.lit(one)) == label_key(F.lit(other))) is same
 
 
+def test_a_joint_key_keeps_different_labels_apart(spark):
+    labels = [("aE", "b"), ("a", "Eb"), ("a", None), ("a", "N"), ("a", ""), (None, "a"), ("", "a")]
+    keys = spark.createDataFrame(labels, "one string, other string").select(joint_key("one", "other"))
+    assert keys.distinct().count() == len(labels)
+
+
 def test_status_matches_in_any_spelling(spark):
     statuses = ["Returned", "réturned ", " Returned", "Returned to supplier", "Completed", ""]
     sales = frame(spark, SALES, [sale(index, status=status) for index, status in enumerate(statuses)])

@@ -1,5 +1,6 @@
 """Behaviour that only shows when dimensions outgrow a broadcast or one key dominates."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -86,6 +87,22 @@ def test_cards_read_only_the_columns_they_need(spark, typical_data):
     assert "status#" not in plan
 
 
+def test_the_slicer_filters_the_customers_before_they_are_joined(spark, typical_data):
+    plan = physical_plan(reporting.sliced_dashboard(spark, typical_data))
+    assert re.search(r"Filter .*IN \(north,west\).*\n.*FileScan parquet \[customer_id#\d+L,region#", plan)
+
+
+def test_a_share_of_the_total_reads_the_sales_once(spark, typical_data):
+    shares = reporting.revenue_by_region(spark, typical_data)
+    shares.collect()
+    assert "ReusedExchange [region#" in physical_plan(shares)
+
+
+@pytest.mark.parametrize("plan", [analysis.top_products_by_region, analysis.restate_region_revenue])
+def test_only_the_leading_rows_of_a_group_are_shuffled(spark, typical_data, plan):
+    assert re.search("WindowGroupLimit .* Partial", physical_plan(plan(spark, typical_data)))
+
+
 def test_only_small_inputs_in_few_files_are_spread(spark, typical_data):
     small, large = open_star(spark, typical_data).sales, spark.range(10**12)
     assert sizing.spread_small_input(small, "sale_id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
