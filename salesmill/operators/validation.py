@@ -27,7 +27,8 @@ FAULTS = "faults"
 # What text must look like to count as a value of each type. The first group is the value.
 PLAIN_NUMBER = r"\A *([+-]?[0-9]+(\.[0-9]+)?) *\z"
 SCIENTIFIC_NUMBER = r"\A *([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?) *\z"
-WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(\.0+)? *\z"
+# The second form is how Spark prints a JSON integer with too many digits for any type.
+WHOLE_NUMBER = r"\A *([+-]?[0-9]+|-?[1-9]\.[0-9]+E(19|[2-9][0-9]|[1-9][0-9]{2}))(\.0+)? *\z"
 TIMESTAMP = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\z"
 
 

@@ -5,8 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from salesmill.operators import facts, sizing, validation
-from salesmill.plans import analysis, quality, reporting
+from salesmill.operators import facts, ranking, sizing, validation
+from salesmill.plans import analysis, live_jobs, quality, reporting
 from salesmill.plans.common import sql_definition
 from salesmill.schema import CUSTOMERS, PRODUCTS, SALE_FEED, SALES
 from salesmill.sources import scratch
@@ -64,6 +64,15 @@ def test_a_dominant_load_is_split_over_several_tasks_whether_accepted_or_rejecte
         assert largest_task_share(side) < 0.1
 
 
+def test_a_dominant_reps_month_reaches_its_target_on_the_same_sale_when_sliced(
+    spark, awkward_data, configure, monkeypatch
+):
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 0)
+    configure({"spark.sql.shuffle.partitions": 24, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    announced = live_jobs.stream_target_reached(spark, awkward_data)
+    assert_same_rows(announced, run_sql(awkward_data, sql_definition("targets_reached")))
+
+
 def test_a_small_batch_is_checked_without_shuffling_a_large_dimension(spark, star, awkward_data):
     many_customers = star.replace(CUSTOMERS, spark.range(1, 20_000_000, 2).toDF("customer_id"))
     batch = Extracts(spark, awkward_data).read(SALE_FEED)

@@ -38,6 +38,7 @@ FAULTY = {
     payload(quantity='"2\\n"'): "quantity: type",
     payload(quantity="-2147483649"): "quantity: range",
     payload(rep_id="9" * 30): "rep_id: range",
+    payload(customer_id="-" + "9" * 45): "customer_id: range",
     payload(unit_price="1e999"): "unit_price: type",
     payload(unit_price='"1e-999999999"'): "unit_price: type",
     payload(unit_price="1e300"): "unit_price: range",
