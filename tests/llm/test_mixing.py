@@ -78,4 +78,5 @@ def test_a_volume_beyond_all_sources_takes_everything_twice(spark):
 
 def test_weights_follow_code_points_with_null_last(spark):
     docs = documents(spark, [(0, "", "en", source) for source in (None, "é", "b", "B", "b", "\uffff", "\U0001f600")])
-    assert dict(tuples(queries.source_weights(docs))) == {"B": 5, "b": 2, "é": 1, "\uffff": 5, "\U0001f600": 2, None: 1}
+    weights = dict(tuples(queries.source_weights(docs)))
+    assert weights == {"B": 5, "b": 2, "é": 1, "\uffff": 5, "\U0001f600": 2, None: 1}
