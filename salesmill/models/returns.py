@@ -3,52 +3,70 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmill.functions.labels import COMPLETED, RETURNED, has_status, label_key
 from salesmill.functions.money import or_zero
-from salesmill.models.logistic import fit_logistic, probability
+from salesmill.models.logistic import PRIOR_CASES, fit_logistic, probability
 from salesmill.operators.facts import sales_since
 from salesmill.operators.grouping import subtotals
+from salesmill.operators.skew import is_small, lookup_join
 from salesmill.sources.scratch import materialize
 from salesmill.star import Star
 
 TRAITS = ("category_trait", "channel_trait", "discount_trait")
 
-# The most frequent traits get a weight of their own. Rarer ones are scored as typical.
-MAX_WEIGHTS = 500
-
 
 @dataclass(frozen=True)
 class ReturnModel:
-    """Log-odds of a return: the intercept plus a weight for the sale's category, channel and discount band."""
+    """Log-odds of a return: the intercept plus a ``weight`` for each ``trait``: category, channel and discount band.
+
+    The weights are a table, so that every trait has its own, however many there are.
+    """
 
     intercept: float
-    weights: dict[str, float]
+    weights: DataFrame
 
     def score(self, sales: DataFrame, products: DataFrame) -> DataFrame:
-        """Add ``return_probability``. A sale's own status plays no part. Works on batches and streams."""
-        pairs = (F.lit(part) for pair in self.weights.items() for part in pair)
-        weights = F.create_map(*pairs).cast("map<string,double>")
-        log_odds = sum((or_zero(weights[F.col(trait)]) for trait in TRAITS), F.lit(self.intercept))
-        described = _with_traits(_with_category(sales, products))
+        """Add ``return_probability``. A sale's own status plays no part, and an unseen trait counts as typical."""
+        described = _looked_up(_with_traits(_with_category(sales, products)), self.weights, "sale_id")
+        log_odds = sum(map(F.col, TRAITS), F.lit(self.intercept))
         return described.select(*sales.columns, probability(log_odds).alias("return_probability"))
 
 
 def train_return_model(sales: DataFrame, products: DataFrame) -> ReturnModel:
-    """Learn from those ``sales`` that are settled, as either returned or completed."""
+    """Learn from those ``sales`` that are settled, as either returned or completed.
+
+    A trait's evidence is its log-odds of a return over that of all sales, drawn towards 0 if it is
+    rare. A logistic regression then scales the three kinds of evidence, which overlap.
+    """
     settled = _with_category(with_outcome(sales).dropna(subset="was_returned"), products)
     by = ["category", "channel", "discount"]
     counted = subtotals(settled, by, cases=F.lit(1), hits=F.col("was_returned").cast("int"))
-    cells = materialize(_with_traits(counted).select(F.array(*TRAITS).alias("traits"), "cases", "hits"))
-    frequency = subtotals(cells.withColumn("trait", F.explode("traits")), ["trait"], cases="cases")
-    traits = [row.trait for row in frequency.orderBy(F.desc("cases"), "trait").take(MAX_WEIGHTS)]
-    if traits:
-        cells = CountVectorizerModel.from_vocabulary(traits, "traits", "features").transform(cells)
-    intercept, weights = fit_logistic(cells, len(traits))
-    return ReturnModel(intercept, dict(zip(traits, weights)))
+    cells = materialize(_with_traits(counted).select(*TRAITS, "cases", "hits"))
+    all_cases, all_hits = (total or 0 for total in cells.select(F.sum("cases"), F.sum("hits")).first())
+    usual = (all_hits + 0.5) / (all_cases + 1)
+
+    listed = cells.unpivot(["cases", "hits"], TRAITS, "kind", "trait")
+    traits = subtotals(listed, ["kind", "trait"], hits="hits", misses=F.col("cases") - F.col("hits"))
+    odds = (F.col("hits") + PRIOR_CASES * usual) / (F.col("misses") + PRIOR_CASES * (1 - usual))
+    evidence = materialize(traits.select("kind", "trait", F.log(odds * (1 - usual) / usual).alias("weight")))
+    described = _looked_up(cells.withColumn("cell", F.xxhash64(*TRAITS)), evidence, "cell")
+    intercept, scales = fit_logistic(described.withColumn("features", array_to_vector(F.array(*TRAITS))), len(TRAITS))
+    scale = F.create_map(*(F.lit(part) for pair in zip(TRAITS, scales) for part in pair))[F.col("kind")]
+    return ReturnModel(intercept, evidence.select("trait", (scale * F.col("weight")).alias("weight")))
+
+
+def _looked_up(rows: DataFrame, weights: DataFrame, row_id: str) -> DataFrame:
+    """``rows`` with the weight of each trait in its place."""
+    small = is_small(weights)
+    for trait in TRAITS:
+        known = weights.select(F.col("trait").alias(trait), "weight")
+        joined = lookup_join(rows, known, [trait], row_id, "left", small)
+        rows = joined.withColumn(trait, or_zero("weight")).drop("weight")
+    return rows
 
 
 def with_outcome(sales: DataFrame) -> DataFrame:

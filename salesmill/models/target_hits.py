@@ -13,9 +13,6 @@ from salesmill.operators.targets import REP_MONTH, positive_targets
 from salesmill.sources.scratch import materialize
 from salesmill.star import Star
 
-# Beyond this percentage of the target, more progress says nothing new and would only sway the fit.
-MAX_PROGRESS_PCT = 150
-
 
 def target_hit_forecast(star: Star, score_from: date, today: date) -> DataFrame:
     """Score the positive targets from the month of ``score_from`` through the current one.
@@ -38,7 +35,8 @@ def target_hit_forecast(star: Star, score_from: date, today: date) -> DataFrame:
         )
     )
     whole_percent = F.rint(percent("revenue_by_15th", "month_target"))
-    progress = F.least(F.greatest(whole_percent, F.lit(0)), F.lit(MAX_PROGRESS_PCT))
+    # Nearly linear up to the target and logarithmic beyond, so that one bulk order cannot sway the fit.
+    progress = F.asinh(whole_percent / 100)
     history = months.where(month < first_month).dropna(subset="reached").withColumn("progress", progress)
     cells = materialize(subtotals(history, ["progress"], cases=F.lit(1), hits=F.col("reached").cast("int")))
     intercept, (slope,) = fit_logistic(cells.withColumn("features", array_to_vector(F.array("progress"))), 1)

@@ -170,6 +170,15 @@ def test_return_risk_learns_a_channels_rate_across_its_spellings(spark):
     ]
 
 
+def test_return_risk_gives_the_rarest_of_many_channels_their_own_risk(spark):
+    history = [(f"channel {n}", n % 9 + 1, 12) for n in range(600)] + [("calm", 1, 10), ("fickle", 10, 10)]
+    outcomes = [(channel, n < returned) for channel, returned, count in history for n in range(count)]
+    sales = [sale(n, channel=c, status="Returned" if back else "Completed") for n, (c, back) in enumerate(outcomes)]
+    sales += [sale(-2, sale_date="2025-01-01", channel="calm"), sale(-1, sale_date="2025-01-01", channel="fickle")]
+    (*_, calm), (*_, fickle) = tuples(returns.return_risk(small_star(spark, sale_facts=sales), NEW_YEAR))
+    assert calm < 0.2 and fickle > 0.8
+
+
 def test_return_risk_copes_with_a_history_without_returns_and_unknown_products(spark):
     sales = [sale(n) for n in range(30)] + [sale(30, sale_date="2025-01-01", product_id=99, channel="New")]
     ((sale_id, _, probability),) = tuples(returns.return_risk(small_star(spark, sale_facts=sales), NEW_YEAR))
