@@ -1,8 +1,9 @@
 """Label comparison: spellings that differ only in case, accents or trailing spaces are one label.
 
-Leading and inner spaces, punctuation and the vowel signs of other scripts do count. A plain
-string key is used instead of a collated column because Spark can hash it, whereas it has to
-sort to group by a collated one.
+Leading and inner spaces, punctuation and the vowel signs of other scripts do count, and so do
+strokes, as in ł and ø, which Unicode treats as part of the letter. A plain string key is used
+instead of a collated column because Spark can hash it, whereas it has to sort to group by a
+collated one.
 """
 
 import unicodedata
@@ -15,29 +16,40 @@ from pyspark.sql import functions as F
 # The usual order statuses. Any other text is a legal status too.
 COMPLETED, PENDING, RETURNED = STATUSES = ("Completed", "Pending", "Returned")
 
-# Unicode's block of combining diacritical marks.
-_ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
+# Unicode's blocks of combining diacritical marks, and the planes that hold cased or decomposable characters.
+_ACCENT_BLOCKS = ((0x0300, 0x036F), (0x1AB0, 0x1AFF), (0x1DC0, 0x1DFF), (0x20D0, 0x20FF), (0xFE20, 0xFE2F))
+_CODE_POINTS = range(0x30000)
 
 
 @cache
 def folding_table() -> tuple[str, str]:
-    """Arguments for ``translate`` that turn each cased letter into its bare lower-case form.
+    """Arguments for ``translate`` that turn each character of an upper-cased text into its bare lower-case form.
 
     The accents come last and have no counterpart, which makes ``translate`` delete them.
     """
-    bare_letters = {}
-    for letter in map(chr, range(0x10000)):
-        if unicodedata.category(letter) in ("Lu", "Ll", "Lt"):
-            base = unicodedata.normalize("NFD", letter)[0]
-            bare = base.casefold() if len(base.casefold()) == 1 else base.lower()
-            if bare != letter:
-                bare_letters[letter] = bare
-    return "".join(bare_letters) + _ACCENTS, "".join(bare_letters.values())
+    decomposed = {c: unicodedata.normalize("NFD", c) for c in map(chr, _CODE_POINTS)}
+    accents = {chr(code) for first, last in _ACCENT_BLOCKS for code in range(first, last + 1)}
+    accents |= {mark for parts in decomposed.values() for mark in parts[1:] if _is_diacritic(mark)}
+    bare = {c: parts[0].lower() for c, parts in decomposed.items() if accents.issuperset(parts[1:])}
+    changed = {c: letter for c, letter in bare.items() if letter != c and c not in accents}
+    return "".join([*changed, *sorted(accents)]), "".join(changed.values())
+
+
+def _is_diacritic(mark: str) -> bool:
+    """Marks of class 0 and 9 and those from 84 to 132 are vowel signs and vowel killers, which spell the word."""
+    combining_class = unicodedata.combining(mark)
+    return combining_class not in (0, 9) and not 84 <= combining_class <= 132
 
 
 def label_key(label: Column | str) -> Column:
-    """A string that is the same for all spellings of a label; null for null."""
-    return F.rtrim(F.translate(label, *folding_table()))
+    """A string that is the same for all spellings of a label; null for null. Upper case spells out ß and ligatures."""
+    return F.rtrim(F.translate(F.upper(F.lower(label)), *folding_table()))
+
+
+def label_key_sql(label: str) -> str:
+    """``label_key`` as Spark SQL."""
+    spellings, bare = (f"CAST(X'{text.encode().hex()}' AS STRING)" for text in folding_table())
+    return f"rtrim(translate(upper(lower({label})), {spellings}, {bare}))"
 
 
 def joint_key(*labels: str) -> Column:

@@ -53,6 +53,13 @@ def test_money_sum_goes_beyond_what_a_long_holds_in_cents(spark):
         ("ΟΔΌΣ", "οδος", True),
         ("Склад", "СКЛАД", True),
         ("", "  ", True),
+        ("Straße", "STRASSE", True),
+        ("STRA\u1e9eE", "strasse", True),
+        ("a\u1dc4", "a", True),
+        ("\u304c", "\u304b\u3099", True),
+        ("\U00010400", "\U00010428", True),
+        ("Łódź", "łodz", True),
+        ("Łódź", "Lodz", False),
         ("Décor", " Décor", False),
         ("Décor", "Décor\t", False),
         ("Cold Storage", "Cold-Storage", False),
