@@ -7,6 +7,7 @@ plan stays short and a lost executor costs one step at most.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.operators.grouping import subtotals
 from salesmill.operators.sizing import as_lookup
 from salesmill.sources.scratch import materialize
 
@@ -70,3 +71,52 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 def _shortest(paths: DataFrame) -> DataFrame:
     between_nodes = paths.where(F.col("origin") != F.col("reached"))
     return materialize(between_nodes.groupBy("origin", "reached").agg(F.min("distance").alias("distance")))
+
+
+def upstream_sums(amounts: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``node`` of ``amounts``, its other columns summed over all nodes with a path to it, itself included.
+
+    ``edges`` has two columns, the start and the end of a directed edge between these nodes. Cutting
+    the edges of nodes that have several, and one edge of each remaining cycle, leaves trees, which
+    are summed by pointer doubling. Only the roots of these trees are ever listed with all that they
+    reach, so a long chain or loop needs rows in proportion to its length.
+    """
+    sums = {name: name for name in amounts.columns if name != "node"}
+    edges = materialize(edges.toDF("node", "up").where(F.col("node") != F.col("up")).distinct())
+    unforked = materialize(edges.join(edges.groupBy("node").count().where("count > 1"), "node", "left_anti"))
+    branches = materialize(unforked.join(_lowest_of_cycles(unforked), "node", "left_anti"))
+
+    below, roots, jumps = amounts, amounts.select("node", F.col("node").alias("root")), []
+    jump = branches
+    while not jump.isEmpty():
+        jumps.append(jump)
+        below = materialize(subtotals(below.unionByName(_moved(below, jump)), ["node"], **sums))
+        jump = materialize(jump.join(jump.toDF("up", "onward"), "up").select("node", F.col("onward").alias("up")))
+    for jump in reversed(jumps):
+        roots = roots.join(jump.toDF("root", "up"), "root", "left").selectExpr("node", "coalesce(up, root) AS root")
+    roots = materialize(roots)
+
+    cut = edges.join(branches, "node", "left_anti").toDF("via", "node")
+    between_trees = transitive_closure(cut.join(roots, "node").select("via", "root")).toDF("origin", "via")
+    reached = between_trees.union(cut.select("via", "via")).join(cut, "via").select("node", "origin").distinct()
+    for jump in jumps:
+        reached = materialize(reached.unionByName(_moved(reached, jump)).distinct())
+
+    # Where a node's own root comes round to it, the whole tree counts in place of the node's part.
+    looped = reached.join(roots.toDF("node", "origin"), ["node", "origin"], "left_semi")
+    whole_trees = reached.join(below.withColumnRenamed("node", "origin"), "origin").drop("origin")
+    return subtotals(below.join(looped, "node", "left_anti").unionByName(whole_trees), ["node"], **sums)
+
+
+def _moved(rows: DataFrame, jump: DataFrame) -> DataFrame:
+    return rows.join(jump, "node").drop("node").withColumnRenamed("up", "node")
+
+
+def _lowest_of_cycles(edges: DataFrame) -> DataFrame:
+    """The smallest ``node`` of each cycle, where no node has more than one edge. Only walks into cycles never end."""
+    walks, length, earlier_count = edges.withColumn("lowest", F.col("up")), 1, None
+    while (count := walks.count()) and (count != earlier_count or length < walks.select("up").distinct().count()):
+        longer = walks.join(walks.toDF("up", "onward", "onward_lowest"), "up")
+        walks = materialize(longer.selectExpr("node", "onward AS up", "least(lowest, onward_lowest) AS lowest"))
+        length, earlier_count = 2 * length, count
+    return walks.where(F.col("node") == F.col("lowest")).select("node")

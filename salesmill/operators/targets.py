@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.clock import month_number, month_of
 from salesmill.functions.labels import label_key
 from salesmill.functions.money import or_zero, percent
-from salesmill.operators.graph import transitive_closure
+from salesmill.operators.graph import upstream_sums
 from salesmill.operators.grouping import subtotals
 from salesmill.schema import TOTAL
 from salesmill.sources.scratch import materialize
@@ -104,14 +104,9 @@ def manager_rollup(star: Star) -> DataFrame:
             *(or_zero(F.sum(amount)).cast(TOTAL).alias(amount) for amount in ("revenue", "target")),
         )
     )
-    teams = direct_teams.withColumnRenamed("manager", "origin")
-    reports_to = reps.select(label_key("rep_name").alias("origin"), "manager").join(teams, "origin", "left_semi")
-    chains = transitive_closure(reports_to).union(direct_teams.select("manager", "manager"))
-    whole_teams = subtotals(
-        teams.join(chains.withColumnRenamed("reached", "manager"), "origin"),
-        ["manager"],
-        team_reps="direct_reps",
-        team_revenue="revenue",
-        team_target="target",
+    teams = direct_teams.select("manager", "direct_reps", "revenue", "target").toDF(
+        "node", "team_reps", "team_revenue", "team_target"
     )
+    reports_to = reps.select(label_key("rep_name").alias("node"), "manager").join(teams, "node", "left_semi")
+    whole_teams = upstream_sums(teams, reports_to).withColumnRenamed("node", "manager")
     return direct_teams.select("manager", "manager_name", "direct_reps").join(whole_teams, "manager").drop("manager")

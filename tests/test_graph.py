@@ -3,7 +3,9 @@ from itertools import pairwise
 
 import pytest
 
-from salesmill.operators.graph import connected_components, transitive_closure
+from salesmill.operators import graph
+from salesmill.operators.graph import connected_components, transitive_closure, upstream_sums
+from salesmill.sources.scratch import materialize
 from tests.comparison import tuples
 
 
@@ -14,6 +16,7 @@ def random_graphs() -> dict[str, list[tuple[int, int]]]:
         "loops and repeats": [(1, 1), (2, 3), (3, 2), (2, 3), (4, 5), (5, 6), (6, 4)],
         "hub with the largest id": [(node, 999) for node in range(60)],
         "long chains": [*pairwise(range(200, 270)), *pairwise(rng.sample(range(100), 100))],
+        "forks into loops": [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 1), (0, 1), (5, 6), (6, 7), (7, 8), (8, 7)],
         "sparse": [(rng.randrange(120), rng.randrange(120)) for _ in range(110)],
     }
 
@@ -42,3 +45,20 @@ def test_components_match_a_search(spark, edges):
 def test_closure_matches_a_search(spark, edges):
     expected = sorted((origin, node) for origin, nodes in reachable(edges).items() for node in nodes - {origin})
     assert tuples(transitive_closure(spark.createDataFrame(edges, "a long, b long"))) == expected
+
+
+def test_upstream_sums_match_a_search(spark):
+    edges = [(1000 * n + a, 1000 * n + b) for n, part in enumerate(random_graphs().values()) for a, b in part]
+    reach = reachable(edges) | {-1: {-1}}
+    expected = sorted((node, sum(origin for origin in reach if node in reach[origin])) for node in reach)
+    amounts = spark.createDataFrame([(node, node) for node in reach], "node long, amount long")
+    assert tuples(upstream_sums(amounts, spark.createDataFrame(edges, "a long, b long"))) == expected
+
+
+def test_a_long_chain_into_a_long_loop_builds_no_quadratic_table(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "materialize", lambda rows: steps.append(materialize(rows)) or steps[-1])
+    nodes = spark.range(500).toDF("node")
+    sums = upstream_sums(nodes.selectExpr("node", "1L AS n"), nodes.selectExpr("node", "if(node < 499, node + 1, 250)"))
+    assert tuples(sums) == [(node, node + 1 if node < 250 else 500) for node in range(500)]
+    assert max(step.count() for step in steps) <= 500
