@@ -1,10 +1,11 @@
 """Selecting sales and joining them to their dimensions.
 
 No join forces a broadcast. Spark broadcasts a dimension while it is within the configured size
-and shuffles beyond it, where adaptive execution splits the partitions of a dominant key.
+and shuffles beyond it, where the sales of a dominant id are summed first or salted.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 from salesmill.functions.clock import wall_clock
 from salesmill.operators.grouping import Amount, merge_spellings, select_amounts, subtotals
 from salesmill.operators.sizing import fits_broadcast
+from salesmill.operators.skew import join_dimension
 from salesmill.star import Star
 
 REPORTING_HORIZON_DAYS = 90
 
+# A grain at which a customer's sales add up to few rows.
+_COARSE_GRAIN = {"customer_id", "rep_id", "sale_month", "status"}
+
 
 def product_attributes(star: Star) -> DataFrame:
     """What a sale inherits from its product. ``list_price`` is today's catalogue price."""
@@ -39,29 +44,34 @@ def enrich_sales(sales: DataFrame, star: Star) -> DataFrame:
     Inactive products and reps still exist. The small catalogue is joined last, so that its text
     does not travel through the shuffles of the other two. Works on batches and streams.
     """
-    return (
-        sales.join(rep_attributes(star), "rep_id")
-        .join(customer_attributes(star), "customer_id")
-        .join(product_attributes(star), "product_id")
-    )
+    attributes = rep_attributes(star), customer_attributes(star), product_attributes(star)
+    return join_dimensions(sales, attributes, like=star.sales if sales.isStreaming else sales)
+
+
+def join_dimensions(
+    sales: DataFrame, dimensions: Sequence[DataFrame], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """``join_dimension`` with each of ``dimensions`` in turn."""
+    like = sales if like is None else like
+    for members in dimensions:
+        sales = join_dimension(sales, members, how, like)
+    return sales
 
 
 def star_subtotals(star: Star, by: Sequence[str], **amounts: Amount) -> DataFrame:
     """``subtotals`` of the enriched sales. ``amounts`` may use the sale's and its product's columns.
 
-    Customers and reps grow with the business. Once either is too large to broadcast, the sales
-    are summed per customer and rep before they are shuffled to meet them, which also reduces a
-    dominant account to a few rows.
+    Customers and reps grow with the business. Once either is too large to broadcast, and if the
+    grain is coarse enough for it to pay, the sales are summed per customer and rep before they are
+    shuffled to meet them. At a fine grain that would be a second shuffle of nearly all sales.
     """
-    reps = _narrowed(rep_attributes(star), by)
-    customers = _narrowed(customer_attributes(star), by)
+    dimensions = _narrowed(customer_attributes(star), by), _narrowed(rep_attributes(star), by)
     sales = star.sales.join(product_attributes(star), "product_id")
     grain = list(dict.fromkeys(["customer_id", "rep_id", *(column for column in by if column in sales.columns)]))
-    if fits_broadcast(customers) and fits_broadcast(reps):
-        sales = select_amounts(sales, grain, amounts)
+    if _COARSE_GRAIN.issuperset(grain) and not all(map(fits_broadcast, dimensions)):
+        matched = subtotals(sales, grain, **amounts).join(dimensions[0], "customer_id").join(dimensions[1], "rep_id")
     else:
-        sales = subtotals(sales, grain, **amounts)
-    matched = sales.join(reps, "rep_id").join(customers, "customer_id")
+        matched = join_dimensions(select_amounts(sales, ["sale_id", *grain], amounts), dimensions, like=star.sales)
     return subtotals(matched, by, **{name: name for name in amounts})
 
 
@@ -93,6 +103,19 @@ def sales_since(sales: DataFrame, day: date) -> DataFrame:
     return sales.where((F.col("sale_month") >= day.replace(day=1)) & (F.col("sale_day") >= day))
 
 
+def ever_older_sales(sales: DataFrame) -> Iterator[DataFrame]:
+    """The sales of the newest day, then those of ever longer times up to it, and at last all of them.
+
+    In a stored table, only the newest month is read to find that day.
+    """
+    months = {found[1] for path in sales.inputFiles() if (found := re.search(r"/sale_month=([\d-]{10})/", path))}
+    newest = sales.where(F.col("sale_month") == date.fromisoformat(max(months))) if months else sales
+    (last_day,) = newest.select(F.max("sale_day")).first()
+    for days_back in (0, 7, 60, 500) if last_day else ():
+        yield sales_since(sales, date.fromordinal(max(last_day.toordinal() - days_back, 1)))
+    yield sales
+
+
 def trailing_sales(sales: DataFrame, now: datetime, days: int = REPORTING_HORIZON_DAYS) -> DataFrame:
     """The sales dated after ``now`` less ``days`` and not after ``now``."""
     start = now - timedelta(days=days)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.operators.facts import join_dimensions
 from salesmill.operators.validation import FAULTS, check_amounts, check_parents, check_schema, has_fault, split_units
 from salesmill.schema import SALE_FIELDS, SALES
 from salesmill.star import Star
@@ -43,12 +44,8 @@ def active_dimensions(star: Star) -> DataFrame:
 
 def eligible_sales(lines: DataFrame, star: Star) -> DataFrame:
     """The ``lines`` that name an active product, an active rep and a known customer."""
-    return (
-        lines.join(active_products(star), "product_id", "left_semi")
-        .join(active_reps(star), "rep_id", "left_semi")
-        .join(customer_ids(star), "customer_id", "left_semi")
-        .select(lines.columns)
-    )
+    eligible = active_products(star), active_reps(star), customer_ids(star)
+    return join_dimensions(lines, eligible, "left_semi").select(lines.columns)
 
 
 def lookup_prices(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmill.functions.labels import label_key
+from salesmill.operators.facts import join_dimensions
 from salesmill.operators.trends import calendar_of
 from salesmill.sources.scratch import materialize
 from salesmill.star import Star
@@ -68,9 +69,8 @@ def order_value_percentiles(star: Star, percentiles: tuple[int, ...] = (50, 90,
     categories = star.products.select("product_id", "category", label_key("category").alias("category_key"))
     fractions = [percentile / 100 for percentile in percentiles]
     sketched = (
-        star.sales.join(categories, "product_id")
-        .join(star.reps, "rep_id", "left_semi")
-        .join(star.customers, "customer_id", "left_semi")
+        join_dimensions(star.sales, [star.reps.select("rep_id"), star.customers.select("customer_id")], "left_semi")
+        .join(categories, "product_id")
         .groupBy("sale_month", "category_key")
         .agg(
             F.min("category").alias("category"),

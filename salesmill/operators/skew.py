@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.operators.sizing import fits_broadcast
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
+# An id with this share of a sample of the rows is dominant. The sample affects the plan, never the result.
+_DOMINANT_SHARE, _SAMPLED_SHARE = 0.005, 0.01
+_ROW_IDS = ("sale_id", "burst_id", "line_no", "message_id", "line_id")
+
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether ``lookup`` may be broadcast. It is measured by a job, since estimates for derived tables are guesses.
@@ -28,8 +34,7 @@ def salted_join(
     A row of ``lookup`` is copied only for the salts that its key occurs with, so rare keys are not
     multiplied. ``rows`` is read twice, once for its keys alone.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_salt_count(rows))))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
@@ -49,3 +54,25 @@ def lookup_join(
     if is_small(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
+
+
+def join_dimension(rows: DataFrame, members: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+    """Join sales, or lines about to become sales, to ``members`` of a dimension on its first column, the id.
+
+    Where either side fits a broadcast this is a plain join. Otherwise the rows of the dominant ids,
+    and those without an id, are dealt over all partitions, and only the members of these few ids
+    are copied. They are sought in ``like`` if it is given, which a stream needs.
+    """
+    key, like = members.columns[0], rows if like is None else like
+    if fits_broadcast(members) or fits_broadcast(like):
+        return rows.join(members, key, how)
+    (frequent,) = like.select(key).sample(_SAMPLED_SHARE, seed=0).dropna().freqItems([key], _DOMINANT_SHARE).first()
+    is_dominant, salts = F.col(key).isin(frequent), _salt_count(rows)
+    own_salt = F.pmod(F.hash(*(name for name in _ROW_IDS if name in rows.columns)), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(F.col(key).isNull() | is_dominant, own_salt).otherwise(0))
+    copied = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_dominant, salts - 1).otherwise(0))))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

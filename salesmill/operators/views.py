@@ -7,7 +7,7 @@ current with the same code.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmill.functions.clock import month_of
@@ -15,7 +15,6 @@ from salesmill.functions.labels import RETURNED, has_status, joint_key
 from salesmill.functions.money import or_zero
 from salesmill.operators import facts
 from salesmill.operators.grouping import subtotals, sum_column
-from salesmill.operators.ranking import number_rows
 from salesmill.schema import SALES, TOTAL
 from salesmill.sources.scratch import materialize
 from salesmill.star import Star
@@ -64,13 +63,9 @@ def summary_lines(star: Star) -> DataFrame:
         "profit AS total_profit",
         "discount AS discount_sum",
     )
-    return (
-        sales.join(with_label_keys(facts.rep_attributes(star)), "rep_id")
-        .join(with_label_keys(facts.customer_attributes(star)), "customer_id")
-        .join(with_label_keys(facts.product_attributes(star)), "product_id")
-        .transform(with_label_keys)
-        .selectExpr("sale_day", *SUMMARY_LABELS, *_LABEL_KEYS, *SUMMARY_TOTALS, "discount_sum")
-    )
+    attributes = facts.rep_attributes(star), facts.customer_attributes(star), facts.product_attributes(star)
+    lines = facts.join_dimensions(sales, [with_label_keys(members) for members in attributes], like=star.sales)
+    return with_label_keys(lines).selectExpr("sale_day", *SUMMARY_LABELS, *_LABEL_KEYS, *SUMMARY_TOTALS, "discount_sum")
 
 
 def with_label_keys(rows: DataFrame) -> DataFrame:
@@ -81,13 +76,16 @@ def with_label_keys(rows: DataFrame) -> DataFrame:
 
 
 def add_up_summary(lines: DataFrame, *more_aggregates: Column) -> DataFrame:
-    """Merge additive summary rows that have the same day and label keys."""
-    # Spark sorts to take the minimum of text. A leading hash settles nearly every comparison at once.
-    sort_prefix = F.xxhash64("sale_day", *_LABEL_KEYS).alias("sort_prefix")
+    """Merge additive summary rows that have the same day and label keys.
+
+    Spark sorts to take the minimum of text. Few rows merge, so they are shuffled first and sorted
+    once, by a leading hash that settles nearly every comparison. A group is no larger than its day.
+    """
+    hashed = lines.withColumn("group_hash", F.xxhash64("sale_day", *_LABEL_KEYS)).repartition("group_hash")
     shown = [F.min(label).alias(label) for label in SUMMARY_LABELS]
     sums = [sum_column(lines.schema[name]) for name in (*SUMMARY_TOTALS, "discount_sum")]
-    grouped = lines.groupBy(sort_prefix, "sale_day", *_LABEL_KEYS)
-    return grouped.agg(*shown, *sums, *more_aggregates).drop("sort_prefix", *_LABEL_KEYS)
+    grouped = hashed.groupBy("group_hash", "sale_day", *_LABEL_KEYS)
+    return grouped.agg(*shown, *sums, *more_aggregates).drop("group_hash", *_LABEL_KEYS)
 
 
 def finish_summary(additive: DataFrame, *more_columns: Column) -> DataFrame:
@@ -103,15 +101,12 @@ def latest_summary_rows(star: Star, count: int = 10) -> DataFrame:
     few rows.
     """
     order = [F.desc("sale_day"), *(F.asc_nulls_first(label) for label in SUMMARY_LABELS)]
-    days = materialize(star.sales.select("sale_day").distinct())
-    span = count
-    while True:
-        found, start = days.orderBy(F.desc("sale_day")).limit(span).agg(F.count("*"), F.min("sale_day")).first()
-        recent = star.replace(SALES, facts.sales_since(star.sales, start)) if found else star
-        newest = materialize(daily_sales_summary(recent).orderBy(*order).limit(count))
-        if found < span or newest.count() == count:
-            return number_rows(newest, "place", order).select(F.col("place").cast("int"), *newest.columns)
-        span *= 8
+    for recent in facts.ever_older_sales(star.sales):
+        newest = materialize(daily_sales_summary(star.replace(SALES, recent)).orderBy(*order).limit(count))
+        if newest.count() == count:
+            break
+    place = F.row_number().over(Window.orderBy(*order))
+    return newest.coalesce(1).select(place.alias("place"), "*")
 
 
 def rep_performance(star: Star) -> DataFrame:

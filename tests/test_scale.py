@@ -4,8 +4,9 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesmill.operators import facts, ranking, sizing, validation
+from salesmill.operators import dashboard, facts, feed, measures, ranking, sizing, sketches, skew, validation, views
 from salesmill.plans import analysis, live_jobs, quality, reporting
 from salesmill.plans.common import sql_definition
 from salesmill.schema import CUSTOMERS, PRODUCTS, SALE_FEED, SALES
@@ -13,6 +14,7 @@ from salesmill.sources import scratch
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
+from tests.samples import CUSTOMER, SALE
 
 
 @pytest.fixture
@@ -20,9 +22,7 @@ def nothing_broadcast(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
-@pytest.mark.parametrize(
-    "plan", [reporting.kpi_cards, reporting.sliced_dashboard, analysis.margin_bridge, quality.reconcile_revenue]
-)
+@pytest.mark.parametrize("plan", [reporting.kpi_cards, reporting.completed_revenue, quality.reconcile_revenue])
 def test_summing_before_the_joins_gives_the_same_rows(spark, awkward_data, nothing_broadcast, plan):
     result = plan(spark, awkward_data)
     assert_same_rows(result, run_sql(awkward_data, sql_definition(plan.__name__)))
@@ -30,6 +30,57 @@ def test_summing_before_the_joins_gives_the_same_rows(spark, awkward_data, nothi
     assert "Broadcast" not in physical_plan(result)
 
 
+@pytest.mark.parametrize(
+    "plan", [reporting.sliced_dashboard, reporting.daily_sales_summary, quality.eligible_sales, quality.rejected_bursts]
+)
+def test_salted_joins_give_the_same_rows(spark, awkward_data, nothing_broadcast, monkeypatch, plan):
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
+    result = plan(spark, awkward_data)
+    assert_same_rows(result, run_sql(awkward_data, sql_definition(plan.__name__)))
+    assert "_salt" in physical_plan(result) and "Broadcast" not in physical_plan(result)
+
+
+@pytest.fixture
+def many_customers(spark, typical_data, configure):
+    """A star in which only sales and customers outgrow a broadcast, and one customer has a third of the sales."""
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "500k"})
+    star = open_star(spark, typical_data)
+    known = {"product_id": feed.active_products(star).first()[0], "rep_id": feed.active_reps(star).first()[0]}
+    # A condition keeps Spark from folding the values into the plan.
+    values = {name: F.when(F.col("sale_id") >= 0, value) for name, value in (SALE | known).items()}
+    values["customer_id"] = F.expr("if(sale_id % 3 = 0, 1, sale_id)")
+    typed = {name: value.cast(SALES.schema[name].dataType) for name, value in values.items()}
+    sales = spark.range(200_000).toDF("sale_id").withColumns(typed)
+    details = (F.when(F.col("customer_id") >= 0, value or "").alias(name) for name, value in CUSTOMER.items())
+    return star.replace(SALES, sales).replace(CUSTOMERS, spark.range(200_000).toDF("customer_id").select("*", *details))
+
+
+ROW_BY_ROW = {
+    "enriching": lambda star: facts.enrich_sales(star.sales, star),
+    "summarising": views.summary_lines,
+    "eligibility": lambda star: feed.eligible_sales(star.sales, star),
+    "validation": lambda star: validation.check_parents(star.sales, SALES.parents, star),
+    "null ids": lambda star: validation.check_parents(star.sales.replace(1, None, "customer_id"), [CUSTOMERS], star),
+}
+
+
+@pytest.mark.parametrize("step", ROW_BY_ROW)
+def test_a_dominant_customer_is_salted_without_adaptive_execution(many_customers, step):
+    assert largest_task_share(ROW_BY_ROW[step](many_customers)) < 0.1
+
+
+def test_with_many_customers_the_sales_are_shuffled_once_to_meet_them(many_customers):
+    page = dashboard.dashboard_page(measures.summary_at(many_customers, dashboard.PAGE_GRAIN), ["East"])
+    for result in (page, sketches.order_value_percentiles(many_customers)):
+        by_customer = re.findall(r"Exchange hashpartitioning\(customer_id#\d+L, (\w+)", physical_plan(result))
+        assert by_customer == ["_salt", "_salt"]
+
+
+def test_the_summary_sorts_its_groups_once(many_customers):
+    assert physical_plan(views.daily_sales_summary(many_customers)).count("Sort [group_hash") == 1
+
+
 @pytest.fixture
 def small_partitions(nothing_broadcast, configure):
     """The sizes at which Spark splits a partition, scaled down to the test data."""
