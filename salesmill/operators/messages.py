@@ -12,6 +12,10 @@ from salesmill.operators.validation import FAULTS
 from salesmill.schema import SALE_COLUMNS, SALE_FIELDS, SALES, TEXT, Field
 from salesmill.star import Star
 
+# The parser would round a number with an exponent or many digits. Such payloads get their numbers quoted.
+_READ_AS_DOUBLE = r"[0-9][eE]|[0-9.]{30}"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the ten sale fields of each ``payload`` and its ``faults`` against the declared schema.
@@ -40,12 +44,14 @@ def _with_body(messages: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
     framed = messages.withColumn("frame", F.try_parse_json(sealed))
     is_one_value = F.try_variant_get("frame", "$[1]", "bigint") == seal
+    quoted = F.try_parse_json(F.regexp_replace(sealed, _UP_TO_NEXT_NUMBER, '$1"$2"'))
+    exact = F.when(F.col("payload").rlike(_READ_AS_DOUBLE), quoted).otherwise(F.col("frame"))
 
-    def members(kind: str) -> Column:
+    def members(frame: Column, kind: str) -> Column:
         fields = ", ".join(f"{name} {kind}" for name in SALE_COLUMNS)
-        return F.when(is_one_value, F.try_variant_get("frame", "$[0]", f"struct<{fields}>"))
+        return F.when(is_one_value, F.try_variant_get(frame, "$[0]", f"struct<{fields}>"))
 
-    return framed.withColumns({"body": members("variant"), "texts": members("string")})
+    return framed.withColumns({"body": members(F.col("frame"), "variant"), "texts": members(exact, "string")})
 
 
 def _text_or_default(field: Field) -> Column:

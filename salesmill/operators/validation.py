@@ -19,6 +19,7 @@ from salesmill.functions.money import AMOUNT_FORMULAS, stored_amounts
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import number_rows
 from salesmill.operators.sizing import as_lookup
+from salesmill.operators.skew import join_dimension
 from salesmill.schema import LOAD_TIME, TEXT, WALL_CLOCK, Field, TableSpec
 from salesmill.star import Star
 
@@ -27,8 +28,6 @@ FAULTS = "faults"
 # What text must look like to count as a value of each type. The first group is the value.
 PLAIN_NUMBER = r"\A *([+-]?[0-9]+(\.[0-9]+)?) *\z"
 SCIENTIFIC_NUMBER = r"\A *([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?) *\z"
-# The second form is how Spark prints a JSON integer with too many digits for any type.
-WHOLE_NUMBER = r"\A *([+-]?[0-9]+|-?[1-9]\.[0-9]+E(19|[2-9][0-9]|[1-9][0-9]{2}))(\.0+)? *\z"
 TIMESTAMP = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\z"
 
 
@@ -70,15 +69,28 @@ def check_schema(
 
 def _value_text(field: Field, number_format: str) -> Column:
     """The part of a text column that spells a value of the field's type; empty if it spells none."""
+    number = F.regexp_extract(field.name, number_format, 1)
     if isinstance(field.data_type, DecimalType):
-        return F.regexp_extract(field.name, number_format, 1)
+        return number
     if isinstance(field.data_type, IntegralType):
-        return F.regexp_extract(field.name, WHOLE_NUMBER, 1)
+        return F.when(F.col(field.name).rlike(r"\A-?[0-9]+\z"), F.col(field.name)).otherwise(_as_integer(number))
     if field.data_type == WALL_CLOCK:
         return F.regexp_extract(field.name, TIMESTAMP, 1)
     return F.col(field.name)
 
 
+def _as_integer(number: Column) -> Column:
+    """A ``number`` such as 2.0 or 1e7 in plain digits, or nothing if it has a fraction, however small.
+
+    It works on the text, which may have more digits than any numeric type.
+    """
+    mantissa, exponent = (F.regexp_extract(number, r"([^eE]*)[eE]?(.*)", part) for part in (1, 2))
+    significant = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    whole_length = F.length(F.substring_index(mantissa, ".", 1)) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    plain = F.when(F.length(significant) <= whole_length, F.rpad(significant, whole_length, "0")).otherwise("")
+    return F.when(mantissa.rlike(r"\A[+-]?[0.]+\z"), "0").otherwise(plain)
+
+
 def _typed(field: Field, from_text: bool) -> Column:
     value = F.expr(f"try_cast({field.name}{'_text' if from_text else ''} AS {field.data_type.simpleString()})")
     return whole_seconds(value) if field.data_type == WALL_CLOCK and not from_text else value
@@ -106,9 +118,11 @@ def check_amounts(sales: DataFrame) -> DataFrame:
 
 def check_parents(rows: DataFrame, parents: Iterable[TableSpec], star: Star) -> DataFrame:
     """Note ``unknown`` for each id that its parent table lacks. A null id is not unknown."""
+    unchecked = rows
     for parent in parents:
         key = parent.id_column
-        looked_up = rows.join(star.table(parent).select(key, F.lit(True).alias("is_known")), key, "left")
+        known = star.table(parent).select(key, F.lit(True).alias("is_known"))
+        looked_up = join_dimension(rows, known, "left", like=unchecked)
         unknown = F.when(F.col(key).isNotNull() & F.col("is_known").isNull(), "unknown")
         rows = note_faults(looked_up, {key: unknown}).drop("is_known")
     return rows

@@ -39,7 +39,11 @@ FAULTY = {
     payload(quantity="-2147483649"): "quantity: range",
     payload(rep_id="9" * 30): "rep_id: range",
     payload(customer_id="-" + "9" * 45): "customer_id: range",
-    payload(unit_price="1e999"): "unit_price: type",
+    payload(unit_price="1e999"): "unit_price: range",
+    payload(quantity="2." + "0" * 40 + "1"): "quantity: type",
+    payload(quantity="25e-1"): "quantity: type",
+    payload(quantity="1e10"): "quantity: range",
+    payload(status="1e7"): "status: type",
     payload(unit_price='"1e-999999999"'): "unit_price: type",
     payload(unit_price="1e300"): "unit_price: range",
     payload(discount="-999.995"): "discount: range",
@@ -60,6 +64,11 @@ VALID = {
     payload(sale_date='"2024-03-01 23:59:59.9999999"'): {"sale_date": datetime(2024, 3, 1, 23, 59, 59)},
     payload(status='""', channel=json.dumps("🌿" * 30)): {"status": "", "channel": "🌿" * 30},
     payload(status='"null"'): {"status": "null"},
+    payload(quantity="1e6"): {"quantity": 10**6},
+    payload(quantity="1e7", channel='"1e7 \\" -5"'): {"quantity": 10**7, "channel": '1e7 " -5'},
+    payload(quantity="-2500E-2", rep_id="0.01e2", discount="0e0"): {"quantity": -25, "rep_id": 1, "discount": 0},
+    payload(quantity="-0.0e-5"): {"quantity": 0},
+    payload(unit_price="1.004" + "9" * 40): {"unit_price": 1},
 }
 
 
