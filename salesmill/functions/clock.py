@@ -15,6 +15,19 @@ from salesmill.schema import WALL_CLOCK
 PEAK_HOURS = (10, 11, 12, 14, 15, 16)
 SLOW_HOURS = (0, 1, 2, 3, 4, 5, 6)
 
+_fixed_time: datetime | None = None
+
+
+def current_time() -> datetime:
+    """Now, for every report and job that is given no time: the machine's clock, unless ``fix_time`` has set it."""
+    return _fixed_time or datetime.now()
+
+
+def fix_time(moment: datetime | None) -> None:
+    """Make this process work as of ``moment``, as for a replay of old data. None returns to the machine's clock."""
+    global _fixed_time
+    _fixed_time = moment
+
 
 def wall_clock(moment: datetime) -> Column:
     """``moment`` as a zone-less literal, in whole seconds."""

@@ -4,12 +4,11 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.functions.labels import folding_table
 from salesmill.jobs.ingest import feed_ledger
-from salesmill.operators import views
+from salesmill.jobs.sql_views import publish_warehouse
 from salesmill.operators.audits import table_row_counts
 from salesmill.schema import SALES, STAR_TABLES, TableSpec
 from salesmill.session import run_together
@@ -24,7 +23,7 @@ class ConstraintViolation(ValueError):
     """A table breaks its primary key or has nulls in a required column."""
 
 
-def build_warehouse(star: Star, warehouse: Warehouse, today: date) -> DataFrame:
+def build_warehouse(star: Star, warehouse: Warehouse, today: date | None = None) -> DataFrame:
     """Store the five tables of ``star``, publish the views over them and return the stored row counts.
 
     Nothing is written if any table breaks a constraint. Rows that name an unknown customer,
@@ -39,9 +38,8 @@ def build_warehouse(star: Star, warehouse: Warehouse, today: date) -> DataFrame:
         # The sales that came through the feed are about to go, so their lines may be loaded again.
         ledger.overwrite(ledger.empty())
     warehouse.store(star, STAR_TABLES)
-    stored = warehouse.star()
-    publish_views(warehouse.spark, stored, today)
-    return table_row_counts(stored)
+    publish_warehouse(warehouse, today)
+    return table_row_counts(warehouse.star())
 
 
 def broken_constraints(spec: TableSpec, rows: DataFrame) -> list[str]:
@@ -54,37 +52,34 @@ def broken_constraints(spec: TableSpec, rows: DataFrame) -> list[str]:
     return problems
 
 
-def publish_views(spark: SparkSession, star: Star, today: date) -> None:
-    """Make the five tables and the three views available to ``spark.sql`` by name.
-
-    The SQL function ``label_key(text)`` comes with them, to compare labels as the views do.
-    """
-    published = {spec.name: star.table(spec) for spec in STAR_TABLES} | views.all_views(star, today)
-    for name, rows in published.items():
-        rows.createOrReplaceTempView(name)
-    spellings, bare = folding_table()
-    spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION label_key(label STRING) RETURNS STRING "
-        f"RETURN rtrim(translate(label, '{spellings}', '{bare}'))"
-    )
-
-
-def run_sql(spark: SparkSession, star: Star, today: date, query: str) -> DataFrame:
-    """Answer the caller's Spark SQL ``query`` from the published tables and views."""
-    publish_views(spark, star, today)
-    return spark.sql(query)
-
-
 def cluster_sales(sales: DataFrame, warehouse: Warehouse, by: str | None = None) -> None:
     """Store ``sales`` by month, ordered by one of ``CLUSTER_COLUMNS`` if given, and then by time.
 
     Files cover disjoint ranges of that order, so a lookup skips most of them by their statistics.
     The sale id ends the order, which lets a dominant rep or customer span many files.
-    ``sales`` may be the warehouse's own, which also compacts the small files that the feed leaves.
+    If ``sales`` are the warehouse's own, the streams that follow them go on undisturbed.
     """
     if by is not None and by not in CLUSTER_COLUMNS:
         raise ValueError(f"Sales can be ordered by one of {', '.join(CLUSTER_COLUMNS)}, not by {by}.")
     table = replace(warehouse.stored(SALES), order_by=(*([by] if by else []), "sale_date", "sale_id"))
     order = [table.partition_by, *table.order_by]
-    ordered = sales.drop("revenue", "profit").repartitionByRange(*order).sortWithinPartitions(*order)
-    table.rewrite(table.conform(as_facts(ordered)), arranged=True)
+    with warehouse.book.rewriting(sales) as rows:
+        ordered = rows.drop("revenue", "profit").repartitionByRange(*order).sortWithinPartitions(*order)
+        table.rewrite(table.conform(as_facts(ordered)), arranged=True)
+
+
+def compact_sales(warehouse: Warehouse) -> None:
+    """Merge the small files of the months that have had sales appended since the last compaction.
+
+    The merged months are complete in a table of their own before they replace the stored ones. A
+    run that stops in between keeps other writers out, and the next run puts them in place.
+    """
+    book = warehouse.book
+    facts, merged = book.facts, replace(book.facts, path=f"{book.facts.path}.merged")
+    with book.turn("compact") as state:
+        if not state.get("is_merged"):
+            appended = facts.read().where(F.col("arrival") > state.get("compacted_arrival", 0))
+            merged.overwrite(facts.read_partitions(appended))
+            book.marker.update(is_merged=True)
+        facts.overwrite_partitions(merged.read())
+        state.update(is_merged=False, compacted_arrival=state["arrival"])

@@ -1,21 +1,22 @@
 """Taking in new sales: bursts of the live feed, and single JSON messages."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from salesmill.functions.clock import day_of, month_of
 from salesmill.operators import feed, validation
 from salesmill.operators.messages import check_messages
 from salesmill.operators.sizing import narrowed_to
 from salesmill.operators.validation import FAULTS
-from salesmill.schema import ID, SALE_COLUMNS, SALE_FEED, SALE_MESSAGES, SALES
+from salesmill.schema import SALE_FEED, SALE_MESSAGES, SALES, TableSpec
 from salesmill.session import run_together
+from salesmill.sources.ledger import LedgerPages, ledger_table
 from salesmill.sources.parquet import ParquetTable
+from salesmill.sources.sales_book import Arrival
 from salesmill.sources.scratch import materialize
-from salesmill.sources.warehouse import STORED_SALES, Warehouse
+from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star
 
 LINE = SALE_FEED.key_columns
@@ -24,73 +25,69 @@ LINE = SALE_FEED.key_columns
 class BurstWriter:
     """Appends bursts to the stored sales: each burst whole or not at all, and each line once.
 
-    A ledger lists the lines that have been dealt with. It is divided by the day they were sent,
-    which a copy shares with its original, so recognising copies costs the same however long the
-    feed has run and however late they come.
-
-    The ledger is written last. Since a run may have stopped just before that, a new writer's
-    first call also looks for its lines among the stored sales and in the quarantine.
+    A ledger lists the lines that have been dealt with, so copies are recognised however late they
+    come. Writers that run side by side take turns, and need different names for their ``job``.
+    ``last_arrival`` is the number of this writer's latest append.
     """
 
-    def __init__(self, warehouse: Warehouse, dimensions: Star, look_up_prices: bool = False):
-        self._spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, dimensions: Star, look_up_prices: bool = False, job: str = "load bursts"):
+        self._warehouse = warehouse
         self._dimensions = dimensions
         self._look_up_prices = look_up_prices
-        self._sales = warehouse.stored(SALES)
+        self._job = job
         self._quarantine = rejected_lines(warehouse)
         self._ledger = feed_ledger(warehouse)
-        self._last_sale_id: int | None = None
+        self.last_arrival: int | None = None
 
     def append(self, delivered: DataFrame) -> DataFrame:
-        """Store the valid new bursts among ``delivered``, quarantine the others, and return the new sales."""
-        lines = delivered.withColumn("sent_day", day_of("sent_at"))
-        seen = narrowed_to(self._ledger.read_partitions(lines), lines, "burst_id")
-        unseen = feed.without_copies(lines).join(seen, LINE, "left_anti")
-        checked = self._check(unseen, self._dimensions.for_batch(delivered))
-        accepted, rejected = feed.split_bursts(checked)
-
-        # Unknown until this call has gone through, so that the one after a failure starts afresh.
-        last_sale_id, self._last_sale_id = self._last_sale_id, None
-        if last_sale_id is None:
-            rejected = rejected.join(self._quarantine.read(), LINE, "left_anti")
-        writes = [partial(self._store, accepted, last_sale_id), partial(self._quarantine.append, rejected)]
-        (sales, last_sale_id), _ = run_together(self._spark, writes)
-        self._ledger.append(checked)
-        self._last_sale_id = last_sale_id
-        return sales
+        """Store the valid new bursts among ``delivered``, quarantine the others, and return the arrival's sales."""
+        pages = LedgerPages.of(self._ledger, delivered)
+        with self._warehouse.book.appending(self._job) as arrival:
+            if arrival.resumed:
+                self._ledger.append(LedgerPages.of(self._ledger, arrival.earlier).filed(arrival.earlier))
+            seen = narrowed_to(pages.read(), delivered, "burst_id")
+            unseen = feed.without_copies(delivered).join(seen, LINE, "left_anti")
+            checked = self._check(unseen, self._dimensions.for_batch(delivered))
+            accepted, rejected = feed.split_bursts(checked)
+            if arrival.resumed:
+                rejected = self._quarantine.missing(rejected, LINE)
+            writes = [partial(_add_with_new_ids, arrival, accepted, LINE), partial(self._quarantine.append, rejected)]
+            sales, _ = run_together(self._warehouse.spark, writes)
+            self._ledger.append(pages.filed(checked))
+        self.last_arrival = arrival.number
+        return arrival.earlier.union(sales)
 
     def retry_quarantine(self) -> DataFrame:
         """Store the quarantined bursts that pass by now, as after a load of the customers they named.
 
         Returns the new sales. The other bursts stay in the quarantine with their current reasons.
         """
-        accepted, rejected = feed.split_bursts(self._check(self._quarantine.read().drop("reason"), self._dimensions))
-        self._last_sale_id = None
-        sales, _ = self._store(accepted, last_sale_id=None)
-        self._quarantine.rewrite(rejected)
-        return sales
+        with self._warehouse.book.appending("retry bursts") as arrival:
+            waiting = feed.without_copies(self._quarantine.read().drop("reason"))
+            accepted, rejected = feed.split_bursts(self._check(waiting, self._dimensions))
+            sales = _add_with_new_ids(arrival, accepted.join(arrival.earlier, LINE, "left_anti"), LINE)
+            self._quarantine.rewrite(rejected)
+        return arrival.earlier.union(sales)
 
     def _check(self, lines: DataFrame, dimensions: Star) -> DataFrame:
         if self._look_up_prices:
             lines = feed.lookup_prices(lines, dimensions.products).select(lines.columns)
         return materialize(feed.check_sales(lines, dimensions))
 
-    def _store(self, lines: DataFrame, last_sale_id: int | None) -> tuple[DataFrame, int]:
-        """Append ``lines`` as sales; return these and the last id. Without a last id, the table is consulted."""
-        if last_sale_id is None:
-            last_sale_id = self._sales.highest("sale_id")
-            (first_burst,) = lines.select(F.min("burst_id")).first()
-            # File statistics skip the history and all earlier bursts.
-            lines = lines.join(self._sales.read().where(F.col("burst_id") >= first_burst), LINE, "left_anti")
-        keyed = validation.assign_keys(lines, "sale_id", LINE, last_sale_id)
-        sales = self._sales.conform(keyed.withColumn("sale_month", month_of("sale_date")))
-        count, _ = run_together(self._spark, [sales.count, partial(self._sales.append, sales)])
-        return sales, last_sale_id + count
+
+def load_late_rows_and_retry(late: Mapping[TableSpec, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Add ``late`` rows to their dimensions under their own ids, then retry the quarantine; return the new sales.
+
+    An id that is stored already keeps its stored row. Missing prices come from the extended catalogue.
+    """
+    loads = [partial(warehouse.stored(spec).append_missing, rows, spec.key_columns) for spec, rows in late.items()]
+    run_together(warehouse.spark, loads)
+    return BurstWriter(warehouse, warehouse.star(), look_up_prices=True).retry_quarantine()
 
 
 def feed_ledger(warehouse: Warehouse) -> ParquetTable:
-    """The lines of the feed that have been stored or quarantined, by the day they were sent."""
-    return warehouse.table("feed_ledger", "burst_id bigint, line_no int, sent_day date", "sent_day")
+    """The lines of the feed that have been stored or quarantined."""
+    return ledger_table(warehouse, "feed_ledger", "burst_id bigint, line_no int")
 
 
 def rejected_lines(warehouse: Warehouse) -> ParquetTable:
@@ -100,33 +97,40 @@ def rejected_lines(warehouse: Warehouse) -> ParquetTable:
 
 def fed_sales(warehouse: Warehouse) -> DataFrame:
     """The stored sales that came through the live feed, with their place in it."""
-    fed = warehouse.stored(SALES).read().where(F.col("burst_id").isNotNull())
-    return fed.select(*LINE, *SALES.columns, "revenue", "profit")
+    return _sales_with(warehouse, LINE)
 
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, dimensions: Star) -> DataFrame:
-    """Store each valid message as a priced sale in ``message_sales`` and quarantine the others.
+    """Append each valid message to the stored sales and quarantine the others; return the new sales.
 
     No payload can stop the job, and a message that has been taken in before is not stored again.
-    Returns the sales of all valid ``messages``.
     """
+    key = SALE_MESSAGES.key_columns
     checked = materialize(check_messages(feed.without_copies(messages), dimensions).withColumnRenamed(FAULTS, "reason"))
-    valid = checked.where(F.col("reason").isNull()).withColumn("sale_month", month_of("sale_date"))
-    invalid = checked.dropna(subset="reason")
-    writes = [
-        partial(message_sales(warehouse).append_missing, valid, SALE_MESSAGES.key_columns),
-        partial(rejected_messages(warehouse).append_missing, invalid, SALE_MESSAGES.key_columns),
-    ]
-    run_together(warehouse.spark, writes)
-    return message_sales(warehouse).conform(valid)
 
+    def store_valid() -> DataFrame:
+        with warehouse.book.appending("load messages") as arrival:
+            unseen = warehouse.stored(SALES).missing(checked.where(F.col("reason").isNull()), key)
+            return _add_with_new_ids(arrival, unseen, key)
+
+    set_aside = partial(rejected_messages(warehouse).append_missing, checked.dropna(subset="reason"), key)
+    return run_together(warehouse.spark, [store_valid, set_aside])[0]
 
-def message_sales(warehouse: Warehouse) -> ParquetTable:
-    """The sales that arrived as messages, by month."""
-    columns = [STORED_SALES[name] for name in (*SALE_COLUMNS, "revenue", "profit", "sale_month")]
-    return warehouse.table("message_sales", StructType([StructField("message_id", ID), *columns]), "sale_month")
+
+def message_sales(warehouse: Warehouse) -> DataFrame:
+    """The stored sales that arrived as messages."""
+    return _sales_with(warehouse, SALE_MESSAGES.key_columns)
 
 
 def rejected_messages(warehouse: Warehouse) -> ParquetTable:
     """The invalid messages, with their payloads and reasons."""
     return warehouse.quarantine(SALE_MESSAGES.name, SALE_MESSAGES.schema)
+
+
+def _add_with_new_ids(arrival: Arrival, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return arrival.add(validation.assign_keys(rows, "sale_id", order_by, arrival.last_sale_id))
+
+
+def _sales_with(warehouse: Warehouse, source_key: Sequence[str]) -> DataFrame:
+    stored = warehouse.stored(SALES).read().where(F.col(source_key[0]).isNotNull())
+    return stored.select(*source_key, *SALES.columns, "revenue", "profit")

@@ -1,6 +1,7 @@
 """Recurring outputs: the dashboard's snapshot, the Monday report and the revenue alert."""
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -18,6 +19,7 @@ from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star
 
+_SNAPSHOT = "snapshot"
 _REPORT_VISUALS = {
     "kpi_cards": dashboard.kpi_cards,
     "revenue_trend": dashboard.revenue_trend,
@@ -27,11 +29,19 @@ _REPORT_VISUALS = {
 
 
 def refresh_snapshot(star: Star, output: Warehouse, today: date) -> dict[str, DataFrame]:
-    """Replace the dashboard's copy of the three views and the targets; return the datasets as stored."""
-    datasets = views.all_views(star, today) | {TARGETS.name: star.targets}
-    tables = {name: output.table(f"snapshot/{name}", rows.schema) for name, rows in datasets.items()}
-    run_together(output.spark, [partial(tables[name].overwrite, rows) for name, rows in datasets.items()])
-    return {name: table.read() for name, table in tables.items()}
+    """Replace the dashboard's copy of the three views and the targets; return the datasets as stored.
+
+    The snapshot before stays readable until the new one is complete, and if the refresh fails.
+    """
+    snapshot = output.published(_SNAPSHOT)
+    snapshot.replace(views.all_views(star, today) | {TARGETS.name: star.targets})
+    return snapshot.read()
+
+
+def serve_dashboard(output: Warehouse, regions: Sequence[str] = ()) -> DataFrame:
+    """The whole dashboard page for the selected ``regions``, or for all, from the snapshot alone."""
+    stored = output.published(_SNAPSHOT).read()
+    return dashboard.whole_page(stored["daily_sales_summary"], stored["rep_performance"], stored["today_kpi"], regions)
 
 
 def weekly_report(star: Star, output: Warehouse, run_at: datetime) -> dict[str, DataFrame]:
@@ -63,6 +73,12 @@ def report_week(run_at: datetime) -> date:
     return run_at.date() - timedelta(days=run_at.weekday())
 
 
+def next_report_time(now: datetime) -> datetime:
+    """When the report is next due: on Monday at eight, which may be ``now`` itself."""
+    due = datetime.combine(report_week(now), time(8))
+    return due if due >= now else due + timedelta(weeks=1)
+
+
 def check_revenue(
     star: Star, output: Warehouse, checked_at: datetime, threshold: Decimal = dashboard.ALERT_THRESHOLD
 ) -> DataFrame:

@@ -27,6 +27,7 @@ VISUALS = {
     "region": ("region",),
 }
 PAGE_GRAIN = tuple(column for columns in VISUALS.values() for column in columns)
+_FIGURES = ("total_orders", "total_revenue", "avg_order_value", "profit_margin_pct")
 
 
 def kpi_cards(summary: DataFrame) -> DataFrame:
@@ -79,8 +80,35 @@ def dashboard_page(summary: DataFrame, regions: Sequence[str] = ()) -> DataFrame
     spelled = subtotals_by_grain(slice_by_region(summary, regions), VISUALS, **ADDITIVE)
     cards_placeholder = summary.sparkSession.range(1, numPartitions=1).select(F.lit("cards").alias("grain"))
     page = merge_spellings(spelled.unionByName(cards_placeholder, allowMissingColumns=True), ["grain", *PAGE_GRAIN])
-    shown = ["total_orders", "total_revenue", "avg_order_value", "profit_margin_pct"]
-    return with_ratios(page).select(F.col("grain").alias("visual"), *PAGE_GRAIN, *shown)
+    return with_ratios(page).select(F.col("grain").alias("visual"), *PAGE_GRAIN, *_FIGURES)
+
+
+def whole_page(summary: DataFrame, performance: DataFrame, kpis: DataFrame, regions: Sequence[str] = ()) -> DataFrame:
+    """``dashboard_page`` with the rep table, sliced by the reps' own regions, and today's cards, which are not."""
+    targets = ["revenue_target", "unit_target"]
+    reps = slice_by_region(performance, regions).selectExpr(
+        "'reps' AS visual",
+        "rep_id",
+        "rep_name",
+        "sale_month",
+        *targets,
+        "actual_revenue AS total_revenue",
+        "target_achieved_pct",
+    )
+    today = kpis.selectExpr(
+        "'today' AS visual",
+        "today AS sale_day",
+        "orders_today AS total_orders",
+        "revenue_today AS total_revenue",
+        "CAST(avg_order_value AS DOUBLE) AS avg_order_value",
+        "profit_today",
+        "returns",
+    )
+    page = dashboard_page(summary, regions)
+    for more in (reps, today):
+        page = page.unionByName(more, allowMissingColumns=True)
+    rep_columns = ["rep_id", "rep_name", "sale_month", *targets]
+    return page.select("visual", *PAGE_GRAIN, *rep_columns, *_FIGURES, "target_achieved_pct", "profit_today", "returns")
 
 
 def check_threshold(figures: DataFrame, threshold: Decimal = ALERT_THRESHOLD) -> DataFrame:

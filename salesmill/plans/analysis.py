@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmill.functions.clock import current_time
 from salesmill.operators import baskets, customers, drilldown, profiles, targets, trends
 from salesmill.operators.measures import summary_at
-from salesmill.plans.common import AS_OF
 from salesmill.schema import CUSTOMER_EDITS
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.warehouse import open_star
@@ -57,8 +57,9 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rolling_revenue(open_star(spark, data_dir))
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def revenue_anomalies(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Each day's revenue judged against the recent norm for its weekday."""
+    now = now or current_time()
     return trends.revenue_anomalies(open_star(spark, data_dir), now.date())
 
 
@@ -108,8 +109,9 @@ def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.target_coverage(open_star(spark, data_dir))
 
 
-def missed_target_streaks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def missed_target_streaks(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Runs of consecutive months in which a rep stayed below target."""
+    now = now or current_time()
     return targets.missed_target_streaks(open_star(spark, data_dir), now.date())
 
 

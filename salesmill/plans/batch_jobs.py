@@ -1,26 +1,32 @@
 """Trial runs of the batch jobs. Each returns what its job stored, read back from storage."""
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.functions.clock import current_time
 from salesmill.functions.money import money_sum
-from salesmill.jobs import build, database, ingest, loads, publish
-from salesmill.plans.common import AS_OF, trial_warehouse
+from salesmill.jobs import build, database, ingest, loads, publish, sql_views
+from salesmill.operators.facts import star_totals
+from salesmill.plans.common import VIEW_AMOUNTS, trial_warehouse, view_totals
 from salesmill.schema import (
     AMOUNT,
     CUSTOMER_EDITS,
     CUSTOMERS,
+    LATE_EXTRACTS,
     NEW_CUSTOMERS,
     NEW_PRODUCTS,
+    NEW_REPS,
     NEW_TARGETS,
     PRODUCTS,
+    REPS,
     SALE_FEED,
     SALE_MESSAGES,
     SALES,
+    STAR_TABLES,
     TARGETS,
     TOTAL,
 )
@@ -30,12 +36,10 @@ from salesmill.sources.jdbc import read_jdbc
 from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import open_star
 
-# The Monday morning after ``AS_OF``.
-NEXT_REPORT_TIME = datetime(2025, 3, 24, 8, 0, 0)
 
-
-def build_star_schema(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def build_star_schema(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Set up a warehouse from the extracts and count what it holds."""
+    now = now or current_time()
     return build.build_warehouse(open_star(spark, data_dir), trial_warehouse(spark, data_dir), now.date())
 
 
@@ -54,20 +58,29 @@ def cluster_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_customers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def load_customers(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Bulk-load the new customers."""
+    now = now or current_time()
     lines = Extracts(spark, data_dir).read(NEW_CUSTOMERS)
     return loads.load_table(lines, trial_warehouse(spark, data_dir, CUSTOMERS), CUSTOMERS, now)
 
 
-def load_products(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def load_products(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Bulk-load the new products, whose prices arrive as text."""
+    now = now or current_time()
     lines = Extracts(spark, data_dir).read(NEW_PRODUCTS)
     return loads.load_table(lines, trial_warehouse(spark, data_dir, PRODUCTS), PRODUCTS, now)
 
 
-def load_monthly_targets(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def load_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the new sales reps."""
+    lines = Extracts(spark, data_dir).read(NEW_REPS)
+    return loads.load_table(lines, trial_warehouse(spark, data_dir, REPS), REPS, current_time())
+
+
+def load_monthly_targets(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Load this month's targets."""
+    now = now or current_time()
     lines = Extracts(spark, data_dir).read(NEW_TARGETS)
     return loads.load_targets(lines, trial_warehouse(spark, data_dir, TARGETS, *TARGETS.parents), now)
 
@@ -93,11 +106,54 @@ def retry_quarantined_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.fed_sales(warehouse).join(recovered, SALE_FEED.key_columns, "left_semi")
 
 
+def retry_bursts_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed, load the late customers, products and reps, and recover the bursts that named them."""
+    inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir, SALES, *SALES.parents)
+    ingest.BurstWriter(warehouse, warehouse.star(), look_up_prices=True).append(inputs.read(SALE_FEED))
+    late = {spec: inputs.read(extract) for spec, extract in LATE_EXTRACTS.items()}
+    recovered = ingest.load_late_rows_and_retry(late, warehouse)
+    return ingest.fed_sales(warehouse).join(recovered, SALE_FEED.key_columns, "left_semi")
+
+
 def ingest_sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw messages into typed, validated and priced sales."""
     warehouse = trial_warehouse(spark, data_dir)
     ingest.ingest_messages(Extracts(spark, data_dir).read(SALE_MESSAGES), warehouse, open_star(spark, data_dir))
-    return ingest.message_sales(warehouse).read().drop("sale_month")
+    return ingest.message_sales(warehouse)
+
+
+def append_sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the messages to the sales twice, and report all sales by day, channel and status."""
+    star, warehouse = open_star(spark, data_dir), trial_warehouse(spark, data_dir, SALES)
+    for _ in range(2):
+        ingest.ingest_messages(Extracts(spark, data_dir).read(SALE_MESSAGES), warehouse, star)
+    return star_totals(
+        star.replace(SALES, warehouse.stored(SALES).read()),
+        ["sale_day", "channel", "status"],
+        total_orders=F.lit(1),
+        added_orders=F.col("message_id").isNotNull().cast("int"),
+        total_revenue="revenue",
+        total_profit="profit",
+    )
+
+
+def views_follow_appends(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Publish the views once, and sum each up before the feed is appended, after that, and on the next day."""
+    today, warehouse = (now or current_time()).date(), trial_warehouse(spark, data_dir, *STAR_TABLES)
+
+    def look(stage: str) -> DataFrame:
+        summed = (
+            spark.table(name).agg(F.lit(stage).alias("stage"), F.lit(name).alias("view_name"), *view_totals(name))
+            for name in VIEW_AMOUNTS
+        )
+        return materialize(reduce(DataFrame.union, summed))
+
+    sql_views.publish_warehouse(warehouse, today)
+    before = look("before")
+    ingest.BurstWriter(warehouse, warehouse.star()).append(Extracts(spark, data_dir).read(SALE_FEED))
+    appended = look("appended")
+    sql_views.set_today(spark, today + timedelta(days=1))
+    return before.union(appended).union(look("next_day"))
 
 
 def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +165,9 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(read_jdbc(spark, target, "sales", priced, split_by="sale_id"))
 
 
-def refresh_snapshot(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def refresh_snapshot(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Rebuild the dashboard's snapshot and sum up each dataset."""
+    now = now or current_time()
     stored = publish.refresh_snapshot(open_star(spark, data_dir), trial_warehouse(spark, data_dir), now.date())
     amounts = {
         "daily_sales_summary": "total_revenue",
@@ -121,16 +178,27 @@ def refresh_snapshot(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return _control_totals(stored, amounts, "total_amount")
 
 
-def weekly_report(spark: SparkSession, data_dir: str, now: datetime = NEXT_REPORT_TIME) -> DataFrame:
-    """Write the week's report and sum up each dataset."""
+def dashboard_from_snapshot(
+    spark: SparkSession, data_dir: str, now: datetime | None = None, regions: Sequence[str] = ("North", "West")
+) -> DataFrame:
+    """Store the snapshot, and serve the whole dashboard page for the selected regions from it alone."""
+    output = trial_warehouse(spark, data_dir)
+    publish.refresh_snapshot(open_star(spark, data_dir), output, (now or current_time()).date())
+    return publish.serve_dashboard(output, regions)
+
+
+def weekly_report(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Write the report that is due next, or that of ``now``, and sum up each dataset."""
+    now = now or publish.next_report_time(current_time())
     stored = publish.weekly_report(open_star(spark, data_dir), trial_warehouse(spark, data_dir), now)
     amounts = dict.fromkeys(stored, "total_revenue") | {"rep_table": "actual_revenue"}
     week = F.lit(publish.report_week(now)).alias("report_week")
     return _control_totals(stored, amounts, "total_revenue").select(week, "*")
 
 
-def revenue_alert(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def revenue_alert(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Check total revenue against the alert threshold."""
+    now = now or current_time()
     return publish.check_revenue(open_star(spark, data_dir), trial_warehouse(spark, data_dir), now)
 
 

@@ -1,16 +1,21 @@
-"""What the plans share: their clock, their trial warehouse and their definitions in SQL."""
+"""What the plans share: their trial warehouse and their definitions in SQL."""
 
-from datetime import datetime
+import re
 from importlib.resources import files
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from salesmill.schema import TableSpec
+from salesmill.schema import TOTAL, TableSpec
 from salesmill.sources.scratch import scratch_path
 from salesmill.sources.warehouse import Warehouse, open_star
 
-# The plans' default for "now". It is fixed so that a plan gives the same result whenever it runs.
-AS_OF = datetime(2025, 3, 19, 18, 0, 0)
+# The columns in which each view has its orders, revenue and profit.
+VIEW_AMOUNTS = {
+    "daily_sales_summary": ("total_orders", "total_revenue", "total_profit"),
+    "rep_performance": ("total_orders", "actual_revenue", "actual_profit"),
+    "today_kpi": ("orders_today", "revenue_today", "profit_today"),
+}
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse:
@@ -20,8 +25,19 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> W
     return warehouse
 
 
+def view_totals(view: str) -> list[Column]:
+    """Aggregates that sum up a table with the columns of ``view``: its rows, orders, revenue and profit."""
+    orders, revenue, profit = map(F.sum, VIEW_AMOUNTS[view])
+    amounts = revenue.cast(TOTAL).alias("total_revenue"), profit.cast(TOTAL).alias("total_profit")
+    return [F.count("*").alias("row_count"), orders.alias("total_orders"), *amounts]
+
+
 def sql_definition(name: str) -> str:
     """A plan's result as one plain DuckDB query over the input tables, to test the plan against."""
-    folder = files("salesmill.plans") / "sql"
-    shared, query = ((folder / f"{part}.sql").read_text(encoding="utf-8") for part in ("shared_relations", name))
-    return f"{shared}SELECT * FROM (\n{query})"
+    return f"{_sql_text('shared_relations')}SELECT * FROM (\n{_sql_text(name)})"
+
+
+def _sql_text(name: str) -> str:
+    """A file of the ``sql`` folder, with the text of another one in place of each ``${name}``."""
+    text = (files("salesmill.plans") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda named: _sql_text(named[1]), text)

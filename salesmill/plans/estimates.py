@@ -4,9 +4,9 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmill.functions.clock import current_time
 from salesmill.models import discounts, forecasts, returns, segments, target_hits
 from salesmill.operators import sketches
-from salesmill.plans.common import AS_OF
 from salesmill.sources.warehouse import open_star
 
 HELD_OUT_DAYS = 28
@@ -27,24 +27,28 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(open_star(spark, data_dir).sales)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Daily revenue per category for the latest four weeks, forecast from the time before them."""
+    now = now or current_time()
     first_day = now.date() - timedelta(days=HELD_OUT_DAYS)
     return forecasts.revenue_forecast(open_star(spark, data_dir), first_day, HELD_OUT_DAYS)
 
 
-def return_risk(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def return_risk(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The probability of a return for each of this year's sales, learned from earlier years."""
+    now = now or current_time()
     return returns.return_risk(open_star(spark, data_dir), score_from=date(now.year, 1, 1))
 
 
-def target_hit_forecast(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def target_hit_forecast(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The probability, as of the 15th, that a rep reaches each of this year's targets."""
+    now = now or current_time()
     return target_hits.target_hit_forecast(open_star(spark, data_dir), date(now.year, 1, 1), now.date())
 
 
-def customer_clusters(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def customer_clusters(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Five customer segments by recency, frequency and revenue."""
+    now = now or current_time()
     return segments.customer_clusters(open_star(spark, data_dir).sales, now.date())
 
 

@@ -1,14 +1,18 @@
 """Trial runs of the streaming jobs. Each drains its input and returns the table that its job keeps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.functions.clock import current_time, month_of
+from salesmill.functions.money import money_sum
 from salesmill.jobs.ingest import BurstWriter, fed_sales
 from salesmill.operators.views import finish_summary
-from salesmill.plans.common import trial_warehouse
-from salesmill.schema import SALE_FEED, SALES
+from salesmill.plans.common import trial_warehouse, view_totals
+from salesmill.schema import SALE_FEED, SALES, STAR_TABLES
 from salesmill.sources.extracts import Extracts
-from salesmill.streaming import alerts, health, ingest, views
+from salesmill.streaming import alerts, closing, flows, health, ingest, summary, views
 
 
 def stream_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +26,39 @@ def stream_feed_to_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live system: the feed on top of the history, with cards and alert kept current."""
     inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir, SALES)
     ingest.run_live_system(inputs.stream(SALE_FEED), inputs.star(), warehouse, every=None).awaitTermination()
-    return ingest.live_cards(warehouse).read()
+    return ingest.live_cards(warehouse)
+
+
+def stream_kpi_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live feed with its KPI log; return the entries from before the first burst and after the last."""
+    inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir, SALES)
+    flows.run_feed_with_kpi_log(inputs.stream(SALE_FEED), inputs.star(), warehouse, every=None)
+    return flows.kpi_log(warehouse).read().where(F.col("stage") != "check").drop("logged_at")
+
+
+def compact_live_sales(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Ingest the feed up to two weeks ago, compact, ingest the rest, and sum up the sales and live views by month."""
+    feed, warehouse = Extracts(spark, data_dir).read(SALE_FEED), trial_warehouse(spark, data_dir, *STAR_TABLES)
+    early_lines = feed.where(F.to_date("sent_at") < (now or current_time()).date() - timedelta(weeks=2))
+    flows.take_delivery(feed.join(early_lines, "burst_id", "left_semi"), warehouse)
+    flows.take_delivery(feed, warehouse, compact=False)
+
+    def by_month(dataset: str, rows: DataFrame, day: str) -> GroupedData:
+        return rows.groupBy(F.lit(dataset).alias("dataset"), month_of(day).alias("sale_month"))
+
+    totals = by_month(SALES.name, warehouse.stored(SALES).read(), "sale_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("sale_id").alias("total_orders"),
+        *(money_sum(amount).alias(f"total_{amount}") for amount in ("revenue", "profit")),
+    )
+    live = {
+        "today_kpi": by_month("stream_today_kpi", views.day_kpis(warehouse).read(), "sale_day"),
+        "daily_sales_summary": by_month("stream_daily_summary", summary.LiveSummary(warehouse).read(), "sale_day"),
+        "rep_performance": by_month("stream_rep_performance", views.rep_performance(warehouse).read(), "sale_month"),
+    }
+    for view, months in live.items():
+        totals = totals.union(months.agg(*view_totals(view)))
+    return totals
 
 
 def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,24 +85,24 @@ def stream_today_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_day_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each day's KPIs once, when no more sales are expected for it."""
     inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir)
-    views.close_days(inputs.stream(SALES), warehouse, every=None).awaitTermination()
-    return views.closed_days(warehouse).read()
+    closing.close_days(inputs.stream(SALES), warehouse, every=None).awaitTermination()
+    return closing.closed_days(warehouse).read().drop("batch_id")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored daily summary current."""
     inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir)
-    views.keep_daily_summary(inputs.stream(SALES), inputs.star(), warehouse, every=None).awaitTermination()
-    return finish_summary(views.daily_summary(warehouse).read())
+    summary.keep_daily_summary(inputs.stream(SALES), inputs.star(), warehouse, every=None).awaitTermination()
+    return finish_summary(summary.LiveSummary(warehouse).read())
 
 
 def merge_feed_into_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of the history, then upsert the groups that the feed touches, and return those."""
     inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir)
     sales = inputs.stream(SALES).unionByName(warehouse.stream(SALES).select(SALES.columns))
-    views.catch_up_daily_summary(sales, inputs.star(), warehouse)
+    summary.catch_up_daily_summary(sales, inputs.star(), warehouse)
     BurstWriter(warehouse, inputs.star()).append(inputs.read(SALE_FEED))
-    return views.summary_changes(warehouse, views.catch_up_daily_summary(sales, inputs.star(), warehouse))
+    return summary.LiveSummary(warehouse).changes(summary.catch_up_daily_summary(sales, inputs.star(), warehouse))
 
 
 def stream_rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +123,7 @@ def stream_revenue_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the running revenue against the alert threshold; return the last check."""
     inputs, warehouse = Extracts(spark, data_dir), trial_warehouse(spark, data_dir)
     alerts.watch_revenue(inputs.stream(SALES), inputs.star(), warehouse, every=None).awaitTermination()
-    return alerts.revenue_checks(warehouse).read().orderBy(F.desc("batch_id")).limit(1).drop("batch_id")
+    return alerts.latest_revenue_check(warehouse)
 
 
 def stream_target_reached(spark: SparkSession, data_dir: str) -> DataFrame:

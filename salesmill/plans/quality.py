@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmill.functions.clock import current_time
 from salesmill.functions.clock import month_of
 from salesmill.jobs.loads import for_month
 from salesmill.operators import audits, feed, validation
 from salesmill.operators.messages import parse_messages
-from salesmill.plans.common import AS_OF
 from salesmill.schema import (
     CUSTOMERS,
     NEW_CUSTOMERS,
@@ -65,15 +65,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.check_foreign_keys(children, star)
 
 
-def check_target_keys(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def check_target_keys(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The reps and months that are null or have several targets, among stored and incoming ones."""
+    now = now or current_time()
     incoming = for_month(Extracts(spark, data_dir).read(NEW_TARGETS), now)
     stored = open_star(spark, data_dir).targets.withColumn("target_month", month_of("target_month"))
     return validation.check_keys(incoming, ["rep_id", "target_month"], stored)
 
 
-def check_bulk_loads(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def check_bulk_loads(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Every fault in the pending loads of customers, products and targets, so all can be mended before loading."""
+    now = now or current_time()
     star, inputs = open_star(spark, data_dir), Extracts(spark, data_dir)
     pending = {
         CUSTOMERS: inputs.read(NEW_CUSTOMERS),

@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmill.jobs.build import run_sql
+from salesmill.functions.clock import current_time
+from salesmill.jobs.sql_views import run_sql
 from salesmill.operators import dashboard, facts, measures, trends, views
 from salesmill.operators.dashboard import PAGE_GRAIN, VISUALS
-from salesmill.plans.common import AS_OF
 from salesmill.schema import SALES
 from salesmill.sources.warehouse import open_star
 
@@ -47,13 +47,15 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.enrich_sales(star.sales, star).select(*_PRICED_SALE, *product, *customer, *rep)
 
 
-def trailing_sales(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def trailing_sales(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The sales of the last 90 days, with their amounts."""
+    now = now or current_time()
     return facts.trailing_sales(open_star(spark, data_dir).sales, now).select(*_PRICED_SALE)
 
 
-def sales_on_day(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def sales_on_day(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The sales behind today's KPIs, with their amounts."""
+    now = now or current_time()
     return facts.sales_on_day(open_star(spark, data_dir).sales, now.date()).select(*_PRICED_SALE)
 
 
@@ -72,13 +74,15 @@ def rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.rep_performance(open_star(spark, data_dir))
 
 
-def today_kpi(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def today_kpi(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The live view: today's orders, revenue, profit, mean order value and returns."""
+    now = now or current_time()
     return views.today_kpi(open_star(spark, data_dir).sales, now.date())
 
 
-def kpi_digest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def kpi_digest(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Today's KPIs with their line for the log."""
+    now = now or current_time()
     return trends.with_digest(today_kpi(spark, data_dir, now))
 
 
@@ -88,9 +92,10 @@ def hourly_kpi_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_published_views(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, query: str = REVENUE_BY_CUSTOMER_AND_REP_REGION
+    spark: SparkSession, data_dir: str, now: datetime | None = None, query: str = REVENUE_BY_CUSTOMER_AND_REP_REGION
 ) -> DataFrame:
     """Ad-hoc SQL on the published names; by default, revenue by customer region beside revenue by rep region."""
+    now = now or current_time()
     return run_sql(spark, open_star(spark, data_dir), now.date(), query)
 
 

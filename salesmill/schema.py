@@ -160,6 +160,13 @@ SALES = TableSpec(
 
 STAR_TABLES = (PRODUCTS, CUSTOMERS, REPS, TARGETS, SALES)
 
+# Extracts of the dimensions that arrive after the sales which name their rows.
+LATE_EXTRACTS = {
+    PRODUCTS: replace(PRODUCTS, name="late_products"),
+    CUSTOMERS: replace(CUSTOMERS, name="late_customers"),
+    REPS: replace(REPS, name="late_reps"),
+}
+
 # Raw inputs. Rows that share their key are exact copies, delivered more than once.
 
 SALE_FEED = TableSpec(

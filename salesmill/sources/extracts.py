@@ -18,11 +18,14 @@ class Extracts:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
 
-    def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first, including those that are added later."""
+    def stream(self, spec: TableSpec, max_bytes: int | None = None) -> DataFrame:
+        """The table as a stream of its files, oldest first, including those that are added later.
+
+        A batch takes one file at least and otherwise ``max_bytes`` at most; the rest waits for the next.
+        """
         reader = self.spark.readStream.schema(spec.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,10 +21,22 @@ _MIN_LISTING_TASKS = 16
 _LISTING_LOCK = Lock()
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(location)
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern``."""
+    system, location = locate(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or []]
 
 
 @dataclass(frozen=True)
@@ -38,6 +51,7 @@ class ParquetTable:
     schema: StructType
     partition_by: str | None = None
     order_by: tuple[str, ...] = ()
+    subdivide_by: str | None = None
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -63,15 +77,29 @@ class ParquetTable:
     def read(self) -> DataFrame:
         if self._is_half_rewritten():
             return self._spare.read()
-        return self._read([self.path] if self.exists() else [])
+        return self.read_folders([self.path] if self.exists() else [])
 
     def read_partitions(self, touched_by: DataFrame) -> DataFrame:
         """The partitions that rows of ``touched_by`` fall in. Other partitions are not even listed."""
         if not self.exists():
             return self.empty()
-        values = touched_by.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        partitions = [self.partition(value) for (value,) in values.collect()]
-        return self._read([partition.path for partition in partitions if partition.exists()])
+        partitions = [self.partition(value) for value in self.partition_values(touched_by)]
+        return self.read_folders([partition.path for partition in partitions if partition.exists()])
+
+    def partition_values(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in, as text."""
+        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
+        return [value for (value,) in values.collect()]
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders, which must exist."""
+        if not folders:
+            return self.empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # Spark would list each partition in a task of its own, which takes longer than the listing.
+        listing_tasks = max(_MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        with _LISTING_LOCK, changed_settings(self.spark, {_LISTING_TASKS: listing_tasks}):
+            return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def highest(self, key: str) -> int:
         """The largest value of an integer column, or 0 without rows. Only the files' footers are read."""
@@ -80,11 +108,10 @@ class ParquetTable:
         footers.conf.set("spark.sql.parquet.aggregatePushdown", True)
         return replace(self, spark=footers).read().select(F.max(key)).first()[0] or 0
 
-    def stream(self) -> DataFrame:
-        """The rows of an append-only table, and those appended later, without the partition column."""
-        if self.partition_by is not None:
-            return self.partition("*").stream()
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """The rows of an undivided, append-only table, and those appended later, in batches of about ``max_bytes``."""
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        return self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit).parquet(self.path)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few ordered files; a rebalance still splits a large one over many tasks."""
@@ -100,9 +127,16 @@ class ParquetTable:
             self._copy_spare()
         self._writer(self.arrange(rows), "append").save()
 
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose ``key`` is not stored yet. Files outside the range of their keys are skipped."""
+        if not self.exists():
+            return rows
+        lowest, highest = rows.select(F.min(key[0]), F.max(key[0])).first()
+        return rows.join(self.read().where(F.col(key[0]).between(lowest, highest)), list(key), "left_anti")
+
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the ``rows`` whose ``key`` is not stored yet, which makes the append safe to repeat."""
-        self.append(rows.join(self.read(), list(key), "left_anti"))
+        """Append the ``missing`` rows, which makes the append safe to repeat."""
+        self.append(self.missing(rows, key))
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace all rows. ``arranged`` rows are written with the partitioning and order they have."""
@@ -140,15 +174,6 @@ class ParquetTable:
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.partition_by, *self.order_by) if self.partition_by else rows
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.empty()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # Spark would list each partition in a task of its own, which takes longer than the listing.
-        listing_tasks = max(_MIN_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
-        with _LISTING_LOCK, changed_settings(self.spark, {_LISTING_TASKS: listing_tasks}):
-            return reader.parquet(*folders).selectExpr(*self.schema.names)
-
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         options = {
             "path": self.path,
@@ -158,4 +183,4 @@ class ParquetTable:
             "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
         }
         writer = rows.selectExpr(*self.schema.names).write.format("parquet").mode(mode).options(**options)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        return writer.partitionBy(*filter(None, [self.partition_by, self.subdivide_by]))

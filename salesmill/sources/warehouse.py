@@ -7,25 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from salesmill.schema import AMOUNT, COUNT, DAY, ID, SALES, TEXT, TableSpec
+from salesmill.schema import AMOUNT, COUNT, DAY, ID, SALES, TEXT, WALL_CLOCK, TableSpec
 from salesmill.session import run_together
 from salesmill.sources.extracts import Extracts
+from salesmill.sources.markers import Published
 from salesmill.sources.parquet import ParquetTable
+from salesmill.sources.sales_book import SalesBook
 from salesmill.star import Star, as_facts
 
-# Stored sales keep their amounts. Those that came through the live feed also name their line in it.
+# Stored sales keep their amounts. Appended ones also name their feed line or message, and their arrival.
 STORED_SALES = (
     SALES.schema.add("revenue", AMOUNT)
     .add("profit", AMOUNT)
     .add("burst_id", ID)
     .add("line_no", COUNT)
+    .add("sent_at", WALL_CLOCK)
+    .add("message_id", ID)
+    .add("arrival", ID)
     .add("sale_month", DAY)
 )
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Stored tables under ``root``. Each table may have one writer at a time."""
+    """Stored tables under ``root``. Writers of the sales take turns; any other table may have one at a time."""
 
     spark: SparkSession
     root: str
@@ -41,15 +46,25 @@ class Warehouse:
             return ParquetTable(self.spark, f"{self.root}/{spec.name}", STORED_SALES, "sale_month", ("sale_date",))
         return self.table(spec.name, spec.schema)
 
+    @property
+    def book(self) -> SalesBook:
+        """The stored sales, for the jobs that write or follow them."""
+        return SalesBook(self.stored(SALES))
+
+    def published(self, name: str) -> Published:
+        return Published(self.spark, f"{self.root}/{name}")
+
     def store(self, star: Star, specs: Iterable[TableSpec]) -> None:
         """Replace the stored ``specs`` with those tables of ``star``."""
 
         def write(spec: TableSpec) -> None:
-            table, rows = self.stored(spec), star.table(spec)
-            if spec == SALES:
+            table = self.stored(spec)
+            if spec != SALES:
+                table.rewrite(star.table(spec), arranged=True)
+                return
+            with self.book.rewriting(star.sales) as sales:
                 # The amounts are computed after the shuffle, so they need not travel through it.
-                rows = table.conform(as_facts(table.arrange(rows.drop("revenue", "profit"))))
-            table.rewrite(rows, arranged=True)
+                table.rewrite(table.conform(as_facts(table.arrange(sales.drop("revenue", "profit")))), arranged=True)
 
         run_together(self.spark, [partial(write, spec) for spec in specs])
 
@@ -57,13 +72,14 @@ class Warehouse:
         """Rejected input rows of the given ``schema``, as they arrived, each with a ``reason``."""
         return self.table(f"quarantine/{name}", StructType([*schema, StructField("reason", TEXT)]))
 
-    def checkpoint(self, job: str) -> str:
-        """Where a streaming job keeps its progress, so that it stays with the tables it describes."""
-        return f"{self.root}/checkpoints/{job}"
+    def checkpoint(self, job: str, across_builds: bool = False) -> str:
+        """Where a streaming job keeps its progress. It starts over once other sales replace the stored ones."""
+        build = "" if across_builds else f"-build-{self.book.state()['build']}"
+        return f"{self.root}/checkpoints/{job}{build}"
 
-    def stream(self, spec: TableSpec) -> DataFrame:
+    def stream(self, spec: TableSpec, max_bytes: int | None = None) -> DataFrame:
         """A stored table and all that is appended to it, so that live views can follow the ingest."""
-        return self.stored(spec).stream()
+        return (self.book if spec == SALES else self.stored(spec)).stream(max_bytes)
 
     def star(self) -> Star:
         return Star(lambda spec: self.stored(spec).read())

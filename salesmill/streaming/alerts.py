@@ -47,7 +47,7 @@ def watch_revenue(
         write_batch(checks, batch_id, result)
         log_alert(alert_log(warehouse, "watch_revenue"), result, batch_id)
 
-    return start(sales.writeStream.foreachBatch(check), warehouse, "watch_revenue", every)
+    return start(sales.writeStream.foreachBatch(check), warehouse.checkpoint("watch_revenue"), every)
 
 
 def revenue_checks(warehouse: Warehouse) -> ParquetTable:
@@ -59,6 +59,14 @@ def revenue_checks(warehouse: Warehouse) -> ParquetTable:
     )
 
 
+def latest_revenue_check(warehouse: Warehouse, threshold: Decimal = ALERT_THRESHOLD) -> DataFrame:
+    """The last of the ``revenue_checks``; before the first batch, that of no sales at all."""
+    checks = revenue_checks(warehouse)
+    nothing = checks.conform(warehouse.spark.range(1).selectExpr("0L AS total_orders", "-1L AS batch_id"))
+    both = checks.read().unionByName(check_threshold(nothing, threshold))
+    return both.orderBy(F.desc("batch_id")).limit(1).drop("batch_id")
+
+
 def alert_log(warehouse: Warehouse, job: str) -> ParquetTable:
     """The revenue alerts of a streaming job, at most one per batch."""
     columns = "checked_at timestamp_ntz, total_revenue decimal(22,2), threshold decimal(12,2), batch_id bigint"
@@ -92,7 +100,7 @@ def announce_targets(
         write_batch(target_announcements(warehouse), batch_id, news)
 
     arrivals = as_facts(sales).select(*REP_MONTH, "sale_id", "sale_date", "revenue")
-    return start(arrivals.writeStream.foreachBatch(announce), warehouse, "announce_targets", every)
+    return start(arrivals.writeStream.foreachBatch(announce), warehouse.checkpoint("announce_targets"), every)
 
 
 def target_announcements(warehouse: Warehouse) -> ParquetTable:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmill.functions.clock import day_of, floor_time, month_of, seconds_between
 from salesmill.operators.sizing import narrowed_to
 from salesmill.session import run_together
+from salesmill.sources.ledger import LedgerPages, ledger_table
 from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
@@ -23,25 +24,23 @@ _LINE = [*_BURST, "line_no"]
 def watch_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Keep one current row per hour of sending in ``feed_health``.
 
-    Copies may arrive at any time, so the lines seen are listed in a table by the day they were
-    sent rather than held in state. A batch consults only its own days, as of the batch before.
+    Copies may arrive at any time, so the lines seen are listed in a ledger rather than held in
+    state. A batch consults only the pages of its own hours, as of the batch before.
     """
-    seen = warehouse.table(
-        "live/feed_lines_seen",
-        "sent_hour timestamp_ntz, burst_id bigint, line_no int, batch_id bigint, sent_day date",
-        "sent_day",
-    )
+    columns = "sent_hour timestamp_ntz, burst_id bigint, line_no int, batch_id bigint"
+    seen = ledger_table(warehouse, "live/feed_lines_seen", columns)
     sink = MergeSink(feed_health(warehouse), warehouse.checkpoint("watch_feed"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(batch.groupBy(batch.columns).agg(F.count("*").alias("deliveries")))
-        listed = seen.empty() if batch_id == 0 else seen.read_partitions(lines)
+        pages = LedgerPages.of(seen, lines, slot_minutes=60)
+        listed = seen.empty() if batch_id == 0 else pages.read()
         earlier = narrowed_to(listed, batch, "burst_id").where(F.col("batch_id") < batch_id)
         additions = _additions(lines, earlier.select(_LINE).distinct())
         add_to_list = seen.overwrite if batch_id == 0 else seen.append
         writes = [
             partial(sink.merge, batch_id, lines, lambda stored: _add_up(stored.unionByName(additions))),
-            partial(add_to_list, lines.withColumn("batch_id", F.lit(batch_id).cast("long"))),
+            partial(add_to_list, pages.filed(lines).withColumn("batch_id", F.lit(batch_id).cast("long"))),
         ]
         run_together(warehouse.spark, writes)
 
@@ -49,12 +48,12 @@ def watch_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = REFRES
         "burst_id",
         "line_no",
         floor_time("sent_at", 60).alias("sent_hour"),
-        day_of("sent_at").alias("sent_day"),
+        "sent_at",
         month_of("sent_at").alias("sent_month"),
         (day_of("sale_date") < day_of("sent_at")).alias("is_late"),
         seconds_between(F.col("sale_date"), F.col("sent_at")).alias("delay_seconds"),
     )
-    return start(deliveries.writeStream.foreachBatch(add), warehouse, "watch_feed", every)
+    return start(deliveries.writeStream.foreachBatch(add), warehouse.checkpoint("watch_feed"), every)
 
 
 def feed_health(warehouse: Warehouse) -> ParquetTable:

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -20,6 +21,8 @@ from salesmill.star import Star
 from salesmill.streaming.alerts import alert_log, log_alert
 from salesmill.streaming.runner import INGEST_INTERVAL, as_at_start, start
 
+_CARDS = "live/cards"
+_CARD_COLUMNS = ("total_revenue", "total_orders", "avg_order_value", "profit_margin_pct", "is_below")
 _ATTRIBUTES = ("category", "sub_category", "region", "state", "city", "segment", "rep_name", "department")
 
 
@@ -30,12 +33,13 @@ def ingest_feed(
 
     The lines of a burst must arrive in the same micro-batch. Copies may come at any time.
     """
-    writer = BurstWriter(warehouse, as_at_start(warehouse.spark, star, SALES.parents), look_up_prices=True)
+    dimensions = as_at_start(warehouse.spark, star, SALES.parents)
+    writer = BurstWriter(warehouse, dimensions, look_up_prices=True, job="ingest feed")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         writer.append(batch)
 
-    return start(feed.writeStream.foreachBatch(ingest), warehouse, "ingest_feed", every)
+    return start(feed.writeStream.foreachBatch(ingest), warehouse.checkpoint("ingest_feed"), every)
 
 
 def run_live_system(
@@ -47,35 +51,43 @@ def run_live_system(
 ) -> StreamingQuery:
     """``ingest_feed``, plus ``live_cards`` and a revenue check after every batch.
 
-    The totals are read from the stored sales at each start and then advanced by what is appended,
-    so they cannot drift from the table, wherever an earlier run stopped.
+    The totals behind the cards are stored with the last arrival that they cover. A restart goes on
+    from there, and so does a batch that finds sales appended by another job.
     """
     dimensions = as_at_start(warehouse.spark, star, SALES.parents)
-    writer = BurstWriter(warehouse, dimensions, look_up_prices=True)
-    totals = materialize(measures.summary_at(dimensions.replace(SALES, warehouse.stored(SALES).read())))
-
-    def show_cards() -> DataFrame:
-        cards = check_threshold(measures.with_ratios(totals), threshold)
-        live_cards(warehouse).overwrite(cards.withColumn("total_orders", or_zero("total_orders")))
-        return cards
+    writer = BurstWriter(warehouse, dimensions, look_up_prices=True, job="live system")
+    published = warehouse.published(_CARDS)
+
+    def show_cards(own_sales: DataFrame | None = None) -> DataFrame:
+        shown, stored = published.marker.read(), warehouse.book.state()
+        if shown.get("build") == stored["build"]:
+            before, covered = published.read()["totals"], shown["arrival"]
+        else:
+            history = warehouse.stored(SALES).read().where(F.col("arrival").isNull())
+            before, covered = measures.summary_at(dimensions.replace(SALES, history)), 0
+        if covered == stored["arrival"]:
+            new_sales = warehouse.stored(SALES).empty()
+        elif covered + 1 == stored["arrival"] == writer.last_arrival:
+            new_sales = own_sales
+        else:
+            new_sales = warehouse.stored(SALES).read().where(F.col("arrival").between(covered + 1, stored["arrival"]))
+        added = subtotals(new_sales, [], **measures.sale_amounts())
+        totals = materialize(subtotals(before.unionByName(added), [], **measures.ADDITIVE))
+        check = check_threshold(measures.with_ratios(totals), threshold)
+        cards = check.withColumn("total_orders", or_zero("total_orders")).select(*_CARD_COLUMNS)
+        published.replace({"cards": cards, "totals": totals}, build=stored["build"], arrival=stored["arrival"])
+        return check
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        nonlocal totals
-        added = subtotals(writer.append(batch), [], **measures.sale_amounts())
-        totals = materialize(subtotals(totals.unionByName(added), [], **measures.ADDITIVE))
-        log_alert(alert_log(warehouse, "live_system"), show_cards(), batch_id)
+        log_alert(alert_log(warehouse, "live_system"), show_cards(writer.append(batch)), batch_id)
 
     show_cards()
-    return start(feed.writeStream.foreachBatch(ingest), warehouse, "live_system", every)
+    return start(feed.writeStream.foreachBatch(ingest), warehouse.checkpoint("live_system"), every)
 
 
-def live_cards(warehouse: Warehouse) -> ParquetTable:
+def live_cards(warehouse: Warehouse) -> DataFrame:
     """One row with the four cards and the state of the revenue alert."""
-    return warehouse.table(
-        "live/cards",
-        "total_revenue decimal(22,2), total_orders bigint, avg_order_value double, profit_margin_pct double, "
-        "is_below boolean",
-    )
+    return warehouse.published(_CARDS).read()["cards"]
 
 
 def enrich_feed(
@@ -83,8 +95,9 @@ def enrich_feed(
 ) -> StreamingQuery:
     """Append each delivered line whose ids are known to ``enriched_feed``, unvalidated and with its copies."""
     table = enriched_feed(warehouse)
-    enriched = table.conform(enrich_sales(feed, as_at_start(warehouse.spark, star, SALES.parents)))
-    return start(enriched.writeStream.format("parquet").option("path", table.path), warehouse, "enrich_feed", every)
+    dimensions = as_at_start(warehouse.spark, star, SALES.parents).replace(SALES, star.sales)
+    writer = table.conform(enrich_sales(feed, dimensions)).writeStream.format("parquet").option("path", table.path)
+    return start(writer, warehouse.checkpoint("enrich_feed", across_builds=True), every)
 
 
 def enriched_feed(warehouse: Warehouse) -> ParquetTable:

@@ -24,10 +24,10 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str | None) -> StreamingQuery:
-    """Start ``writer`` as the warehouse's ``job``, from where that job left off."""
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start ``writer`` from where its ``checkpoint`` left off."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", warehouse.checkpoint(job)).start()
+    return triggered.option("checkpointLocation", checkpoint).start()
 
 
 def start_stateful(
@@ -44,7 +44,7 @@ def start_stateful(
         settings["spark.sql.shuffle.partitions"] = stores or spark.sparkContext.defaultParallelism
     # A stream copies the session's settings as it starts.
     with changed_settings(spark, settings):
-        return start(writer, warehouse, job, every)
+        return start(writer, warehouse.checkpoint(job), every)
 
 
 def as_at_start(spark: SparkSession, star: Star, specs: Iterable[TableSpec]) -> Star:

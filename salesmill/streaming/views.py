@@ -1,22 +1,18 @@
-"""Streaming jobs that keep the reporting views current.
+"""Streaming jobs that keep the day KPIs, rep performance and sliding revenue current.
 
-Late sales always count, so once a stream is drained its table equals the batch view. The one
-exception is ``close_days``, whose purpose is to draw a line. Small aggregates live in Spark's
-state store. The daily summary and the sliding windows would grow there for ever, so they are
+Late sales always count, so once a stream is drained its table equals the batch view. Small
+aggregates live in Spark's state store. The sliding windows would grow there for ever, so they are
 added onto the stored partitions instead.
 """
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmill.functions.clock import floor_time, month_of, seconds_between, wall_clock
+from salesmill.functions.clock import floor_time, month_of
 from salesmill.operators import views
 from salesmill.operators.grouping import subtotals, totals
-from salesmill.schema import ID, REPS, SALES, TARGETS
+from salesmill.schema import REPS, TARGETS
 from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
@@ -24,78 +20,17 @@ from salesmill.star import Star, as_facts
 from salesmill.streaming.runner import REFRESH_INTERVAL, as_at_start, start, start_stateful
 from salesmill.streaming.sinks import MergeSink
 
-# Sales are posted up to this long after they happen.
-ALLOWED_LATENESS = "60 days"
-
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 15
 
 # State of one row per day fits a few stores on any cluster.
 _STORES_FOR_DAYS = 4
 
-_DAY_KPIS = (
+DAY_KPIS = (
     "sale_day date, orders_today bigint, revenue_today decimal(22,2), profit_today decimal(22,2), "
     "avg_order_value decimal(16,6), returns bigint"
 )
 
 
-def keep_daily_summary(
-    sales: DataFrame, star: Star, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL
-) -> StreamingQuery:
-    """Add arriving sales to their groups in ``daily_summary``, rewriting only the days they touch."""
-    return start(sales.writeStream.foreachBatch(_summary_merger(star, warehouse)), warehouse, "daily_summary", every)
-
-
-def catch_up_daily_summary(sales: DataFrame, star: Star, warehouse: Warehouse) -> list[int]:
-    """Merge the sales that ``daily_summary`` does not hold yet, and return the ids of the batches it took."""
-    add, batches = _summary_merger(star, warehouse), []
-
-    def add_and_note(batch: DataFrame, batch_id: int) -> None:
-        add(batch, batch_id)
-        batches.append(batch_id)
-
-    start(sales.writeStream.foreachBatch(add_and_note), warehouse, "daily_summary", every=None).awaitTermination()
-    return batches
-
-
-def _summary_merger(star: Star, warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
-    dimensions = as_at_start(warehouse.spark, star, SALES.parents)
-    sink = MergeSink(daily_summary(warehouse), warehouse.checkpoint("daily_summary"))
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).cast(ID)
-        arrived = dimensions.for_batch(batch)
-        lines = views.summary_lines(arrived).withColumns({"first_batch": stamp, "last_batch": stamp})
-        stamps = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
-
-        def combine(stored: DataFrame) -> DataFrame:
-            return views.add_up_summary(views.with_label_keys(stored).unionByName(lines), *stamps)
-
-        sink.merge(batch_id, arrived.sales, combine)
-
-    return add
-
-
-def daily_summary(warehouse: Warehouse) -> ParquetTable:
-    """Additive summary rows by day, with the batches that first and last touched each.
-
-    ``views.finish_summary`` turns them into the view.
-    """
-    labels = ", ".join(f"{label} string" for label in views.SUMMARY_LABELS)
-    return warehouse.table(
-        "live/daily_summary",
-        f"sale_day date, {labels}, total_orders bigint, total_units bigint, total_revenue decimal(22,2), "
-        "total_profit decimal(22,2), discount_sum decimal(22,2), first_batch bigint, last_batch bigint",
-        "sale_day",
-    )
-
-
-def summary_changes(warehouse: Warehouse, batches: list[int]) -> DataFrame:
-    """The summary rows that the latest ``batches`` touched, with a ``merge_action`` of insert or update."""
-    changed = daily_summary(warehouse).read().where(F.col("last_batch").isin(batches))
-    action = F.when(F.col("first_batch").isin(batches), "insert").otherwise("update")
-    return views.finish_summary(changed, action.alias("merge_action"))
-
-
 def keep_day_kpis(sales: DataFrame, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
     """Keep one current row of KPIs per day in ``day_kpis``."""
     sink = MergeSink(day_kpis(warehouse), warehouse.checkpoint("day_kpis"))
@@ -110,31 +45,7 @@ def keep_day_kpis(sales: DataFrame, warehouse: Warehouse, every: str | None = RE
 
 def day_kpis(warehouse: Warehouse) -> ParquetTable:
     """The KPIs of every day with sales, by month."""
-    return warehouse.table("live/day_kpis", f"{_DAY_KPIS}, sale_month date", "sale_month")
-
-
-def close_days(
-    sales: DataFrame, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL, lateness: str = ALLOWED_LATENESS
-) -> StreamingQuery:
-    """Append each day's KPIs to ``closed_days`` once, when a sale dated ``lateness`` after its end has arrived.
-
-    Only open days are held in state. A sale for a closed day is left out of these final figures
-    and shows in the query's ``numRowsDroppedByWatermark``. A sale dated more than ``lateness``
-    ahead of the clock is left out as well, or one mistyped year would close every open day.
-    """
-    # A watermark needs an instant. Reading the wall clock as UTC makes its days the calendar's.
-    instant = F.timestamp_seconds(seconds_between(wall_clock(datetime(1970, 1, 1)), F.col("sale_date")))
-    plausible = as_facts(sales).where(F.col("sale_date") <= F.localtimestamp() + F.expr(f"INTERVAL {lateness}"))
-    timed = plausible.withColumn("instant", instant).withWatermark("instant", lateness)
-    sums = views.kpi_sums(timed.withColumn("day", F.window("instant", "1 day")), ["day", "sale_day"])
-    final = views.finish_kpis(sums, ["sale_day"])
-    writer = final.writeStream.format("parquet").option("path", closed_days(warehouse).path)
-    return start_stateful(writer, warehouse, "close_days", every, _STORES_FOR_DAYS)
-
-
-def closed_days(warehouse: Warehouse) -> ParquetTable:
-    """The final KPIs of the closed days."""
-    return warehouse.table("live/closed_days", _DAY_KPIS)
+    return warehouse.table("live/day_kpis", f"{DAY_KPIS}, sale_month date", "sale_month")
 
 
 def keep_rep_performance(
@@ -185,7 +96,7 @@ def keep_sliding_revenue(
         sink.merge(batch_id, windows, lambda stored: totals(stored.unionByName(windows), by, **sums))
 
     arrivals = as_facts(sales).select(floor_time("sale_date", SLIDE_MINUTES).alias("step"), "channel", "revenue")
-    return start(arrivals.writeStream.foreachBatch(add), warehouse, "sliding_revenue", every)
+    return start(arrivals.writeStream.foreachBatch(add), warehouse.checkpoint("sliding_revenue"), every)
 
 
 def sliding_revenue(warehouse: Warehouse) -> ParquetTable:

@@ -149,4 +149,17 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list]:
                 for i in range(70)
             ]
         ),
+        schema.NEW_REPS: [
+            {"line_id": 2 * i, "load_id": i % 13}
+            | spoiled(
+                {"rep_name": pick(NAMES), "department": pick(["", "Field"]), "manager_name": None, "region": "West"},
+                {"manager_name": "x" * 101},
+            )
+            for i in range(30)
+        ],
+        schema.LATE_EXTRACTS[schema.PRODUCTS]: [(i, "Late", "Home", None, "3", "1", False, moment()) for i in (1, 99)],
+        schema.LATE_EXTRACTS[schema.CUSTOMERS]: [
+            {"customer_id": i, **customer(), "created_at": moment()} for i in (1, 98, 99)
+        ],
+        schema.LATE_EXTRACTS[schema.REPS]: [(i, "Late", "Field", None, "West", True) for i in (1, 98)],
     }

@@ -1,10 +1,12 @@
 import os
 from contextlib import ExitStack
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from salesmill.functions.clock import fix_time
 from salesmill.schema import STAR_TABLES
 from salesmill.session import changed_settings
 from salesmill.sources.warehouse import Warehouse
@@ -13,6 +15,19 @@ from tests.samples import small_star, write_extracts
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The moment at which the sample extracts were taken.
+SAMPLE_TIME = datetime(2025, 3, 19, 18)
+
+
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample extracts in {name}/.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+def pytest_runtest_setup() -> None:
+    fix_time(SAMPLE_TIME)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,12 +53,12 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def typical_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

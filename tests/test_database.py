@@ -16,7 +16,7 @@ ODD_SALES = [
     sale(-5, sale_date="2024-03-10 02:30:00", status="", channel="Diréct  "),
     sale(1, sale_date="2024-11-03 01:30:00", status="🌿" * 20, unit_price="99999999.99", discount="-999.99"),
     *(sale(sale_id) for sale_id in range(2, 40)),
-    sale(2**62, quantity=-(2**31)),
+    sale(2**62, quantity=-(2**31), sale_date="2024-03-01 10:00:00.123456"),
 ]
 
 
@@ -60,11 +60,20 @@ def test_import_returns_exactly_what_the_database_holds(spark, filled, tmp_path,
 def test_new_sales_are_appended_once_even_if_they_commit_out_of_order(spark, db, stocked):
     jdbc.execute(spark, db, f"CREATE TABLE sales ({jdbc.column_definitions(db, SALES.key + SALES.fields)})")
     imported = []
-    for committed in ([7, 8, 10], [9], []):
+    for committed in ([7, 8, 10**12], [9, -1024, -5, 2**63 - 1], []):
         jdbc.write_jdbc(frame(spark, SALES, [sale(sale_id) for sale_id in committed]), db, "sales")
         imported.append(tuples(database.import_new_sales(db, "sales", stocked), "sale_id"))
-    assert imported == [[(8,), (10,)], [(9,)], []]
-    assert tuples(stocked.star().sales.where("sale_id >= 7"), "revenue") == [(10,), (10,), (10,), (95,)]
+    assert imported == [[(8,), (10**12,)], [(-1024,), (-5,), (9,), (2**63 - 1,)], []]
+    assert tuples(stocked.star().sales.where("sale_id >= 7"), "revenue") == [(10,)] * 4 + [(95,)]
+
+
+def test_a_later_import_reads_only_the_ranges_that_changed(spark, filled, warehouse, monkeypatch):
+    database.import_new_sales(filled, "sales", warehouse)
+    jdbc.write_jdbc(frame(spark, SALES, [sale(5000), sale(6000)]), filled, "sales")
+    asked = []
+    monkeypatch.setattr(database, "read_jdbc_where", lambda *how: asked.extend(how[-1]) or jdbc.read_jdbc_where(*how))
+    assert database.import_new_sales(filled, "sales", warehouse).count() == 2
+    assert asked == ["sale_id BETWEEN 4096 AND 6143"]
 
 
 def test_an_outlying_id_does_not_leave_one_connection_with_all_rows(spark, filled):
@@ -103,13 +112,14 @@ def test_tasks_that_run_twice_export_each_line_once(spark, star, db, monkeypatch
     assert tuples(read_sales(spark, db), "unit_price") == [(10,), (10,)]
 
 
-def test_a_burst_that_the_database_refuses_leaves_no_part_behind(spark, star, db):
+def test_a_burst_that_the_database_refuses_leaves_no_part_behind(spark, star, db, monkeypatch):
+    monkeypatch.setattr(database, "LINES_PER_TRANSACTION", 2)
     create_sales_table(spark, db, "sales")
     jdbc.execute(spark, db, "ALTER TABLE sales ADD CONSTRAINT few_units CHECK (quantity < 5)")
-    burst = frame(spark, SALE_FEED, [feed_line(1, 1), feed_line(1, 2, quantity=5)])
+    lines = [feed_line(1, 1, quantity=4), feed_line(2, 1), feed_line(2, 2), feed_line(2, 3, quantity=5)]
     with pytest.raises(Exception, match="FEW_UNITS"):
-        database.export_bursts(burst, star, db, "sales")
-    assert read_sales(spark, db).isEmpty()
+        database.export_bursts(frame(spark, SALE_FEED, lines), star, db, "sales")
+    assert tuples(read_sales(spark, db), "quantity") == [(4,)]
 
 
 def test_credentials_stay_out_of_messages():

@@ -1,7 +1,7 @@
 """Every plan that SQL can state gives the rows of its definition, and in a way that holds at scale."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -87,6 +87,13 @@ DEFINITIONS = {
     live_jobs.stream_sliding_revenue: "sliding_revenue",
     live_jobs.stream_revenue_alert: "final_revenue_check",
     live_jobs.stream_target_reached: "targets_reached",
+    batch_jobs.load_reps: "loaded_reps",
+    batch_jobs.retry_bursts_after_load: "sales_recovered_with_late_rows",
+    batch_jobs.append_sale_messages: "sales_with_messages",
+    batch_jobs.dashboard_from_snapshot: "whole_dashboard_page",
+    batch_jobs.views_follow_appends: "view_totals_by_stage",
+    live_jobs.compact_live_sales: "live_totals_by_month",
+    live_jobs.stream_kpi_digest: "kpi_log_entries",
 }
 
 ALL_PAIRS_JOIN = re.compile("CartesianProduct|BroadcastNestedLoopJoin")
@@ -94,16 +101,37 @@ PYTHON_PER_ROW = re.compile("BatchEvalPython")
 WINDOW_IN_ONE_TASK = re.compile(r"Window .*\n(.*Sort .*\n)?(.*ShuffleQueryStage.*\n)?.*Exchange SinglePartition")
 
 
+def bottlenecks(plan: str) -> list[str]:
+    return [found[0] for kind in (ALL_PAIRS_JOIN, PYTHON_PER_ROW, WINDOW_IN_ONE_TASK) if (found := kind.search(plan))]
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def stored_plans(spark):
+    """The bottlenecks in the plan of each frame that is checkpointed or written while this module runs."""
+    noted, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def note(rows):
+        noted.append(bottlenecks(physical_plan(rows)))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame, "checkpoint", lambda rows: checkpoint(note(rows)))
+        patched.setattr(frame, "write", property(lambda rows: write(note(rows))))
+        yield noted
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, stored_plans):
     """The selected cases, run a few at a time: on data this small, one alone leaves most cores idle."""
 
     def run(plan, data_dir):
         result = plan(spark.newSession(), data_dir)
         return result.toArrow(), physical_plan(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    items = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in items if hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(6)
     yield {(c["plan"], c["data"]): pool.submit(run, c["plan"], request.getfixturevalue(c["data"])) for c in cases}
     pool.shutdown(cancel_futures=True)
 
@@ -114,5 +142,9 @@ def test_plan_matches_its_definition(request, outcomes, plan, data):
     rows, executed = outcomes[plan, data].result()
     assert_same_rows(rows, run_sql(request.getfixturevalue(data), sql_definition(DEFINITIONS[plan])))
     assert rows.num_rows > 0 or data != "awkward_data"
-    for bottleneck in (ALL_PAIRS_JOIN, PYTHON_PER_ROW, WINDOW_IN_ONE_TASK):
-        assert not bottleneck.search(executed)
+    assert not bottlenecks(executed)
+
+
+def test_no_step_that_a_plan_stores_on_its_way_has_a_bottleneck(outcomes, stored_plans):
+    wait(outcomes.values())
+    assert [found for found in stored_plans if found] == []

@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,6 +23,10 @@ from salesmill.schema import (
     SALE_MESSAGES,
     SALES,
 )
+from salesmill.session import run_together
+from salesmill.sources import sales_book
+from salesmill.sources.ledger import SLOT_MINUTES, LedgerPages
+from salesmill.sources.markers import Marker
 from salesmill.sources.parquet import ParquetTable
 from tests.comparison import assert_same_rows, tuples
 from tests.samples import CUSTOMER, SALE, feed_line, frame
@@ -113,7 +118,7 @@ def test_bursts_are_stored_whole_and_once(spark, star, stocked):
     assert_same_rows(stored.where("burst_id IS NULL").select(star.sales.columns), star.sales)
 
 
-@pytest.mark.parametrize("failing_table", [SALES.name, "feed_ledger"])
+@pytest.mark.parametrize("failing_table", [SALES.name, "appended", "feed_ledger"])
 def test_an_append_that_stops_between_its_writes_is_completed_by_the_next(
     spark, star, stocked, monkeypatch, failing_table
 ):
@@ -131,6 +136,53 @@ def test_an_append_that_stops_between_its_writes_is_completed_by_the_next(
     writer.append(feed)
     assert tuples(ingest.fed_sales(stocked), "sale_id", "line_no") == [(8, 1), (9, 2)]
     assert ingest.rejected_lines(stocked).read().count() == 3
+    log = spark.read.parquet(f"{stocked.stored(SALES).path}.arrivals/*/appended")
+    assert tuples(log, "sale_id", "line_no") == [(8, 1), (9, 2)]
+
+
+def test_sale_ids_stay_unique_across_writers(spark, star, stocked):
+    live = BurstWriter(stocked, star)
+    live.append(frame(spark, SALE_FEED, [feed_line(1, 1), feed_line(2, 1, unit_price=None)]))
+    messages = frame(spark, SALE_MESSAGES, [(1, NOW, json.dumps(SALE))])
+    side_by_side = [
+        BurstWriter(stocked, star, look_up_prices=True).retry_quarantine,
+        partial(ingest.ingest_messages, messages, stocked, star),
+        partial(live.append, frame(spark, SALE_FEED, [feed_line(3, 1)])),
+    ]
+    run_together(spark, side_by_side)
+    live.append(frame(spark, SALE_FEED, [feed_line(4, 1)]))
+    assert tuples(stocked.star().sales, "sale_id") == [(sale_id,) for sale_id in range(1, 13)]
+
+
+def test_a_job_that_stopped_halfway_keeps_other_writers_out(spark, star, stocked, monkeypatch):
+    monkeypatch.setattr(sales_book, "PATIENCE_SECONDS", 0)
+    with pytest.raises(OSError), stocked.book.turn("compact"):
+        raise OSError("stopped")
+    with pytest.raises(sales_book.SalesInUse, match="'compact'"):
+        BurstWriter(stocked, star).append(frame(spark, SALE_FEED, FEED))
+
+
+def test_a_marker_that_was_cut_off_gives_the_values_before(spark, tmp_path):
+    marker = Marker(spark, str(tmp_path))
+    marker.update(folder="a")
+    marker.update(folder="b")
+    # Deliberately corrupted, as by a stop in the middle of the second write.
+    (tmp_path / "0.json").write_text('{"fol')
+    assert marker.read()["folder"] == "a"
+
+
+def test_a_burst_reads_only_the_ledger_files_of_its_own_minutes(spark, star, stocked):
+    ledger, writer = ingest.feed_ledger(stocked), BurstWriter(stocked, star)
+    writer.append(frame(spark, SALE_FEED, [feed_line(1, 1)]))
+    (file,) = Path(ledger.path).glob("*/*/*.parquet")
+    for second in range(0, 24 * 3600, 5):
+        slot = file.parent.with_name(f"slot={second // (60 * SLOT_MINUTES)}")
+        slot.mkdir(exist_ok=True)
+        (slot / f"{second}.parquet").hardlink_to(file)
+
+    delivery = frame(spark, SALE_FEED, [feed_line(1, 1), feed_line(2, 1, sent_at="2024-03-05 23:59:55")])
+    assert len(LedgerPages.of(ledger, delivery).read().inputFiles()) == 2 * 60 + 1
+    assert tuples(writer.append(delivery), "burst_id") == [(2,)]
 
 
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(star, stocked):
@@ -158,5 +210,5 @@ def test_messages_are_taken_in_once_and_bad_ones_kept_aside(spark, star, warehou
     messages = frame(spark, SALE_MESSAGES, [(1, NOW, json.dumps(SALE)), (2, NOW, "no carrier")] * 2)
     for _ in range(2):
         ingest.ingest_messages(messages, warehouse, star)
-    assert tuples(ingest.message_sales(warehouse).read(), "message_id", "revenue", "profit") == [(1, 10, 6)]
+    assert tuples(ingest.message_sales(warehouse), "message_id", "sale_id", "revenue", "profit") == [(1, 1, 10, 6)]
     assert tuples(ingest.rejected_messages(warehouse).read()) == [(2, NOW, "no carrier", "payload: malformed")]

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from salesmill.jobs import build, publish
+from salesmill.jobs import build, publish, sql_views
 from salesmill.jobs.ingest import BurstWriter
 from salesmill.operators import facts, views
-from salesmill.schema import CUSTOMERS, SALE_FEED, SALES
+from salesmill.schema import CUSTOMERS, SALE_FEED, SALES, TARGETS
+from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, physical_plan, tuples
 from tests.samples import SMALL_STAR, feed_line, frame, sale, small_star
@@ -84,6 +86,46 @@ def test_a_refresh_replaces_the_whole_snapshot(spark, star, warehouse):
     assert stored["rep_targets"].isEmpty()
 
 
+def test_a_failed_refresh_leaves_the_page_of_the_snapshot_before(spark, star, warehouse):
+    publish.refresh_snapshot(star, warehouse, TODAY)
+    pages = [publish.serve_dashboard(warehouse, regions) for regions in ([], ["wést "])]
+    assert [tuples(page.where("visual = 'cards'"), "total_orders") for page in pages] == [[(7,)], [(3,)]]
+    assert all("/snapshot/" in path for path in pages[0].inputFiles())
+    before = pages[0].toArrow()
+
+    failing = star.targets.withColumn("target_id", F.raise_error("stopped").cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        publish.refresh_snapshot(small_star(spark, sale_facts=[]).replace(TARGETS, failing), warehouse, TODAY)
+    assert_same_rows(publish.serve_dashboard(warehouse), before)
+
+
+def test_the_published_views_equal_their_dataframe_forms(spark, awkward_data, warehouse):
+    star, today = open_star(spark, awkward_data), date(2025, 3, 19)
+    build.build_warehouse(star, warehouse, today)
+    for name, view in views.all_views(star, today).items():
+        assert_same_rows(spark.table(name), view)
+    sql_views.set_today(spark, None)
+    assert spark.sql("SELECT today = current_date() FROM today_kpi").first()[0]
+
+
+def test_compaction_merges_the_months_with_appends_and_survives_a_stop(spark, star, stocked, monkeypatch):
+    def files(month: str) -> list[Path]:
+        return list(Path(stocked.stored(SALES).path).glob(f"sale_month=2024-{month}-01/*.parquet"))
+
+    def stop_halfway(table, rows):
+        files("03")[0].unlink()
+        raise OSError("stopped")
+
+    BurstWriter(stocked, star).append(frame(spark, SALE_FEED, [feed_line(1, 1)]))
+    before, february = stocked.star().sales.toArrow(), files("02")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(ParquetTable, "overwrite_partitions", stop_halfway)
+        build.compact_sales(stocked)
+    build.compact_sales(stocked)
+    assert_same_rows(stocked.star().sales, before)
+    assert len(files("03")) == 1 and files("02") == february
+
+
 def test_a_report_rerun_replaces_its_own_week_only(spark, star, warehouse):
     publish.weekly_report(star, warehouse, datetime(2024, 3, 4, 8))
     publish.weekly_report(star, warehouse, datetime(2024, 3, 11, 8))

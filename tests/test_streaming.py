@@ -3,6 +3,7 @@
 import os
 import shutil
 from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,14 +13,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmill.jobs.build import cluster_sales, compact_sales
 from salesmill.jobs.ingest import BurstWriter, fed_sales, rejected_lines
-from salesmill.operators.views import daily_sales_summary, finish_summary
+from salesmill.operators.views import daily_sales_summary, finish_summary, rep_performance
 from salesmill.plans.common import sql_definition
 from salesmill.schema import CUSTOMERS, SALE_FEED, SALES, TableSpec
 from salesmill.sources.extracts import Extracts
-from salesmill.streaming import alerts, health, ingest, views
+from salesmill.streaming import alerts, closing, flows, health, ingest, summary, views
 from tests.comparison import assert_same_rows, run_sql, tuples
-from tests.samples import arrow_table, feed_line, frame, sale
+from tests.samples import arrow_table, feed_line, frame, sale, small_star
 
 
 class Inbox:
@@ -28,7 +30,7 @@ class Inbox:
     def __init__(self, spark, folder: Path, spec: TableSpec):
         self._files = folder / f"{spec.name}.parquet"
         self._files.mkdir()
-        self.stream = Extracts(spark, str(folder)).stream(spec, files_per_batch=1)
+        self.stream = Extracts(spark, str(folder)).stream(spec, max_bytes=1)
 
     def deliver(self, rows: pa.Table) -> None:
         number = len(list(self._files.iterdir()))
@@ -93,7 +95,7 @@ def test_feed_is_ingested_exactly_once(interrupted, defined, awkward_star, wareh
 def test_live_system_keeps_cards_and_alerts_once_per_batch(interrupted, defined, awkward_star, warehouse):
     warehouse.store(awkward_star, [SALES])
     interrupted(SALE_FEED, lambda feed: ingest.run_live_system(feed, awkward_star, warehouse, None, threshold=10**9))
-    cards = ingest.live_cards(warehouse).read()
+    cards = ingest.live_cards(warehouse)
     assert_same_rows(cards.drop("is_below"), defined("cards_with_feed").drop_columns("is_below"))
     assert tuples(alerts.alert_log(warehouse, "live_system").read(), "batch_id") == [(0,), (1,), (2,)]
 
@@ -108,9 +110,11 @@ def test_feed_health_tells_later_copies_from_new_lines(interrupted, defined, war
     assert_same_rows(health.feed_health(warehouse).read().drop("sent_month"), defined("feed_health"))
 
 
-def test_daily_summary_counts_late_sales(interrupted, defined, awkward_star, warehouse):
-    interrupted(SALES, lambda sales: views.keep_daily_summary(sales, awkward_star, warehouse, every=None))
-    assert_same_rows(finish_summary(views.daily_summary(warehouse).read()), defined("daily_sales_summary"))
+@pytest.mark.parametrize("fold_every", [1, 2, 100])
+def test_daily_summary_counts_late_sales(interrupted, defined, awkward_star, warehouse, monkeypatch, fold_every):
+    monkeypatch.setattr(summary, "FOLD_EVERY", fold_every)
+    interrupted(SALES, lambda sales: summary.keep_daily_summary(sales, awkward_star, warehouse, every=None))
+    assert_same_rows(finish_summary(summary.LiveSummary(warehouse).read()), defined("daily_sales_summary"))
 
 
 def test_day_kpis_count_late_sales(interrupted, defined, warehouse):
@@ -158,43 +162,121 @@ def test_a_job_without_its_checkpoint_starts_its_tables_over(spark, tmp_path, st
     assert tuples(alerts.target_announcements(warehouse).read(), "sale_id", "running_revenue") == [(2, 1000)]
 
 
-def test_a_day_closes_once_with_the_sales_that_came_in_time_despite_a_mistyped_year(spark, tmp_path, warehouse):
+def test_without_any_input_the_revenue_check_is_that_of_no_sales(spark, tmp_path, star, warehouse):
+    alerts.watch_revenue(Inbox(spark, tmp_path, SALES).stream, star, warehouse, every=None).awaitTermination()
+    assert tuples(alerts.latest_revenue_check(warehouse)) == [(0, 0, 500_000, True)]
+
+
+def test_every_sale_is_in_a_closed_day_an_open_day_or_set_aside(spark, tmp_path, warehouse):
+    def run(*deliveries: list[str]) -> None:
+        for days in deliveries:
+            inbox.deliver(arrow_table(SALES, [sale(1, sale_date=f"{day} 02:30:00") for day in days]))
+        closing.close_days(inbox.stream, warehouse, None, 2, clock=lambda: datetime(2030, 1, 1)).awaitTermination()
+
+    def orders(days: DataFrame) -> dict[str, int]:
+        return {str(day): count for day, count in tuples(days, "sale_day", "orders_today")}
+
     inbox = Inbox(spark, tmp_path, SALES)
-    inbox.deliver(arrow_table(SALES, [sale(1, sale_date="2204-03-10 10:00:00")]))
-    in_time = [["03-10 02:30:00", "03-12 12:00:00"], ["03-10 23:59:59", "03-13 00:00:01"]]
-    too_late = [["03-10 09:00:00", "03-12 13:00:00", "03-15 00:00:01"]]
-    for deliveries in (in_time, too_late):
-        for times in deliveries:
-            inbox.deliver(arrow_table(SALES, [sale(1, sale_date=f"2024-{time}") for time in times]))
-        views.close_days(inbox.stream, warehouse, every=None, lateness="2 days").awaitTermination()
-    closed = tuples(views.closed_days(warehouse).read(), "sale_day", "orders_today")
-    assert [(str(day), orders) for day, orders in closed] == [("2024-03-10", 2), ("2024-03-12", 2)]
+    mistyped = ["2025-03-10", "2204-03-10", "2204-03-11"]
+    run([*mistyped, "1924-03-10", "2024-03-10", "2024-03-12"], ["2024-03-10", "2024-03-13"])
+    forget_commit(warehouse, batch_id=1)
+    run(["2024-03-10", "2024-03-12", "2024-03-15"])
+    assert orders(closing.closed_days(warehouse).read()) == {"1924-03-10": 1, "2024-03-10": 2, "2024-03-12": 2}
+    assert orders(closing.open_days(warehouse)) == dict.fromkeys([*mistyped, "2024-03-13", "2024-03-15"], 1)
+    assert tuples(closing.set_aside_sales(warehouse).read(), "batch_id", "reason") == [(2, "day closed")]
 
 
-def test_summary_follows_the_stored_sales_and_rewrites_touched_days_only(spark, star, stocked):
-    def catch_up() -> DataFrame:
-        return views.summary_changes(stocked, views.catch_up_daily_summary(stocked.stream(SALES), star, stocked))
+def test_late_sales_cost_the_summary_their_own_rows_until_they_are_folded_in(spark, star, stocked, monkeypatch):
+    def catch_up(lines: list[dict]) -> DataFrame:
+        BurstWriter(stocked, star).append(frame(spark, SALE_FEED, lines))
+        return live.changes(summary.catch_up_daily_summary(stocked.stream(SALES), star, stocked))
 
     def files() -> set[Path]:
-        return set(Path(views.daily_summary(stocked).path).glob("*/*.parquet"))
+        return set(Path(live.days.path).glob("*/*.parquet"))
 
-    catch_up()
+    monkeypatch.setattr(summary, "FOLD_EVERY", 2)
+    live = summary.LiveSummary(stocked)
+    catch_up([])
     before = files()
-    feed = frame(spark, SALE_FEED, [feed_line(1, 1, channel="DIRECT"), feed_line(1, 2, channel="Kiosk")])
-    BurstWriter(stocked, star).append(feed)
-    changes = tuples(catch_up(), "channel", "total_orders", "merge_action")
-    assert changes == [("DIRECT", 4, "update"), ("Kiosk", 1, "insert")]
-    assert {file.parent.name for file in before ^ files()} == {"sale_day=2024-03-01"}
+    late = [feed_line(1, n, sale_date=datetime(2024, 3, 1) - timedelta(days=n), channel="Kiosk") for n in range(60)]
+    assert catch_up(late).count() == live.additions.read().count() == 60
+    assert files() == before
 
-    # As if the job had died after taking the old day away and before putting the new one in place.
+    changes = catch_up([feed_line(2, n, channel=channel) for n, channel in enumerate(["DIRECT", "kiosk", ""])])
+    expected = [("", 1, "insert"), ("DIRECT", 4, "update"), ("Kiosk", 2, "update")]
+    assert tuples(changes, "channel", "total_orders", "merge_action") == expected
+    assert {file.parent.name for file in before & files()} == {"sale_day=2024-03-04"}
+
+    # As if the job had died after taking the old days away and before putting the new ones in place.
     for file in files() - before:
         file.unlink()
-    forget_commit(stocked, batch_id=1)
+    forget_commit(stocked, batch_id=2)
+    catch_up(late)
+    assert_same_rows(finish_summary(live.read()), daily_sales_summary(stocked.star()))
+
+
+def test_all_jobs_that_follow_the_sales_go_on_after_these_are_rewritten(spark, star, stocked):
+    def catch_up() -> None:
+        sales = stocked.stream(SALES)
+        plain = views.keep_day_kpis, views.keep_sliding_revenue, closing.close_days
+        joining = summary.keep_daily_summary, views.keep_rep_performance, alerts.watch_revenue, alerts.announce_targets
+        queries = [job(sales, stocked, None) for job in plain] + [job(sales, star, stocked, None) for job in joining]
+        for query in queries:
+            query.awaitTermination()
+
+    def append(burst_id: int) -> None:
+        BurstWriter(stocked, star).append(frame(spark, SALE_FEED, [feed_line(burst_id, 1, quantity=20)]))
+
+    def total(rows: DataFrame, column: str) -> int:
+        return sum(value for (value,) in tuples(rows, column))
+
+    append(1)
     catch_up()
+    append(2)
+    compact_sales(stocked)
+    cluster_sales(stocked.star().sales, stocked, by="rep_id")
+    append(3)
+    catch_up()
+    assert_same_rows(finish_summary(summary.LiveSummary(stocked).read()), daily_sales_summary(stocked.star()))
+    assert_same_rows(views.rep_performance(stocked).read(), rep_performance(stocked.star()))
+    assert total(views.day_kpis(stocked).read(), "orders_today") == 10
+    assert total(closing.open_days(stocked), "orders_today") == 10
+    assert total(views.sliding_revenue(stocked).read(), "total_orders") == 4 * 10
+    assert tuples(alerts.revenue_checks(stocked).read(), "batch_id", "total_orders") == [(0, 8), (1, 10)]
+    assert tuples(alerts.target_announcements(stocked).read(), "sale_id") == [(10,)]
+
 
-    BurstWriter(stocked, star).append(feed)
-    assert catch_up().isEmpty()
-    assert_same_rows(finish_summary(views.daily_summary(stocked).read()), daily_sales_summary(stocked.star()))
+def test_a_live_view_starts_over_when_other_sales_replace_the_stored_ones(spark, stocked):
+    views.keep_day_kpis(stocked.stream(SALES), stocked, every=None).awaitTermination()
+    stocked.store(small_star(spark, sale_facts=[sale(1)]), [SALES])
+    views.keep_day_kpis(stocked.stream(SALES), stocked, every=None).awaitTermination()
+    assert tuples(views.day_kpis(stocked).read(), "orders_today") == [(1,)]
+
+
+def test_a_restart_of_the_live_system_reads_no_history_and_misses_no_other_writer(spark, tmp_path, star, stocked):
+    def run(burst_id: int) -> list[tuple]:
+        inbox.deliver(arrow_table(SALE_FEED, [feed_line(burst_id, 1)]))
+        ingest.run_live_system(inbox.stream, star, stocked, every=None).awaitTermination()
+        return tuples(ingest.live_cards(stocked), "total_orders")
+
+    inbox = Inbox(spark, tmp_path, SALE_FEED)
+    assert run(1) == [(8,)]
+    BurstWriter(stocked, star).append(frame(spark, SALE_FEED, [feed_line(2, 1)]))
+    assert run(3) == [(10,)]
+    for file in Path(stocked.stored(SALES).path).glob("*/*.parquet"):
+        # Deliberately corrupted, so that opening any stored sale would fail.
+        file.write_bytes(b"not parquet")
+    assert run(4) == [(11,)]
+
+
+def test_the_kpi_log_follows_its_clock_even_while_no_sale_arrives(spark, tmp_path, star, stocked):
+    times = [datetime(2024, 3, 2), datetime(2024, 3, 1, 23)]
+    feed = Inbox(spark, tmp_path, SALE_FEED).stream
+    with pytest.raises(IndexError):
+        flows.run_feed_with_kpi_log(feed, star, stocked, "1 second", clock=times.pop, check_seconds=1)
+    entries = tuples(flows.kpi_log(stocked).read(), "today", "stage", "orders_today")
+    assert entries == [(date(2024, 3, 1), "start", 5), (date(2024, 3, 2), "check", 0)]
+    assert not spark.streams.active
 
 
 def test_a_running_job_keeps_the_dimensions_it_started_with(spark, tmp_path, stocked):
