@@ -23,16 +23,17 @@ _CODE_POINTS = range(0x30000)
 
 @cache
 def folding_table() -> tuple[str, str]:
-    """Arguments for ``translate`` that turn each character of an upper-cased text into its bare lower-case form.
+    """Arguments for ``translate`` that turn each character of an upper-cased text into its bare form.
 
     The accents come last and have no counterpart, which makes ``translate`` delete them.
     """
-    decomposed = {c: unicodedata.normalize("NFD", c) for c in map(chr, _CODE_POINTS)}
+    decomposed = {c: unicodedata.normalize("NFD", c) for c in map(chr, _CODE_POINTS) if unicodedata.decomposition(c)}
+    decomposed = {c: parts for c, parts in decomposed.items() if parts != c}
     accents = {chr(code) for first, last in _ACCENT_BLOCKS for code in range(first, last + 1)}
     accents |= {mark for parts in decomposed.values() for mark in parts[1:] if _is_diacritic(mark)}
-    bare = {c: parts[0].lower() for c, parts in decomposed.items() if accents.issuperset(parts[1:])}
-    changed = {c: letter for c, letter in bare.items() if letter != c and c not in accents}
-    return "".join([*changed, *sorted(accents)]), "".join(changed.values())
+    accented = [c for c, parts in decomposed.items() if accents.issuperset(parts[1:]) and c not in accents]
+    bare = {c: decomposed[c][0] for c in accented if c.upper() == c}
+    return "".join([*bare, *sorted(accents)]), "".join(bare.values())
 
 
 def _is_diacritic(mark: str) -> bool:
@@ -43,13 +44,13 @@ def _is_diacritic(mark: str) -> bool:
 
 def label_key(label: Column | str) -> Column:
     """A string that is the same for all spellings of a label; null for null. Upper case spells out ß and ligatures."""
-    return F.rtrim(F.translate(F.upper(F.lower(label)), *folding_table()))
+    return F.lower(F.rtrim(F.translate(F.upper(F.lower(label)), *folding_table())))
 
 
 def label_key_sql(label: str) -> str:
     """``label_key`` as Spark SQL."""
     spellings, bare = (f"CAST(X'{text.encode().hex()}' AS STRING)" for text in folding_table())
-    return f"rtrim(translate(upper(lower({label})), {spellings}, {bare}))"
+    return f"lower(rtrim(translate(upper(lower({label})), {spellings}, {bare})))"
 
 
 def joint_key(*labels: str) -> Column:

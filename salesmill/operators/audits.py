@@ -45,8 +45,12 @@ def reconcile_revenue(star: Star) -> DataFrame:
     and counts a month once for each of its targets.
     """
     entries = star.targets.groupBy("rep_id", month_of("target_month").alias("sale_month")).count()
+    listed = star.sales.join(star.products.selectExpr("product_id", "true AS is_listed"), "product_id", "left")
+    matched = F.when(F.col("is_listed"), F.col("revenue"))
+    accounts = subtotals(listed, ["customer_id", *REP_MONTH], revenue="revenue", matched=matched)
+    accounts = accounts.join(star.customers.selectExpr("customer_id", "true AS is_customer"), "customer_id", "left")
     rep_months = (
-        subtotals(star.sales, REP_MONTH, revenue="revenue")
+        subtotals(accounts, REP_MONTH, revenue="revenue", matched=F.when(F.col("is_customer"), F.col("matched")))
         .join(entries, REP_MONTH, "left")
         .join(star.reps.select("rep_id", F.lit(True).alias("is_known")), "rep_id", "left")
     )
@@ -56,11 +60,12 @@ def reconcile_revenue(star: Star) -> DataFrame:
         rep_months,
         ["sale_month"],
         fact_revenue=revenue,
+        matched=F.when(F.col("is_known"), F.col("matched")),
         rep_view_revenue=(revenue * countings).cast(TOTAL),
         unknown_rep_revenue=or_zero(F.when(countings == 0, revenue)),
         overcounted_revenue=(revenue * F.greatest(countings - 1, F.lit(0))).cast(TOTAL),
     )
-    return months.join(star_totals(star, ["sale_month"], matched="revenue"), "sale_month", "left").select(
+    return months.select(
         "sale_month",
         "fact_revenue",
         or_zero("matched").alias("summary_revenue"),

@@ -80,11 +80,11 @@ class ParquetTable:
         return self.read_folders([self.path] if self.exists() else [])
 
     def read_partitions(self, touched_by: DataFrame) -> DataFrame:
-        """The partitions that rows of ``touched_by`` fall in. Other partitions are not even listed."""
+        """The partitions that rows of ``touched_by`` fall in. The files of the others are not even listed."""
         if not self.exists():
             return self.empty()
-        partitions = [self.partition(value) for value in self.partition_values(touched_by)]
-        return self.read_folders([partition.path for partition in partitions if partition.exists()])
+        touched = self.partition(f"{{{','.join(self.partition_values(touched_by))}}}")
+        return self.read_folders(matching_paths(self.spark, touched.path))
 
     def partition_values(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in, as text."""
