@@ -40,7 +40,7 @@ class BurstWriter:
         self.last_arrival: int | None = None
 
     def append(self, delivered: DataFrame) -> DataFrame:
-        """Store the valid new bursts among ``delivered``, quarantine the others, and return the arrival's sales."""
+        """Store the valid new bursts among ``delivered``, quarantine the others, and return the new sales."""
         pages = LedgerPages.of(self._ledger, delivered)
         with self._warehouse.book.appending(self._job) as arrival:
             if arrival.resumed:
@@ -55,7 +55,7 @@ class BurstWriter:
             sales, _ = run_together(self._warehouse.spark, writes)
             self._ledger.append(pages.filed(checked))
         self.last_arrival = arrival.number
-        return arrival.earlier.union(sales)
+        return sales
 
     def retry_quarantine(self) -> DataFrame:
         """Store the quarantined bursts that pass by now, as after a load of the customers they named.
@@ -67,7 +67,7 @@ class BurstWriter:
             accepted, rejected = feed.split_bursts(self._check(waiting, self._dimensions))
             sales = _add_with_new_ids(arrival, accepted.join(arrival.earlier, LINE, "left_anti"), LINE)
             self._quarantine.rewrite(rejected)
-        return arrival.earlier.union(sales)
+        return sales
 
     def _check(self, lines: DataFrame, dimensions: Star) -> DataFrame:
         if self._look_up_prices:

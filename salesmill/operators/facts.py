@@ -45,7 +45,9 @@ def enrich_sales(sales: DataFrame, star: Star) -> DataFrame:
     does not travel through the shuffles of the other two. Works on batches and streams.
     """
     attributes = rep_attributes(star), customer_attributes(star), product_attributes(star)
-    return join_dimensions(sales, attributes, like=star.sales if sales.isStreaming else sales)
+    # A stream's dominant ids are taken to be those of the stored sales.
+    needs_history = sales.isStreaming and not all(map(fits_broadcast, attributes))
+    return join_dimensions(sales, attributes, like=star.sales if needs_history else sales)
 
 
 def join_dimensions(

@@ -24,6 +24,7 @@ from salesmill.star import as_facts
 PATIENCE_SECONDS = 600
 _POLL_SECONDS, _SETTLING_SECONDS = 0.2, 0.05
 _CLAIMS = Lock()
+_NO_WRITER = {"writer": None, "appends": False, "failed": False}
 
 
 class SalesInUse(RuntimeError):
@@ -64,42 +65,41 @@ class SalesBook:
         return Marker(self.facts.spark, f"{self.facts.path}.state")
 
     def state(self) -> dict:
-        return {"build": 0, "arrival": 0, "last_sale_id": None, "writer": None} | self.marker.read()
+        initial = {"build": 0, "arrival": 0, "last_sale_id": None, "torn": [], "unfinished": {}}
+        return initial | _NO_WRITER | self.marker.read()
 
     @contextmanager
-    def turn(self, job: str) -> Iterator[dict]:
+    def turn(self, job: str, appends: bool = False) -> Iterator[dict]:
         """Wait until no other job writes the sales, and keep others out for the length of a block.
 
-        Yields the state as it was found; changes to it are stored at the end. A job that stops
-        halfway keeps its turn, and finds itself as ``writer`` when it is run again.
+        Yields the state; changes to it are stored at the end. After an append that has failed, any
+        job may go on. A job that failed otherwise, or was killed, keeps its turn until it is run again.
         """
         give_up = time.monotonic() + PATIENCE_SECONDS
-        while (state := self._claim(job)) is None:
-            if time.monotonic() >= give_up:
-                other = self.state()["writer"]
-                raise SalesInUse(f"The job '{other}' is writing the sales. If it has stopped, run it again.")
+        while not self._claim(job, appends):
+            other = self.state()
+            if time.monotonic() >= give_up or (other["failed"] and not other["appends"]):
+                raise SalesInUse(f"The job '{other['writer']}' is writing the sales. If it has stopped, run it again.")
             time.sleep(_POLL_SECONDS)
-        yield state
-        del state["version"]
-        with _CLAIMS:
-            self.marker.update(**state | {"writer": None})
+        state, outcome = self.state(), {"failed": True}
+        try:
+            self._mend(state)
+            yield state
+            outcome = {name: value for name, value in state.items() if name != "version"} | _NO_WRITER
+        finally:
+            with _CLAIMS:
+                self.marker.update(**outcome)
 
     @contextmanager
     def appending(self, job: str) -> Iterator[Arrival]:
-        """A ``turn`` to add sales. What a stopped attempt left in only the facts or only the log goes to both."""
-        with self.turn(job) as state:
-            number, resumed = state["arrival"] + 1, state["writer"] == job
-            tables, earlier = (self.facts, self._log(state, "appended")), self.facts.empty()
-            if resumed:
-                found = [materialize(table.read().where(F.col("arrival") == number)) for table in tables]
-                earlier = materialize(found[0].union(found[1]).distinct())
-                for table, own in zip(tables, found):
-                    table.append(earlier.join(own, "sale_id", "left_anti"))
-            is_known = not resumed and state["last_sale_id"] is not None
-            last_sale_id = state["last_sale_id"] if is_known else self.facts.highest("sale_id")
-            arrival = Arrival(number, last_sale_id, resumed, earlier, tables)
+        """A ``turn`` to add sales."""
+        with self.turn(job, appends=True) as state:
+            stopped = state["unfinished"].pop(job, [])
+            earlier = self.facts.read().where(F.col("arrival").isin(stopped)) if stopped else self.facts.empty()
+            last_sale_id = self.facts.highest("sale_id") if state["last_sale_id"] is None else state["last_sale_id"]
+            arrival = Arrival(state["arrival"] + 1, last_sale_id, bool(stopped), earlier, self._appended_to(state))
             yield arrival
-            state.update(arrival=number, last_sale_id=arrival.last_sale_id)
+            state.update(arrival=arrival.number, last_sale_id=arrival.last_sale_id)
 
     @contextmanager
     def rewriting(self, sales: DataFrame) -> Iterator[DataFrame]:
@@ -124,15 +124,33 @@ class SalesBook:
                 copied.update(history=name)
         return self._log(state, f"{{{copied.read()['history']},appended}}").stream(max_bytes)
 
-    def _claim(self, job: str) -> dict | None:
-        """The state before ``job`` took the turn, if it got it. Of two claims at one moment, the later one stands."""
+    def _claim(self, job: str, appends: bool) -> bool:
+        """Take the turn if it is to be had. Of two claims at one moment, the later one stands."""
         with _CLAIMS:
             state = self.state()
-            if state["writer"] not in (None, job):
-                return None
-            self.marker.write(state | {"writer": job})
+            if state["writer"] not in (None, job) and not (state["failed"] and state["appends"]):
+                return False
+            if state["appends"]:
+                state.update(arrival=state["arrival"] + 1, last_sale_id=None)
+                state["torn"].append(state["arrival"])
+                state["unfinished"].setdefault(state["writer"], []).append(state["arrival"])
+            self.marker.write(state | {"writer": job, "appends": appends, "failed": False})
         time.sleep(_SETTLING_SECONDS)
-        return state if self.state()["writer"] == job else None
+        return self.state()["writer"] == job
+
+    def _mend(self, state: dict) -> None:
+        """Put what stopped appends left in only the facts, or only the log, into both."""
+        if not state["torn"]:
+            return
+        tables = self._appended_to(state)
+        found = [materialize(table.read().where(F.col("arrival").isin(state["torn"]))) for table in tables]
+        for table, own, other in zip(tables, found, reversed(found)):
+            table.append(other.join(own, "sale_id", "left_anti"))
+        state["torn"] = []
+        self.marker.update(torn=[])
+
+    def _appended_to(self, state: dict) -> tuple[ParquetTable, ParquetTable]:
+        return self.facts, self._log(state, "appended")
 
     def _log(self, state: dict, part: str) -> ParquetTable:
         path = f"{self.facts.path}.arrivals/build-{state['build']}/{part}"

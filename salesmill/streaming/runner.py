@@ -4,7 +4,7 @@ Every job takes ``every``: a trigger interval such as ``"5 seconds"`` keeps it r
 processes what has arrived and stops. Either way it resumes from its checkpoint in the warehouse.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,8 +47,8 @@ def start_stateful(
         return start(writer, warehouse.checkpoint(job), every)
 
 
-def as_at_start(spark: SparkSession, star: Star, specs: Iterable[TableSpec]) -> Star:
-    """A private copy of some tables of ``star``, which loads and edits cannot change under a running job."""
+def as_at_start(spark: SparkSession, star: Star, specs: Collection[TableSpec]) -> Star:
+    """``star`` with private copies of some tables, which loads and edits cannot change under a running job."""
     copy = Warehouse(spark, scratch_path(spark, "dimensions"))
     copy.store(star, specs)
-    return copy.star()
+    return Star(lambda spec: copy.stored(spec).read() if spec in specs else star.table(spec))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmill.jobs import ingest, loads
+from salesmill.jobs.build import compact_sales
 from salesmill.jobs.ingest import BurstWriter
 from salesmill.schema import (
     CUSTOMER_EDITS,
@@ -133,6 +134,7 @@ def test_an_append_that_stops_between_its_writes_is_completed_by_the_next(
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(ParquetTable, "append", fail_once)
         writer.append(feed)
+    compact_sales(stocked)
     writer.append(feed)
     assert tuples(ingest.fed_sales(stocked), "sale_id", "line_no") == [(8, 1), (9, 2)]
     assert ingest.rejected_lines(stocked).read().count() == 3
@@ -154,8 +156,7 @@ def test_sale_ids_stay_unique_across_writers(spark, star, stocked):
     assert tuples(stocked.star().sales, "sale_id") == [(sale_id,) for sale_id in range(1, 13)]
 
 
-def test_a_job_that_stopped_halfway_keeps_other_writers_out(spark, star, stocked, monkeypatch):
-    monkeypatch.setattr(sales_book, "PATIENCE_SECONDS", 0)
+def test_a_compaction_that_stopped_halfway_keeps_other_writers_out(spark, star, stocked):
     with pytest.raises(OSError), stocked.book.turn("compact"):
         raise OSError("stopped")
     with pytest.raises(sales_book.SalesInUse, match="'compact'"):
