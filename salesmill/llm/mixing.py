@@ -23,6 +23,9 @@ _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 _VANISHING_TILT = -1000.0
 
+# Rounding is corrected until a source is within this share of its target.
+_CLOSE, _MAX_CORRECTIONS = 0.005, 8
+
 
 def plan_mix(docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
     """How often the mix takes each row of ``docs``, given the ``weight`` of each ``source`` in ``weights``.
@@ -108,7 +111,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
     )
     rate, gradient = _rate(max_copies), F.col("taken") - target
     curvature = F.when(rate < max_copies, rate * F.col("words") * F.col("size"))
-    solved = F.abs(gradient) <= _TOLERANCE * target
+    solved = F.abs(gradient) <= _TOLERANCE * F.greatest(target, F.lit(1))
     low, high = F.when(gradient < 0, tilt).otherwise(F.col("low")), F.when(gradient > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(gradient, "hessian")
     # Single precision hides the order in which the sums were added, so that reruns agree.
@@ -127,7 +130,8 @@ def _rounded(units: DataFrame, histogram: DataFrame, sources: DataFrame, max_cop
     """Round rates by Pareto order sampling (Rosén, 1997), which stops at each source's target.
 
     Documents queue by a hash that is weighted with the fraction of their rate, and are rounded up
-    for as long as words are missing. One more is then turned the other way if that comes closer.
+    for as long as words are missing. A source that is not close by then, since it has few
+    documents, has the ones that help most turned the other way, one at a time.
     """
     rate, words, small = F.col("rate"), F.col("words"), is_small(sources)
     certain = histogram.join(sources, "group").groupBy(*sources.columns)
@@ -138,13 +142,18 @@ def _rounded(units: DataFrame, histogram: DataFrame, sources: DataFrame, max_cop
     draw = (F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 12) + 0.5) / 2**52
     turn = F.when(fraction > 0, draw / (1 - draw) * (1 - fraction) / fraction).otherwise(math.inf)
     queued = running_sums(rated.withColumn("turn", turn), ["turn", "key"], ["group"], queued_words=words)
-    queued = materialize(queued.withColumn("up", (fraction > 0) & (F.col("queued_words") - words / 2 < missing)))
+    rounded = materialize(queued.withColumn("up", (fraction > 0) & (F.col("queued_words") - words / 2 < missing)))
 
     up, gap = F.col("up"), F.col("gap")
-    gaps = queued.groupBy("group").agg((F.max(missing) - F.sum(F.when(up, words).otherwise(0))).alias("gap"))
     gap_if_turned = F.abs(gap + F.when(up, words).otherwise(-words))
-    helpful = lookup_join(queued, gaps, ["group"], "key", small=small).where(fraction > 0)
-    best = F.min(F.struct(gap_if_turned, "key"))["key"].alias("turned")
-    turned = helpful.where(gap_if_turned < F.abs(gap)).groupBy("group").agg(best)
-    copies = F.floor(rate) + (up != F.col("key").eqNullSafe(F.col("turned"))).cast("int")
-    return lookup_join(queued, turned, ["group"], "key", "left", small).withColumn("copies", copies.cast("int"))
+    for _ in range(_MAX_CORRECTIONS):
+        sums = rounded.groupBy("group", "target", "certain").agg(F.sum(words * up.cast("int")).alias("added"))
+        far = sums.withColumn("gap", missing - F.col("added")).where(F.abs(gap) > _CLOSE * F.col("target"))
+        movable = lookup_join(rounded.where(fraction > 0), far.select("group", "gap"), ["group"], "key", small=small)
+        best = F.min(F.struct(gap_if_turned, "key"))["key"].alias("turned")
+        turned = materialize(movable.where(gap_if_turned < F.abs(gap)).groupBy("group").agg(best))
+        if turned.isEmpty():
+            break
+        marked = lookup_join(rounded, turned, ["group"], "key", "left", small)
+        rounded = materialize(marked.withColumn("up", up != F.col("key").eqNullSafe(F.col("turned"))).drop("turned"))
+    return rounded.withColumn("copies", (F.floor(rate) + up.cast("int")).cast("int"))
