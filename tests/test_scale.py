@@ -70,6 +70,15 @@ def test_a_dominant_customer_is_salted_without_adaptive_execution(many_customers
     assert largest_task_share(ROW_BY_ROW[step](many_customers)) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_is_joined_evenly(many_customers, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    sales, odd_customers = many_customers.sales, many_customers.customers.where("customer_id % 2 = 1")
+    joined = skew.lookup_join(sales, odd_customers, ["customer_id"], "sale_id", how)
+    assert largest_task_share(joined) < 0.15
+    assert_same_rows(joined, sales.join(odd_customers, "customer_id", how))
+
+
 def test_with_many_customers_the_sales_are_shuffled_once_to_meet_them(many_customers):
     page = dashboard.dashboard_page(measures.summary_at(many_customers, dashboard.PAGE_GRAIN), ["East"])
     for result in (page, sketches.order_value_percentiles(many_customers)):
