@@ -85,7 +85,7 @@ class JaccardJoin:
 
         Unlike ``classes``, this is quadratic in the size of a family of near copies, as its result is.
         """
-        pairs = self._pairs(self._postings, self._postings, F.col("node") > F.col("other_node"))
+        pairs = self._pairs_with_smaller(self._postings, self._postings, F.lit(True))
         ids = self._nodes.select("node", "first_id")
         named = self._verified(pairs).join(ids, "node").join(_as_other(ids), "other_node")
         one, other = F.col("first_id"), F.col("other_first_id")
@@ -149,11 +149,24 @@ class JaccardJoin:
             .join(tied, "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
         )
-        in_main = F.col("root") == F.col("main")
-        rest = self._pairs(unsettled, unsettled.where(~in_main), in_main | (F.col("root") < F.col("other_root")))
+        inside, outside = unsettled.where("root = main"), unsettled.where("root != main")
+        apart = F.col("root") != F.col("other_root")
+        rest = self._pairs_with_smaller(unsettled, outside, apart)
+        rest = rest.union(self._pairs_with_smaller(outside, inside, apart)).distinct()
         roots = connected_components(tied.union(self._verified(rest).select("node", "other_node")))
         return roots.union(roots.select("root", "root").distinct())
 
+    def _pairs_with_smaller(self, postings: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+        """``_pairs`` in which the other set is the smaller.
+
+        It must have enough shingles left for a link with a set of its own size. Texts that share a
+        template without being near copies fail that, and so are not even joined with each other.
+        """
+        left, share = F.col("left").cast("long"), self._threshold
+        early = others.where(left * share.denominator >= (2 * F.col("size") - left) * share.numerator)
+        is_larger = F.expr("size > other_size OR size = other_size AND node > other_node")
+        return self._pairs(postings, early, wanted & is_larger)
+
     def _pairs(self, postings: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
         """The ``wanted`` pairs of sets under one shingle whose overlap may still reach the threshold."""
         most = F.least("left", "other_left")

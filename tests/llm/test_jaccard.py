@@ -69,6 +69,19 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, rng, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_texts_that_only_share_a_template_are_not_joined_with_each_other(spark, rng, monkeypatch):
+    template, partners, pair = words(rng, 88), [], JaccardJoin._pairs
+
+    def counting(join, postings, others, wanted):
+        partners.append(others.count())
+        return pair(join, postings, others, wanted)
+
+    monkeypatch.setattr(JaccardJoin, "_pairs", counting)
+    texts = [" ".join([*template, *(f"{number}.{place}" for place in range(16))]) for number in range(2000)]
+    assert JaccardJoin(documents(spark, texts)).classes().where("is_first").count() == len(texts)
+    assert sum(partners) < len(template)
+
+
 def test_one_row_of_each_class_stays(spark):
     at_threshold = ["a b c d e f g h", "A b c d e f g h i"]
     rows = [(5, at_threshold[0]), (4, at_threshold[1]), (4, at_threshold[1]), (None, at_threshold[0]), (4, "other")]
