@@ -119,7 +119,7 @@ def ingest_sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw messages into typed, validated and priced sales."""
     warehouse = trial_warehouse(spark, data_dir)
     ingest.ingest_messages(Extracts(spark, data_dir).read(SALE_MESSAGES), warehouse, open_star(spark, data_dir))
-    return ingest.message_sales(warehouse)
+    return ingest.message_sales(warehouse).drop("sale_id")
 
 
 def append_sale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
