@@ -57,7 +57,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     suspects = rows.where(is_suspect)
     contexts = materialize(_contexts(suspects.select("key", text.alias("text")), policy))
     revealing = _revealing(contexts, rows.select(text.alias("text")), policy)
-    disclosed = salted_join(contexts, revealing, ["entity", "form"], "key")
+    near = contexts.select("key", "entity", F.explode("forms").alias("form"))
+    disclosed = salted_join(near, revealing, ["entity", "form"], "key")
     hidden = disclosed.groupBy("key").agg(F.sort_array(F.collect_set("form")).alias("hidden"))
     # A generator keeps Spark from computing the spans anew for each use.
     spans = F.explode(F.array(_spans(text, F.col("hidden"), policy))).alias("spans")
@@ -84,10 +85,10 @@ def _with_stems(terms: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``form`` near each ``entity`` of each document, with the number of ``rows`` that repeat the document.
+    """The ``forms`` near each mention of an ``entity``, with the number of ``rows`` that repeat its document.
 
-    The entity is a hash, so that no identifier is stored on the way, and is itself the null form. A
-    context has a fixed width, so the pairs grow in proportion to the mentions.
+    The entity is a hash, so that no identifier is stored on the way. A context has a fixed width,
+    so the pairs of entity and form grow in proportion to the mentions.
     """
 
     def context(mention: Column) -> Column:
@@ -96,21 +97,20 @@ def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         return F.struct(F.xxhash64(mention["entity"]).alias("entity"), _with_stems(near, policy).alias("forms"))
 
     found = texts.select("key", F.posexplode(F.transform(mentions(F.col("text")), context)))
-    counted = found.groupBy("key", "pos", "col.entity", "col.forms").count()
-    forms = counted.select("key", "entity", "count", F.explode(F.array_append("forms", F.lit(None))).alias("form"))
-    return forms.groupBy("key", "entity", "form").agg(F.max("count").alias("rows"))
+    return found.groupBy("key", "pos", "col.entity", "col.forms").agg(F.count("*").alias("rows")).drop("pos")
 
 
 def _revealing(contexts: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The pairs of ``entity`` and ``form`` whose mutual information is too large a part of the entity's own."""
-    per_text = contexts.groupBy("entity", "form", "key.content").agg(F.sum("rows").alias("rows"))
-    pairs = per_text.groupBy("entity", "form").agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
-    pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts))
-    entities = pairs.where(F.col("form").isNull()).select("entity", F.col("together").alias("with_entity"))
+    holders = contexts.select("entity", "key", "rows").distinct()
+    entities = holders.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
+    near = salted_join(contexts, entities, ["entity"], "key").withColumn("form", F.explode("forms")).drop("forms")
+    pair = ["entity", "with_entity", "form"]
+    per_text = near.distinct().groupBy(*pair, "key.content").agg(F.sum("rows").alias("rows"))
+    pairs = per_text.groupBy(*pair).agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
     all_forms = texts.select(F.explode(_with_stems(_terms(F.col("text")), policy)).alias("form"))
     forms = all_forms.groupBy("form").agg(F.count("*").alias("with_form"))
-    counted = salted_join(pairs.where(F.col("form").isNotNull()), entities, ["entity"], "form")
-    counted = salted_join(counted, forms, ["form"], "entity")
+    counted = salted_join(materialize(pairs.where(F.col("texts") >= policy.min_texts)), forms, ["form"], "entity")
     information = F.log(texts.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("together") / F.col("with_form"))
     return materialize(counted.where(mutual_information > policy.max_disclosure * information).select("entity", "form"))
