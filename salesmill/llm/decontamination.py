@@ -47,7 +47,9 @@ def decontaminate(
     further block takes another pass over the documents.
 
     A null text has no words and stays null. Items that share an id are listed once, and an item
-    with a null id is cut but not listed.
+    with a null id is cut but not listed. Repeated rows get the same result, whatever their ids.
+    Long texts are processed whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     results = StructType.fromDDL(f"n_words long, spans {SPANS_TYPE}, item_ids array<string>, rest binary")
     nothing_found = (F.array().cast(results[name].dataType).alias(name) for name in ("spans", "item_ids"))

@@ -28,7 +28,8 @@ class JaccardJoin:
 
     Words lie between ASCII white space, with A to Z lower-cased, and shingles are compared by hash.
     A text of fewer words is one shingle. A null text, or one without words, has an empty set and no
-    links, not even to its copies.
+    links, not even to its copies. Repeated rows are copies, and a similarity right at the threshold links.
+    Long texts are processed whole, an empty table gives no rows, and other columns are ignored.
     """
 
     def __init__(

@@ -39,6 +39,7 @@ def scan_licenses(
     of fewer than ``k`` words is one k-gram.
 
     A null or empty text has no words and no matches. Repeated rows get the same matches.
+    Long texts are processed whole, an empty table gives no rows, and other columns are ignored.
     """
     lengths = [len(re.findall(_BARE_WORD_OF_ANY_CASE, template.text)) for template in templates]
     if not lengths or not 0 < min(lengths) <= max(lengths) <= _MAX_TEMPLATE_WORDS:

@@ -23,6 +23,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
 
     A null or empty text is one empty line, and null stays null. A text that loses all lines becomes
     empty. Rows that share an id, or whose id is null, count as one document.
+    Long texts are processed whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     lines = docs.select(row_key(), whole_text().alias("text")).select("key", F.posexplode(F.split("text", "\n")))
     stripped = F.btrim("col", F.lit(_WHITE_SPACE))

@@ -40,6 +40,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_copie
     Null is a source like any other. A source without a positive weight gets nothing, and neither
     does a document without words. Several weights for one source add up. Repeated rows all count,
     and get the same number of copies.
+    Long texts are processed whole, an empty table gives no rows, and other columns are ignored.
     """
     plan = _plan(docs, weights, volume, max_copies, seed)
     each_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))

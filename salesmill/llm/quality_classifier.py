@@ -50,7 +50,9 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     """``docs`` with ``line_scores``, each line's marginal probability of being good, and the ``score`` of the text.
 
     That is the mean of the line scores, weighted by the lines' lengths with their ends. It depends
-    on the text alone. A null or empty text is scored as one empty line.
+    on the text alone, so repeated rows score alike. A null or empty text is scored as one empty line.
+    Long texts are processed whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     rows = docs.select(packed())
     results = StructType.fromDDL("line_scores array<double>, score double")

@@ -56,6 +56,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     the whole corpus. Where that is too small as well, only the base rules apply and ``distance``
     is null. A null language or source is a group of its own, a null text fails for having no words,
     and repeated rows all count and get the same verdict.
+    Long texts are processed whole, an empty table gives no rows, and other columns are ignored.
     """
     counted = docs.select(row_key("lang", "source"), F.inline(F.array(_statistics(whole_text()))))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -50,6 +50,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     may overlap; all are listed, and the first stands for them in the text.
 
     Copies and repeated rows count in all frequencies, but as one text towards ``min_texts``.
+    Long texts are processed whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     rows = docs.select(row_key(), packed())
     text = whole_text("doc.text")

@@ -38,6 +38,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
 
     A text that is null or shorter than a window stays as it is, and so does a passage that is
     repeated only within one document or among rows with one id. A null id comes after all others.
+    Long texts are processed whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
     rows = docs.select(packed(), rank.alias("rank"))

@@ -38,7 +38,8 @@ def archive_pages(
     that with the largest id is a response, and the others are revisits that refer to it.
 
     Null HTML is an empty payload, and a null URL is ``about:blank``. A null id comes before all
-    others. Rows that tie for the largest id are all responses. Other columns are ignored.
+    others. Rows that tie for the largest id are all responses. Other columns are ignored. Pages of
+    any size are stored whole, and an empty table leaves an empty folder.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").cast("binary").alias("payload"))
     rows = rows.withColumn("sum", F.sha2("payload", 256))
