@@ -50,6 +50,7 @@ class BurstWriter:
             checked = self._check(unseen, self._dimensions.for_batch(delivered))
             accepted, rejected = feed.split_bursts(checked)
             if arrival.resumed:
+                accepted = self._quarantine.missing(accepted, ["burst_id"])
                 rejected = self._quarantine.missing(rejected, LINE)
             writes = [partial(_add_with_new_ids, arrival, accepted, LINE), partial(self._quarantine.append, rejected)]
             sales, _ = run_together(self._warehouse.spark, writes)

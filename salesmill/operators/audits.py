@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.clock import month_of
 from salesmill.functions.labels import label_key
 from salesmill.functions.money import or_zero, percent
-from salesmill.operators.facts import product_attributes, star_totals
+from salesmill.operators.facts import product_attributes
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.sizing import as_lookup
 from salesmill.operators.targets import REP_MONTH

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from salesmill.session import run_together
 from salesmill.sources.parquet import ParquetTable, locate
 
-# What reading a file raises if it was never written, or only in part.
-_UNWRITTEN = ("FileNotFoundException", "ChecksumException", "EOFException")
+# What reading a file may raise while it is being written, or if that was cut off.
+_CUT_OFF = ("FileNotFoundException", "ChecksumException", "EOFException")
+_READ_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,11 @@ class Marker:
     path: str
 
     def read(self) -> dict:
-        return max(self._read_file(0), self._read_file(1), key=lambda values: values["version"])
+        """The latest complete values. Both files look cut off only if two writes overtake the reading."""
+        for _ in range(_READ_ATTEMPTS):
+            if complete := list(filter(None, map(self._read_file, (0, 1)))):
+                return max(complete, key=lambda values: values["version"])
+        raise OSError(f"Both files of {self.path} are damaged.")
 
     def update(self, **changes: object) -> None:
         self.write(self.read() | changes)
@@ -37,18 +42,19 @@ class Marker:
         with closing(system.create(file, True)) as stream:
             stream.write(json.dumps(values).encode())
 
-    def _read_file(self, number: int) -> dict:
+    def _read_file(self, number: int) -> dict | None:
         system, file = locate(self.spark, f"{self.path}/{number}.json")
+        if not system.exists(file):
+            return {"version": 0}
         try:
-            if system.exists(file):
-                with closing(system.open(file)) as stream:
-                    return json.loads(stream.readAllBytes())
+            with closing(system.open(file)) as stream:
+                return json.loads(stream.readAllBytes())
         except json.JSONDecodeError:
-            pass
+            return None
         except Py4JJavaError as error:
-            if error.java_exception.getClass().getSimpleName() not in _UNWRITTEN:
-                raise
-        return {"version": 0}
+            if error.java_exception.getClass().getSimpleName() in _CUT_OFF:
+                return None
+            raise
 
 
 @dataclass(frozen=True)
