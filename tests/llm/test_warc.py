@@ -113,6 +113,15 @@ def test_records_can_be_copied_from_one_archive_to_another(spark, tmp_path):
     assert tuples(copied) == [(1, "u", "revisit", 2, b"a"), (2, "v", "response", None, b"a")]
 
 
+def test_a_failed_write_reveals_no_record(spark, tmp_path):
+    records = spark.range(40, numPartitions=4).selectExpr(
+        "'resource' AS record_type", "nullif(string(id), '39') AS record_id", "'2024-03-01T00:00:00Z' AS date"
+    )
+    with pytest.raises(Exception, match="Every record needs"):
+        write_warc(records, str(tmp_path))
+    assert read_warc(spark, str(tmp_path)).isEmpty()
+
+
 def test_files_are_packed_into_partitions(tmp_path):
     for number, size in enumerate([500, 60, 40, 30, 20]):
         (tmp_path / f"{number}.warc").write_bytes(bytes(size))
