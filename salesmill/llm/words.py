@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,8 @@ class Words:
 
     def hashes(self, windows: Windows, size: int, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of the words of each window. Different seeds give independent hashes."""
-        of_symbol = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary.to_pylist()], np.uint64)
+        spelled = self.vocabulary.to_numpy(zero_copy_only=False)
+        of_symbol = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled, repeat(seed)), np.uint64, len(spelled))
         # Zeros after each text fill up its short window.
         padded = np.insert(of_symbol[self.symbols], np.repeat(self.bounds[1:], size), 0)
         rolled = np.zeros(max(len(padded) - size, 0), np.uint64)
