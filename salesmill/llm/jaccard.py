@@ -140,16 +140,14 @@ class JaccardJoin:
         spokes = self._pairs(slim, hubs.select("shingle", "hub.*"), F.col("node") != F.col("other_node"))
         tied = connected_components(self._verified(spokes).select("node", "other_node"))
 
+        def classed(postings: DataFrame) -> DataFrame:
+            return postings.join(tied, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
         # A link that is still missing has an end outside the largest class under its shingle.
-        classed = self._postings.join(tied, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        class_sizes = classed.groupBy("shingle", "root").count()
-        contested = class_sizes.groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
-        contested = materialize(contested.where(F.col("n") > 1).drop("n"))
-        unsettled = materialize(
-            lookup_join(self._postings, contested, ["shingle"], "node")
-            .join(tied, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-        )
+        class_sizes = classed(self._postings).groupBy("shingle", "root").count()
+        shingles = class_sizes.groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("n"))
+        contested = materialize(shingles.where(F.col("n") > 1).drop("n"))
+        unsettled = materialize(classed(salted_join(self._postings, contested, ["shingle"], "node")))
         inside, outside = unsettled.where("root = main"), unsettled.where("root != main")
         apart = F.col("root") != F.col("other_root")
         rest = self._pairs_with_smaller(unsettled, outside, apart)
