@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmill.session import changed_settings
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -34,7 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """``materialize`` as a Parquet table, for results that are read several times, a few columns at a time."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    # Otherwise the write's shuffle files stay on the executors until the next garbage collection.
+    with changed_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
