@@ -1,7 +1,7 @@
 """Learning a corpus-wide fact about every n-gram, at a few shuffled bytes per n-gram and without a broadcast.
 
 Documents are dealt into *blocks*, and the range of 64-bit hashes is cut into *shards*. Both grow
-in number with the corpus and keep their size. A block sends each shard one row, in which its
+in number with the corpus, so each fits in a task. A block sends each shard one row, in which its
 distinct hashes of that shard are packed. The shard sees all that was sent about its hashes, and
 replies with one byte for each entry. A block asks about a hash once, so a frequent n-gram costs
 one entry per block.
@@ -22,17 +22,28 @@ from pyspark.sql.types import StructType
 
 from salesmill.llm.words import offsets_of, run_starts
 
-# A task needs some 40 times this much memory. Beyond a terabyte of text, larger blocks keep the rows well filled.
-BLOCK_BYTES = 3 * 2**20
 _BLOCKS_PER_SHARD = 4
+_TERABYTE = 2**40
+
+
+def fitting_block_bytes(text_bytes: int) -> int:
+    """3 MB up to a terabyte of text, and 30 MB at a hundred. A task needs some 40 times as much memory.
+
+    There is a row for each block and shard, so blocks of a fixed size would end with one hash in
+    each row. Growing with the square root of the corpus keeps it at about six or more.
+    """
+    return 3 * math.isqrt(max(text_bytes, _TERABYTE))
 
 
 class Blocks:
-    """``rows`` with ``text_bytes`` of text in all, dealt evenly by the hash of ``spread_by``."""
+    """``rows`` with ``text_bytes`` of text in all, dealt evenly by the hash of ``spread_by``.
+
+    ``block_bytes`` affects no result, and is ``fitting_block_bytes`` unless it is given.
+    """
 
-    def __init__(self, rows: DataFrame, spread_by: Column, text_bytes: int, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, rows: DataFrame, spread_by: Column, text_bytes: int, block_bytes: int | None = None):
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        filled = math.ceil(text_bytes / block_bytes)
+        filled = math.ceil(text_bytes / (block_bytes or fitting_block_bytes(text_bytes)))
         self._n_shards = max(math.ceil(filled / _BLOCKS_PER_SHARD), 2 * cores)
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64(spread_by), F.lit(max(filled, 2 * cores))))
 

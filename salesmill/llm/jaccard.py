@@ -15,7 +15,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmill.llm.blocks import BLOCK_BYTES
 from salesmill.llm.documents import row_key, rows_with_keys, whole_text
 from salesmill.llm.shingles import SIGNATURE_WORDS, ordered_sets
 from salesmill.operators.graph import connected_components
@@ -38,7 +37,7 @@ class JaccardJoin:
         width: int = 5,
         threshold: float = 0.8,
         fragments: int = 8,
-        block_bytes: int = BLOCK_BYTES,
+        block_bytes: int | None = None,
     ):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")

@@ -18,7 +18,9 @@ _LEVELS_PER_OCTAVE, _HASH_BITS = 3, 56
 _SCHEMA = "digest binary, size long, shared array<long>, prefix int, typicality double, signature array<long>"
 
 
-def ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+def ordered_sets(
+    texts: DataFrame, text_bytes: int, width: int, threshold: Fraction, block_bytes: int | None
+) -> DataFrame:
     """One row for each ``digest`` of ``texts``, with the ``size`` of its set of ``width``-word shingles.
 
     Two sets that reach the Jaccard ``threshold`` share one of their first few shingles. A set that

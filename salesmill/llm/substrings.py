@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmill.llm.blocks import BLOCK_BYTES, Blocks
+from salesmill.llm.blocks import Blocks
 from salesmill.llm.documents import packed, unpacked
 from salesmill.llm.expressions import span_length
 from salesmill.llm.words import SPACED_WORD_BYTES, SPANS_TYPE, Words, run_starts, texts_of
@@ -29,7 +29,7 @@ _REPEATED = 2
 _LAST_RANK = 2**63 - 1
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int | None = None) -> DataFrame:
     """Cut every word that lies in ``window`` consecutive words which a document with a smaller id has too.
 
     Words lie between ASCII white space and are compared unchanged. Windows are judged on the input,

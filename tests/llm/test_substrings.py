@@ -1,5 +1,6 @@
 import numpy as np
 
+from salesmill.llm.blocks import fitting_block_bytes
 from salesmill.llm.substrings import estimate_counts, remove_repeated_passages
 from tests.comparison import physical_plan, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, spaced_words, windows, words
@@ -56,6 +57,15 @@ def test_the_sketch_misses_no_repeat_and_passes_few_others():
     assert (estimates[1000 : len(cells)] == 2).mean() < 0.01
 
 
+def test_the_rows_between_blocks_and_shards_grow_no_faster_than_a_large_corpus():
+    def rows_per_byte(text_bytes: int) -> float:
+        return (text_bytes / fitting_block_bytes(text_bytes)) ** 2 / text_bytes
+
+    assert fitting_block_bytes(0) == fitting_block_bytes(2**40) == 3 * 2**20
+    assert fitting_block_bytes(100 * 2**40) == 30 * 2**20
+    assert rows_per_byte(100 * 2**40) <= 1.01 * rows_per_byte(2**40)
+
+
 def test_the_texts_are_shuffled_once(spark, typical_data):
     result = remove_repeated_passages(spark.read.parquet(f"{typical_data}/documents.parquet")).select("n_removed")
     assert tuples(result)
