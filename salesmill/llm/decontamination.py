@@ -1,13 +1,13 @@
 """Finding and cutting the passages of training documents that a benchmark has too.
 
 Every partition is cut into shards of a few megabytes. Each shard gets an FM-index, in which all
-test phrases are searched. The corpus is not shuffled, so copies and popular passages cause no skew.
+test phrases are searched. The search needs no shuffle, so copies and popular passages cause no skew.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from salesmill.llm.documents import packed, unpacked, whole_text
 from salesmill.llm.expressions import span_length
 from salesmill.llm.fm_index import FMIndex
 from salesmill.llm.words import BARE_WORD_BYTES, SPANS_TYPE, Windows, Words, in_pieces, offsets_of, texts_of
-from salesmill.sources.scratch import materialize
+from salesmill.operators.skew import lookup_join
+from salesmill.sources.scratch import materialize, store
 
 SHARD_BYTES = 2 * 2**20
 BENCHMARK_BLOCK_BYTES = 8 * 2**20
 
 _END_OF_TEXT, _FIRST_WORD = 1, 2
+_HITS = ("spans", "item_ids")
 
 
 def decontaminate(
@@ -44,7 +46,7 @@ def decontaminate(
     and the sorted ``item_ids`` that were found, as strings.
 
     The benchmark is measured and broadcast in blocks of about ``benchmark_block_bytes``. Each
-    further block takes another pass over the documents.
+    further block takes another scan of the documents, of which only the hits are stored.
 
     A null text has no words and stays null. Items that share an id are listed once, and an item
     with a null id is cut but not listed. Repeated rows get the same result, whatever their ids.
@@ -52,14 +54,16 @@ def decontaminate(
     unless a result has their name.
     """
     results = StructType.fromDDL(f"n_words long, spans {SPANS_TYPE}, item_ids array<string>, rest binary")
-    nothing_found = (F.array().cast(results[name].dataType).alias(name) for name in ("spans", "item_ids"))
+    nothing_found = (F.array().cast(results[name].dataType).alias(name) for name in _HITS)
     rows = docs.select(packed(), *nothing_found)
     schema = StructType([rows.schema["doc"], *results])
-    for number, items in enumerate(_benchmark_blocks(benchmark, benchmark_block_bytes)):
-        so_far = materialize(rows.select("doc", "spans", "item_ids")) if number else rows
-        rows = so_far.mapInArrow(partial(_search_shards, items, window, shard_bytes), schema)
+
+    def search(texts: DataFrame, items: Broadcast) -> DataFrame:
+        return texts.mapInArrow(partial(_search_shards, items, window, shard_bytes), schema)
+
+    *earlier, last = _benchmark_blocks(benchmark, benchmark_block_bytes)
     return unpacked(
-        rows,
+        search(_with_hits(rows, earlier, search) if earlier else rows, _broadcast(last)),
         text=F.coalesce(F.col("rest").cast("string"), "doc.text"),
         n_words=F.col("n_words"),
         n_hit=span_length(F.col("spans")),
@@ -68,13 +72,30 @@ def decontaminate(
     )
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
     n_blocks = math.ceil(size / block_bytes)
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
+def _broadcast(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(block.toArrow())
+
+
+def _with_hits(
+    rows: DataFrame, blocks: list[DataFrame], search: Callable[[DataFrame, Broadcast], DataFrame]
+) -> DataFrame:
+    """``rows`` with the spans and item ids that ``blocks`` hit. Copies of a text share one entry on the way."""
+    digest, hits = F.unhex(F.sha2(whole_text("doc.text"), 256)).alias("digest"), []
+    for items in map(_broadcast, blocks):
+        hits.append(store(search(rows, items).where(F.size("spans") > 0).select(digest, *_HITS)))
+        items.destroy()
+    merged = (F.array_distinct(F.flatten(F.collect_set(F.sort_array(name)))).alias(name) for name in _HITS)
+    per_text = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(*merged))
+    joined = lookup_join(rows.select("doc", digest), per_text, ["digest"], "doc.doc_id", "left")
+    return joined.select("doc", *(F.coalesce(name, F.array()).alias(name) for name in _HITS))
 
 
 def _search_shards(

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,6 +8,8 @@ from hypothesis import strategies as st
 
 from salesmill.llm.decontamination import decontaminate
 from salesmill.llm.fm_index import FMIndex, WaveletTree, suffix_array
+from salesmill.sources.scratch import scratch_root
+from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, bare_words, by_id, documents, windows, words
 
 SYMBOLS = st.lists(st.sampled_from([1, 2, 3, 70_000]), min_size=1, max_size=200)
@@ -72,6 +77,19 @@ def test_odd_documents_and_items_agree_with_brute_force(spark, rng, block_bytes)
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+def test_a_large_benchmark_makes_no_copy_of_the_corpus(spark, rng, no_broadcasts):
+    items = [(number, " ".join(words(rng, 12))) for number in range(12)]
+    leak = " ".join(text for _, text in items)
+    texts = [*(rng.randbytes(5000).hex(" ", 4) for _ in range(200)), *[leak] * 100]
+    shared = Path(urlparse(scratch_root(spark)).path)
+    before = set(shared.iterdir())
+    result = decontaminate(documents(spark, texts), benchmark(spark, items), benchmark_block_bytes=len(leak) // 2)
+    expected = [(doc_id, 144, sorted(str(number) for number, _ in items)) for doc_id in range(200, 300)]
+    assert tuples(result.where("n_hit > 0"), "doc_id", "n_hit", "item_ids") == expected
+    written = sum(file.stat().st_size for folder in set(shared.iterdir()) - before for file in folder.iterdir())
+    assert written < sum(map(len, texts)) / 20
+
+
 def test_overlapping_and_touching_hits_are_cut_as_one_span(spark):
     docs = documents(spark, ["Kéep: A, b; C d e f. Keep!", None])
     result = by_id(decontaminate(docs, benchmark(spark, [(1, "a b c d"), (2, "e f")]), window=3))
