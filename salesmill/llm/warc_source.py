@@ -9,10 +9,13 @@ schema without ``http_head`` and ``payload`` reads no block at all.
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -55,6 +58,11 @@ _COMPARISONS = {
     ds.StringContains: operator.contains,
     ds.In: lambda value, listed: value in listed or (None if None in listed else False),
 }
+# Some servers end their header lines with a bare line feed.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n|\Z")
+# PyArrow's names for the file systems that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_FILE_OPERATIONS_AT_ONCE = 32
 _FILE_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _BUFFER_BYTES = 2**18
@@ -87,6 +95,14 @@ def write_warc(records: DataFrame, path: str, **options: object) -> None:
     records.write.format("warc").mode("append").options(**options).save(path)
 
 
+def arrow_location(path: str) -> str:
+    """A path as Spark writes it, with Hadoop's scheme and without percent-encoding, in the form that PyArrow opens."""
+    if ":/" not in path:
+        return os.path.abspath(path)
+    scheme, _, rest = path.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@?=&')}"
+
+
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(WarcDataSource)
@@ -167,8 +183,8 @@ class WarcReader(ds.DataSourceReader):
     def _row(self, path: str, record: Record) -> dict:
         head, payload = None, record.block
         if payload is not None and record.headers.get("content-type", "").lower().startswith("application/http"):
-            fields, blank_line, payload = payload.partition(b"\r\n\r\n")
-            head = fields + blank_line
+            head_bytes = _END_OF_HTTP_HEAD.search(payload).end()
+            head, payload = payload[:head_bytes], payload[head_bytes:]
         named = {column: self._value(column, record.headers) for column in self._headers}
         return dict(named, headers=record.headers, http_head=head, payload=payload, path=path, offset=record.offset)
 
@@ -237,9 +253,9 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 def _for_each_file(messages: list[Files | None], action: Callable[[str], None]) -> None:
-    for written in filter(None, messages):
-        for name in written.paths:
-            action(name)
+    """On an object store each action waits for a round trip, so several run at once."""
+    with ThreadPoolExecutor(_FILE_OPERATIONS_AT_ONCE) as pool:
+        list(pool.map(action, (name for written in filter(None, messages) for name in written.paths)))
 
 
 def _header_name(column: str) -> str:
@@ -247,7 +263,7 @@ def _header_name(column: str) -> str:
 
 
 def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
+    return fs.FileSystem.from_uri(arrow_location(location))
 
 
 def _list_archives(location: str) -> list[fs.FileInfo]:

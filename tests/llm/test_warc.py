@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from salesmill.llm import queries
 from salesmill.llm.warc_records import encode_record, read_records
-from salesmill.llm.warc_source import WarcReader, read_warc, write_warc
+from salesmill.llm.warc_source import WarcReader, arrow_location, read_warc, write_warc
 from salesmill.llm.web_archive import archive_pages, restore_pages
 from tests.comparison import physical_plan, tuples
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS
@@ -108,9 +108,28 @@ def test_header_predicates_are_pushed_down_and_mean_what_they_do_in_sql(spark, t
 
 def test_records_can_be_copied_from_one_archive_to_another(spark, tmp_path):
     archive_pages(spark.createDataFrame([(1, "u", "a"), (2, "v", "a")], PAGES), f"{tmp_path}/first")
-    write_warc(read_warc(spark, f"{tmp_path}/first"), f"{tmp_path}/second")
-    copied = restore_pages(spark, f"{tmp_path}/second")
+    second = tmp_path / "crawl #2 é 100%25"
+    write_warc(read_warc(spark, f"{tmp_path}/first"), f"file:{second}")
+    copied = restore_pages(spark, f"file://{second}")
     assert tuples(copied) == [(1, "u", "revisit", 2, b"a"), (2, "v", "response", None, b"a")]
+    assert any(second.glob("*.warc.gz"))
+
+
+def test_paths_on_object_stores_are_taken_as_spark_writes_them():
+    assert arrow_location("s3a://made-up/crawl=2024/new pages") == "s3://made-up/crawl=2024/new%20pages"
+    assert arrow_location("hdfs://host.example:8020/crawl") == "hdfs://host.example:8020/crawl"
+
+
+def test_a_payload_starts_after_the_first_blank_line_however_lines_end(spark, tmp_path):
+    responses = [
+        (b"HTTP/1.0 200 OK\nServer: x\n\n", b"one\r\n\r\ntwo"),
+        (b"HTTP/1.0 200 OK\r\nServer: x\n\r\n", b"page"),
+        (b"HTTP/1.1 200 OK\r\n\r\n", b"\n\npage"),
+        (b"HTTP/1.1 304 Not Modified\r\n", b""),
+    ]
+    headers = {"WARC-Type": "response", "Content-Type": "application/http"}
+    (tmp_path / "crawl.warc").write_bytes(b"".join(encode_record(headers, b"".join(r), None) for r in responses))
+    assert tuples(read_warc(spark, str(tmp_path), "http_head binary, payload binary")) == responses
 
 
 def test_a_failed_write_reveals_no_record(spark, tmp_path):
