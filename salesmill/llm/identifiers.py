@@ -1,11 +1,11 @@
-"""Email addresses, IP addresses, card numbers and phone numbers in a text, as column expressions.
+"""Email addresses, IP addresses, card numbers, phone numbers and listed phrases in a text, as column expressions.
 
 The patterns start only where a match can start and never give characters back, so long runs of
 letters or digits take linear time and no stack.
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from salesmill.llm.expressions import let, matches, running
 
+TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+
 
 class Kind(NamedTuple):
     """How to find one kind of identifier, which matches to keep, and what makes two of them the same."""
@@ -56,18 +58,18 @@ KINDS = (
 _TRACE = r"@|[0-9](?:[ ().-]*+[0-9]){3}"
 
 
-def may_have_identifiers(text: Column) -> Column:
+def may_have_identifiers(text: Column, phrases: Sequence[str] = ()) -> Column:
     """A quick test that every text with ``mentions`` passes."""
-    return text.rlike(_TRACE)
+    return text.rlike("|".join([_TRACE, *(kind.pattern for kind in _listed(phrases))]))
 
 
-def mentions(text: Column) -> Column:
-    """The valid ones among each kind's leftmost non-overlapping matches, kind after kind.
+def mentions(text: Column, phrases: Sequence[str] = ()) -> Column:
+    """The valid ones among each kind's leftmost non-overlapping matches, kind after kind, with ``phrases`` last.
 
     Each has ``start`` and exclusive ``end`` in code points, the ``rank`` and name of its ``kind``,
     the ``entity`` that it names, and the text ``before`` and ``after`` it, up to the next match of that kind.
     """
-    return F.concat(*(_mentions_of(text, kind, rank) for rank, kind in enumerate(KINDS)))
+    return F.concat(*(_mentions_of(text, kind, rank) for rank, kind in enumerate([*KINDS, *_listed(phrases)])))
 
 
 def located(text: Column, pattern: str, describe: Callable[[Column, Column, Column, Column], Column]) -> Column:
@@ -80,6 +82,24 @@ def located(text: Column, pattern: str, describe: Callable[[Column, Column, Colu
     return let(matches(text, pattern), lambda found: let(F.split(text, pattern), lambda gaps: described(found, gaps)))
 
 
+def _listed(phrases: Sequence[str]) -> list[Kind]:
+    """The kind ``protected``, if any phrase has a word: whole terms in any case and spacing, the longest first."""
+
+    def literal(word: str) -> str:
+        return "".join(rf"\x{{{ord(character):X}}}" for character in word)
+
+    wordings = sorted({" ".join(phrase.split()) for phrase in phrases} - {""}, key=lambda text: (-len(text), text))
+    if not wordings:
+        return []
+    choices = "|".join(r"\s++".join(map(literal, wording.split())) for wording in wordings)
+    pattern = f"(?<!{TERM_CHARACTER})(?iU:{choices})(?!{TERM_CHARACTER})"
+    return [Kind("protected", pattern, lambda _: F.lit(True), lambda found: F.lower(_single_spaced(found)))]
+
+
+def _single_spaced(value: Column) -> Column:
+    return F.regexp_replace(value, r"(?U)\s+", " ")
+
+
 def _mentions_of(text: Column, kind: Kind, rank: int) -> Column:
     def mention(value: Column, end: Column, before: Column, after: Column) -> Column:
         fields = {

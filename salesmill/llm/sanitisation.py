@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from salesmill.llm.documents import packed, row_key, unpacked, whole_text
 from salesmill.llm.expressions import let, matches, running, sorted_contains
-from salesmill.llm.identifiers import KINDS, located, may_have_identifiers, mentions
+from salesmill.llm.identifiers import KINDS, TERM_CHARACTER, located, may_have_identifiers, mentions
 from salesmill.operators.skew import salted_join
 from salesmill.sources.scratch import materialize
 
 REMOVED = "[REMOVED]"
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_TERM = f"{TERM_CHARACTER}+"
+# Where spans start together, a term comes after all identifiers and the protected phrases.
+_TERM_RANK = len(KINDS) + 1
 _SPANS_TYPE = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -35,15 +37,17 @@ class DisclosurePolicy:
     min_texts: int = 1
     # A term is generalised to this many first characters and an asterisk.
     stem_length: int = 3
+    # Entities to protect besides the identifiers, such as names or diagnoses. A match has the kind ``protected``.
+    protected_phrases: tuple[str, ...] = ()
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """``docs`` with a sanitised ``text``, and the ``spans`` of the original that were replaced.
 
-    Email addresses, IP addresses, card and phone numbers become their kind, as in ``[EMAIL]``. A term
-    near one of them that discloses too much about it is replaced throughout that document: by its
-    stem if that is harmless, or else by ``[REMOVED]``. Terms are runs of letters and digits, in any
-    case. Documents without identifiers stay as they are, as does a null text.
+    Email addresses, IP addresses, card and phone numbers and the policy's ``protected_phrases`` become
+    their kind, as in ``[EMAIL]``. A term near one of them that discloses too much about it is replaced
+    throughout that document: by its stem if that is harmless, or else by ``[REMOVED]``. Terms are runs
+    of letters and digits, in any case. Documents without any of these stay as they are, as does a null text.
 
     A span has ``start`` and exclusive ``end`` in code points, a ``kind``, which is ``term`` for terms,
     and its ``replacement``. Spans are ordered by start and then kind. Identifiers of different kinds
@@ -55,7 +59,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """
     rows = docs.select(row_key(), packed())
     text = whole_text("doc.text")
-    is_suspect = may_have_identifiers(text)
+    is_suspect = may_have_identifiers(text, policy.protected_phrases)
     suspects = rows.where(is_suspect)
     contexts = materialize(_contexts(suspects.select("key", text.alias("text")), policy))
     revealing = _revealing(contexts, rows.select(text.alias("text")), policy)
@@ -98,7 +102,7 @@ def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         near = F.concat(*(F.slice(side, 1, policy.context_terms) for side in sides))
         return F.struct(F.xxhash64(mention["entity"]).alias("entity"), _with_stems(near, policy).alias("forms"))
 
-    found = texts.select("key", F.posexplode(F.transform(mentions(F.col("text")), context)))
+    found = texts.select("key", F.posexplode(F.transform(mentions(F.col("text"), policy.protected_phrases), context)))
     return found.groupBy("key", "pos", "col.entity", "col.forms").agg(F.count("*").alias("rows")).drop("pos")
 
 
@@ -133,7 +137,7 @@ def _spans(text: Column, hidden: Column, policy: DisclosurePolicy) -> Column:
         term = F.lower(written)
         is_vague = (F.length(term) > policy.stem_length) & ~sorted_contains(hidden, _stem(term, policy))
         replacement = F.when(is_vague, _stem(written, policy)).otherwise(REMOVED)
-        found = span(end - F.length(written), F.lit(len(KINDS)), end, F.lit("term"), replacement)
+        found = span(end - F.length(written), F.lit(_TERM_RANK), end, F.lit("term"), replacement)
         return F.when(sorted_contains(hidden, term), found)
 
     def outermost(spans: Column, reach: Column) -> Column:
@@ -141,7 +145,8 @@ def _spans(text: Column, hidden: Column, policy: DisclosurePolicy) -> Column:
         return F.transform(listed, lambda s: s.dropFields("rank"))
 
     terms = F.when(hidden.isNotNull(), F.filter(located(text, _TERM, of_term), lambda found: found.isNotNull()))
-    ordered = F.sort_array(F.concat(F.transform(mentions(text), of_mention), F.coalesce(terms, F.array())))
+    named = F.transform(mentions(text, policy.protected_phrases), of_mention)
+    ordered = F.sort_array(F.concat(named, F.coalesce(terms, F.array())))
     return let(ordered, lambda spans: let(_reach(spans), lambda reach: outermost(spans, reach)))
 
 

@@ -75,6 +75,21 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_broadcasts):
     assert [result[number]["text"] for number in range(4, 205)] == ["Xaver alone", *everyday]
 
 
+def test_listed_phrases_are_protected_together_with_the_terms_that_reveal_them(spark):
+    everyday = [f"they have a fever and take tea and rest {number}" for number in range(200)]
+    cases = ["They have Marsh\n Fever and take zorbitol", "marsh fever: zorbitol and rest"]
+    cases += ["Have É+ (B), x@example.org"]
+    untouched = ["marsh feverish, saltmarsh fever", None, *everyday]
+    policy = DisclosurePolicy(protected_phrases=("marsh fever", "é+", "é+ (b)", " "))
+    result = by_id(sanitise(documents(spark, [*cases, *untouched]), policy))
+    assert [result[number]["text"] for number in range(len(result))] == [
+        "They have [PROTECTED] and take [REMOVED]",
+        "[PROTECTED]: [REMOVED] and rest",
+        "Have [PROTECTED], [EMAIL]",
+        *untouched,
+    ]
+
+
 def test_very_long_texts_take_neither_quadratic_time_nor_stack(spark):
     contacts = "".join(f"né{number} u{number}@example.org, " for number in range(20_000))
     texts = ["7" * 500_000 + " @", "1 " * 300_000, "a@" + "b." * 200_000 + "c", contacts, contacts + "!"]
