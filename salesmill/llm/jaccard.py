@@ -85,9 +85,8 @@ class JaccardJoin:
 
         Unlike ``classes``, this is quadratic in the size of a family of near copies, as its result is.
         """
-        pairs = self._pairs_with_smaller(self._postings, self._postings, F.lit(True))
         ids = self._nodes.select("node", "first_id")
-        named = self._verified(pairs).join(ids, "node").join(_as_other(ids), "other_node")
+        named = self._links.join(ids, "node").join(_as_other(ids), "other_node")
         one, other = F.col("first_id"), F.col("other_first_id")
         ends = F.array_sort(F.array(one, other))
         return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
@@ -98,6 +97,23 @@ class JaccardJoin:
             "key.doc_id", "first_id"
         )
 
+    def link_counts(self) -> DataFrame:
+        """For every row: ``doc_id``, and ``n_links``, the number of other rows that it links with, copies included.
+
+        Copies are counted without being paired. Otherwise this costs what ``links`` does.
+        """
+        texts = self._nodes.join(self._texts.select("digest", "copies"), "digest")
+        both_ways = self._links.select("node", "other_node").union(self._links.select("other_node", "node"))
+        weighted = salted_join(both_ways, _as_other(texts.select("node", "copies")), ["other_node"], "node")
+        partners = weighted.groupBy("node").agg(F.sum("other_copies").alias("partners"))
+        n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0)
+        per_text = texts.join(partners, "node", "left").select("digest", n_links.alias("n_links"))
+        return salted_join(self._rows, per_text, ["digest"], "key").select("key.doc_id", "n_links")
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        return materialize(self._verified(self._pairs_with_smaller(self._postings, self._postings, F.lit(True))))
+
     @cached_property
     def _nodes(self) -> DataFrame:
         return store(self._sets.join(self._texts, "digest").select("digest", "node", "size", "first_id"))

@@ -1,4 +1,5 @@
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
@@ -54,6 +55,8 @@ def test_links_and_classes_agree_with_brute_force(spark, rng, no_broadcasts):
     assert tuples(join.membership()) == list(enumerate(first))
     between_firsts = [(a, b) for a, b in similar if (first[a], first[b]) == (a, b)]
     assert tuples(join.links()) == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between_firsts]
+    n_links = Counter(chain.from_iterable(similar))
+    assert tuples(join.link_counts()) == [(number, n_links[number]) for number in range(len(texts))]
 
 
 def test_a_large_family_is_not_compared_pair_by_pair(spark, rng, monkeypatch):
