@@ -82,6 +82,15 @@ def set_aside_sales(warehouse: Warehouse) -> ParquetTable:
     return warehouse.table("live/set_aside_sales", SALES.schema.add("reason", TEXT).add("batch_id", ID), "batch_id")
 
 
+def restated_days(warehouse: Warehouse) -> DataFrame:
+    """Corrections to ``closed_days``: the KPIs of each day with sales set aside, counting these ``late_orders`` too."""
+    late = views.kpi_sums(as_facts(set_aside_sales(warehouse).read()), ["sale_day"])
+    as_closed = closed_days(warehouse).read().select(late.columns).withColumn("late_orders", F.lit(0))
+    both = late.withColumn("late_orders", F.col("orders_today")).unionByName(as_closed)
+    sums = subtotals(both, ["sale_day"], **{name: name for name in both.columns[1:]})
+    return views.finish_kpis(sums.where(F.col("late_orders") > 0), ["sale_day", "late_orders"])
+
+
 def _state(warehouse: Warehouse) -> Published:
     return Published(warehouse.spark, f"{warehouse.checkpoint(_JOB)}/open_days")
 

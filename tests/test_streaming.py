@@ -184,6 +184,8 @@ def test_every_sale_is_in_a_closed_day_an_open_day_or_set_aside(spark, tmp_path,
     assert orders(closing.closed_days(warehouse).read()) == {"1924-03-10": 1, "2024-03-10": 2, "2024-03-12": 2}
     assert orders(closing.open_days(warehouse)) == dict.fromkeys([*mistyped, "2024-03-13", "2024-03-15"], 1)
     assert tuples(closing.set_aside_sales(warehouse).read(), "batch_id", "reason") == [(2, "day closed")]
+    (restated,) = closing.restated_days(warehouse).collect()
+    assert (restated.late_orders, restated.orders_today, restated.revenue_today) == (1, 3, 30)
 
 
 def test_late_sales_cost_the_summary_their_own_rows_until_they_are_folded_in(spark, star, stocked, monkeypatch):
