@@ -206,6 +206,21 @@ def test_target_forecast_beats_the_hit_rate_using_half_the_month(spark, larger_d
     assert_same_rows(blind.drop("reached"), forecast.drop("reached"))
 
 
+def test_target_forecast_tells_apart_any_two_levels_of_progress(spark):
+    # Each rep's month and the percent of the target sold in its first days. February teaches, March is scored.
+    progress = [(2, 10), (2, 60), (2, 90), (2, 110), (3, -50), (3, 0), (3, 150), (3, 160)]
+    sales = [
+        sale(rep, rep_id=rep, sale_date=f"2024-0{month}-02 10:00:00", quantity=percent)
+        for rep, (month, percent) in enumerate(progress)
+    ]
+    sales.append(sale(99, rep_id=1, sale_date="2024-02-20 10:00:00", quantity=40))
+    targets = [(rep, rep, f"2024-0{month}-01", "1000.00", 1) for rep, (month, _) in enumerate(progress)]
+    star = small_star(spark, sale_facts=sales, rep_targets=targets)
+    forecast = target_hits.target_hit_forecast(star, date(2024, 3, 1), date(2024, 3, 19))
+    lowest, low, high, highest = (chance for _, chance in tuples(forecast, "rep_id", "hit_probability"))
+    assert lowest < low < high < highest
+
+
 def test_target_forecast_rises_with_progress_on_awkward_data(spark, awkward_data):
     sales = all_sales(awkward_data)
     by_15th = sales[sales.sale_date.dt.day <= 15].groupby(["rep_id", "month"]).revenue.sum()
