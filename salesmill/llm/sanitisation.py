@@ -45,7 +45,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """``docs`` with a sanitised ``text``, and the ``spans`` of the original that were replaced.
 
     Email addresses, IP addresses, card and phone numbers and the policy's ``protected_phrases`` become
-    their kind, as in ``[EMAIL]``. A term near one of them that discloses too much about it is replaced
+    their kind, as in ``[EMAIL]``. A term that discloses too much about one of them is replaced
     throughout that document: by its stem if that is harmless, or else by ``[REMOVED]``. Terms are runs
     of letters and digits, in any case. Documents without any of these stay as they are, as does a null text.
 
@@ -63,8 +63,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     suspects = rows.where(is_suspect)
     contexts = materialize(_contexts(suspects.select("key", text.alias("text")), policy))
     revealing = _revealing(contexts, rows.select(text.alias("text")), policy)
-    near = contexts.select("key", "entity", F.explode("forms").alias("form"))
-    disclosed = salted_join(near, revealing, ["entity", "form"], "key")
+    forms = suspects.select("key", F.explode(_with_stems(_terms(text), policy)).alias("form"))
+    disclosed = salted_join(forms, revealing, ["form"], "key").join(contexts, ["key", "entity"], "left_semi")
     hidden = disclosed.groupBy("key").agg(F.sort_array(F.collect_set("form")).alias("hidden"))
     # A generator keeps Spark from computing the spans anew for each use.
     spans = F.explode(F.array(_spans(text, F.col("hidden"), policy))).alias("spans")

@@ -75,6 +75,15 @@ def test_revealing_terms_are_generalised_or_removed(spark, no_broadcasts):
     assert [result[number]["text"] for number in range(4, 205)] == ["Xaver alone", *everyday]
 
 
+def test_a_revealing_term_is_hidden_however_far_it_stands_from_the_mention(spark, no_broadcasts):
+    far = " to" * 25
+    beside = [f"Xaver x@example.org{'!' * number}" for number in range(10)]
+    texts = [f"Xaver{far} x@example.org", f"Xaver{far} y@example.org", *beside, *["write to us"] * 200]
+    result = by_id(sanitise(documents(spark, texts)))
+    assert result[0]["text"] == f"[REMOVED]{far} [EMAIL]"
+    assert result[1]["text"] == f"Xaver{far} [EMAIL]"
+
+
 def test_listed_phrases_are_protected_together_with_the_terms_that_reveal_them(spark):
     everyday = [f"they have a fever and take tea and rest {number}" for number in range(200)]
     cases = ["They have Marsh\n Fever and take zorbitol", "marsh fever: zorbitol and rest"]
