@@ -67,17 +67,17 @@ def mentions(text: Column, phrases: Sequence[str] = ()) -> Column:
     """The valid ones among each kind's leftmost non-overlapping matches, kind after kind, with ``phrases`` last.
 
     Each has ``start`` and exclusive ``end`` in code points, the ``rank`` and name of its ``kind``,
-    the ``entity`` that it names, and the text ``before`` and ``after`` it, up to the next match of that kind.
+    and the ``entity`` that it names.
     """
     return F.concat(*(_mentions_of(text, kind, rank) for rank, kind in enumerate([*KINDS, *_listed(phrases)])))
 
 
-def located(text: Column, pattern: str, describe: Callable[[Column, Column, Column, Column], Column]) -> Column:
-    """``describe(match, end, before, after)`` for every match of ``pattern``, with the text between the matches."""
+def located(text: Column, pattern: str, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe(match, end)`` for every match of ``pattern``."""
 
     def described(found: Column, gaps: Column) -> Column:
         strides = F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.transform(running(strides, operator.add), lambda end, i: describe(found[i], end, gaps[i], gaps[i + 1]))
+        return F.transform(running(strides, operator.add), lambda end, i: describe(found[i], end))
 
     return let(matches(text, pattern), lambda found: let(F.split(text, pattern), lambda gaps: described(found, gaps)))
 
@@ -101,15 +101,13 @@ def _single_spaced(value: Column) -> Column:
 
 
 def _mentions_of(text: Column, kind: Kind, rank: int) -> Column:
-    def mention(value: Column, end: Column, before: Column, after: Column) -> Column:
+    def mention(value: Column, end: Column) -> Column:
         fields = {
             "start": end - F.length(value),
             "rank": F.lit(rank),
             "end": end,
             "kind": F.lit(kind.name),
             "entity": F.concat(F.lit(f"{kind.name}:"), kind.canonical(value)),
-            "before": before,
-            "after": after,
         }
         return F.when(kind.is_valid(value), F.struct(*(field.alias(name) for name, field in fields.items())))
 

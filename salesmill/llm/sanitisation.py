@@ -2,8 +2,8 @@
 
 This follows the C-sanitised model of Sánchez and Batet (2016). An entity that a share ``p`` of all
 documents mention carries ``-log p`` of information. A term discloses as much of that as its
-pointwise mutual information with the entity, estimated from where the two occur together in the
-corpus. A name that always stands next to one address discloses all of it; a common word, nothing.
+pointwise mutual information with the entity, estimated from the documents that hold both, however far
+apart. A name that only occurs with one address discloses all of it; a common word, nothing.
 """
 
 from dataclasses import dataclass
@@ -31,9 +31,7 @@ class DisclosurePolicy:
 
     # The share of an entity's information that a term may disclose.
     max_disclosure: float = 0.8
-    # Terms on either side of a mention that occur together with it.
-    context_terms: int = 20
-    # Different texts in which a term must occur with an entity. With 1, a rare term beside a single mention goes.
+    # Different texts in which a term must occur with an entity. With 1, a single mention costs a text its rare terms.
     min_texts: int = 1
     # A term is generalised to this many first characters and an asterisk.
     stem_length: int = 3
@@ -61,10 +59,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     text = whole_text("doc.text")
     is_suspect = may_have_identifiers(text, policy.protected_phrases)
     suspects = rows.where(is_suspect)
-    contexts = materialize(_contexts(suspects.select("key", text.alias("text")), policy))
-    revealing = _revealing(contexts, rows.select(text.alias("text")), policy)
-    forms = suspects.select("key", F.explode(_with_stems(_terms(text), policy)).alias("form"))
-    disclosed = salted_join(forms, revealing, ["form"], "key").join(contexts, ["key", "entity"], "left_semi")
+    holders = materialize(_holders(suspects.select("key", text.alias("text")), policy))
+    disclosed = _disclosed(holders, rows.select(text.alias("text")), policy)
     hidden = disclosed.groupBy("key").agg(F.sort_array(F.collect_set("form")).alias("hidden"))
     # A generator keeps Spark from computing the spans anew for each use.
     spans = F.explode(F.array(_spans(text, F.col("hidden"), policy))).alias("spans")
@@ -90,36 +86,56 @@ def _with_stems(terms: Column, policy: DisclosurePolicy) -> Column:
     return let(F.array_distinct(terms), forms)
 
 
-def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The ``forms`` near each mention of an ``entity``, with the number of ``rows`` that repeat its document.
+def _holders(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each document with a mention: its ``entities``, all its ``forms``, and the number of ``rows`` that repeat it.
 
-    The entity is a hash, so that no identifier is stored on the way. A context has a fixed width,
-    so the pairs of entity and form grow in proportion to the mentions.
+    An entity is a hash, so that no identifier is stored whole on the way.
     """
+    named = F.transform(mentions(F.col("text"), policy.protected_phrases), lambda found: F.xxhash64(found["entity"]))
+    found = texts.withColumn("entities", F.explode(F.array(F.array_distinct(named)))).where(F.size("entities") > 0)
+    forms = _with_stems(_terms(F.col("text")), policy).alias("forms")
+    return found.select("key", "entities", forms).groupBy("key", "entities", "forms").agg(F.count("*").alias("rows"))
 
-    def context(mention: Column) -> Column:
-        sides = F.reverse(_terms(mention["before"])), _terms(mention["after"])
-        near = F.concat(*(F.slice(side, 1, policy.context_terms) for side in sides))
-        return F.struct(F.xxhash64(mention["entity"]).alias("entity"), _with_stems(near, policy).alias("forms"))
 
-    found = texts.select("key", F.posexplode(F.transform(mentions(F.col("text"), policy.protected_phrases), context)))
-    return found.groupBy("key", "pos", "col.entity", "col.forms").agg(F.count("*").alias("rows")).drop("pos")
+def _entities(holders: DataFrame) -> DataFrame:
+    """Each ``entity`` of each document, and the number of rows ``with_entity``.
 
+    Entities of exactly the same documents are given away by the same forms, so one stands for all of them.
+    A list of addresses that occur nowhere else is thus paired with its terms once, not once for each address.
+    """
+    held = holders.select("key", "rows", F.explode("entities").alias("entity"))
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(2))).alias("documents")
+    counted = held.groupBy("entity").agg(F.sum("rows").alias("with_entity"), fingerprint)
+    distinct = counted.groupBy("with_entity", "documents").agg(F.min("entity").alias("entity")).drop("documents")
+    return salted_join(held.drop("rows"), distinct, ["entity"], "key")
 
-def _revealing(contexts: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of ``entity`` and ``form`` whose mutual information is too large a part of the entity's own."""
-    holders = contexts.select("entity", "key", "rows").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
-    near = salted_join(contexts, entities, ["entity"], "key").withColumn("form", F.explode("forms")).drop("forms")
-    pair = ["entity", "with_entity", "form"]
-    per_text = near.distinct().groupBy(*pair, "key.content").agg(F.sum("rows").alias("rows"))
-    pairs = per_text.groupBy(*pair).agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
+
+def _forms(holders: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``form`` of each holder, and the number of all ``texts`` ``with_form``."""
     all_forms = texts.select(F.explode(_with_stems(_terms(F.col("text")), policy)).alias("form"))
-    forms = all_forms.groupBy("form").agg(F.count("*").alias("with_form"))
-    counted = salted_join(materialize(pairs.where(F.col("texts") >= policy.min_texts)), forms, ["form"], "entity")
+    counted = all_forms.groupBy("form").agg(F.count("*").alias("with_form"))
+    return salted_join(holders.select("key", "rows", F.explode("forms").alias("form")), counted, ["form"], "key")
+
+
+def _disclosed(holders: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The ``key`` of a document with each ``form`` in it that discloses too much about one of its entities.
+
+    A form cannot occur with an entity more often than the entity occurs at all. Pairs that would
+    stay harmless even then are not counted, which spares the common words and changes no result.
+    """
     information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("together") / F.col("with_form"))
-    return materialize(counted.where(mutual_information > policy.max_disclosure * information).select("entity", "form"))
+
+    def reveals(together: str) -> Column:
+        mutual_information = information + F.log(F.col(together) / F.col("with_form"))
+        return mutual_information > policy.max_disclosure * information
+
+    paired = _forms(holders, texts, policy).join(_entities(holders), "key")
+    candidates = materialize(paired.where(reveals("with_entity")))
+    pair = ["entity", "with_entity", "form", "with_form"]
+    per_text = candidates.groupBy(*pair, "key.content").agg(F.sum("rows").alias("rows"))
+    pairs = per_text.groupBy(*pair).agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
+    revealing = pairs.where((F.col("texts") >= policy.min_texts) & reveals("together")).select("entity", "form")
+    return salted_join(candidates, revealing, ["entity", "form"], "key").select("key", "form")
 
 
 def _spans(text: Column, hidden: Column, policy: DisclosurePolicy) -> Column:
@@ -133,7 +149,7 @@ def _spans(text: Column, hidden: Column, policy: DisclosurePolicy) -> Column:
         marker = F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]"))
         return span(found["start"], found["rank"], found["end"], found["kind"], marker)
 
-    def of_term(written: Column, end: Column, *_: Column) -> Column:
+    def of_term(written: Column, end: Column) -> Column:
         term = F.lower(written)
         is_vague = (F.length(term) > policy.stem_length) & ~sorted_contains(hidden, _stem(term, policy))
         replacement = F.when(is_vague, _stem(written, policy)).otherwise(REMOVED)

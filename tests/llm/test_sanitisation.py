@@ -1,7 +1,11 @@
 """All names, addresses and numbers here are made up."""
 
 import hashlib
+import math
 import re
+from collections import Counter
+
+import pytest
 
 from salesmill.llm import queries
 from salesmill.llm.sanitisation import DisclosurePolicy, sanitise
@@ -84,6 +88,47 @@ def test_a_revealing_term_is_hidden_however_far_it_stands_from_the_mention(spark
     assert result[1]["text"] == f"Xaver{far} [EMAIL]"
 
 
+def test_terms_count_as_occurring_with_every_entity_of_their_document(spark):
+    body = " to" * 50
+    letters = [f"Quentin{body} q@example.org{'!' * number}" for number in range(3)]
+    texts = [*letters, "Xaver: a@x.example, b@y.example", *["write to a@x.example"] * 200]
+    result = by_id(sanitise(documents(spark, texts)))
+    assert result[0]["text"] == f"[REMOVED]{body} [EMAIL]"
+    assert result[3]["text"] == "[REMOVED]: [EMAIL], [EMAIL]"
+
+
+@pytest.mark.parametrize("min_texts", [1, 2])
+def test_hidden_terms_agree_with_counting_every_pair(spark, rng, no_broadcasts, min_texts):
+    def letter() -> str:
+        people = rng.sample(range(25), rng.choice([0, 0, 0, 1, 2]))
+        names = [f"n{person:02}name{rng.randrange(3)}" for person in [*people, rng.randrange(25)]]
+        body = [f"word{int(rng.paretovariate(0.6))}" for _ in range(45)]
+        return " ".join([*names, *body, *(f"u{person}@{host}.example" for person in people for host in "ab")])
+
+    def forms(text: str) -> set[str]:
+        return {form for term in re.findall(r"\w+", text) for form in (term, f"{term[:3]}*")}
+
+    def revealing(address: str) -> set[str]:
+        holders = [text for _, text in rows if address in text.split()]
+        together, texts = (Counter(form for text in some for form in forms(text)) for some in (holders, set(holders)))
+        own = math.log(len(rows) / len(holders))
+        scores = {form: own + math.log(count / with_form[form]) for form, count in together.items()}
+        return {form for form, score in scores.items() if score > 0.8 * own and texts[form] >= min_texts}
+
+    def replaced(word: str, hidden: set[str]) -> str:
+        if word not in hidden:
+            return "[EMAIL]" if "@" in word else word
+        return "[REMOVED]" if f"{word[:3]}*" in hidden else f"{word[:3]}*"
+
+    rows = [(number, letter()) for number in range(300)]
+    rows += [*rows[:20], *((number + 300, text) for number, text in rows[10:40])]
+    with_form = Counter(form for _, text in rows for form in forms(text))
+    result = by_id(sanitise(documents(spark, rows), DisclosurePolicy(min_texts=min_texts)))
+    for number, text in rows:
+        hidden = {form for word in text.split() if "@" in word for form in revealing(word)}
+        assert result[number]["text"] == " ".join(replaced(word, hidden) for word in text.split())
+
+
 def test_listed_phrases_are_protected_together_with_the_terms_that_reveal_them(spark):
     everyday = [f"they have a fever and take tea and rest {number}" for number in range(200)]
     cases = ["They have Marsh\n Fever and take zorbitol", "marsh fever: zorbitol and rest"]
