@@ -3,11 +3,13 @@
 The hash of every word k-gram of a document is joined to the k-grams of the templates. Each hit
 votes for a diagonal: its position in the document less that in the template. A copied passage
 puts its votes on one diagonal, and each inserted or dropped word moves them to a neighbouring one.
-Neighbouring diagonals are merged, and the span that they cover is verified by its edit distance.
+Neighbouring diagonals are merged into bands, and those with enough votes are verified.
 
-Only hits are shuffled, with their own words, and never the texts.
+An exact template is verified from the words that its hits carry. The bands of the others are joined
+back to their documents, and verified by the edit distance of the words that really stand there.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -33,10 +35,10 @@ def scan_licenses(
 
     Words are runs of digits, ASCII letters of either case and non-ASCII characters. A match has the
     ``start`` and exclusive ``end`` of its words, the ``template``'s index, its ``label`` and the
-    ``similarity``: 1 less the edit distance in words over the longer of span and template. Words
-    outside every shared k-gram count as different. Diagonals up to ``max_drift`` apart are merged,
-    but never those of an exact template, of which every occurrence is a match of its own. A template
-    of fewer than ``k`` words is one k-gram.
+    ``similarity``: 1 less the edit distance in words over the longer of span and template. A passage
+    must share a k-gram with the template to be found, and its most similar span is the match.
+    Diagonals up to ``max_drift`` apart are merged, but never those of an exact template, of which
+    every occurrence is a match of its own. A template of fewer than ``k`` words is one k-gram.
 
     A null or empty text has no words and no matches. Repeated rows get the same matches.
     Long texts are processed whole, an empty table gives no rows, and other columns are ignored.
@@ -48,9 +50,13 @@ def scan_licenses(
     texts = docs.select(row_key(), whole_text().alias("text"))
     grams = _grams(texts.select("key", _words(F.col("text"))), sorted({min(length, k) for length in lengths}))
     hits = lookup_join(grams, _template_grams(wordings, k), ["gram"], "key")
-    spans = lookup_join(_merged(_votes(hits)), wordings.drop("drift"), ["template"], "key")
+    bands = materialize(_plausible(lookup_join(_merged(_votes(hits)), wordings.drop("drift"), ["template"], "key")))
+    is_exact = F.col("min_similarity") == 1
+    passages = lookup_join(_passages(bands.where(~is_exact), texts), wordings, ["template"], "key")
+    longest = max(math.ceil(n / max(t.min_similarity, 1 / n)) for n, t in zip(lengths, templates))
+    spans = _exact(bands.where(is_exact)).unionByName(_unrivalled(_aligned(passages), longest))
     match = F.struct("start", "end", "template", "label", "similarity")
-    found = _verified(spans).groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    found = spans.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     counted = texts.select("key", count_matches(F.col("text"), _BARE_WORD_OF_ANY_CASE).alias("n_words"))
     return counted.join(found, "key", "left").select(
         "key.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
@@ -96,7 +102,7 @@ def _grams(worded: DataFrame, widths: Sequence[int]) -> DataFrame:
 def _votes(hits: DataFrame) -> DataFrame:
     """The ``votes`` on each diagonal, which are at most as many as the template has k-grams."""
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
-    vote = F.struct("position", F.slice("ahead", 1, F.col("width")).alias("seen"))
+    vote = F.struct(diagonal, "offset", F.slice("ahead", 1, F.col("width")).alias("seen"))
     return hits.groupBy("key", "template", "drift", diagonal).agg(F.collect_set(vote).alias("votes"))
 
 
@@ -108,21 +114,91 @@ def _merged(diagonals: DataFrame) -> DataFrame:
     return banded.groupBy("key", "template", "band").agg(F.flatten(F.collect_list("votes")).alias("votes"))
 
 
-def _verified(spans: DataFrame) -> DataFrame:
-    """The spans whose own words, not their hashes, are similar enough to the template."""
-    words, positions = F.col("words"), F.col("votes.position")
-    plausible = spans.where(F.size("votes") * F.col("width") >= F.col("min_similarity") * F.size(words))
-    bounded = plausible.withColumns({"start": F.array_min(positions), "end": F.array_max(positions) + F.col("width")})
+def _plausible(bands: DataFrame) -> DataFrame:
+    """The bands with the votes that a match keeps even if each of its edits spoils ``width`` k-grams."""
+    size, width = F.size("words"), F.col("width")
+    spoiled = F.ceil(width * size * (1 - F.col("min_similarity")))
+    return bands.where(F.size("votes") >= size - width + 1 - spoiled)
 
-    def placed(vote: Column) -> Column:
-        return F.transform(vote["seen"], lambda word, i: F.struct(vote["position"] + i, word))
+
+def _exact(bands: DataFrame) -> DataFrame:
+    """The spans of the full diagonals whose own words, not their hashes, are the template's."""
+    agrees = F.forall("votes", lambda vote: vote["seen"] == F.slice("words", vote["offset"] + 1, F.col("width")))
+    start = F.col("votes")[0]["diagonal"]
+    span = start.alias("start"), (start + F.size("words")).alias("end"), F.lit(1.0).alias("similarity")
+    return bands.where(agrees).select("key", "template", "label", *span)
+
+
+def _max_edits(similarity: Column) -> Column:
+    """The edits that a span of this similarity can have. One shared word already gives 1 over the template's size."""
+    size = F.size("words")
+    return F.ceil(size / F.greatest(similarity, 1 / size) - size).cast("int")
+
+
+def _passages(bands: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each ``diagonal``, the ``passage`` from the word ``first`` on that holds any match through it."""
+    reach, diagonal = _max_edits(F.col("min_similarity")), F.col("diagonal")
+    first, stop = F.greatest(diagonal - reach, F.lit(0)), diagonal + F.size("words") + reach
+    place = F.struct("template", diagonal, first.alias("first"), (stop - first).alias("length"))
+    diagonals = bands.withColumn("diagonal", F.explode(F.array_distinct("votes.diagonal")))
+    wanted = materialize(diagonals.groupBy("key").agg(F.collect_list(place).alias("places")))
+
+    def cut(words: Column) -> Column:
+        return F.transform("places", lambda at: at.withField("passage", F.slice(words, at["first"] + 1, at["length"])))
+
+    return lookup_join(texts, wanted, ["key"], "key").select("key", F.inline(let(_words(F.col("text")), cut)))
+
+
+def _aligned(passages: DataFrame) -> DataFrame:
+    """The most similar span of each passage, if it is similar enough; of equals, the shortest and then the first.
+
+    The search begins with the template's full extent along the diagonal. Each word by which the ends of a
+    better span lie off that extent takes an edit, so the closer the copy, the fewer spans are tried.
+    """
+    words, size = F.col("words"), F.size("words")
+    head = F.col("diagonal") - F.col("first")
 
     def spelled(some_words: Column) -> Column:
-        codes = F.transform(some_words, lambda word: F.coalesce(F.array_position(words, word), F.lit(0)))
+        codes = F.transform(some_words, lambda word: F.array_position(words, word))
         return F.decode(F.unhex(F.array_join(F.transform(codes, lambda c: F.lpad(F.hex(c), 4, "0")), "")), "UTF-16BE")
 
-    word_at = F.map_from_entries(F.array_distinct(F.flatten(F.transform("votes", placed))))
-    span = let(word_at, lambda seen: F.transform(F.sequence("start", F.col("end") - 1), lambda place: seen[place]))
-    longer = F.greatest(F.col("end") - F.col("start"), F.size(words))
-    similarity = (longer - F.levenshtein(spelled(span), spelled(words))) / longer
-    return bounded.withColumn("similarity", similarity).where(F.col("similarity") >= F.col("min_similarity"))
+    def scored(start: Column, end: Column) -> Column:
+        start, end = F.greatest(start, F.lit(0)), F.least(end, F.size("passage"))
+        longer = F.greatest(end - start, size)
+        distance = F.levenshtein(F.col("written").substr(start + 1, end - start), F.col("expected"))
+        return _merit((longer - distance) / longer, F.col("first") + start, F.col("first") + end)
+
+    def best_within(reach: Column) -> Column:
+        def best_from(shift: Column) -> Column:
+            ends = F.sequence(head + size - reach + F.abs(shift), head + size + reach - F.abs(shift))
+            return F.array_max(F.transform(ends, lambda end: scored(head + shift, end)))
+
+        return F.array_max(F.transform(F.sequence(-reach, reach), best_from))
+
+    present = F.size(F.filter(words, lambda word: F.array_contains("passage", word)))
+    spellings = F.struct(spelled(F.col("passage")).alias("written"), spelled(words).alias("expected"))
+    best = let(_max_edits(F.greatest(scored(head, head + size)["similarity"], "min_similarity")), best_within)
+    # Generators keep Spark from computing these anew for each use.
+    likely = passages.where(present >= F.floor(size * F.col("min_similarity")))
+    ranked = likely.select("*", F.inline(F.array(spellings))).select("*", F.inline(F.array(best)))
+    span = (-F.col("earliness")).alias("start"), (-F.col("earliness") - F.col("brevity")).alias("end"), "similarity"
+    return ranked.where(F.col("similarity") >= F.col("min_similarity")).select("key", "template", "label", *span)
+
+
+def _merit(similarity: Column, start: Column, end: Column) -> Column:
+    """A span in a form in which the better one is the greater."""
+    return F.struct(similarity.alias("similarity"), (start - end).alias("brevity"), (-start).alias("earliness"))
+
+
+def _unrivalled(spans: DataFrame, longest: int) -> DataFrame:
+    """One span for a passage that several diagonals lead to: those that lie mostly in a better one are left out."""
+    start, end = F.col("start"), F.col("end")
+    merit = _merit(F.col("similarity"), start, end)
+    nearby = Window.partitionBy("key", "template").orderBy("start").rangeBetween(-longest, longest)
+
+    def displaces(rival: Column) -> Column:
+        shared = F.least(end, rival["end"]) - F.greatest(start, rival["start"])
+        return (rival["merit"] > merit) & (2 * shared > end - start)
+
+    rivals = F.collect_list(F.struct(start, end, merit.alias("merit"))).over(nearby)
+    return spans.distinct().withColumn("rivals", rivals).where(~F.exists("rivals", displaces)).drop("rivals")

@@ -58,6 +58,31 @@ def test_notices_are_found_despite_edits_and_pieces_are_not(spark, rng):
     assert found[3:] == [[], [], []]
 
 
+def test_all_correct_words_between_close_edits_count(spark, rng, no_broadcasts):
+    notice, filler = bare_words(NOTICES[4].text), words(rng, 30)
+
+    # These corruptions of the notice are made up for the test.
+    def changed(places: range) -> list[str]:
+        return ["other" if at in places else word for at, word in enumerate(notice)]
+
+    texts = [
+        changed(range(2, 12, 3)),
+        [*filler, *changed(range(2, 30, 3)), *filler],
+        [*filler, *notice[:2], "other", *notice[2:-2], "other", *notice[-2:], *filler],
+        [*notice[:17], *filler[:12], *notice[17:]],
+        [*filler, *changed(range(2, 24, 2)), *filler],
+    ]
+    rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
+    result = by_id(scan_licenses(documents(spark, rows * 2)))
+    assert [[(m["label"], m["start"], m["end"], m["similarity"]) for m in result[i]["matches"]] for i in range(5)] == [
+        [("isc", 0, 34, 30 / 34)],
+        [("isc", 30, 64, 24 / 34)],
+        [("isc", 30, 66, 34 / 36)],
+        [("isc", 0, 46, 34 / 46)],
+        [],
+    ]
+
+
 def test_each_notice_gets_its_own_label(spark):
     result = by_id(scan_licenses(documents(spark, [notice.text for notice in NOTICES]), NOTICES))
     assert [[match["label"] for match in result[i]["matches"]] for i in sorted(result)] == [[n.label] for n in NOTICES]
