@@ -175,20 +175,30 @@ class JaccardJoin:
 
         It must have enough shingles left for a link with a set of its own size. Texts that share a
         template without being near copies fail that, and so are not even joined with each other.
+
+        A set first meets only the sizes under its shingle, and then the sets of those sizes that it has
+        enough shingles left for. So the texts just outside a large family are not joined with its members.
         """
         left, share = F.col("left").cast("long"), self._threshold
         early = others.where(left * share.denominator >= (2 * F.col("size") - left) * share.numerator)
         is_larger = F.expr("size > other_size OR size = other_size AND node > other_node")
-        return self._pairs(postings, early, wanted & is_larger)
+        sizes = early.groupBy("shingle", F.col("size").alias("other_size")).agg(F.max("left").alias("most_left"))
+        in_reach = (F.col("size") >= F.col("other_size")) & self._is_enough(F.least("left", "most_left"))
+        seeking = salted_join(postings, sizes, ["shingle"], "node").where(in_reach).drop("most_left")
+        return self._pairs(materialize(seeking), early, wanted & is_larger)
 
     def _pairs(self, postings: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-        """The ``wanted`` pairs of sets under one shingle whose overlap may still reach the threshold."""
+        """The ``wanted`` pairs of sets under one shingle whose overlap may still reach the threshold.
+
+        Postings that name an ``other_size`` meet only the sets of that size.
+        """
         most = F.least("left", "other_left")
         if "signature" in postings.columns:
             parts = (F.col("signature")[i].bitwiseXOR(F.col("other_signature")[i]) for i in range(SIGNATURE_WORDS))
             differing = sum(map(F.bit_count, parts))
             most = F.least(most, F.shiftright(F.col("n_shared") + F.col("other_n_shared") - differing, 1))
-        met = salted_join(postings, _as_other(others, "shingle"), ["shingle"], "node")
+        on = [name for name in ("shingle", "other_size") if name in postings.columns]
+        met = salted_join(postings, _as_other(others, "shingle"), on, "node")
         return materialize(met.where(wanted & self._is_enough(most)).select("node", "other_node").distinct())
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
