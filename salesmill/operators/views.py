@@ -14,9 +14,11 @@ from salesmill.functions.clock import month_of
 from salesmill.functions.labels import RETURNED, has_status, joint_key
 from salesmill.functions.money import or_zero
 from salesmill.operators import facts
+from salesmill.operators.codebook import Codebook
 from salesmill.operators.grouping import subtotals, sum_column
+from salesmill.operators.sizing import fits_broadcast
 from salesmill.schema import SALES, TOTAL
-from salesmill.sources.scratch import materialize
+from salesmill.sources.scratch import materialize, store
 from salesmill.star import Star
 
 # The daily summary's labels, by the key column that stands for those of one table.
@@ -30,6 +32,9 @@ SUMMARY_LABELS = tuple(label for labels in _LABEL_KEYS.values() for label in lab
 SUMMARY_TOTALS = ("total_orders", "total_units", "total_revenue", "total_profit")
 KPI_FIGURES = ("orders_today", "revenue_today", "profit_today", "avg_order_value", "returns")
 
+# The groups of a day are dealt over so many slots, or, where each slot becomes a file, over one for so many sales.
+_SLOTS_PER_DAY, _SALES_PER_FILE = 256, 200_000
+
 
 def all_views(star: Star, today: date) -> dict[str, DataFrame]:
     """The three views by their published names."""
@@ -46,15 +51,24 @@ def daily_sales_summary(star: Star) -> DataFrame:
     Sales of every status count if their product, customer and rep exist. The region is the
     customer's, and reps are told apart by name and department only.
     """
-    return finish_summary(add_up_summary(summary_lines(star)))
+    return finish_summary(summary_sums(star))
 
 
-def summary_lines(star: Star) -> DataFrame:
-    """One additive summary row per sale, with its label keys.
+def summary_sums(star: Star, by_day: bool = False) -> DataFrame:
+    """The additive rows of the daily summary. ``by_day`` arranges them for a table that is divided by day.
 
     The summary has almost as many rows as there are sales, so summing by spelling first would
-    only add a shuffle. Instead the labels of a dimension are folded once, before the join.
+    only add a shuffle. Instead the sales travel with a number for the labels of each dimension,
+    unless they are too few for that to pay.
     """
+    dimensions = {} if fits_broadcast(star.sales) else _dimensions(star)
+    books = [book for key, members in dimensions.items() if (book := Codebook.of(members, key, _LABEL_KEYS[key]))]
+    day_slots = star.sales.groupBy("sale_day").agg(F.ceil(F.count("*") / _SALES_PER_FILE).alias("slots"))
+    return add_up_summary(summary_lines(star, books), books=books, day_slots=day_slots if by_day else None)
+
+
+def summary_lines(star: Star, books: Sequence[Codebook] = ()) -> DataFrame:
+    """One additive summary row per sale, with codes in place of the labels that are in ``books``."""
     sales = star.spread().sales.selectExpr(
         "*",
         "1L AS total_orders",
@@ -63,29 +77,55 @@ def summary_lines(star: Star) -> DataFrame:
         "profit AS total_profit",
         "discount AS discount_sum",
     )
-    attributes = facts.rep_attributes(star), facts.customer_attributes(star), facts.product_attributes(star)
-    lines = facts.join_dimensions(sales, [with_label_keys(members) for members in attributes], like=star.sales)
-    return with_label_keys(lines).selectExpr("sale_day", *SUMMARY_LABELS, *_LABEL_KEYS, *SUMMARY_TOTALS, "discount_sum")
+    spelled = _dimensions(star)
+    coded = [store(book.encode(spelled.pop(book.key))) for book in books]
+    # Text is joined last, so that it does not travel through the shuffles of the other joins.
+    dimensions = [*coded, *sorted(spelled.values(), key=fits_broadcast)]
+    inherited = [column for members in dimensions for column in members.columns[1:]]
+    lines = facts.join_dimensions(sales, dimensions, like=star.sales)
+    return lines.select("sale_day", *inherited, *_LABEL_KEYS["sale_key"], *SUMMARY_TOTALS, "discount_sum")
+
 
+def _dimensions(star: Star) -> dict[str, DataFrame]:
+    """The id and the summary's labels of each dimension, by their key column."""
+    return {
+        "rep_key": star.reps.select("rep_id", *_LABEL_KEYS["rep_key"]),
+        "customer_key": star.customers.select("customer_id", *_LABEL_KEYS["customer_key"]),
+        "product_key": star.products.select("product_id", *_LABEL_KEYS["product_key"]),
+    }
 
-def with_label_keys(rows: DataFrame) -> DataFrame:
-    """Add the key columns that ``rows`` lacks and has the labels for."""
-    present = set(rows.columns)
-    missing = [key for key, labels in _LABEL_KEYS.items() if key not in present and present.issuperset(labels)]
-    return rows.withColumns({key: joint_key(*_LABEL_KEYS[key]) for key in missing})
 
+def with_label_keys(rows: DataFrame, books: Sequence[Codebook] = ()) -> DataFrame:
+    """Add the key columns: from ``books`` for encoded labels, which become ranks, and by folding for the others."""
+    for book in books:
+        rows = book.rank(rows)
+    return rows.withColumns({key: joint_key(*labels) for key, labels in _LABEL_KEYS.items() if key not in rows.columns})
 
-def add_up_summary(lines: DataFrame, *more_aggregates: Column) -> DataFrame:
-    """Merge additive summary rows that have the same day and label keys.
+
+def add_up_summary(
+    lines: DataFrame, *more_aggregates: Column, books: Sequence[Codebook] = (), day_slots: DataFrame | None = None
+) -> DataFrame:
+    """Merge additive summary rows that have the same day and equal labels, which ``books`` may have encoded.
 
     Spark sorts to take the minimum of text. Few rows merge, so they are shuffled first and sorted
-    once, by a leading hash that settles nearly every comparison. A group is no larger than its day.
+    once, by a leading hash that settles nearly every comparison. To keep the rows narrow, keys and
+    hash are added after the shuffle, and encoded labels are spelled out last.
+
+    With ``day_slots``, each ``sale_day`` goes to at most its ``slots`` tasks, and rows come out ordered by day.
     """
-    hashed = lines.withColumn("group_hash", F.xxhash64("sale_day", *_LABEL_KEYS)).repartition("group_hash")
+    keyed, slots, order = with_label_keys(lines, books), F.lit(_SLOTS_PER_DAY), ["group_hash", "sale_day"]
+    if day_slots is not None:
+        keyed = keyed.join(F.broadcast(day_slots), "sale_day", "left")
+        slots, order = F.col("slots"), ["sale_day", "group_hash"]
+    slot = F.pmod(F.xxhash64("product_key", "customer_key", "rep_key"), slots).alias("slot")
+    dealt = keyed.select(slot, *lines.columns).repartition("sale_day", "slot")
+    hashed = with_label_keys(dealt, books).withColumn("group_hash", F.xxhash64("sale_day", *_LABEL_KEYS))
     shown = [F.min(label).alias(label) for label in SUMMARY_LABELS]
     sums = [sum_column(lines.schema[name]) for name in (*SUMMARY_TOTALS, "discount_sum")]
-    grouped = hashed.groupBy("group_hash", "sale_day", *_LABEL_KEYS)
-    return grouped.agg(*shown, *sums, *more_aggregates).drop("group_hash", *_LABEL_KEYS)
+    merged = hashed.groupBy(*order, "slot", *_LABEL_KEYS).agg(*shown, *sums, *more_aggregates)
+    for book in books:
+        merged = book.spell(merged)
+    return merged.drop("group_hash", "slot", *_LABEL_KEYS)
 
 
 def finish_summary(additive: DataFrame, *more_columns: Column) -> DataFrame:

@@ -68,7 +68,7 @@ class LiveSummary:
         MergeSink(self.days, self.warehouse.checkpoint(_JOB)).merge(
             batch_id,
             pending.select("sale_day").union(arrived.sales.select("sale_day")),
-            lambda stored: _added_up(views.with_label_keys(stored.unionByName(pending)).unionByName(lines)),
+            lambda stored: _added_up(stored.unionByName(pending).unionByName(lines)),
         )
 
     def changes(self, batches: list[int]) -> DataFrame:
@@ -104,4 +104,4 @@ def _start(sales: DataFrame, star: Star, warehouse: Warehouse, every: str | None
 
 def _added_up(rows: DataFrame) -> DataFrame:
     stamps = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
-    return views.add_up_summary(views.with_label_keys(rows), *stamps)
+    return views.add_up_summary(rows, *stamps)
