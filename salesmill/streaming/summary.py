@@ -58,17 +58,21 @@ class LiveSummary:
     def add(self, arrived: Star, batch_id: int) -> None:
         """Add the sales of a batch. Adding it again changes nothing, and batch 0 starts the summary anew."""
         stamp = F.lit(batch_id).cast(ID)
-        lines = views.summary_lines(arrived).withColumns({"first_batch": stamp, "last_batch": stamp})
+        sums = views.summary_sums(arrived, by_day=batch_id == 0)
+        sums = sums.withColumns({"first_batch": stamp, "last_batch": stamp})
         if batch_id == 0 or batch_id % FOLD_EVERY == 1:
             self.additions.overwrite(self.additions.empty())
+        if batch_id == 0:
+            self.days.overwrite(sums, arranged=True)
+            return
         if batch_id % FOLD_EVERY:
-            self.additions.partition(batch_id).overwrite(_added_up(lines))
+            self.additions.partition(batch_id).overwrite(sums)
             return
         pending = self.additions.read()
         MergeSink(self.days, self.warehouse.checkpoint(_JOB)).merge(
             batch_id,
             pending.select("sale_day").union(arrived.sales.select("sale_day")),
-            lambda stored: _added_up(stored.unionByName(pending).unionByName(lines)),
+            lambda stored: _added_up(stored.unionByName(pending).unionByName(sums)),
         )
 
     def changes(self, batches: list[int]) -> DataFrame:

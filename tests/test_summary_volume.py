@@ -69,3 +69,15 @@ def test_codes_keep_members_that_share_an_id_apart(repeated_customers, configure
     spelled = views.daily_sales_summary(repeated_customers).toArrow()
     configure({"spark.sql.autoBroadcastJoinThreshold": 1})
     assert_same_rows(views.daily_sales_summary(repeated_customers), spelled)
+
+
+def test_the_live_summary_stores_its_first_batch_without_another_shuffle(
+    spark, awkward_data, warehouse, many_sales, written_plans, configure, monkeypatch
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(views, "_SALES_PER_FILE", 2)
+    live = LiveSummary(warehouse)
+    live.add(open_star(spark, awkward_data), batch_id=0)
+    assert "REBALANCE" not in written_plans["daily_summary"]
+    assert max(len(list(day.glob("*.parquet"))) for day in Path(live.days.path).glob("sale_day=*")) > 1
+    assert_same_rows(views.finish_summary(live.read()), run_sql(awkward_data, sql_definition("daily_sales_summary")))
