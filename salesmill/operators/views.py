@@ -128,6 +128,15 @@ def add_up_summary(
     return merged.drop("group_hash", "slot", *_LABEL_KEYS)
 
 
+def merge_summary_rows(rows: DataFrame, *more_aggregates: Column) -> DataFrame:
+    """``add_up_summary`` for stored rows, whose labels are encoded first unless the rows are few."""
+    keys = [] if fits_broadcast(rows) else ["product_key", "customer_key", "rep_key"]
+    books = [book for key in keys if (book := Codebook.of(rows, key, _LABEL_KEYS[key]))]
+    for book in books:
+        rows = book.encode(rows)
+    return add_up_summary(rows, *more_aggregates, books=books)
+
+
 def finish_summary(additive: DataFrame, *more_columns: Column) -> DataFrame:
     """Additive summary rows as the view shows them, with the unweighted mean discount."""
     avg_discount = (F.col("discount_sum") / F.col("total_orders")).cast("decimal(7,4)").alias("avg_discount")

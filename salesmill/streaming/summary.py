@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmill.operators import views
 from salesmill.schema import ID, SALES
 from salesmill.sources.parquet import ParquetTable
+from salesmill.sources.scratch import materialize
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star
 from salesmill.streaming.runner import REFRESH_INTERVAL, as_at_start, start
@@ -72,7 +73,7 @@ class LiveSummary:
         MergeSink(self.days, self.warehouse.checkpoint(_JOB)).merge(
             batch_id,
             pending.select("sale_day").union(arrived.sales.select("sale_day")),
-            lambda stored: _added_up(stored.unionByName(pending).unionByName(sums)),
+            lambda stored: _added_up(stored.unionByName(pending).unionByName(materialize(sums))),
         )
 
     def changes(self, batches: list[int]) -> DataFrame:
@@ -108,4 +109,4 @@ def _start(sales: DataFrame, star: Star, warehouse: Warehouse, every: str | None
 
 def _added_up(rows: DataFrame) -> DataFrame:
     stamps = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
-    return views.add_up_summary(rows, *stamps)
+    return views.merge_summary_rows(rows, *stamps)

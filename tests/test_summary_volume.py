@@ -81,3 +81,10 @@ def test_the_live_summary_stores_its_first_batch_without_another_shuffle(
     assert "REBALANCE" not in written_plans["daily_summary"]
     assert max(len(list(day.glob("*.parquet"))) for day in Path(live.days.path).glob("sale_day=*")) > 1
     assert_same_rows(views.finish_summary(live.read()), run_sql(awkward_data, sql_definition("daily_sales_summary")))
+
+
+def test_a_large_feed_is_merged_by_codes(spark, awkward_data, many_sales, written_plans):
+    result = live_jobs.merge_feed_into_summary(spark, awkward_data)
+    assert shuffled_labels(written_plans["last_batch=1"]) == {"channel", "status"}
+    assert shuffled_labels(physical_plan(result)) == {"channel", "status"}
+    assert_same_rows(result, run_sql(awkward_data, sql_definition("summary_groups_touched_by_feed")))
