@@ -16,7 +16,7 @@ from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star
 
 _TODAY = "coalesce(report_date, current_date())"
-_SUMMARY_KEYS = ", ".join(["sale_day", *(f"{label}_key" for label in SUMMARY_LABELS)])
+_SHUFFLE_KEYS = "sale_day, rep_key, customer_key, product_key"
 
 
 def _with_keys(table: str, columns: str, *labels: str) -> str:
@@ -24,21 +24,36 @@ def _with_keys(table: str, columns: str, *labels: str) -> str:
     return f"(SELECT {columns}, {keyed} FROM {table})"
 
 
+def _with_short_key(table: str, member: str, *labels: str) -> str:
+    """A dimension's id and ``labels``, and as their key the first member with equal labels, which is shorter than text.
+
+    ``variant`` tells apart members that share an id.
+    """
+    names, keys = ", ".join(labels), ", ".join(f"{name}_key" for name in labels)
+    variant = f"dense_rank() OVER (PARTITION BY {member}_id ORDER BY {names}) AS variant"
+    keyed = _with_keys(f"(SELECT {member}_id, {names}, {variant} FROM {table})", f"{member}_id, variant", *labels)
+    first = f"min(struct({member}_id, variant)) OVER (PARTITION BY {keys})"
+    return f"(SELECT {member}_id, {names}, {first} AS {member}_key FROM {keyed})"
+
+
+# Customers are the first to outgrow a broadcast, so the sales meet them before they take on any other labels.
+_SUMMARY_LINES = f"""(
+    SELECT *
+    FROM sale_facts
+    JOIN {_with_short_key("customers", "customer", "region", "state", "city", "segment")} USING (customer_id)
+    JOIN {_with_short_key("sales_reps", "rep", "rep_name", "department")} USING (rep_id)
+    JOIN {_with_short_key("products", "product", "category", "sub_category")} USING (product_id)
+    DISTRIBUTE BY {_SHUFFLE_KEYS}
+)"""
+
 _VIEWS = {
     "daily_sales_summary": f"""
         SELECT sale_day, {", ".join(f"min({label}) AS {label}" for label in SUMMARY_LABELS)},
                count(*) AS total_orders, sum(quantity) AS total_units,
                sum(revenue) AS total_revenue, sum(profit) AS total_profit,
                CAST(sum(discount) / count(*) AS DECIMAL(7,4)) AS avg_discount
-        FROM (
-            SELECT *
-            FROM {_with_keys("sale_facts", "* EXCEPT (channel, status)", "channel", "status")}
-            JOIN {_with_keys("sales_reps", "rep_id", "rep_name", "department")} USING (rep_id)
-            JOIN {_with_keys("customers", "customer_id", "region", "state", "city", "segment")} USING (customer_id)
-            JOIN {_with_keys("products", "product_id", "category", "sub_category")} USING (product_id)
-            DISTRIBUTE BY {_SUMMARY_KEYS}
-        )
-        GROUP BY {_SUMMARY_KEYS}""",
+        FROM {_with_keys(_SUMMARY_LINES, "* EXCEPT (channel, status)", "channel", "status")}
+        GROUP BY {_SHUFFLE_KEYS}, channel_key, status_key""",
     "rep_performance": """
         SELECT rep_id, rep_name, region, department, CAST(sale_month AS STRING) AS sale_month,
                CAST(revenue * coalesce(entries, 1) AS DECIMAL(22,2)) AS actual_revenue,

@@ -83,6 +83,13 @@ def test_the_live_summary_stores_its_first_batch_without_another_shuffle(
     assert_same_rows(views.finish_summary(live.read()), run_sql(awkward_data, sql_definition("daily_sales_summary")))
 
 
+def test_totals_of_the_published_summary_shuffle_no_text_of_the_dimensions(spark, repeated_customers):
+    sql_views.publish_star(spark, repeated_customers, date(2025, 3, 19))
+    published = spark.table("daily_sales_summary")
+    assert shuffled_labels(physical_plan(published.agg(F.sum("total_revenue")))) == {"channel", "status"}
+    assert_same_rows(published, views.daily_sales_summary(repeated_customers))
+
+
 def test_a_large_feed_is_merged_by_codes(spark, awkward_data, many_sales, written_plans):
     result = live_jobs.merge_feed_into_summary(spark, awkward_data)
     assert shuffled_labels(written_plans["last_batch=1"]) == {"channel", "status"}
