@@ -95,3 +95,9 @@ def test_a_large_feed_is_merged_by_codes(spark, awkward_data, many_sales, writte
     assert shuffled_labels(written_plans["last_batch=1"]) == {"channel", "status"}
     assert shuffled_labels(physical_plan(result)) == {"channel", "status"}
     assert_same_rows(result, run_sql(awkward_data, sql_definition("summary_groups_touched_by_feed")))
+
+
+def test_the_snapshot_is_summed_by_codes(spark, awkward_data, many_sales, written_plans):
+    result = batch_jobs.refresh_snapshot(spark, awkward_data)
+    assert shuffled_labels(written_plans["daily_sales_summary"]) == {"channel", "status"}
+    assert_same_rows(result, run_sql(awkward_data, sql_definition("snapshot_totals")))
