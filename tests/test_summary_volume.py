@@ -101,3 +101,9 @@ def test_the_snapshot_is_summed_by_codes(spark, awkward_data, many_sales, writte
     result = batch_jobs.refresh_snapshot(spark, awkward_data)
     assert shuffled_labels(written_plans["daily_sales_summary"]) == {"channel", "status"}
     assert_same_rows(result, run_sql(awkward_data, sql_definition("snapshot_totals")))
+
+
+def test_the_dashboard_keeps_its_spellings_when_summed_by_codes(spark, awkward_data, many_sales, written_plans):
+    result = batch_jobs.dashboard_from_snapshot(spark, awkward_data)
+    assert shuffled_labels(written_plans["daily_sales_summary"]) == {"channel", "status"}
+    assert_same_rows(result, run_sql(awkward_data, sql_definition("whole_dashboard_page")))
