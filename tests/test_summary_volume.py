@@ -107,3 +107,9 @@ def test_the_dashboard_keeps_its_spellings_when_summed_by_codes(spark, awkward_d
     result = batch_jobs.dashboard_from_snapshot(spark, awkward_data)
     assert shuffled_labels(written_plans["daily_sales_summary"]) == {"channel", "status"}
     assert_same_rows(result, run_sql(awkward_data, sql_definition("whole_dashboard_page")))
+
+
+def test_deliveries_around_a_compaction_are_summed_by_codes(spark, awkward_data, many_sales, written_plans):
+    result = live_jobs.compact_live_sales(spark, awkward_data)
+    assert shuffled_labels(written_plans["daily_summary"]) == {"channel", "status"}
+    assert_same_rows(result, run_sql(awkward_data, sql_definition("live_totals_by_month")))
