@@ -3,6 +3,7 @@ from itertools import chain, combinations
 
 import pytest
 
+from salesmill.llm import jaccard
 from salesmill.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, spaced_words, windows, words
@@ -85,6 +86,22 @@ def test_texts_that_only_share_a_template_are_not_joined_with_each_other(spark,
     assert sum(partners) < len(template)
 
 
+def test_texts_just_outside_a_large_family_are_not_joined_with_its_members(spark, rng, monkeypatch):
+    original, joined, join = words(rng, 88), [], jaccard.salted_join
+
+    def counting(rows, lookup, on, spread_by):
+        met = join(rows, lookup, on, spread_by)
+        if "shingle" in on:
+            joined.append(met.count())
+        return met
+
+    monkeypatch.setattr(jaccard, "salted_join", counting)
+    endings = [[f"{number}.{place}" for place in range(8 if number < 500 else 18)] for number in range(1000)]
+    classes = JaccardJoin(documents(spark, [" ".join(original + ending) for ending in endings])).classes()
+    assert tuples(classes, "doc_id", "component_id") == [(n, 0 if n < 500 else n) for n in range(1000)]
+    assert sum(joined) < 30 * len(endings)
+
+
 def test_one_row_of_each_class_stays(spark):
     at_threshold = ["a b c d e f g h", "A b c d e f g h i"]
     rows = [(5, at_threshold[0]), (4, at_threshold[1]), (4, at_threshold[1]), (None, at_threshold[0]), (4, "other")]
