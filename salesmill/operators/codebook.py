@@ -25,14 +25,16 @@ class Codebook:
     labels: Sequence[str]
 
     @classmethod
-    def of(cls, members: DataFrame, key: str, labels: Sequence[str]) -> Codebook | None:
-        """The book of the spellings in ``members``, or None if they are too many to broadcast."""
-        spellings = materialize(members.select(*labels).distinct().withColumn("code", F.monotonically_increasing_id()))
-        if not is_small(spellings):
+    def of(cls, members: DataFrame, key: str, labels: Sequence[str], rows: DataFrame | None = None) -> Codebook | None:
+        """The book of the spellings in ``members``, or None if they are too many to broadcast for these ``rows``."""
+        spellings = materialize(members.select(*labels).distinct())
+        if not is_small(spellings, beside=rows):
             return None
+        # In one partition the codes are consecutive, so they fit an int.
+        numbered = spellings.coalesce(1).withColumn("code", F.monotonically_increasing_id().cast("int"))
         equal = Window.partitionBy("folded")
         ranks = {f"{label}_rank": F.row_number().over(equal.orderBy(label)) for label in labels}
-        entries = spellings.withColumn("folded", joint_key(*labels)).withColumn(key, F.min("code").over(equal))
+        entries = numbered.withColumn("folded", joint_key(*labels)).withColumn(key, F.min("code").over(equal))
         return cls(materialize(entries.withColumns(ranks).drop("folded")), key, labels)
 
     @property

@@ -5,25 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmill.operators.sizing import fits_broadcast
+from salesmill.operators.sizing import estimated_bytes, fits_broadcast
+from salesmill.sources.scratch import is_local
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
+# A lookup that spares many rows a shuffle may take this share of their size and of a process's memory, up to a limit.
+_LOOKUP_SHARE, _MAX_LOOKUP_BYTES = 1 / 32, 256 * 2**20
+
 # An id with this share of a sample of the rows is dominant. The sample affects the plan, never the result.
 _DOMINANT_SHARE, _SAMPLED_SHARE = 0.005, 0.01
 _ROW_IDS = ("sale_id", "burst_id", "line_no", "message_id", "line_id")
 
 
-def is_small(lookup: DataFrame) -> bool:
+def is_small(lookup: DataFrame, beside: DataFrame | None = None) -> bool:
     """Whether ``lookup`` may be broadcast. It is measured by a job, since estimates for derived tables are guesses.
 
+    It may exceed ``MAX_BROADCAST_BYTES`` if it is still small ``beside`` the rows that it serves, and memory allows.
     Nothing is small in a session that has turned broadcast joins off.
     """
     if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (lookup.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    allowed = MAX_BROADCAST_BYTES if beside is None else max(MAX_BROADCAST_BYTES, _allowance(beside))
+    return (lookup.select(F.sum(row_bytes)).first()[0] or 0) <= allowed
 
 
 def salted_join(
@@ -74,5 +80,12 @@ def join_dimension(rows: DataFrame, members: DataFrame, how: str = "inner", like
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def _allowance(rows: DataFrame) -> float:
+    spark = rows.sparkSession
+    roles = ["driver"] if is_local(spark) else ["driver", "executor"]
+    memory = [spark.sparkContext._jsc.getConf().getSizeAsBytes(f"spark.{role}.memory", "1g") for role in roles]
+    return min(_LOOKUP_SHARE * min(estimated_bytes(rows), *memory), _MAX_LOOKUP_BYTES)
+
+
 def _salt_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,7 @@ from salesmill.functions.money import or_zero
 from salesmill.operators import facts
 from salesmill.operators.codebook import Codebook
 from salesmill.operators.grouping import subtotals, sum_column
+from salesmill.operators.id_blocks import join_packed
 from salesmill.operators.sizing import fits_broadcast
 from salesmill.schema import SALES, TOTAL
 from salesmill.sources.scratch import materialize, store
@@ -62,14 +63,16 @@ def summary_sums(star: Star, by_day: bool = False) -> DataFrame:
     unless they are too few for that to pay.
     """
     dimensions = {} if fits_broadcast(star.sales) else _dimensions(star)
-    books = [book for key, members in dimensions.items() if (book := Codebook.of(members, key, _LABEL_KEYS[key]))]
+    found = (Codebook.of(members, key, _LABEL_KEYS[key], star.sales) for key, members in dimensions.items())
+    books = [book for book in found if book]
     day_slots = star.sales.groupBy("sale_day").agg(F.ceil(F.count("*") / _SALES_PER_FILE).alias("slots"))
     return add_up_summary(summary_lines(star, books), books=books, day_slots=day_slots if by_day else None)
 
 
 def summary_lines(star: Star, books: Sequence[Codebook] = ()) -> DataFrame:
     """One additive summary row per sale, with codes in place of the labels that are in ``books``."""
-    sales = star.spread().sales.selectExpr(
+    # Looking up codes is too light a work to pay for a shuffle that spreads it.
+    sales = (star if books else star.spread()).sales.selectExpr(
         "*",
         "1L AS total_orders",
         "quantity AS total_units",
@@ -79,10 +82,12 @@ def summary_lines(star: Star, books: Sequence[Codebook] = ()) -> DataFrame:
     )
     spelled = _dimensions(star)
     coded = [store(book.encode(spelled.pop(book.key))) for book in books]
+    inherited = [column for members in (*coded, *spelled.values()) for column in members.columns[1:]]
+    for members in coded:
+        in_place = None if fits_broadcast(members) else join_packed(sales, members)
+        sales = facts.join_dimensions(sales, [members], like=star.sales) if in_place is None else in_place
     # Text is joined last, so that it does not travel through the shuffles of the other joins.
-    dimensions = [*coded, *sorted(spelled.values(), key=fits_broadcast)]
-    inherited = [column for members in dimensions for column in members.columns[1:]]
-    lines = facts.join_dimensions(sales, dimensions, like=star.sales)
+    lines = facts.join_dimensions(sales, sorted(spelled.values(), key=fits_broadcast), like=star.sales)
     return lines.select("sale_day", *inherited, *_LABEL_KEYS["sale_key"], *SUMMARY_TOTALS, "discount_sum")
 
 

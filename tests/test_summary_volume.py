@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from salesmill.jobs import sql_views
-from salesmill.operators import skew, views
+from salesmill.jobs import publish, sql_views
+from salesmill.operators import id_blocks, skew, views
 from salesmill.plans import batch_jobs, live_jobs, reporting
 from salesmill.plans.common import sql_definition
 from salesmill.schema import CUSTOMERS
@@ -65,6 +65,12 @@ def test_only_labels_with_too_many_spellings_travel_as_text(spark, larger_data,
     assert_same_rows(result, run_sql(larger_data, sql_definition("daily_sales_summary")))
 
 
+def test_many_sales_justify_codes_for_more_spellings(spark, larger_data, many_sales, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    result = reporting.daily_sales_summary(spark, larger_data)
+    assert shuffled_labels(physical_plan(result)) == {"region", "state", "city", "segment", "channel", "status"}
+
+
 def test_codes_keep_members_that_share_an_id_apart(repeated_customers, configure):
     spelled = views.daily_sales_summary(repeated_customers).toArrow()
     configure({"spark.sql.autoBroadcastJoinThreshold": 1})
@@ -103,6 +109,18 @@ def test_the_snapshot_is_summed_by_codes(spark, awkward_data, many_sales, writte
     assert_same_rows(result, run_sql(awkward_data, sql_definition("snapshot_totals")))
 
 
+def test_the_snapshot_shuffles_no_sales_to_meet_their_dimensions(spark, star, warehouse, many_sales, written_plans):
+    publish.refresh_snapshot(star, warehouse, date(2024, 3, 1))
+    assert not re.search(r"hashpartitioning\((sale|customer|rep|product)_id#", written_plans["daily_sales_summary"])
+
+
+def test_codes_of_too_many_members_are_joined_by_a_shuffle(spark, awkward_data, many_sales, monkeypatch):
+    monkeypatch.setattr(id_blocks, "MAX_PACKED_BYTES", 0)
+    result = reporting.daily_sales_summary(spark, awkward_data)
+    assert "hashpartitioning(customer_id#" in physical_plan(result)
+    assert_same_rows(result, run_sql(awkward_data, sql_definition("daily_sales_summary")))
+
+
 def test_the_dashboard_keeps_its_spellings_when_summed_by_codes(spark, awkward_data, many_sales, written_plans):
     result = batch_jobs.dashboard_from_snapshot(spark, awkward_data)
     assert shuffled_labels(written_plans["daily_sales_summary"]) == {"channel", "status"}
