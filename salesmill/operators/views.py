@@ -124,7 +124,7 @@ def add_up_summary(
         slots, order = F.col("slots"), ["sale_day", "group_hash"]
     slot = F.pmod(F.xxhash64("product_key", "customer_key", "rep_key"), slots).alias("slot")
     dealt = keyed.select(slot, *lines.columns).repartition("sale_day", "slot")
-    hashed = with_label_keys(dealt, books).withColumn("group_hash", F.xxhash64("sale_day", *_LABEL_KEYS))
+    hashed = with_label_keys(dealt, books).withColumn("group_hash", _group_hash())
     shown = [F.min(label).alias(label) for label in SUMMARY_LABELS]
     sums = [sum_column(lines.schema[name]) for name in (*SUMMARY_TOTALS, "discount_sum")]
     merged = hashed.groupBy(*order, "slot", *_LABEL_KEYS).agg(*shown, *sums, *more_aggregates)
@@ -133,6 +133,12 @@ def add_up_summary(
     return merged.drop("group_hash", "slot", *_LABEL_KEYS)
 
 
+def _group_hash() -> Column:
+    """A hash whose leading bits depend only on the rep, and then the customer, so that their labels come in runs."""
+    rep, customer, group = F.xxhash64("rep_key"), F.xxhash64("customer_key"), F.xxhash64("sale_day", *_LABEL_KEYS)
+    return rep.bitwiseXOR(F.shiftrightunsigned(customer, 24)).bitwiseXOR(F.shiftrightunsigned(group, 40))
+
+
 def merge_summary_rows(rows: DataFrame, *more_aggregates: Column) -> DataFrame:
     """``add_up_summary`` for stored rows, whose labels are encoded first unless the rows are few."""
     keys = [] if fits_broadcast(rows) else ["product_key", "customer_key", "rep_key"]

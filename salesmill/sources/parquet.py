@@ -177,6 +177,7 @@ class ParquetTable:
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         options = {
             "path": self.path,
+            "compression": "zstd",
             "partitionOverwriteMode": "static",
             _WRITE_SUCCESS_MARKER: True,
             # Jobs share one work folder by default, and would publish what a killed job left in it.

@@ -2,11 +2,14 @@
 
 import re
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from salesmill.functions.labels import joint_key
 from salesmill.jobs import publish, sql_views
 from salesmill.operators import id_blocks, skew, views
 from salesmill.plans import batch_jobs, live_jobs, reporting
@@ -127,6 +130,17 @@ def test_the_dashboard_keeps_its_spellings_when_summed_by_codes(spark, awkward_d
     assert_same_rows(result, run_sql(awkward_data, sql_definition("whole_dashboard_page")))
 
 
+def test_the_dashboards_summary_is_stored_compressed_with_each_rep_in_one_run(spark, typical_data, warehouse):
+    publish.refresh_snapshot(open_star(spark, typical_data), warehouse, date(2025, 3, 19))
+    files = [pq.ParquetFile(path) for path in Path(warehouse.root).glob("snapshot/*/daily_sales_summary/*.parquet")]
+    assert files
+    for file in files:
+        reps = spark.createDataFrame(file.read(["rep_name", "department"]))
+        runs = [rep for rep, _ in groupby(reps.select(joint_key(*reps.columns)).collect())]
+        assert len(runs) == len(set(runs))
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_deliveries_around_a_compaction_are_summed_by_codes(spark, awkward_data, many_sales, written_plans):
     result = live_jobs.compact_live_sales(spark, awkward_data)
     assert shuffled_labels(written_plans["daily_summary"]) == {"channel", "status"}
