@@ -12,6 +12,7 @@ from salesmill.jobs.sql_views import publish_warehouse
 from salesmill.operators.audits import table_row_counts
 from salesmill.schema import SALES, STAR_TABLES, TableSpec
 from salesmill.session import run_together
+from salesmill.sources.parquet import sortable_scans
 from salesmill.sources.warehouse import Warehouse
 from salesmill.star import Star, as_facts
 
@@ -71,15 +72,17 @@ def cluster_sales(sales: DataFrame, warehouse: Warehouse, by: str | None = None)
 def compact_sales(warehouse: Warehouse) -> None:
     """Merge the small files of the months that have had sales appended since the last compaction.
 
+    Each task reads several files of one month and writes them as one, so no sale is shuffled.
     The merged months are complete in a table of their own before they replace the stored ones. A
     run that stops in between keeps other writers out, and the next run puts them in place.
     """
     book = warehouse.book
-    facts, merged = book.facts, replace(book.facts, path=f"{book.facts.path}.merged")
-    with book.turn("compact") as state:
+    facts = replace(book.facts, gather=False)
+    merged = replace(facts, path=f"{facts.path}.merged")
+    with book.turn("compact") as state, sortable_scans(warehouse.spark, full=True):
         if not state.get("is_merged"):
             appended = facts.read().where(F.col("arrival") > state.get("compacted_arrival", 0))
-            merged.overwrite(facts.read_partitions(appended))
+            merged.overwrite(facts.read_partitions_apart(appended))
             book.marker.update(is_merged=True)
         facts.overwrite_partitions(merged.read())
         state.update(is_merged=False, compacted_arrival=state["arrival"])

@@ -46,8 +46,9 @@ class BurstWriter:
             if arrival.resumed:
                 self._ledger.append(LedgerPages.of(self._ledger, arrival.earlier).filed(arrival.earlier))
             seen = narrowed_to(pages.read(), delivered, "burst_id")
-            unseen = feed.without_copies(delivered).join(seen, LINE, "left_anti")
-            checked = self._check(unseen, self._dimensions.for_batch(delivered))
+            # In this order, a shuffle for the join also brings the copies of a line together.
+            unseen = feed.without_copies(delivered.join(seen, LINE, "left_anti"))
+            checked = self._check(unseen, self._dimensions.for_batch(delivered), like=delivered)
             accepted, rejected = feed.split_bursts(checked)
             if arrival.resumed:
                 accepted = self._quarantine.missing(accepted, ["burst_id"])
@@ -70,10 +71,10 @@ class BurstWriter:
             self._quarantine.rewrite(rejected)
         return sales
 
-    def _check(self, lines: DataFrame, dimensions: Star) -> DataFrame:
+    def _check(self, lines: DataFrame, dimensions: Star, like: DataFrame | None = None) -> DataFrame:
         if self._look_up_prices:
             lines = feed.lookup_prices(lines, dimensions.products).select(lines.columns)
-        return materialize(feed.check_sales(lines, dimensions))
+        return materialize(feed.check_sales(lines, dimensions, like))
 
 
 def load_late_rows_and_retry(late: Mapping[TableSpec, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -129,7 +130,8 @@ def rejected_messages(warehouse: Warehouse) -> ParquetTable:
 
 
 def _add_with_new_ids(arrival: Arrival, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    return arrival.add(validation.assign_keys(rows, "sale_id", order_by, arrival.last_sale_id))
+    # Numbering has already brought the rows together in order of arrival, which leaves a task few months.
+    return arrival.add(validation.assign_keys(rows, "sale_id", order_by, arrival.last_sale_id), gather=False)
 
 
 def _sales_with(warehouse: Warehouse, source_key: Sequence[str]) -> DataFrame:

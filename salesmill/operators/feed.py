@@ -61,9 +61,9 @@ def lookup_prices(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def check_sales(lines: DataFrame, star: Star) -> DataFrame:
+def check_sales(lines: DataFrame, star: Star, like: DataFrame | None = None) -> DataFrame:
     """The ``lines`` with their revenue, profit and ``faults`` against every constraint of the fact table."""
-    return check_parents(check_amounts(check_schema(lines, SALE_FIELDS)), SALES.parents, star)
+    return check_parents(check_amounts(check_schema(lines, SALE_FIELDS)), SALES.parents, star, like)
 
 
 def split_bursts(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

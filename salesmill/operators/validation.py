@@ -19,8 +19,9 @@ from salesmill.functions.money import AMOUNT_FORMULAS, stored_amounts
 from salesmill.operators.grouping import subtotals
 from salesmill.operators.ranking import number_rows
 from salesmill.operators.sizing import as_lookup
-from salesmill.operators.skew import join_dimension
+from salesmill.operators.skew import is_small, join_dimension
 from salesmill.schema import LOAD_TIME, TEXT, WALL_CLOCK, Field, TableSpec
+from salesmill.sources.scratch import materialize
 from salesmill.star import Star
 
 FAULTS = "faults"
@@ -116,13 +117,18 @@ def check_amounts(sales: DataFrame) -> DataFrame:
     return note_faults(sales.withColumns(stored_amounts()), overflows)
 
 
-def check_parents(rows: DataFrame, parents: Iterable[TableSpec], star: Star) -> DataFrame:
-    """Note ``unknown`` for each id that its parent table lacks. A null id is not unknown."""
-    unchecked = rows
+def check_parents(
+    rows: DataFrame, parents: Iterable[TableSpec], star: Star, like: DataFrame | None = None
+) -> DataFrame:
+    """Note ``unknown`` for each id that its parent table lacks. A null id is not unknown.
+
+    Dominant ids are sought in ``like`` if it is given, which saves computing ``rows`` again.
+    """
+    like = rows if like is None else like
     for parent in parents:
         key = parent.id_column
         known = star.table(parent).select(key, F.lit(True).alias("is_known"))
-        looked_up = join_dimension(rows, known, "left", like=unchecked)
+        looked_up = join_dimension(rows, known, "left", like)
         unknown = F.when(F.col(key).isNotNull() & F.col("is_known").isNull(), "unknown")
         rows = note_faults(looked_up, {key: unknown}).drop("is_known")
     return rows
@@ -157,11 +163,13 @@ def list_faults(checked: DataFrame, key: Sequence[str]) -> DataFrame:
 def split_units(checked: DataFrame, unit: str, line: str) -> tuple[DataFrame, DataFrame]:
     """Accept or reject each ``unit`` whole: the rows of the faultless units, and all the others.
 
-    Rejected rows get a ``reason``, which names the first faulty ``line`` of their unit. Both results
-    read ``checked`` twice, so it should be materialized.
+    Rejected rows get a ``reason``, which names the first faulty ``line`` of their unit. The rows are
+    shuffled only if the reasons are too many to broadcast. ``checked`` is read three times, so it
+    should be materialized.
     """
     reason = F.expr(f"format_string('line %d: %s', min({line}), min_by({FAULTS}, {line})) AS reason")
-    reasons = as_lookup(checked.dropna(subset=FAULTS).groupBy(unit).agg(reason))
+    reasons = materialize(checked.dropna(subset=FAULTS).groupBy(unit).agg(reason))
+    reasons = F.broadcast(reasons) if is_small(reasons) else as_lookup(reasons)
     rows = checked.drop(FAULTS)
     return rows.join(reasons, unit, "left_anti"), rows.join(reasons, unit)
 

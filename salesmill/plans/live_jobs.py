@@ -2,12 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from salesmill.functions.clock import current_time, month_of
 from salesmill.functions.money import money_sum
 from salesmill.jobs.ingest import BurstWriter, fed_sales
+from salesmill.operators.grouping import subtotals
+from salesmill.operators.id_blocks import block_of, distinct_in_block
 from salesmill.operators.views import finish_summary
 from salesmill.plans.common import trial_warehouse, view_totals
 from salesmill.schema import SALE_FEED, SALES, STAR_TABLES
@@ -43,14 +45,16 @@ def compact_live_sales(spark: SparkSession, data_dir: str, now: datetime | None
     flows.take_delivery(feed.join(early_lines, "burst_id", "left_semi"), warehouse)
     flows.take_delivery(feed, warehouse, compact=False)
 
-    def by_month(dataset: str, rows: DataFrame, day: str) -> GroupedData:
-        return rows.groupBy(F.lit(dataset).alias("dataset"), month_of(day).alias("sale_month"))
+    def by_month(dataset: str, rows: DataFrame, day: str, *finer: Column) -> GroupedData:
+        return rows.groupBy(F.lit(dataset).alias("dataset"), month_of(day).alias("sale_month"), *finer)
 
-    totals = by_month(SALES.name, warehouse.stored(SALES).read(), "sale_date").agg(
+    blocks = by_month(SALES.name, warehouse.stored(SALES).read(), "sale_date", block_of("sale_id").alias("block")).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("sale_id").alias("total_orders"),
+        distinct_in_block("sale_id").alias("total_orders"),
         *(money_sum(amount).alias(f"total_{amount}") for amount in ("revenue", "profit")),
     )
+    figures = ("row_count", "total_orders", "total_revenue", "total_profit")
+    totals = subtotals(blocks, ["dataset", "sale_month"], **{name: name for name in figures})
     live = {
         "today_kpi": by_month("stream_today_kpi", views.day_kpis(warehouse).read(), "sale_day"),
         "daily_sales_summary": by_month("stream_daily_summary", summary.LiveSummary(warehouse).read(), "sale_day"),

@@ -8,13 +8,14 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmill.functions.money import stored_amounts
 from salesmill.session import run_together
 from salesmill.sources.markers import Marker
 from salesmill.sources.parquet import ParquetTable
@@ -44,10 +45,13 @@ class Arrival:
     earlier: DataFrame
     tables: tuple[ParquetTable, ParquetTable]
 
-    def add(self, keyed: DataFrame) -> DataFrame:
-        """Store sales that have their ``sale_id``, and return them as stored. They are read three times."""
+    def add(self, keyed: DataFrame, gather: bool = True) -> DataFrame:
+        """Store sales that have their ``sale_id``, and return them as stored. They are read three times.
+
+        Without ``gather`` they are written by the tasks that hold them, and not shuffled by month first.
+        """
         sales = self.tables[0].conform(as_facts(keyed).withColumn("arrival", F.lit(self.number).cast("long")))
-        writes = (partial(table.append, sales) for table in self.tables)
+        writes = (partial(replace(table, gather=gather).append, sales) for table in self.tables)
         (highest,), *_ = run_together(sales.sparkSession, [sales.select(F.max("sale_id")).first, *writes])
         if highest is not None:
             self.last_sale_id = max(self.last_sale_id, highest)
@@ -114,15 +118,20 @@ class SalesBook:
             yield self.facts.read() if are_stored else sales.drop("arrival")
 
     def stream(self, max_bytes: int | None = None) -> DataFrame:
-        """All sales, and those appended later, each once. The first call copies the build's own sales to the log."""
-        state = self.state()
+        """All sales, and those appended later, each once. The first call copies the build's own sales to the log.
+
+        A build computes its amounts from the other columns, so the copy leaves them out and the stream restores them.
+        """
+        state, amounts = self.state(), stored_amounts()
         copied = Marker(self.facts.spark, self._log(state, "copied").path)
         if "history" not in copied.read():
             name = f"history-{uuid.uuid4().hex}"
-            self._log(state, name).create(self.facts.read().where(F.col("arrival").isNull()))
+            history = self.facts.read().where(F.col("arrival").isNull())
+            self._log(state, name).create(self.facts.conform(history.drop(*amounts)))
             if "history" not in copied.read():
                 copied.update(history=name)
-        return self._log(state, f"{{{copied.read()['history']},appended}}").stream(max_bytes)
+        logged = self._log(state, f"{{{copied.read()['history']},appended}}").stream(max_bytes)
+        return logged.withColumns({column: F.coalesce(column, amount) for column, amount in amounts.items()})
 
     def _claim(self, job: str, appends: bool) -> bool:
         """Take the turn if it is to be had. Of two claims at one moment, the later one stands."""

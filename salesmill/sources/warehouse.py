@@ -1,17 +1,18 @@
 """The folder that the jobs write to: one sub-folder per table, and the checkpoints of the streams."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from salesmill.operators.sizing import fits_broadcast
 from salesmill.schema import AMOUNT, COUNT, DAY, ID, SALES, TEXT, WALL_CLOCK, TableSpec
 from salesmill.session import run_together
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.markers import Published
-from salesmill.sources.parquet import ParquetTable
+from salesmill.sources.parquet import ParquetTable, sortable_scans
 from salesmill.sources.sales_book import SalesBook
 from salesmill.star import Star, as_facts
 
@@ -62,8 +63,9 @@ class Warehouse:
             if spec != SALES:
                 table.rewrite(star.table(spec), arranged=True)
                 return
-            with self.book.rewriting(star.sales) as sales:
-                # The amounts are computed after the shuffle, so they need not travel through it.
+            with self.book.rewriting(star.sales) as sales, sortable_scans(self.spark):
+                table = replace(table, gather=fits_broadcast(sales) or table.is_scattered(sales))
+                # The amounts are computed last, so they need not be shuffled or sorted.
                 table.rewrite(table.conform(as_facts(table.arrange(sales.drop("revenue", "profit")))), arranged=True)
 
         run_together(self.spark, [partial(write, spec) for spec in specs])
