@@ -15,7 +15,7 @@ from salesmill.functions.labels import RETURNED, has_status, joint_key
 from salesmill.functions.money import or_zero
 from salesmill.operators import facts
 from salesmill.operators.codebook import Codebook
-from salesmill.operators.grouping import subtotals, sum_column
+from salesmill.operators.grouping import subtotals, subtotals_by_grain, sum_column
 from salesmill.operators.id_blocks import join_packed
 from salesmill.operators.sizing import fits_broadcast
 from salesmill.schema import SALES, TOTAL
@@ -55,17 +55,21 @@ def daily_sales_summary(star: Star) -> DataFrame:
     return finish_summary(summary_sums(star))
 
 
-def summary_sums(star: Star, by_day: bool = False) -> DataFrame:
+def summary_sums(star: Star, by_day: bool = False, day_orders: DataFrame | None = None) -> DataFrame:
     """The additive rows of the daily summary. ``by_day`` arranges them for a table that is divided by day.
 
     The summary has almost as many rows as there are sales, so summing by spelling first would
     only add a shuffle. Instead the sales travel with a number for the labels of each dimension,
     unless they are too few for that to pay.
+
+    Arranging by day takes a pass over the sales to count them, unless ``day_orders`` has the
+    ``orders`` of each ``sale_day``. These only decide how many files a day gets, never its rows.
     """
     dimensions = {} if fits_broadcast(star.sales) else _dimensions(star)
     found = (Codebook.of(members, key, _LABEL_KEYS[key], star.sales) for key, members in dimensions.items())
     books = [book for book in found if book]
-    day_slots = star.sales.groupBy("sale_day").agg(F.ceil(F.count("*") / _SALES_PER_FILE).alias("slots"))
+    day_orders = star.sales.withColumn("orders", F.lit(1)) if day_orders is None else day_orders
+    day_slots = day_orders.groupBy("sale_day").agg(F.ceil(F.sum("orders") / _SALES_PER_FILE).alias("slots"))
     return add_up_summary(summary_lines(star, books), books=books, day_slots=day_slots if by_day else None)
 
 
@@ -141,13 +145,20 @@ def _group_hash() -> Column:
 
 def merge_summary_rows(rows: DataFrame, *more_aggregates: Column) -> DataFrame:
     """``add_up_summary`` for stored rows, whose labels are encoded first unless the rows are few."""
-    keys = [] if fits_broadcast(rows) else ["product_key", "customer_key", "rep_key"]
-    books = [book for key in keys if (book := Codebook.of(rows, key, _LABEL_KEYS[key]))]
+    books = [] if fits_broadcast(rows) else _codebooks(rows)
     for book in books:
         rows = book.encode(rows)
     return add_up_summary(rows, *more_aggregates, books=books)
 
 
+def _codebooks(rows: DataFrame) -> list[Codebook]:
+    """The books for the dimensions' labels in summary ``rows``. One pass finds the spellings of all three."""
+    grains = {key: _LABEL_KEYS[key] for key in ("product_key", "customer_key", "rep_key")}
+    spellings = materialize(subtotals_by_grain(rows, grains))
+    found = (Codebook.of(spellings.where(F.col("grain") == key), key, labels) for key, labels in grains.items())
+    return [book for book in found if book]
+
+
 def finish_summary(additive: DataFrame, *more_columns: Column) -> DataFrame:
     """Additive summary rows as the view shows them, with the unweighted mean discount."""
     avg_discount = (F.col("discount_sum") / F.col("total_orders")).cast("decimal(7,4)").alias("avg_discount")

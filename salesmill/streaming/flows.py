@@ -21,7 +21,7 @@ from salesmill.star import Star
 from salesmill.streaming.ingest import ingest_feed
 from salesmill.streaming.runner import INGEST_INTERVAL
 from salesmill.streaming.summary import keep_daily_summary
-from salesmill.streaming.views import DAY_KPIS, keep_day_kpis, keep_rep_performance
+from salesmill.streaming.views import DAY_KPIS, day_kpis, keep_day_kpis, keep_rep_performance
 
 KPI_CHECK_SECONDS = 3600
 
@@ -69,8 +69,10 @@ def take_delivery(delivered: DataFrame, warehouse: Warehouse, compact: bool = Tr
     queries = [
         keep_day_kpis(sales, warehouse, every=None),
         keep_rep_performance(sales, star, warehouse, every=None),
-        keep_daily_summary(sales, star, warehouse, every=None),
     ]
     run_together(warehouse.spark, [partial(StreamingQuery.awaitTermination, query) for query in queries])
+    # The summary goes last, because it sizes its files by the counts that the day KPIs have just made.
+    day_orders = day_kpis(warehouse).read().selectExpr("sale_day", "orders_today AS orders")
+    keep_daily_summary(sales, star, warehouse, every=None, day_orders=day_orders).awaitTermination()
     if compact:
         compact_sales(warehouse)

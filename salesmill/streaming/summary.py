@@ -45,21 +45,24 @@ class LiveSummary:
 
     def read(self) -> DataFrame:
         """One row per group. Only days with additions are summed, and each addition counts until it is folded in."""
-        touched = self.days.partition_values(self.additions.read())
+        additions = self.additions.read()
+        touched = self.days.partition_values(additions)
         if not touched:
             return self.days.read()
         is_touched = F.col("sale_day").cast("string").isin(touched)
         stored = self.days.read()
-        folded = stored.where(is_touched).groupBy("sale_day").agg(F.max("last_batch").alias("folded"))
+        # Rows from before the oldest addition cannot hold any, and Parquet skips them by its statistics.
+        is_recent = F.col("last_batch") >= additions.select(F.min("last_batch")).first()[0]
+        folded = stored.where(is_touched & is_recent).groupBy("sale_day").agg(F.max("last_batch").alias("folded"))
         # One row per day of the calendar at most.
-        pending = self.additions.read().join(F.broadcast(folded), "sale_day", "left")
+        pending = additions.join(F.broadcast(folded), "sale_day", "left")
         pending = pending.where(F.col("last_batch") > F.coalesce("folded", F.lit(-1))).drop("folded")
         return stored.where(~is_touched).unionByName(_added_up(stored.where(is_touched).unionByName(pending)))
 
-    def add(self, arrived: Star, batch_id: int) -> None:
+    def add(self, arrived: Star, batch_id: int, day_orders: DataFrame | None = None) -> None:
         """Add the sales of a batch. Adding it again changes nothing, and batch 0 starts the summary anew."""
         stamp = F.lit(batch_id).cast(ID)
-        sums = views.summary_sums(arrived, by_day=batch_id == 0)
+        sums = views.summary_sums(arrived, by_day=batch_id == 0, day_orders=day_orders)
         sums = sums.withColumns({"first_batch": stamp, "last_batch": stamp})
         if batch_id == 0 or batch_id % FOLD_EVERY == 1:
             self.additions.overwrite(self.additions.empty())
@@ -83,10 +86,17 @@ class LiveSummary:
 
 
 def keep_daily_summary(
-    sales: DataFrame, star: Star, warehouse: Warehouse, every: str | None = REFRESH_INTERVAL
+    sales: DataFrame,
+    star: Star,
+    warehouse: Warehouse,
+    every: str | None = REFRESH_INTERVAL,
+    day_orders: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Add arriving sales to their groups in the warehouse's ``LiveSummary``."""
-    return _start(sales, star, warehouse, every, batches=[])
+    """Add arriving sales to their groups in the warehouse's ``LiveSummary``.
+
+    ``day_orders``, as in ``views.summary_sums``, saves the first batch a pass over the whole history.
+    """
+    return _start(sales, star, warehouse, every, batches=[], day_orders=day_orders)
 
 
 def catch_up_daily_summary(sales: DataFrame, star: Star, warehouse: Warehouse) -> list[int]:
@@ -96,11 +106,18 @@ def catch_up_daily_summary(sales: DataFrame, star: Star, warehouse: Warehouse) -
     return batches
 
 
-def _start(sales: DataFrame, star: Star, warehouse: Warehouse, every: str | None, batches: list[int]) -> StreamingQuery:
+def _start(
+    sales: DataFrame,
+    star: Star,
+    warehouse: Warehouse,
+    every: str | None,
+    batches: list[int],
+    day_orders: DataFrame | None = None,
+) -> StreamingQuery:
     dimensions = as_at_start(warehouse.spark, star, SALES.parents)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        LiveSummary(warehouse).add(dimensions.for_batch(batch), batch_id)
+        LiveSummary(warehouse).add(dimensions.for_batch(batch), batch_id, day_orders)
         if every is None:
             batches.append(batch_id)
 

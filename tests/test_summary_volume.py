@@ -14,11 +14,13 @@ from salesmill.jobs import publish, sql_views
 from salesmill.operators import id_blocks, skew, views
 from salesmill.plans import batch_jobs, live_jobs, reporting
 from salesmill.plans.common import sql_definition
-from salesmill.schema import CUSTOMERS
+from salesmill.schema import CUSTOMERS, SALE_FEED, SALES
 from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.warehouse import open_star
+from salesmill.streaming.flows import take_delivery
 from salesmill.streaming.summary import LiveSummary
 from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tests.samples import SMALL_STAR, feed_line, frame, sale, small_star
 
 
 @pytest.fixture
@@ -145,3 +147,56 @@ def test_deliveries_around_a_compaction_are_summed_by_codes(spark, awkward_data,
     result = live_jobs.compact_live_sales(spark, awkward_data)
     assert shuffled_labels(written_plans["daily_summary"]) == {"channel", "status"}
     assert_same_rows(result, run_sql(awkward_data, sql_definition("live_totals_by_month")))
+
+
+def test_a_delivery_reads_the_sales_once_for_the_summary_and_still_splits_a_busy_day(
+    spark, stocked, written_plans, configure, monkeypatch
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(views, "_SALES_PER_FILE", 1)
+    take_delivery(frame(spark, SALE_FEED, [feed_line(1, 1)]), stocked, compact=False)
+    live = LiveSummary(stocked)
+    assert written_plans["daily_summary"].count("Scan ExistingRDD[sale_id#") == 1
+    assert len(list(Path(live.days.path).glob("sale_day=2024-03-01/*.parquet"))) > 1
+    assert_same_rows(views.finish_summary(live.read()), views.daily_sales_summary(stocked.star()))
+
+
+@pytest.mark.parametrize("counts", [[], [(date(2024, 3, 1), 10**9), (date(2024, 3, 1), 1), (None, 1)]])
+def test_missing_wrong_or_repeated_day_counts_change_no_row_of_the_summary(spark, counts):
+    star = small_star(spark, sale_facts=[*SMALL_STAR[SALES] * 2, sale(8, sale_date=None), sale(9, status=None)])
+    day_orders = spark.createDataFrame(counts, "sale_day date, orders bigint")
+    assert_same_rows(views.summary_sums(star, by_day=True, day_orders=day_orders), views.summary_sums(star))
+
+
+def test_the_spellings_of_stored_rows_are_found_in_one_pass(spark, star, configure):
+    lines, rows_read = views.summary_lines(star), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    views.merge_summary_rows(lines.mapInArrow(counted, lines.schema))
+    assert rows_read.value == lines.count()
+
+
+@pytest.mark.parametrize("spellings", [[], [None, None, "", " ", "Décor", "DECOR "]])
+def test_stored_rows_with_null_empty_or_repeated_labels_merge_alike_by_codes(spark, star, configure, spellings):
+    lines = views.summary_lines(star)
+    line = lines.first().asDict()
+    changed = [views.SUMMARY_LABELS, ["sub_category"], ["city", "rep_name"]]
+    odd = [line | dict.fromkeys(labels, spelling) for labels in changed for spelling in spellings]
+    rows = spark.createDataFrame(odd, lines.schema.toNullable())
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    coded, spelled = views.merge_summary_rows(rows), views.add_up_summary(rows)
+    assert_same_rows(views.finish_summary(coded), views.finish_summary(spelled))
+
+
+def test_only_rows_as_new_as_the_additions_are_searched_for_a_fold(spark, star, warehouse):
+    live = LiveSummary(warehouse)
+    for batch_id in (0, 2, 3):
+        live.add(star, batch_id)
+    merged = views.finish_summary(live.read())
+    assert "GreaterThanOrEqual(last_batch,2)" in physical_plan(merged)
+    assert_same_rows(merged, views.daily_sales_summary(small_star(spark, sale_facts=SMALL_STAR[SALES] * 3)))
