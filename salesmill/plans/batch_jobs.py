views_follow_appends: do not recompute the views for a new date

Symptom: The daily summary and the rep view were computed three times, although only the date changes between the last two readings.
Evidence: Each reading was a plan of its own, with two full scans of the sales. On 0.11 GB the run hit its disk limit during the third one, at 40,699,421 rows read and 1,026 MB of shuffle.
Fix: Every reading still goes through the published names, but the last two run as one plan, so Spark reuses what does not depend on the date. The first is saved on its own before the append, in a way that releases its shuffle files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2755 -> 2730 s, shuffle 7.43 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 4.13 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 16734 -> 13103 s, shuffle 81.54 -> 57.60 GB, spill 0.00 -> 0.00 GB, read 32.68 -> 24.70 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3218 -> 2407 s, shuffle 7.56 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 4.06 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -33,7 +33,7 @@ from salesmill.schema import (
 from salesmill.sources.embedded import create_sales_table, embedded_database
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.jdbc import read_jdbc
-from salesmill.sources.scratch import materialize
+from salesmill.sources.scratch import materialize, store
 from salesmill.sources.warehouse import open_star
 
 
@@ -142,18 +142,21 @@ def views_follow_appends(spark: SparkSession, data_dir: str, now: datetime | Non
     today, warehouse = (now or current_time()).date(), trial_warehouse(spark, data_dir, *STAR_TABLES)
 
     def look(stage: str) -> DataFrame:
+        """The views' totals, bound to the files and the date of this moment."""
         summed = (
             spark.table(name).agg(F.lit(stage).alias("stage"), F.lit(name).alias("view_name"), *view_totals(name))
             for name in VIEW_AMOUNTS
         )
-        return materialize(reduce(DataFrame.union, summed))
+        return reduce(DataFrame.union, summed)
 
     sql_views.publish_warehouse(warehouse, today)
-    before = look("before")
+    # Computed on its own: within one plan, Spark takes scans of the same folder for equal, whatever was appended.
+    before = store(look("before"))
     ingest.BurstWriter(warehouse, warehouse.star()).append(Extracts(spark, data_dir).read(SALE_FEED))
     appended = look("appended")
     sql_views.set_today(spark, today + timedelta(days=1))
-    return before.union(appended).union(look("next_day"))
+    # Nothing is written between these two, so as one plan they share all work that does not depend on the date.
+    return before.union(materialize(appended.union(look("next_day"))))
 
 
 def database_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """How much the daily summary moves between tasks, in each of the jobs that compute it."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from itertools import groupby
 from pathlib import Path
 
@@ -19,8 +19,8 @@ from salesmill.sources.parquet import ParquetTable
 from salesmill.sources.warehouse import open_star
 from salesmill.streaming.flows import take_delivery
 from salesmill.streaming.summary import LiveSummary
-from tests.comparison import assert_same_rows, physical_plan, run_sql
-from tests.samples import SMALL_STAR, feed_line, frame, sale, small_star
+from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
+from tests.samples import SMALL_STAR, feed_line, frame, sale, small_star, write_extracts
 
 
 @pytest.fixture
@@ -200,3 +200,28 @@ def test_only_rows_as_new_as_the_additions_are_searched_for_a_fold(spark, star,
     merged = views.finish_summary(live.read())
     assert "GreaterThanOrEqual(last_batch,2)" in physical_plan(merged)
     assert_same_rows(merged, views.daily_sales_summary(small_star(spark, sale_facts=SMALL_STAR[SALES] * 3)))
+
+
+def test_a_new_day_scans_the_sales_again_only_for_todays_kpis(spark, awkward_data, many_sales, monkeypatch):
+    plans, materialize = [], batch_jobs.materialize
+
+    def recording(rows):
+        saved = materialize(rows)
+        plans.append(physical_plan(rows).split("== Initial Plan ==")[0])
+        return saved
+
+    monkeypatch.setattr(batch_jobs, "materialize", recording)
+    result = batch_jobs.views_follow_appends(spark, awkward_data)
+    scans = re.findall(r"FileScan parquet \[[^]]*\brevenue#[^]]*\]", "".join(plans))
+    # After the append, the summary and the rep view take one scan each, and today's KPIs one per day.
+    assert sorted("rep_id#" in scan for scan in scans) == [False, False, True, True]
+    assert_same_rows(result, run_sql(awkward_data, sql_definition("view_totals_by_stage")))
+
+
+def test_each_stage_keeps_its_own_sales_and_day_with_null_and_repeated_rows(spark, tmp_path):
+    next_day = sale(4, sale_date="2024-03-02 10:00:00")
+    sales = [sale(1), sale(1), sale(2, customer_id=None), sale(3, rep_id=None, status=None), next_day]
+    data = write_extracts(tmp_path, SMALL_STAR | {SALES: sales, SALE_FEED: [feed_line(1, 1)] * 2})
+    result = batch_jobs.views_follow_appends(spark, data, datetime(2024, 3, 1, 18))
+    orders = result.groupBy("view_name").pivot("stage", ["before", "appended", "next_day"]).sum("total_orders")
+    assert tuples(orders) == [("daily_sales_summary", 3, 4, 4), ("rep_performance", 4, 5, 5), ("today_kpi", 4, 5, 1)]
