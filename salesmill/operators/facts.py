enrich_sales: shuffle the sales once for customers and reps

Symptom: Once customers and reps both outgrew a broadcast, flattening the star shuffled almost six times its input.
Evidence: On 0.10 GB every sale went through two shuffles with all its columns, 291 MB by rep and 286 MB by customer.
Fix: Shuffle the sales by customer only, with frequent customers spread out, and send each rep to just the partitions that hold their sales. Nothing more is broadcast, and the number of partitions grows with the sales.
Effect: at 1 GB of input CPU 994 -> 997 s, shuffle 3.91 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 5854 -> 4973 s, shuffle 35.71 -> 19.36 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 8.37 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 539 -> 638 MB; with hot keys, at 1 GB of input CPU 1007 -> 925 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmill.functions.clock import wall_clock
 from salesmill.operators.grouping import Amount, merge_spellings, select_amounts, subtotals
 from salesmill.operators.sizing import fits_broadcast
-from salesmill.operators.skew import join_dimension
+from salesmill.operators.skew import join_dimension, join_two_dimensions
 from salesmill.star import Star
 
 REPORTING_HORIZON_DAYS = 90
@@ -44,7 +44,9 @@ def enrich_sales(sales: DataFrame, star: Star) -> DataFrame:
     Inactive products and reps still exist. The small catalogue is joined last, so that its text
     does not travel through the shuffles of the other two. Works on batches and streams.
     """
-    attributes = rep_attributes(star), customer_attributes(star), product_attributes(star)
+    reps, customers, products = attributes = rep_attributes(star), customer_attributes(star), product_attributes(star)
+    if not sales.isStreaming and not any(map(fits_broadcast, (sales, reps, customers))):
+        return join_dimensions(join_two_dimensions(sales, customers, reps), [products], like=sales)
     # A stream's dominant ids are taken to be those of the stored sales.
     needs_history = sales.isStreaming and not all(map(fits_broadcast, attributes))
     return join_dimensions(sales, attributes, like=star.sales if needs_history else sales)

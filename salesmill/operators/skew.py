@@ -18,6 +18,9 @@ _LOOKUP_SHARE, _MAX_LOOKUP_BYTES = 1 / 32, 256 * 2**20
 _DOMINANT_SHARE, _SAMPLED_SHARE = 0.005, 0.01
 _ROW_IDS = ("sale_id", "burst_id", "line_no", "message_id", "line_id")
 
+# A task hashes only the members that its rows name, so partitions of about this many rows keep its table small.
+_ROWS_PER_PARTITION = 250_000
+
 
 def is_small(lookup: DataFrame, beside: DataFrame | None = None) -> bool:
     """Whether ``lookup`` may be broadcast. It is measured by a job, since estimates for derived tables are guesses.
@@ -80,6 +83,41 @@ def join_dimension(rows: DataFrame, members: DataFrame, how: str = "inner", like
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_two_dimensions(rows: DataFrame, larger: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The inner ``join_dimension`` with two dimensions that outgrow a broadcast, in one shuffle of ``rows``.
+
+    The rows go to the partition of their member of ``larger``, and those of its most frequent ids to
+    any. A member of ``smaller`` is then sent once to each partition that has rows of it. Finding these
+    takes a pass over the ids, so ``rows`` must be a batch that reads the same each time.
+    """
+    key, other_key = larger.columns[0], smaller.columns[0]
+    frequent, row_count = _frequent_ids(rows, key)
+    # As many tasks at least as two separate joins would have.
+    parts = max(2 * _salt_count(rows), row_count // _ROWS_PER_PARTITION)
+
+    def part_by(*columns: Column | str) -> Column:
+        return F.pmod(F.hash(*columns), F.lit(parts))
+
+    is_frequent, home = F.col(key).isin(frequent), part_by(F.col(key).cast("long"))
+    anywhere = part_by(*(name for name in _ROW_IDS if name in rows.columns))
+    placed = rows.withColumn("_part", F.when(is_frequent, anywhere).otherwise(home))
+    homes = F.when(is_frequent, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(home))
+    members = larger.withColumn("_part", F.explode(homes))
+    needed_in = placed.groupBy(other_key).agg(F.collect_set("_part").alias("_parts"))
+    copies = smaller.join(needed_in, other_key).select(*smaller.columns, F.explode("_parts").alias("_part"))
+    placed, members, copies = (side.repartitionById(parts, "_part") for side in (placed, members, copies))
+    joined = placed.join(members, [key, "_part"]).join(copies.hint("shuffle_hash"), [other_key, "_part"])
+    return joined.select(key, other_key, *rows.drop(key, other_key).columns, *smaller.columns[1:], *larger.columns[1:])
+
+
+def _frequent_ids(rows: DataFrame, key: str) -> tuple[list[int], int]:
+    """The most frequent ids, which include all dominant ones, and the number of rows with an id, both by a sample."""
+    counted = rows.select(key).sample(_SAMPLED_SHARE, seed=0).dropna().rollup(key).count()
+    counts = dict(counted.orderBy(F.desc("count"), key).take(1 + round(1 / _DOMINANT_SHARE)))
+    total = counts.pop(None, 0)
+    return list(counts), round(total / _SAMPLED_SHARE)
+
+
 def _allowance(rows: DataFrame) -> float:
     spark = rows.sparkSession
     roles = ["driver"] if is_local(spark) else ["driver", "executor"]

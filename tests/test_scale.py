@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from salesmill.operators import dashboard, facts, feed, measures, ranking, sizing, sketches, skew, validation, views
 from salesmill.plans import analysis, live_jobs, quality, reporting
 from salesmill.plans.common import sql_definition
-from salesmill.schema import CUSTOMERS, PRODUCTS, SALE_FEED, SALES
+from salesmill.schema import CUSTOMERS, PRODUCTS, REPS, SALE_FEED, SALES
 from salesmill.sources import scratch
 from salesmill.sources.extracts import Extracts
 from salesmill.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, physical_plan, run_sql, tuples
-from tests.samples import CUSTOMER, SALE
+from tests.samples import CUSTOMER, SALE, SMALL_STAR, sale, small_star
 
 
 @pytest.fixture
@@ -116,6 +116,48 @@ def test_a_dominant_customer_is_split_over_several_join_tasks(spark, larger_data
     assert largest_task_share(facts.enrich_sales(sales, small_catalogue)) < 0.1
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_sales_meet_many_customers_and_many_reps_in_one_shuffle(
+    spark, awkward_data, nothing_broadcast, configure, adaptive
+):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    star = open_star(spark, awkward_data)
+    enriched = facts.enrich_sales(star.sales, star.replace(PRODUCTS, star.products.hint("broadcast")))
+    # The sales are the first input of every join, so the plan lists their shuffles ahead of any scan.
+    above_the_sales, first_scan, *_ = physical_plan(enriched).split("FileScan")
+    assert "sale_date#" in first_scan and above_the_sales.count("Exchange") == 1
+    assert physical_plan(enriched).count("BroadcastExchange") == 1
+    assert_same_rows(reporting.enrich_sales(spark, awkward_data), run_sql(awkward_data, sql_definition("enrich_sales")))
+
+
+@pytest.mark.parametrize("emptied", [None, SALES.name, CUSTOMERS.name, REPS.name])
+def test_one_shuffle_keeps_the_rows_of_null_unknown_and_repeated_ids(spark, configure, monkeypatch, emptied):
+    odd = [sale(8, **{key: value}) for key in ("customer_id", "rep_id", "product_id") for value in (None, -1)]
+    tables = {spec.name: [*SMALL_STAR[spec] * 2, (None, *SMALL_STAR[spec][0][1:])] for spec in SALES.parents}
+    tables[REPS.name].append((1, None, "", None, None, None))
+    tables[SALES.name] = [*SMALL_STAR[SALES] * 2, *odd, sale(None, status=None, quantity=None)]
+    star = small_star(spark, **{name: [] if name == emptied else rows for name, rows in tables.items()})
+    broadcast = facts.enrich_sales(star.sales, star).toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    # Of the two customers, one counts as frequent.
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "_DOMINANT_SHARE", 1.0)
+    assert_same_rows(facts.enrich_sales(star.sales, star), broadcast)
+
+
+@pytest.mark.parametrize("dominant", [["rep_id"], ["customer_id", "rep_id"]])
+def test_the_partitions_of_one_shuffle_grow_with_the_rows_and_stay_even(
+    spark, nothing_broadcast, monkeypatch, dominant
+):
+    monkeypatch.setattr(skew, "_ROWS_PER_PARTITION", 2000)
+    ids = spark.range(100_000)
+    sales = ids.selectExpr("id AS sale_id", "id AS customer_id", "id % 1000 AS rep_id")
+    sales = sales.withColumns({key: F.expr(f"if(sale_id % 3 = 0, 1, {key})") for key in dominant})
+    joined = skew.join_two_dimensions(sales, ids.toDF("customer_id"), ids.toDF("rep_id"))
+    assert largest_task_share(joined) < 0.04
+    assert_same_rows(joined.select(sales.columns), sales)
+
+
 def test_a_dominant_load_is_split_over_several_tasks_whether_accepted_or_rejected(spark, small_partitions):
     lines = spark.range(300_000, numPartitions=16).selectExpr(
         "id AS line_id", "if(id % 3 < 2, id % 3, id) AS load_id", "if(id % 6 IN (1, 2), 'city: null', NULL) AS faults"
